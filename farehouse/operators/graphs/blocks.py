@@ -1,0 +1,16 @@
+"""How graphs are cut into blocks."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+EDGES_PER_BLOCK = 1_000_000
+
+
+def block_count(rows: DataFrame, rows_per_block: int) -> int:
+    return max(1, math.ceil(rows.count() / rows_per_block))
+
+
+def block_of(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))
