@@ -19,16 +19,17 @@ def _summarize(item: list[str], counters: int, batches: Iterator[pa.RecordBatch]
     """A task's counters, then one row without an item that holds the counts given up."""
     summary, given_up = [], 0
     for batch in batches:
-        merged = pa.Table.from_batches([*summary, batch]).group_by(item, use_threads=False)
+        schema = pa.schema(field.with_nullable(True) for field in batch.schema)
+        merged = pa.Table.from_batches([*summary, batch.cast(schema)]).group_by(item, use_threads=False)
         merged = merged.aggregate([("estimate", "sum")])
         counts = merged["estimate_sum"].to_numpy()
         cut = np.partition(counts, -counters - 1)[-counters - 1] if len(counts) > counters else 0
         given_up += int(np.minimum(counts, cut).sum())
-        reduced = pa.table([*merged.select(item).columns, pa.array(counts - cut)], schema=batch.schema)
+        reduced = pa.table([*merged.select(item).columns, pa.array(counts - cut)], schema=schema)
         summary = reduced.filter(counts > cut).to_batches()
     yield from summary
     if given_up:
-        yield pa.RecordBatch.from_pylist([{"estimate": given_up}], pa.schema([f.with_nullable(True) for f in batch.schema]))
+        yield pa.RecordBatch.from_pylist([{"estimate": given_up}], schema)
 
 
 def frequent_items(rows: DataFrame, item: list[str], error: float) -> DataFrame:

@@ -77,7 +77,7 @@ def _move(graph: DataFrame, labels: DataFrame, total_weight: float, blocks: int,
         _with_labels(movers, labels.join(masses, "community").select("node", "community", "mass"))
         .withColumn("block", block_of("node", blocks))
         .groupBy("block")
-        .applyInPandas(partial(_move_in_block, total_weight), "node bigint, community bigint")
+        .applyInPandas(lambda edges: _move_in_block(total_weight, edges), "node bigint, community bigint")
     )
 
 

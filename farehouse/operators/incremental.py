@@ -114,7 +114,8 @@ def _apply_changes(table: Table, rows: DataFrame, key: str, order: Sequence[str]
     rivals = {change.source for change in changes if not change.applied and change.target in touched} - touched
 
     def merged(stored: DataFrame) -> DataFrame:
-        stored = stored.unionByName(table.read().where(table.within(rivals)))
+        if rivals:
+            stored = stored.unionByName(table.read().where(table.within(rivals)))
         incoming = rows.select(*stored.columns).where(table.within(touched))
         both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
         winners = latest_per_key(both, [key], [*order, "_stored"])

@@ -1,7 +1,7 @@
 WITH split AS (
-    SELECT list_transform([1, 2, 3, 4], lambda n: regexp_extract(line_text, pattern, n)) AS written
-    FROM (SELECT line_text, '^' || repeat(',("(?:[^"]|"")*"|[^",]*)', 4)[2:] || '$' AS pattern FROM zone_file_lines)
-    WHERE regexp_matches(line_text, pattern)
+    SELECT regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS written
+    FROM zone_file_lines
+    WHERE length(written) = 4 AND array_to_string(written, ',') = line_text
 ),
 unquoted AS (
     SELECT list_transform(written, lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields

@@ -1,5 +1,7 @@
 """Silver: one cleaned and decoded row per trip, and the zone loads without padding or repeats."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,20 +40,23 @@ def eligible(bronze: DataFrame) -> DataFrame:
     return with_key_names(bronze).where((F.col("pickup_datetime") <= F.col("dropoff_datetime")) & ~is_refund())
 
 
-def _cleaned(rows: DataFrame) -> DataFrame:
+@cache
+def _silver_columns() -> tuple[Column, ...]:
     typed_count = F.col("passenger_count")
-    return rows.withColumns(
-        {
-            "store_and_fwd_flag": codes.decode(F.col("store_and_fwd_flag"), codes.FLAG_LABELS),
-            "rate_code": codes.decode(F.col("ratecodeid"), codes.RATE_LABELS),
-            "payment_type": codes.decode(F.col("payment_type"), codes.PAYMENT_LABELS),
-            "trip_type": codes.decode(F.col("trip_type"), codes.TRIP_TYPE_LABELS),
-            "passenger_count": codes.passenger_count(typed_count),
-            "passenger_count_status": codes.passenger_status(typed_count),
-            "pickup_month": month_start("pickup_datetime"),
-        }
-        | {name: unless_negative(F.col(name)) for name in NEVER_NEGATIVE}
-    ).select(*SILVER_TRIPS.stored_columns)
+    cleaned = {
+        "store_and_fwd_flag": codes.decode(F.col("store_and_fwd_flag"), codes.FLAG_LABELS),
+        "rate_code": codes.decode(F.col("ratecodeid"), codes.RATE_LABELS),
+        "payment_type": codes.decode(F.col("payment_type"), codes.PAYMENT_LABELS),
+        "trip_type": codes.decode(F.col("trip_type"), codes.TRIP_TYPE_LABELS),
+        "passenger_count": codes.passenger_count(typed_count),
+        "passenger_count_status": codes.passenger_status(typed_count),
+        "pickup_month": month_start("pickup_datetime"),
+    } | {name: unless_negative(F.col(name)) for name in NEVER_NEGATIVE}
+    return tuple(cleaned[name].alias(name) if name in cleaned else F.col(name) for name in SILVER_TRIPS.stored_columns)
+
+
+def _cleaned(rows: DataFrame) -> DataFrame:
+    return rows.select(*_silver_columns())
 
 
 def trip_versions(bronze: DataFrame) -> DataFrame:
