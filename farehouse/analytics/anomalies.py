@@ -1,7 +1,6 @@
 """How unusual each trip is among trips like it, to find meter faults and overcharging."""
 
-from functools import reduce
-from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +20,65 @@ _STEPS = 100
 # Flat fares have no spread at all; a spread is taken to be at least this many steps.
 _LEAST_SPREAD = 10
 _NORMAL_QUARTILE_RANGE = 1.349
+# The key of the peer group that holds all trips.
+_EVERYONE = 0
+_SHOWN = (*TRIP_KEY, "fare_amount", "trip_distance")
 
 
-def _scaled(measure: Column) -> Column:
-    return F.floor(_STEPS * F.signum(measure) * F.log1p(F.abs(measure)))
+class _Grouping(NamedTuple):
+    """A way to find a trip's peers for one measure: those with an equal `key`."""
 
+    measure: str
+    key: Column
 
-def _aspects() -> dict[str, tuple[Column, list[Column]]]:
-    """Each aspect's measure and its peer groups, from the closest to the widest."""
-    band = F.floor(8 * F.log1p(countable("trip_distance")))
-    hour, weekend, everyone = F.hour("pickup_datetime"), is_weekend("pickup_datetime"), F.lit(0).cast("bigint")
-    return {
-        "fare": (countable("fare_amount"), [F.xxhash64("rate_code", band), F.xxhash64(band), everyone]),
-        "duration": (duration_seconds(), [F.xxhash64(hour, weekend, band), F.xxhash64(band), everyone]),
-        "distance": (countable("trip_distance"), [F.xxhash64(*ROUTE, F.isnull(ROUTE[0])), everyone]),
+
+def _measures() -> dict[str, Column]:
+    raw = {
+        "fare": countable("fare_amount"),
+        "duration": duration_seconds(),
+        "distance": countable("trip_distance"),
         # Months between a pickup and its load: a meter whose clock is years off stands out here.
-        "clock": (F.datediff("ingestion_date", F.to_date("pickup_datetime")) / 30, [everyone]),
+        "clock": F.datediff("ingestion_date", F.to_date("pickup_datetime")) / 30,
+    }
+    return {name: F.floor(_STEPS * F.signum(value) * F.log1p(F.abs(value))) for name, value in raw.items()}
+
+
+def _groupings() -> list[_Grouping]:
+    """Each measure's groupings, from the closest peers to all trips."""
+    band = F.floor(8 * F.log1p(countable("trip_distance")))
+    everyone = F.lit(_EVERYONE).cast("bigint")
+    closer = {
+        "fare": [F.xxhash64("rate_code", band), F.xxhash64(band)],
+        "duration": [F.xxhash64(F.hour("pickup_datetime"), is_weekend("pickup_datetime"), band), F.xxhash64(band)],
+        "distance": [F.xxhash64(*ROUTE, F.isnull(ROUTE[0]))],
+        "clock": [],
     }
+    return [_Grouping(measure, key) for measure, keys in closer.items() for key in (*keys, everyone)]
+
+
+def _norms(rows: DataFrame, groupings: list[_Grouping], least_peers: int) -> DataFrame:
+    """The median and spread of each peer group that is large enough, for all groupings in one pass."""
+    values = F.array(*(grouping.measure for grouping in groupings))
+    members = rows.select(F.posexplode("peer_keys").alias("grouping", "key"), values.alias("values"))
+    members = members.select("grouping", "key", F.col("values")[F.col("grouping")].alias("value")).dropna()
+    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    return (
+        exact_percentiles(members, ["grouping", "key"], "value", {"low": 25, "median": 50, "high": 75})
+        .where((F.col("count") >= least_peers) | (F.col("key") == _EVERYONE))
+        .select("grouping", "key", F.struct("median", spread.alias("spread")).alias("norm"))
+    )
+
+
+def _deviation(measure: str, groupings: list[_Grouping]) -> Column:
+    """The distance from the closest peers that have a norm, in their spreads."""
+    norm = F.coalesce(*(f"norm_{number}" for number, grouping in enumerate(groupings) if grouping.measure == measure))
+    return ((F.col(measure) - norm["median"]) / norm["spread"]).alias(f"{measure}_deviation")
+
+
+def _finding(measure: str) -> Column:
+    signed = F.col(f"{measure}_deviation")
+    reason = F.when(signed >= 0, f"{measure}_high").when(signed < 0, f"{measure}_low").otherwise(f"{measure}_broken")
+    return F.struct(F.coalesce(F.abs(signed), F.lit(BROKEN)).alias("size"), reason.alias("reason"))
 
 
 def anomaly_scores(trips: DataFrame, least_peers: int = 20) -> DataFrame:
@@ -48,43 +89,17 @@ def anomaly_scores(trips: DataFrame, least_peers: int = 20) -> DataFrame:
     robust standard deviations, so the faults sought do not shift the yardstick. A group with fewer than
     `least_peers` trips gives way to a wider one. Ordinary trips score about 2; above 5 deserves a look.
     """
-    aspects = _aspects()
-    groups = {f"{name}_{level}": (name, peers) for name, (_, levels) in aspects.items() for level, peers in enumerate(levels)}
-    rows = materialize(
-        trips.select(
-            *TRIP_KEY,
-            "fare_amount",
-            "trip_distance",
-            *(_scaled(measure).alias(name) for name, (measure, _) in aspects.items()),
-            *(peers.alias(group) for group, (_, peers) in groups.items()),
-        )
-    )
-    memberships = F.array(*(F.struct(F.col(group).alias("peers"), F.col(name).alias("value")) for group, (name, _) in groups.items()))
-    values = rows.select(F.posexplode(memberships).alias("grouping", "member")).select("grouping", "member.*").dropna()
-    quartiles = exact_percentiles(values, ["grouping", "peers"], "value", {"low": 25, "median": 50, "high": 75})
-    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
-    norms = materialize(
-        quartiles.where((F.col("count") >= least_peers) | (F.col("peers") == 0)).select(
-            "grouping", "peers", F.struct("median", spread.alias("spread")).alias("norm")
-        )
-    )
-    for number, group in enumerate(groups):
-        norm = norms.where(F.col("grouping") == number).select("peers", "norm").toDF(group, f"{group}_norm")
-        rows = rows.join(norm, group, "left")
-
-    def deviation(name: str) -> Column:
-        norm = F.coalesce(*(f"{group}_norm" for group, (aspect, _) in groups.items() if aspect == name))
-        return ((F.col(name) - norm["median"]) / norm["spread"]).alias(f"{name}_deviation")
-
-    def finding(name: str) -> Column:
-        signed = F.col(f"{name}_deviation")
-        reason = F.when(signed >= 0, f"{name}_high").when(signed < 0, f"{name}_low").otherwise(f"{name}_broken")
-        return F.struct(F.coalesce(F.abs(signed), F.lit(BROKEN)).alias("size"), reason.alias("reason"))
-
-    findings = [finding(name) for name in aspects]
-    return rows.select(*TRIP_KEY, "fare_amount", "trip_distance", *map(deviation, aspects)).withColumns(
+    measures, groupings = _measures(), _groupings()
+    peer_keys = F.array(*(grouping.key for grouping in groupings)).alias("peer_keys")
+    rows = materialize(trips.select(*_SHOWN, peer_keys, *(value.alias(name) for name, value in measures.items())))
+    norms = materialize(_norms(rows, groupings, least_peers))
+    for number in range(len(groupings)):
+        norm = norms.where(F.col("grouping") == number).select("key", F.col("norm").alias(f"norm_{number}"))
+        rows = rows.withColumn("key", F.col("peer_keys")[number]).join(norm, "key", "left")
+    findings = [_finding(name) for name in measures]
+    return rows.select(*_SHOWN, *(_deviation(name, groupings) for name in measures)).withColumns(
         {
-            "anomaly_score": F.sqrt(reduce(add, (found["size"] ** 2 for found in findings))),
+            "anomaly_score": F.sqrt(sum(finding["size"] ** 2 for finding in findings)),
             "reason": F.greatest(*findings)["reason"],
         }
     )

@@ -68,13 +68,14 @@ def near_duplicates(trips: DataFrame, tolerance: int = 10 * SECOND) -> DataFrame
     """
     points = (
         trips.dropna(subset=_RIDE)
-        .select(*TRIP_KEY, micros(F.col("pickup_datetime")).alias("start"), micros(F.col("dropoff_datetime")).alias("end"))
+        .select(*TRIP_KEY)
+        .withColumns({"start": micros(F.col("pickup_datetime")), "end": micros(F.col("dropoff_datetime"))})
         .withColumns({"x": slot(F.col("start"), tolerance), "y": slot(F.col("end"), tolerance)})
     )
     # Writing the cells out fixes their numbers, which a recomputed task might assign differently.
     candidates = materialize(points.join(materialize(_crowded_cells(points)), _CELL).distinct())
     components = connected_components(_cell_links(candidates, tolerance))
-    members = candidates.join(components, "node", "left").select(*TRIP_KEY, F.coalesce("component", "node").alias("group"))
+    members = candidates.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = F.struct(F.col("pickup_datetime").alias("group_pickup"), F.col("dropoff_datetime").alias("group_dropoff"))
     groups = members.groupBy("group").agg(F.min(first).alias("first"), F.count("*").alias("group_size"))
     return members.join(materialize(groups.where("group_size > 1")), "group").select(*TRIP_KEY, "first.*", "group_size")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.analytics.predictions import LONGEST_MILES, LONGEST_SECONDS, SHORTEST_SECONDS
-from farehouse.functions.measures import countable, duration_seconds, sum_or_zero
+from farehouse.functions.measures import countable, duration_seconds, pickup_date, sum_or_zero
 from farehouse.reports.zones import with_borough
 
 _Z_95 = 1.96
@@ -18,7 +18,7 @@ def _zone_totals(trips: DataFrame, start: date, days: int, least_fee_share: floa
     day, seconds, miles = F.col("day"), F.col("seconds"), F.col("trip_distance")
     timed = seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS) & (miles > 0) & (miles <= LONGEST_MILES)
     halves = (
-        trips.withColumns({"day": F.datediff(F.to_date("pickup_datetime"), F.lit(start)), "seconds": duration_seconds()})
+        trips.withColumns({"day": F.datediff(pickup_date(), F.lit(start)), "seconds": duration_seconds()})
         .where(F.col("pickup_location_id").isNotNull() & (day >= -days) & (day < days))
         .groupBy("pickup_location_id", F.floor(day / (days / 2)).alias("half"))
         .agg(
@@ -58,7 +58,9 @@ def _zone_totals(trips: DataFrame, start: date, days: int, least_fee_share: floa
     return per_zone.select("pickup_location_id", "affected", F.inline("figures"))
 
 
-def fee_effect(trips: DataFrame, zones: DataFrame, start: date, weeks: int = 24, least_fee_share: float = 0.4) -> DataFrame:
+def fee_effect(
+    trips: DataFrame, zones: DataFrame, start: date, weeks: int = 24, least_fee_share: float = 0.4
+) -> DataFrame:
     """The relative change in the affected zones beyond that in the others, citywide and within each borough.
 
     A zone is affected if more than `least_fee_share` of its pickups since `start` paid the fee. The `fee`
@@ -88,13 +90,13 @@ def fee_effect(trips: DataFrame, zones: DataFrame, start: date, weeks: int = 24,
     influence = part("amount_after") - part("base_after") - part("amount_before") + part("base_before")
     ratio = F.try_divide(level(True, "after") * level(False, "before"), level(True, "before") * level(False, "after"))
     margin = F.exp(_Z_95 * F.sqrt(variance(True) + variance(False)))
-    groups = {"affected": True, "other": False}
+    groups, periods = {"affected": True, "other": False}, ("before", "after")
     return (
         totals.withColumn("influence", influence)
         .groupBy(_ROW)
         .agg(
             *(F.count_if(F.col("affected") == flag).alias(f"{name}_zones") for name, flag in groups.items()),
-            *(level(flag, period).alias(f"{name}_{period}") for name, flag in groups.items() for period in ("before", "after")),
+            *(level(flag, period).alias(f"{name}_{period}") for name, flag in groups.items() for period in periods),
             (ratio - 1).alias("effect"),
             (ratio / margin - 1).alias("effect_low"),
             (ratio * margin - 1).alias("effect_high"),

@@ -4,6 +4,7 @@ All are linear models on hashed features. Hashing needs no vocabulary, so null a
 case, and a model's size does not grow with the data.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -21,9 +22,11 @@ from farehouse.operators.scratch import materialize
 from farehouse.schemas import TRIP_KEY
 
 SHORTEST_SECONDS, LONGEST_SECONDS, LONGEST_MILES = 60, 10_800, 100
+# The prediction where there is nothing to learn from.
+TYPICAL_SECONDS = 800
 
 _FEATURE_SLOTS = 2**14
-_MOST_PASSES = 25
+_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
 # The ridge penalty, as a number of rows: a rare zone's effect is pulled towards none by this many neutral trips.
 _PRIOR_ROWS = 3.0
 
@@ -44,6 +47,17 @@ def _setting() -> dict[str, Column]:
     }
 
 
+def _training_cells(training: DataFrame, features: list[str], classifies: bool) -> DataFrame:
+    """Trips with equal features as one weighted row, which gives the same fit.
+
+    Features take few values, so what each pass of the optimiser reads stops growing with the trips.
+    """
+    label, weight = F.col("label").cast("double"), F.count("*").alias("weight")
+    if classifies:
+        return training.groupBy(*features, label.alias("label")).agg(weight)
+    return training.groupBy(*features).agg(F.avg(label).alias("label"), weight)
+
+
 def _learn_and_score(
     trips: DataFrame, label: Column, features: dict[str, Column], learns: Column, output: Column, default: float
 ) -> DataFrame:
@@ -52,20 +66,24 @@ def _learn_and_score(
     A boolean label is scored by its probability, a number by its expected value. Without any trip to learn
     from, the score is `default`.
     """
-    inputs = [value.alias(f"feature_{name}") for name, value in features.items()]
-    rows = materialize(trips.select(*TRIP_KEY, output.alias("output"), label.alias("label"), learns.alias("learns"), *inputs))
-    training, scored = rows.where("learns").withColumn("label", F.col("label").cast("double")), rows.where("NOT learns")
+    inputs = {f"feature_{name}": value for name, value in features.items()}
+    columns = inputs | {"output": output, "label": label, "learns": learns}
+    rows = materialize(trips.select(*TRIP_KEY, *(value.alias(name) for name, value in columns.items())))
+    training, scored = rows.where("learns"), rows.where("NOT learns").drop("label")
     size = training.count()
     if size == 0:
         return scored.select(*TRIP_KEY, "output", F.lit(default).alias("score"))
-    settings = {"regParam": _PRIOR_ROWS / size, "standardization": False, "maxIter": _MOST_PASSES, "tol": 1e-4}
-    if dict(rows.dtypes)["label"] == "boolean":
-        learner, score = LogisticRegression(**settings), vector_to_array(F.col("probability"))[1]
+
+    classifies = dict(rows.dtypes)["label"] == "boolean"
+    settings = _OPTIMISER | {"regParam": _PRIOR_ROWS / size}
+    if classifies:
+        learner, score = LogisticRegression(family="binomial", **settings), vector_to_array(F.col("probability"))[1]
     else:
         learner, score = LinearRegression(solver="l-bfgs", **settings), F.col("prediction")
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=[f"feature_{name}" for name in features], outputCol="features")
-    model = Pipeline(stages=[hasher, learner]).fit(training)
-    return model.transform(scored.drop("label")).select(*TRIP_KEY, "output", score.alias("score"))
+    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
+    cells = materialize(_training_cells(training, list(inputs), classifies))
+    model = Pipeline(stages=[hasher, learner]).fit(cells)
+    return model.transform(scored).select(*TRIP_KEY, "output", score.alias("score"))
 
 
 def predicted_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
@@ -77,10 +95,11 @@ def predicted_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     usable = trips.where(seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS) & (miles > 0) & (miles <= LONGEST_MILES))
     features = _setting() | {
         "weekend_hour": F.when(is_weekend("pickup_datetime"), F.hour("pickup_datetime").cast("string")),
-        "distance": F.log(miles + 0.1),
+        "distance": F.round(F.log(miles + 0.1) * 20) / 20,
         "distance_band": _band("trip_distance"),
     }
-    scored = _learn_and_score(usable, F.log(seconds), features, F.col("pickup_datetime") < clock(cutoff), seconds, 6.7)
+    learns = F.col("pickup_datetime") < clock(cutoff)
+    scored = _learn_and_score(usable, F.log(seconds), features, learns, seconds, math.log(TYPICAL_SECONDS))
     predicted = F.least(F.greatest(F.exp("score"), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
     return scored.select(*TRIP_KEY, F.col("output").alias("actual_seconds"), predicted.alias("predicted_seconds"))
 

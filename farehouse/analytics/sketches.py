@@ -50,9 +50,9 @@ def route_coverage(sketches: DataFrame) -> DataFrame:
     """Estimated distinct routes per day, month, year and over all time, from the daily sketches alone."""
     day = F.col("pickup_date")
     starts = {"day": day, "month": F.trunc(day, "month"), "year": F.trunc(day, "year"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()))
+    periods = [F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()]
     return (
-        sketches.select(F.inline(periods), "routes")
+        sketches.select(F.inline(F.array(*periods)), "routes")
         .groupBy("period", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("routes_estimate"))
     )

@@ -92,8 +92,8 @@ def _improve(graph: DataFrame, labels: DataFrame, total_weight: float, edges_per
         # Half of the nodes hold still in each pass, so that neighbours do not keep swapping communities.
         movers = graph.where(F.xxhash64("node", F.lit(attempt)) > 0)
         moved = _move(graph, labels, total_weight, blocks, movers).toDF("node", "moved")
-        proposal = labels.join(moved, "node", "left").select("node", F.coalesce("moved", "community").alias("community"))
-        proposal = materialize(proposal)
+        community = F.coalesce("moved", "community").alias("community")
+        proposal = materialize(labels.join(moved, "node", "left").select("node", community))
         if (proposed := modularity(graph, proposal)) > score + _LEAST_GAIN:
             labels, score, fruitless = proposal, proposed, 0
         else:

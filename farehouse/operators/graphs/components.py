@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """
     edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     blocks = block_count(edges, edges_per_block)
-    local = materialize(edges.repartitionByRange(blocks, "a", "b").mapInPandas(_label_block, "node bigint, root bigint"))
+    in_blocks = edges.repartitionByRange(blocks, "a", "b")
+    local = materialize(in_blocks.mapInPandas(_label_block, "node bigint, root bigint"))
     labels = local.groupBy("node").agg(F.min("root").alias("component"))
     if blocks == 1:
         return labels

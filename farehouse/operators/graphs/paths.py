@@ -30,7 +30,8 @@ def _extend_in_block(paths: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             np.minimum.at(length, target[active], before[source[active]] + step[active])
             improved = length < before
         reached = length < _UNREACHED
-        found.append(pd.DataFrame({"origin": origin, "block": block, "node": nodes[reached], "length": length[reached]}))
+        extended = {"origin": origin, "block": block, "node": nodes[reached], "length": length[reached]}
+        found.append(pd.DataFrame(extended))
     return pd.concat(found)
 
 

@@ -1,20 +1,21 @@
-"""Incremental loading: high-water marks and the upsert."""
+"""Incremental loading: high-water marks, and filters that keep a batch from reading all that is stored."""
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.measures import sums
 from farehouse.functions.times import EPOCH, clock
-from farehouse.operators.tables import Partition, Table
-from farehouse.operators.versions import latest_per_key
-from farehouse.schemas import ddl
+from farehouse.operators.joins import can_broadcast, join_null_safe
+from farehouse.operators.parallel import run_together
+from farehouse.operators.tables import Table
 
 STAMP, STAMP_DATE = "ingestion_ts", "ingestion_date"
 
+# Broadcasting a batch's keys takes one more pass over the batch, which pays off against this many times more rows.
+_WORTHWHILE_RATIO = 4
+
 
 def high_water_mark(table: Table) -> datetime:
     """The table's greatest stamp, or 1970-01-01 if it is empty. Reads only the last date, if partitioned by it."""
@@ -55,70 +56,20 @@ def literals_of(rows: DataFrame, name: str) -> list[Column]:
     return [F.lit(text).cast(rows.schema[name].dataType) for (text,) in values]
 
 
-class Change(NamedTuple):
-    """A number of incoming keys with the same fate. `source` is None for keys that the table lacks."""
-
-    source: Partition | None
-    target: Partition
-    applied: bool
-    keys: int
-
+def possible_matches(table: Table, batch: DataFrame, key: Sequence[str], scope: str) -> DataFrame:
+    """The stored rows that share a key with the batch, and as few others as can be had without a shuffle.
 
-def upsert(table: Table, rows: DataFrame, key: str, order: Sequence[str], scope: str | None = None) -> list[Change]:
-    """Make the table hold the greatest row by `order` for each key; on a tie the stored row stays.
-
-    `rows` may repeat a key and may be older than what is stored, so a batch can be applied twice or late.
-    `scope` names a column with few values that never changes for a key, such as a trip's month.
-    Gives the updates, counted per partition that they left and partition that they entered.
+    `scope` is a column with few values that follows from the key, so the scan skips the values that the batch
+    lacks. A batch that is counted and found small also filters the scan by its very keys.
     """
-    if not table.partitions():
-        table.append(latest_per_key(rows, [key], order))
-        return []
-    changes = _find_changes(table, rows, key, order, scope)
-    _apply_changes(table, rows, key, order, changes)
-    return [change for change in changes if change.applied and change.source is not None]
-
-
-def partition_moves(table: Table, updates: list[Change]) -> DataFrame:
-    """Per partition, the rows that an upsert moved out to other partitions and moved in from them."""
-    names = table.spec.partition_by
-    moves = [update for update in updates if update.source != update.target]
-    sides = [(*move.source, move.keys, 0) for move in moves] + [(*move.target, 0, move.keys) for move in moves]
-    schema = ddl(dict.fromkeys(names, "string") | {"moved_out": "bigint", "moved_in": "bigint"})
-    partition = (F.col(name).cast(table.spec.stored_columns[name]).alias(name) for name in names)
-    return table.spark.createDataFrame(sides, schema).groupBy(*partition).agg(*sums("moved_out", "moved_in"))
-
-
-def _find_changes(table: Table, rows: DataFrame, key: str, order: Sequence[str], scope: str | None) -> list[Change]:
-    """What an upsert would do, per pair of partitions. Only keys and versions are read and shuffled."""
     stored = table.read()
-    if scope is not None:
-        stored = stored.where(F.col(scope).isin(literals_of(rows, scope)))
-    version, partition = F.struct(*order), table.partition_values()
-    incoming = latest_per_key(rows, [key], order).select(key, version.alias("new"), partition.alias("target"))
-    present = stored.select(key, version.alias("old"), partition.alias("source"))
-    applied = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    fates = incoming.join(present, key, "left").groupBy("source", "target", applied.alias("applied")).count()
-    return [
-        Change(None if source is None else tuple(source), tuple(target), applied, keys)
-        for source, target, applied, keys in fates.collect()
-    ]
-
-
-def _apply_changes(table: Table, rows: DataFrame, key: str, order: Sequence[str], changes: list[Change]) -> None:
-    """Rewrite the partitions that gain or lose a row by `changes`, and no others."""
-    touched = {side for change in changes if change.applied for side in (change.source, change.target)} - {None}
-    if not touched:
-        return
-    # An incoming row can also lose to a newer one that lies in an untouched partition.
-    rivals = {change.source for change in changes if not change.applied and change.target in touched} - touched
-
-    def merged(stored: DataFrame) -> DataFrame:
-        if rivals:
-            stored = stored.unionByName(table.read().where(table.within(rivals)))
-        incoming = rows.select(*stored.columns).where(table.within(touched))
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
-        winners = latest_per_key(both, [key], [*order, "_stored"])
-        return winners.where(table.within(touched)) if rivals else winners
-
-    table.rewrite(touched, merged)
+    if not table.partitions():
+        return stored
+    scope_type = batch.schema[scope].dataType
+    sizes = batch.groupBy(scope).count().select(F.col(scope).cast("string"), "count")
+    rows_per_value, stored_rows = run_together(batch.sparkSession, sizes.collect, stored.count)
+    batch_rows = sum(count for _, count in rows_per_value)
+    stored = stored.where(F.col(scope).isin([F.lit(text).cast(scope_type) for text, _ in rows_per_value]))
+    if can_broadcast(batch_rows) and stored_rows > _WORTHWHILE_RATIO * batch_rows:
+        return join_null_safe(stored, F.broadcast(batch.select(*key)), key, "left_semi")
+    return stored

@@ -1,13 +1,27 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, and joins with a list of keys whose length has been counted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast table of this many trip keys takes about 100 MB.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. The key columns are the left side's."""
     aliases = {name: f"_other_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def can_broadcast(key_count: int) -> bool:
+    return key_count <= MOST_BROADCAST_KEYS
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows whose key is not among the `key_count` rows of `keys`. A short list leaves the rows unshuffled."""
+    if key_count == 0:
+        return rows
+    return rows.join(F.broadcast(keys) if can_broadcast(key_count) else keys, keys.columns, "left_anti")

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +19,33 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the Spark application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(Location(spark, _shared_folder(spark)), f"farehouse-{label}")
     folder.remove_on_exit()
-    return str(folder)
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back. This cuts their lineage and tells the planner their true size."""
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = f"{folder}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts until the Spark application ends."""
+    return str(_new_folder(spark, label))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back. This cuts their lineage and tells the planner their true size."""
+    return _written(rows, _new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but only for the length of a block, so that a long-running stream piles nothing up."""
+    folder = _new_folder(rows.sparkSession, "rows")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()

@@ -1,0 +1,16 @@
+"""Choices that depend on how large an input is."""
+
+from pyspark.sql import DataFrame
+
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+
+
+def rebalance_if_small(rows: DataFrame, *columns: str) -> DataFrame:
+    """Regroup an input that is too small to keep every core busy with a well-sized split of its own.
+
+    Such an input would be written as many tiny files or, if it is one row group, be worked on by one core.
+    A larger input is left as it lies, since a shuffle would only move it.
+    """
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = estimated_bytes < _SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance", *columns) if is_small else rows

@@ -32,12 +32,19 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_among(values: Column, partitions: Collection[Partition]) -> Column:
+    """Whether an array of partition values names one of the given partitions."""
+    return F.concat_ws("/", values).isin(["/".join(partition) for partition in partitions])
+
+
 def _values(folders: list[str]) -> Partition:
     return tuple(folder.partition("=")[2] for folder in folders)
 
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's definition. `bookkeeping` columns are stored for the loads' sake and hidden from `Table.rows`."""
+
     layer: str
     name: str
     description: str
@@ -56,6 +63,8 @@ class TableSpec:
 
 
 class Table:
+    """One stored table. Its writes rebalance the rows, unless the caller says that they lie well as they are."""
+
     def __init__(self, spark: SparkSession, spec: TableSpec, database: str, folder: Location):
         self.spark = spark
         self.spec = spec
@@ -63,16 +72,19 @@ class Table:
         self.location = folder / spec.name
         self._notes = folder / f"_undo/{spec.name}"
 
-    def exists(self) -> bool:
+    def is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def is_stored(self) -> bool:
+        return self.location.exists()
+
     def create(self, replace: bool = False) -> None:
         """Register the table if it is absent. Rows already at its location are adopted, unless it is replaced."""
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        elif self.exists():
+        elif self.is_registered():
             return
-        adopted = self.location.exists()
+        adopted = self.is_stored()
         self.spark.sql(self._definition())
         self.location.make_folder()
         if adopted:
@@ -98,7 +110,7 @@ class Table:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A condition on the partition columns alone, so that Spark lists and reads no other folders."""
-        return F.concat_ws("/", self.partition_values()).isin(["/".join(values) for values in partitions])
+        return is_among(self.partition_values(), partitions)
 
     def read(self) -> DataFrame:
         """The stored rows with their bookkeeping columns."""
@@ -108,21 +120,28 @@ class Table:
         """The stored rows in the declared columns."""
         return self.read().select(*self.spec.columns)
 
-    def append(self, rows: DataFrame) -> None:
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled so that a large partition is split over many files and a small one gathered into one."""
+        return rows.hint("rebalance", *self.spec.partition_by)
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows that open new partitions, or add a file's worth of rows to an unpartitioned table."""
         with self._undoable(self.partitions(), replaced=set()):
-            self.insert(rows, overwrite=False)
+            self.insert(rows, overwrite=False, rebalance=rebalance)
 
-    def append_once(self, batch_id: str, rows: DataFrame) -> DataFrame:
+    def append_once(self, batch_id: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add a batch to a table partitioned by batch_id, unless it is there already. Gives the stored batch."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id consists of letters, digits, '_', '.' and '-', got {batch_id!r}")
+        self.recover()
         level = self.spec.partition_by.index("batch_id")
         if all(partition[level] != batch_id for partition in self.partitions()):
-            self.append(rows.withColumn("batch_id", F.lit(batch_id)))
+            self.append(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
         return self.read().where(F.col("batch_id") == batch_id)
 
-    def rewrite(self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> None:
         """Replace the rows of the given partitions by `revise(rows)`; a partition left without rows is dropped.
 
         The revised rows must lie in these partitions or in new ones.
@@ -131,20 +150,18 @@ class Table:
         replaced = existing & set(partitions)
         old_files = self._files(replaced)
         with self._undoable(existing, replaced) as stored:
-            self.insert(revise(stored), overwrite=True)
+            self.insert(revise(stored), overwrite=True, rebalance=rebalance)
             # A dynamic overwrite skips partitions that get no rows, so these still hold their old files.
             self._clear({self._partition_holding(file) for file in old_files & self._files(replaced)})
 
-    def insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write rows in the table's layout, without an undo note.
-
-        The rebalance lets Spark split a large partition over many files and gather a small one into one.
-        """
+    def insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
+        """Write rows in the table's layout, without an undo note."""
         spec = self.spec
         rows = rows.select(*spec.stored_columns)
         if mismatched := [f"{name} {kind}" for name, kind in rows.dtypes if kind != spec.stored_columns[name]]:
             raise TypeError(f"columns do not match the schema of {self.name}: {', '.join(mismatched)}")
-        rows = rows.hint("rebalance", *spec.partition_by)
+        if rebalance:
+            rows = self.rebalanced(rows)
         if spec.cluster_by:
             rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
         rows.write.insertInto(self.name, overwrite)
@@ -156,7 +173,7 @@ class Table:
             note = json.loads((folder / _NOTE).read_text())
             self._sync_partitions()
             if note["replaced"]:
-                self.insert(self._read_copy(folder), overwrite=True)
+                self.insert(self._read_copy(folder), overwrite=True, rebalance=False)
             self._clear(self.partitions() - set(map(tuple, note["existing"])))
             (folder / _RESTORED).write_text("")
 
@@ -184,7 +201,7 @@ class Table:
         return self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(str(folder / _COPY))
 
     def _files(self, partitions: set[Partition]) -> set[str]:
-        return set(self.read().where(self.within(partitions)).inputFiles())
+        return set(self.read().where(self.within(partitions)).inputFiles()) if partitions else set()
 
     def _partition_holding(self, file: str) -> Partition:
         return _values(file.split("/")[-len(self.spec.partition_by) - 1 : -1])

@@ -1,5 +1,23 @@
-"""Ready-made jobs. Each takes a session and a folder of input tables and returns a DataFrame.
+"""Ready-made jobs. Each takes a session and a folder and returns a DataFrame.
 
-Jobs that store tables do so in a new warehouse under the session's checkpoint folder. Where SQL can state a
-job's result, the statement lies in `sql/` under the job's name and the tests compare the two.
+The folder holds the input tables. Jobs that only read trips and zones also accept a warehouse's folder, and then
+use its stored layers. Jobs that store tables do so in a new warehouse under the session's checkpoint folder.
+Where SQL can state a job's result, the statement lies in `sql/` under the job's name and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.plans import audits, dashboards, loads, streams, studies, upkeep
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the job modules, by name."""
+    return {
+        name: function
+        for module in (loads, upkeep, audits, dashboards, streams, studies)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

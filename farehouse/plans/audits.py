@@ -2,21 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.inputs import Inputs, new_warehouse
-from farehouse.plans.loads import bronze_trips_load
-from farehouse.quality import checks, corrections, deliveries, profiles
-from farehouse.warehouse import gold, run, silver
-from farehouse.warehouse.catalog import DIM_LOCATIONS, SILVER_TRIPS
+from farehouse.plans.inputs import Inputs, layers_in, new_warehouse
+from farehouse.quality import checks, corrections, deliveries, profiles, zone_lists
+from farehouse.sources.zone_files import parse_zone_lines, stamp_zones
+from farehouse.warehouse import bronze, gold, run, silver
+from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, SILVER_TRIPS, Warehouse
 
 
 def bronze_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze and list its code domains, missing locations, non-positive passenger counts and bad times."""
-    return checks.bronze_trip_findings(bronze_trips_load(spark, data_dir))
+    """The stored bronze table's code domains, missing locations, non-positive passenger counts and bad times.
+
+    A folder of input tables is loaded first.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.exists():
+        warehouse = new_warehouse(spark, BRONZE_TRIPS)
+        bronze.append_trips(warehouse[BRONZE_TRIPS], Inputs(spark, data_dir).deliveries)
+    return checks.bronze_trip_findings(warehouse.existing(BRONZE_TRIPS).rows())
 
 
 def bronze_zone_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone rows with a missing id or padded text."""
-    return checks.bronze_zone_findings(Inputs(spark, data_dir).bronze_zones)
+    return checks.bronze_zone_findings(layers_in(spark, data_dir).bronze_zones)
+
+
+def faulty_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole delivered rows behind the quality counts, each with its faults, to send back to the vendor."""
+    return checks.faulty_rows(layers_in(spark, data_dir).deliveries)
 
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +40,15 @@ def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.star_integrity(gold.stored_star(warehouse), warehouse[SILVER_TRIPS].rows())
 
 
+def high_water_mark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the archive reach bronze after the newer feed, and find the trips that the incremental merge passes over."""
+    inputs, table = Inputs(spark, data_dir), new_warehouse(spark, SILVER_TRIPS)[SILVER_TRIPS]
+    with_archive = bronze.accepted(inputs.deliveries.unionByName(inputs.archive))
+    for rows in (inputs.bronze, with_archive):
+        silver.merge_trips(table, rows)
+    return deliveries.unmerged(with_archive, table.read())
+
+
 def text_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, readable and unreadable values per text file and column."""
     return profiles.parse_failures(Inputs(spark, data_dir).text_deliveries)
@@ -35,56 +56,78 @@ def text_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load scored on all trip rules in one scan."""
-    return profiles.load_scores(Inputs(spark, data_dir).deliveries)
+    return profiles.load_scores(layers_in(spark, data_dir).deliveries)
+
+
+def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's fault rates against those of all earlier loads, flagged where chance cannot explain a rise."""
+    return profiles.load_alerts(layers_in(spark, data_dir).deliveries)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and broken values, signs, distinct values and range of each numeric column."""
-    return profiles.numeric_profile(Inputs(spark, data_dir).deliveries)
+    return profiles.numeric_profile(layers_in(spark, data_dir).deliveries)
 
 
 def code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mix of each code shifts from one month of loads to the next."""
-    return profiles.code_drift(Inputs(spark, data_dir).bronze)
+    return profiles.code_drift(layers_in(spark, data_dir).bronze)
 
 
 def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals that differ from the sum of their parts, per vendor and month."""
-    return profiles.total_mismatches(Inputs(spark, data_dir).bronze)
+    return profiles.total_mismatches(layers_in(spark, data_dir).bronze)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row accounted for as refused, refund, current or superseded."""
-    return deliveries.reconciliation(Inputs(spark, data_dir).deliveries)
+    return deliveries.reconciliation(layers_in(spark, data_dir).deliveries)
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows lost or stored twice within each delivered file, told by the gaps and repeats among their positions."""
+    return deliveries.completeness(layers_in(spark, data_dir).deliveries)
 
 
 def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that share trips with earlier ones, such as files loaded twice or renamed."""
-    return deliveries.overlaps(Inputs(spark, data_dir).bronze)
+    return deliveries.overlaps(layers_in(spark, data_dir).bronze)
 
 
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month of trips is after each further month of loads."""
-    return deliveries.arrival_lag(Inputs(spark, data_dir).bronze)
+    return deliveries.arrival_lag(layers_in(spark, data_dir).bronze)
 
 
 def unknown_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids used before they were listed, or never listed."""
+    layers = layers_in(spark, data_dir)
+    return deliveries.unknown_zones(layers.bronze, layers.bronze_zones)
+
+
+def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the waiting CSV zone lists would add, move or rename, and how many trips each change touches."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.unknown_zones(inputs.bronze, inputs.bronze_zones)
+    waiting = stamp_zones(parse_zone_lines(inputs.zone_lines, "line_text"))
+    return zone_lists.preview(waiting, inputs.zones, inputs.trip_keys)
 
 
 def trip_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose last load holds contradicting rows."""
-    return corrections.key_conflicts(Inputs(spark, data_dir).bronze)
+    return corrections.key_conflicts(layers_in(spark, data_dir).bronze)
 
 
 def refund_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silver's refund rule drops and keeps."""
-    return corrections.refund_rule_audit(Inputs(spark, data_dir).bronze)
+    return corrections.refund_rule_audit(layers_in(spark, data_dir).bronze)
+
+
+def silver_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and column, the delivered values that silver's cleaning turns into null or Unknown."""
+    return corrections.cleaning_losses(layers_in(spark, data_dir).bronze)
 
 
 def reversed_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that count as revenue although their reversal was delivered."""
-    inputs = Inputs(spark, data_dir)
-    return corrections.reversed_charges(inputs.bronze, inputs.trips)
+    layers = layers_in(spark, data_dir)
+    return corrections.reversed_charges(layers.bronze, layers.trips)

@@ -2,107 +2,107 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.inputs import Inputs
+from farehouse.plans.inputs import layers_in
 from farehouse.reports import demand, durations, flows, revenue
 from farehouse.warehouse.history import zone_history
 
 
 def trips_by_month_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean distance per month and pickup borough, from the star schema."""
-    return revenue.by_month_and_borough(Inputs(spark, data_dir).star)
+    return revenue.by_month_and_borough(layers_in(spark, data_dir).star)
 
 
 def revenue_by_payment_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per payment type, weekdays against weekends."""
-    return revenue.by_payment_and_weekend(Inputs(spark, data_dir).trips)
+    return revenue.by_payment_and_weekend(layers_in(spark, data_dir).trips)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per month, quarter, year and all time, per borough and overall."""
-    inputs = Inputs(spark, data_dir)
-    return revenue.rollup(inputs.trips, inputs.zones)
+    layers = layers_in(spark, data_dir)
+    return revenue.rollup(layers.trips, layers.zones)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series with a seven-day mean and year-to-date totals."""
-    return revenue.daily_trend(Inputs(spark, data_dir).trips)
+    return revenue.daily_trend(layers_in(spark, data_dir).trips)
 
 
 def fare_components_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares broken into their components per month and rate code."""
-    return revenue.components_by_rate(Inputs(spark, data_dir).trips)
+    return revenue.components_by_rate(layers_in(spark, data_dir).trips)
 
 
 def tip_rate_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payers' tipping by length and type of trip."""
-    return revenue.tips_by_distance(Inputs(spark, data_dir).trips)
+    return revenue.tips_by_distance(layers_in(spark, data_dir).trips)
 
 
 def top_routes_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest routes out of each borough in each month."""
-    inputs = Inputs(spark, data_dir)
-    return revenue.top_routes(inputs.trips, inputs.zones)
+    layers = layers_in(spark, data_dir)
+    return revenue.top_routes(layers.trips, layers.zones)
 
 
 def passenger_quality_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of trips with a usable passenger count, and why the others lack one."""
-    return demand.passenger_quality_by_day(Inputs(spark, data_dir).trips)
+    return demand.passenger_quality_by_day(layers_in(spark, data_dir).trips)
 
 
 def trips_by_borough_as_of_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips under the borough their zone had at pickup time and the one it has now."""
-    inputs = Inputs(spark, data_dir)
-    return demand.by_borough_then_and_now(inputs.trip_keys, zone_history(inputs.silver_zones))
+    layers = layers_in(spark, data_dir)
+    return demand.by_borough_then_and_now(layers.trip_keys, zone_history(layers.silver_zones))
 
 
 def zone_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones ranked per month, with their growth."""
-    return demand.zone_growth(Inputs(spark, data_dir).trip_keys)
+    return demand.zone_growth(layers_in(spark, data_dir).trip_keys)
 
 
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's mean pickups per weekday and hour."""
-    inputs = Inputs(spark, data_dir)
-    return demand.weekly_pattern(inputs.trip_keys, inputs.zones)
+    layers = layers_in(spark, data_dir)
+    return demand.weekly_pattern(layers.trip_keys, layers.zones)
 
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a zone was far busier than on that weekday in the four weeks before."""
-    return demand.spikes(Inputs(spark, data_dir).trip_keys)
+    return demand.spikes(layers_in(spark, data_dir).trip_keys)
 
 
 def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of trips under way at once."""
-    return demand.daily_peak(Inputs(spark, data_dir).trip_keys)
+    return demand.daily_peak(layers_in(spark, data_dir).trip_keys)
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each borough's trips go, and how many go the other way."""
-    inputs = Inputs(spark, data_dir)
-    return flows.borough_matrix(inputs.trip_keys, inputs.zones)
+    layers = layers_in(spark, data_dir)
+    return flows.borough_matrix(layers.trip_keys, layers.zones)
 
 
 def zone_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropoffs against pickups per zone and day."""
-    return flows.daily_net_flow(Inputs(spark, data_dir).trip_keys)
+    return flows.daily_net_flow(layers_in(spark, data_dir).trip_keys)
 
 
 def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait from a dropoff to the zone's next pickup, per zone and hour."""
-    return flows.waits_after_dropoff(Inputs(spark, data_dir).trip_keys)
+    return flows.waits_after_dropoff(layers_in(spark, data_dir).trip_keys)
 
 
 def avg_duration_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean duration for each pair of listed zones."""
-    inputs = Inputs(spark, data_dir)
-    return durations.by_zone_pair(inputs.trip_keys, inputs.zones)
+    layers = layers_in(spark, data_dir)
+    return durations.by_zone_pair(layers.trip_keys, layers.zones)
 
 
 def duration_percentiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail durations per pickup zone."""
-    return durations.percentiles_by_zone(Inputs(spark, data_dir).trip_keys)
+    return durations.percentiles_by_zone(layers_in(spark, data_dir).trip_keys)
 
 
 def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips far longer or shorter than is usual on their route."""
-    return durations.route_outliers(Inputs(spark, data_dir).trip_keys)
+    return durations.route_outliers(layers_in(spark, data_dir).trip_keys)

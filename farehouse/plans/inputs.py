@@ -1,4 +1,4 @@
-"""A folder of input tables, and the warehouse layers as views over it."""
+"""Where jobs find the layers: derived from a folder of input tables, or read from a stored warehouse."""
 
 from collections.abc import Iterator
 from datetime import datetime
@@ -11,14 +11,18 @@ from farehouse.operators.incremental import stamped
 from farehouse.operators.scratch import scratch_folder
 from farehouse.operators.tables import TableSpec
 from farehouse.sources.trip_files import read_trip_files
-from farehouse.warehouse import Warehouse, bronze, gold, silver
+from farehouse.warehouse import Warehouse, bronze, catalog, gold, silver
+from farehouse.warehouse.rollback import without_withdrawn
 
 # Jobs that load in two runs give the loads stamped before this moment to the first.
 SECOND_RUN_FROM = datetime(2025, 1, 1)
 
 
 class Inputs:
-    """Nothing is read until a result is needed, and then only the columns that it uses."""
+    """The input tables of a folder, and the layers as views over them.
+
+    Nothing is read until a result is needed, and then only the columns that it uses.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -56,7 +60,7 @@ class Inputs:
 
     @cached_property
     def zones(self) -> DataFrame:
-        return silver.current_zones(self.silver_zones)
+        return silver.current_zones(silver.trimmed_zones(self.bronze_zones))
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -77,6 +81,57 @@ class Inputs:
         return gold.Star(gold.fact_rows(self.trips, *dimensions), *dimensions)
 
 
+class StoredLayers:
+    """The tables of a warehouse under the names that `Inputs` gives its views."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return self._warehouse.existing(spec).read()
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        kept = self._read(catalog.BRONZE_TRIPS).select(*schemas.DELIVERIES)
+        if not self._warehouse[catalog.REJECTED_TRIPS].is_stored():
+            return kept
+        return kept.union(self._read(catalog.REJECTED_TRIPS).select(*schemas.DELIVERIES))
+
+    @cached_property
+    def bronze_zones(self) -> DataFrame:
+        return self._read(catalog.BRONZE_ZONES)
+
+    @cached_property
+    def silver_zones(self) -> DataFrame:
+        return self._read(catalog.SILVER_ZONES)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return silver.current_zones(self.silver_zones)
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return without_withdrawn(self._warehouse, self._read(catalog.BRONZE_TRIPS))
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        return self._read(catalog.SILVER_TRIPS)
+
+    @cached_property
+    def trip_keys(self) -> DataFrame:
+        return self.trips.select(*schemas.TRIP_KEY)
+
+    @cached_property
+    def star(self) -> gold.Star:
+        return gold.Star(*map(self._read, gold.STAR_TABLES))
+
+
+def layers_in(spark: SparkSession, folder: str) -> Inputs | StoredLayers:
+    """The stored layers if the folder holds a warehouse, otherwise views over its input tables."""
+    warehouse = Warehouse(spark, folder)
+    return StoredLayers(warehouse) if warehouse.exists() else Inputs(spark, folder)
+
+
 def new_warehouse(spark: SparkSession, *specs: TableSpec) -> Warehouse:
     """An empty warehouse in the shared scratch folder, with the given tables or all eight."""
     return Warehouse(spark, scratch_folder(spark, "warehouse")).create(*specs)

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse import schemas
-from farehouse.operators.incremental import partition_moves, stamped
-from farehouse.operators.scratch import materialize, scratch_folder
+from farehouse.operators.incremental import from_mark, stamped
+from farehouse.operators.scratch import materialize, materialized, scratch_folder
+from farehouse.operators.upsert import Change, partition_moves
 from farehouse.plans.inputs import SECOND_RUN_FROM, Inputs, new_warehouse, two_runs
 from farehouse.sources.zone_files import parse_zone_lines, stamp_zones
 from farehouse.warehouse import bronze, drill, gold, run, silver
@@ -19,6 +19,7 @@ from farehouse.warehouse.catalog import (
     DIM_LOCATIONS,
     DIM_PAYMENTS,
     FACT_TRIPS,
+    REJECTED_TRIPS,
     SILVER_TRIPS,
     SILVER_ZONES,
     Warehouse,
@@ -28,7 +29,7 @@ from farehouse.warehouse.catalog import (
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers and tables, load zones, and create them again, which leaves eight empty tables."""
     warehouse = new_warehouse(spark)
-    bronze.land(warehouse[BRONZE_ZONES], Inputs(spark, data_dir).bronze_zones)
+    bronze.append_zones(warehouse[BRONZE_ZONES], Inputs(spark, data_dir).bronze_zones)
     return warehouse.create(replace=True).describe()
 
 
@@ -56,14 +57,14 @@ def bronze_mixed_layout_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_zones_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed lines of the CSV zone lists into bronze, stamped with the current time."""
     table = new_warehouse(spark, BRONZE_ZONES)[BRONZE_ZONES]
-    bronze.land(table, stamp_zones(parse_zone_lines(Inputs(spark, data_dir).zone_lines, "line_text")))
+    bronze.append_zones(table, stamp_zones(parse_zone_lines(Inputs(spark, data_dir).zone_lines, "line_text")))
     return table.rows().drop("ingestion_ts")
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that bronze refuses, and list them with their reasons."""
-    table = new_warehouse(spark, bronze.REJECTED_TRIPS)[bronze.REJECTED_TRIPS]
-    bronze.land(table, bronze.rejected(Inputs(spark, data_dir).deliveries))
+    table = new_warehouse(spark, REJECTED_TRIPS)[REJECTED_TRIPS]
+    bronze.append_rejects(table, Inputs(spark, data_dir).deliveries)
     return table.read().select(
         "source_file", "file_row", "ingestion_ts", "reason", "vendorid", "lpep_pickup_datetime", "lpep_dropoff_datetime"
     )
@@ -115,12 +116,18 @@ def _star_with_zones(spark: SparkSession, inputs: Inputs) -> Warehouse:
     return warehouse
 
 
+def _merge_into_fact(warehouse: Warehouse, bronze_rows: DataFrame) -> list[Change]:
+    """One run of the fact's merge, on the latest record of each trip stamped at or after the fact's mark."""
+    with materialized(silver.current_trips(from_mark(bronze_rows, warehouse[FACT_TRIPS]))) as trips:
+        return gold.upsert_trips(warehouse, trips)
+
+
 def gold_fact_trips_merge(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:
     """Load the dimensions and merge each trip's latest record into the fact, in two incremental runs."""
     inputs = Inputs(spark, data_dir)
     warehouse = _star_with_zones(spark, inputs)
-    for rows in two_runs(silver.trip_versions(inputs.bronze), split_at):
-        gold.merge_trips(warehouse, rows)
+    for rows in two_runs(inputs.bronze, split_at):
+        _merge_into_fact(warehouse, rows)
     return warehouse[FACT_TRIPS].rows()
 
 
@@ -129,10 +136,10 @@ def fact_partition_moves(spark: SparkSession, data_dir: str, split_at: datetime
     inputs = Inputs(spark, data_dir)
     warehouse = _star_with_zones(spark, inputs)
     fact = warehouse[FACT_TRIPS]
-    first, second = two_runs(silver.trip_versions(inputs.bronze), split_at)
-    gold.merge_trips(warehouse, first)
+    first, second = two_runs(inputs.bronze, split_at)
+    _merge_into_fact(warehouse, first)
     before = materialize(fact.read().groupBy("ingestion_date").agg(F.count("*").alias("rows_before")))
-    moves = partition_moves(fact, gold.merge_trips(warehouse, second))
+    moves = partition_moves(fact, _merge_into_fact(warehouse, second))
     after = fact.read().groupBy("ingestion_date").agg(F.count("*").alias("rows_after"))
     counts = before.join(after, "ingestion_date", "full").join(moves, "ingestion_date", "left").fillna(0)
     return counts.withColumn("inserted", F.expr("rows_after - rows_before + moved_out - moved_in"))

@@ -18,6 +18,18 @@ WITH deliveries AS (
         ) AS DOUBLE) AS "\0"
     FROM trip_records_text
 ),
+checked_deliveries AS (
+    SELECT *, list_filter([
+        if(vendorid IS NULL, 'null_vendor', NULL),
+        if(lpep_pickup_datetime <= lpep_dropoff_datetime, NULL, 'bad_times'),
+        if(store_and_fwd_flag IN ('Y', 'y', 'N', 'n'), NULL, 'odd_flag'),
+        if(ratecodeid IN (1, 2, 3, 4, 5, 6), NULL, 'unknown_rate'),
+        if(pulocationid IS NULL OR dolocationid IS NULL, 'null_location', NULL),
+        if(passenger_count <= 0, 'passenger_not_positive', NULL),
+        if(total_amount < 0, 'negative_total', NULL)
+    ], lambda fault: fault IS NOT NULL) AS faults
+    FROM trip_records
+),
 bronze_of_all_feeds AS (
     SELECT
         md5(concat_ws('-',
@@ -83,6 +95,21 @@ trips AS (
         ) AS passenger_count_status
     FROM (SELECT *, try_cast(round(passenger_count) AS BIGINT) AS heads FROM latest)
 ),
+zone_file_fields AS (
+    SELECT regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS written
+    FROM zone_file_lines
+    WHERE length(written) = 4 AND array_to_string(written, ',') = line_text
+),
+zone_file_values AS (
+    SELECT list_transform(written, lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
+    FROM zone_file_fields
+),
+waiting_zones AS (
+    SELECT try_cast(fields[1] AS BIGINT) AS locationid, fields[2] AS borough, fields[3] AS "zone",
+        fields[4] AS service_zone
+    FROM zone_file_values
+    WHERE fields[1] IS NULL OR (regexp_full_match(fields[1], '[+-]?[0-9]+') AND locationid IS NOT NULL)
+),
 zone_rows AS (
     SELECT DISTINCT locationid AS location_id,
         regexp_replace(

@@ -1,12 +1 @@
-WITH split AS (
-    SELECT regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS written
-    FROM zone_file_lines
-    WHERE length(written) = 4 AND array_to_string(written, ',') = line_text
-),
-unquoted AS (
-    SELECT list_transform(written, lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
-    FROM split
-)
-SELECT try_cast(fields[1] AS BIGINT) AS locationid, fields[2] AS borough, fields[3] AS "zone", fields[4] AS service_zone
-FROM unquoted
-WHERE fields[1] IS NULL OR (regexp_full_match(fields[1], '[+-]?[0-9]+') AND locationid IS NOT NULL)
+FROM waiting_zones

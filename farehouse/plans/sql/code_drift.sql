@@ -4,7 +4,9 @@ WITH shares AS (
     FROM records UNPIVOT INCLUDE NULLS (code FOR column_name IN (payment_type, ratecodeid, trip_type))
     GROUP BY column_name, loaded, code
 ),
-steps AS (SELECT loaded AS load_month, lag(loaded) OVER (ORDER BY loaded) AS previous_month FROM shares GROUP BY loaded),
+steps AS (
+    SELECT loaded AS load_month, lag(loaded) OVER (ORDER BY loaded) AS previous_month FROM shares GROUP BY loaded
+),
 compared AS (
     SELECT column_name, load_month, previous_month, code,
         max(part) FILTER (loaded = load_month) AS later, max(part) FILTER (loaded = previous_month) AS earlier

@@ -1,16 +1,11 @@
-WITH flagged AS (
-    SELECT ingestion_ts,
-        vendorid IS NULL AS null_vendor,
-        (lpep_pickup_datetime <= lpep_dropoff_datetime) IS NOT TRUE AS bad_times,
-        (store_and_fwd_flag IN ('Y', 'y', 'N', 'n')) IS NOT TRUE AS odd_flag,
-        (ratecodeid IN (1, 2, 3, 4, 5, 6)) IS NOT TRUE AS unknown_rate,
-        pulocationid IS NULL OR dolocationid IS NULL AS null_location,
-        (passenger_count <= 0) IS TRUE AS passenger_not_positive,
-        (total_amount < 0) IS TRUE AS negative_total,
-        NOT (null_vendor OR bad_times OR odd_flag OR unknown_rate OR null_location OR passenger_not_positive
-            OR negative_total) AS clean_rows
-    FROM trip_records
-)
-SELECT ingestion_ts, count(*) AS row_count, count_if(COLUMNS(* EXCLUDE (ingestion_ts)))::BIGINT
-FROM flagged
+SELECT ingestion_ts, count(*) AS row_count,
+    count(*) FILTER ('null_vendor' IN faults) AS null_vendor,
+    count(*) FILTER ('bad_times' IN faults) AS bad_times,
+    count(*) FILTER ('odd_flag' IN faults) AS odd_flag,
+    count(*) FILTER ('unknown_rate' IN faults) AS unknown_rate,
+    count(*) FILTER ('null_location' IN faults) AS null_location,
+    count(*) FILTER ('passenger_not_positive' IN faults) AS passenger_not_positive,
+    count(*) FILTER ('negative_total' IN faults) AS negative_total,
+    count(*) FILTER (length(faults) = 0) AS clean_rows
+FROM checked_deliveries
 GROUP BY ingestion_ts

@@ -12,8 +12,8 @@ from farehouse.operators.scratch import scratch_folder
 from farehouse.plans.inputs import SECOND_RUN_FROM, Inputs, new_warehouse
 from farehouse.quality.deliveries import stored_per_delivery
 from farehouse.streaming import demand, drain, ingest, monitor, revenue, watch
-from farehouse.warehouse import Warehouse, bronze, gold
-from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS
+from farehouse.warehouse import Warehouse, gold
+from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, REJECTED_TRIPS
 
 # Bounds a batch, and so the work that a failure repeats.
 FILES_PER_BATCH = 10_000
@@ -42,7 +42,7 @@ def stream_bronze_load(spark: SparkSession, data_dir: str, split_at: datetime =
     """Stream trip files into bronze and quarantine across a restart; count each delivery's stored rows."""
     warehouse = new_warehouse(spark, BRONZE_TRIPS)
     _stream_with_restart(Inputs(spark, data_dir).deliveries, warehouse, ingest.into_bronze, split_at)
-    return stored_per_delivery(warehouse[BRONZE_TRIPS].rows(), warehouse[bronze.REJECTED_TRIPS].rows())
+    return stored_per_delivery(warehouse[BRONZE_TRIPS].rows(), warehouse[REJECTED_TRIPS].rows())
 
 
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:

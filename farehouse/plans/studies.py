@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import anomalies, duplicates, fee_effect, network, predictions, rhythms, sketches, tariffs
-from farehouse.plans.inputs import Inputs, new_warehouse
+from farehouse.plans.inputs import layers_in, new_warehouse
 from farehouse.warehouse import silver
 
 # Models learn from trips picked up before this moment and are scored on the rest.
@@ -14,87 +14,89 @@ SCORED_FROM = datetime(2025, 5, 1)
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's rows and estimated distinct trips per month, to watch the share of repeats."""
-    return sketches.distinct_trips(Inputs(spark, data_dir).bronze)
+    return sketches.distinct_trips(layers_in(spark, data_dir).bronze)
 
 
 def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's routes and combine them into counts for months, years and all time."""
     table = new_warehouse(spark, sketches.ROUTE_SKETCHES)[sketches.ROUTE_SKETCHES]
-    sketches.add_route_sketches(table, silver.trip_versions(Inputs(spark, data_dir).bronze))
+    sketches.add_route_sketches(table, silver.trip_versions(layers_in(spark, data_dir).bronze))
     return sketches.route_coverage(table.rows())
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of the total per pickup zone."""
-    return sketches.fare_quantiles(Inputs(spark, data_dir).trips)
+    return sketches.fare_quantiles(layers_in(spark, data_dir).trips)
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of route and hour that dominate the feed, found with bounded memory."""
-    return sketches.frequent_routes(Inputs(spark, data_dir).bronze)
+    return sketches.frequent_routes(layers_in(spark, data_dir).bronze)
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample that covers every pickup zone and month."""
-    return sketches.audit_sample(Inputs(spark, data_dir).trip_keys)
+    return sketches.audit_sample(layers_in(spark, data_dir).trip_keys)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of trips that are one ride, sent again with times up to ten seconds off."""
-    return duplicates.near_duplicates(silver.trip_versions(Inputs(spark, data_dir).bronze))
+    return duplicates.near_duplicates(silver.trip_versions(layers_in(spark, data_dir).bronze))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones ranked by where a cab ends up when it keeps following passengers."""
-    return network.flow_rank(Inputs(spark, data_dir).trip_keys)
+    return network.flow_rank(layers_in(spark, data_dir).trip_keys)
 
 
 def zone_fastest_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-to-zone travel time matrix, filled by chaining observed routes."""
-    return network.fastest_times(Inputs(spark, data_dir).trip_keys)
+    return network.fastest_times(layers_in(spark, data_dir).trip_keys)
 
 
 def zone_flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service areas within which trips mostly stay, found from the flows alone."""
-    return network.service_areas(Inputs(spark, data_dir).trip_keys)
+    return network.service_areas(layers_in(spark, data_dir).trip_keys)
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's base fare, price per mile and price per minute."""
-    return tariffs.monthly_tariffs(Inputs(spark, data_dir).trips)
+    return tariffs.monthly_tariffs(layers_in(spark, data_dir).trips)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: datetime = SCORED_FROM) -> DataFrame:
     """Durations of later trips, predicted from distance, zones, vendor and start time."""
-    return predictions.predicted_durations(Inputs(spark, data_dir).trips, cutoff)
+    return predictions.predicted_durations(layers_in(spark, data_dir).trips, cutoff)
 
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str, cutoff: datetime = SCORED_FROM) -> DataFrame:
     """The chance that a later card trip gets a tip."""
-    return predictions.tip_probabilities(Inputs(spark, data_dir).trips, cutoff)
+    return predictions.tip_probabilities(layers_in(spark, data_dir).trips, cutoff)
 
 
 def payment_type_imputation(spark: SparkSession, data_dir: str, cutoff: datetime = SCORED_FROM) -> DataFrame:
     """The chance that a trip without a payment type was paid by card."""
-    return predictions.card_probabilities(silver.current_records(Inputs(spark, data_dir).bronze), cutoff)
+    return predictions.card_probabilities(silver.current_records(layers_in(spark, data_dir).bronze), cutoff)
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 6, 1), days: int = 30) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 6, 1), days: int = 30
+) -> DataFrame:
     """Each zone's daily pickups forecast a month ahead, beside what happened."""
-    return rhythms.demand_forecast(Inputs(spark, data_dir).trip_keys, start, days)
+    return rhythms.demand_forecast(layers_in(spark, data_dir).trip_keys, start, days)
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones in four clusters by their daily rhythm."""
-    return rhythms.profile_clusters(Inputs(spark, data_dir).trip_keys)
+    return rhythms.profile_clusters(layers_in(spark, data_dir).trip_keys)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored for how unusual its fare, duration, distance and clock are among its peers."""
-    return anomalies.anomaly_scores(Inputs(spark, data_dir).trips)
+    return anomalies.anomaly_scores(layers_in(spark, data_dir).trips)
 
 
 def congestion_fee_effect(spark: SparkSession, data_dir: str, start: date = date(2025, 1, 1)) -> DataFrame:
     """The city-centre fee's effect on demand and trip times in the zones that pay it, against the others."""
-    inputs = Inputs(spark, data_dir)
-    return fee_effect.fee_effect(inputs.trips, inputs.zones, start)
+    layers = layers_in(spark, data_dir)
+    return fee_effect.fee_effect(layers.trips, layers.zones, start)

@@ -1,6 +1,7 @@
 """Checks on the stored layers: value domains and faults in bronze, and the integrity of the star schema."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,19 @@ from pyspark.sql import functions as F
 from farehouse.functions.measures import sum_or_zero, sums
 from farehouse.functions.parsing import trimmed
 from farehouse.quality.rules import trip_faults
-from farehouse.schemas import BRONZE_TRIPS, ZONE_TEXTS
+from farehouse.schemas import DELIVERIES, ZONE_TEXTS
 from farehouse.warehouse.gold import Star
 
+# The checks of `star_integrity` that find nothing after a correct load.
+INVARIANTS = (
+    "repeated_trip_keys",
+    "repeated_date_keys",
+    "repeated_payment_keys",
+    "trips_missing_from_fact",
+    "null_date_or_payment_keys",
+    "dangling_keys",
+)
+
 _FINDING = {"id_value": "bigint", "second_id_value": "bigint", "number_value": "double", "text_value": "string"}
 
 
@@ -54,9 +65,10 @@ def bronze_trip_findings(bronze: DataFrame) -> DataFrame:
     return found.union(zero).groupBy("check_name", *_FINDING).agg(*sums("row_count"))
 
 
-def rows_with_fault(bronze: DataFrame, fault: str) -> DataFrame:
-    """The whole bronze rows behind a finding; `fault` is a name in `rules.trip_faults`."""
-    return bronze.where(trip_faults()[fault]).select(*BRONZE_TRIPS)
+def faulty_rows(deliveries: DataFrame) -> DataFrame:
+    """The delivered or bronze rows that break a rule, with the names of their `faults` joined by commas."""
+    faults = F.concat_ws(",", *(F.when(fault, name) for name, fault in trip_faults().items()))
+    return deliveries.select(faults.alias("faults"), *DELIVERIES).where(F.col("faults") != "")
 
 
 def bronze_zone_findings(zones: DataFrame) -> DataFrame:
@@ -105,8 +117,7 @@ def _fact_against_silver(fact: DataFrame, trips: DataFrame) -> DataFrame:
 def star_integrity(star: Star, trips: DataFrame) -> DataFrame:
     """Offenders per check of the star against the silver rows `trips`, zeros included.
 
-    Fact rows without a location key and zones with several rows describe the input. Every other check is
-    zero after a correct load.
+    Fact rows without a location key and zones with several rows describe the input; the rest are INVARIANTS.
     """
     fact = star.fact
     date_roles = ["pickup_date_key", "dropoff_date_key"]
@@ -115,7 +126,7 @@ def star_integrity(star: Star, trips: DataFrame) -> DataFrame:
         .union(_dangling(fact, ["pickup_location_key", "dropoff_location_key"], star.locations, "location_key"))
         .union(_dangling(fact, ["payment_type_key"], star.payments, "payment_key"))
     )
-    lacks_key = reduce(lambda a, b: a | b, map(F.isnull, [*date_roles, "payment_type_key"]))
+    lacks_key = reduce(or_, map(F.isnull, [*date_roles, "payment_type_key"]))
     results = [
         _fact_against_silver(fact, trips),
         _counts(fact, null_date_or_payment_keys=F.count_if(lacks_key)),
@@ -125,3 +136,8 @@ def star_integrity(star: Star, trips: DataFrame) -> DataFrame:
         _repeated(star.payments, "payment_key", "repeated_payment_keys"),
     ]
     return reduce(DataFrame.union, results).toDF("check_name", "offenders")
+
+
+def broken_invariants(findings: DataFrame) -> dict[str, int]:
+    """The offenders of each invariant that has any, from the result of `star_integrity`."""
+    return dict(findings.where(F.col("check_name").isin(*INVARIANTS) & (F.col("offenders") > 0)).collect())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.measures import pickup_month, sums, trip_count
 from farehouse.functions.times import month_start
 from farehouse.operators.scratch import materialize
-from farehouse.schemas import TRIP_KEY, TRIP_KEY_BY_TIME
+from farehouse.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIP_KEY_BY_TIME
 from farehouse.warehouse import silver
 from farehouse.warehouse.bronze import accepted, has_possible_times
 
@@ -35,6 +35,43 @@ def stored_per_delivery(bronze: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(refused, DELIVERY, "full").fillna(0).select(*DELIVERY, "bronze_rows", "rejected_rows", "trips")
 
 
+def completeness(deliveries: DataFrame) -> DataFrame:
+    """Per delivery, the positions missing between its first and its last row, and the rows stored more than once.
+
+    Positions are gathered as the bits of 64-bit words, so the shuffle carries one row for every 64.
+    """
+    position = F.col("file_row")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, F.lit(64)).cast("int"))
+    words = deliveries.groupBy(*DELIVERY, F.shiftright(position, 6)).agg(
+        F.count("*").alias("row_count"),
+        F.min(position).alias("first_row"),
+        F.max(position).alias("last_row"),
+        F.bit_count(F.bit_or(bit)).alias("positions"),
+    )
+    return words.groupBy(DELIVERY).agg(
+        *sums("row_count"),
+        F.min("first_row").alias("first_row"),
+        F.max("last_row").alias("last_row"),
+        (F.max("last_row") - F.min("first_row") + 1 - F.sum("positions")).alias("missing_rows"),
+        (F.sum("row_count") - F.sum("positions")).alias("repeated_rows"),
+    )
+
+
+def unmerged(bronze: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per load, its trips that the silver table `trips` lacks or holds in an older version. Empty if silver is whole.
+
+    A load that reaches bronze after one with a later stamp lies below the high-water mark and is never merged.
+    """
+    version = F.struct(*ARRIVAL_ORDER)
+    due = silver.current_trips(bronze).select("trip_id", "ingestion_ts", version.alias("due"))
+    return (
+        due.join(trips.select("trip_id", version.alias("held")), "trip_id", "left")
+        .where("held IS NULL OR held < due")
+        .groupBy("ingestion_ts")
+        .agg(F.count_if(F.isnull("held")).alias("missing_trips"), F.count("held").alias("outdated_trips"))
+    )
+
+
 def overlaps(bronze: DataFrame) -> DataFrame:
     """The pairs of deliveries that share trips, and whether one is a copy of the other.
 

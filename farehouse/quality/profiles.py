@@ -39,6 +39,35 @@ def load_scores(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def load_alerts(deliveries: DataFrame, least_score: float = 4.0) -> DataFrame:
+    """Per load but the first and per fault, the share of faulty rows beside that in all earlier loads.
+
+    `score` is the two-proportion z statistic, null where no row or every row has the fault.
+    """
+    earlier = Window.partitionBy("fault").orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
+    rows, faulty = F.col("row_count"), F.col("faulty_rows")
+    earlier_rows, earlier_faulty = F.col("rows_before"), F.col("faulty_before")
+    rate, earlier_rate = faulty / rows, earlier_faulty / earlier_rows
+    pooled = (faulty + earlier_faulty) / (rows + earlier_rows)
+    score = F.try_divide(rate - earlier_rate, F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / earlier_rows)))
+    return (
+        load_scores(deliveries)
+        .unpivot(["ingestion_ts", "row_count"], list(trip_faults()), "fault", "faulty_rows")
+        .withColumns({"rows_before": F.sum(rows).over(earlier), "faulty_before": F.sum(faulty).over(earlier)})
+        .where(earlier_rows.isNotNull())
+        .select(
+            "ingestion_ts",
+            "fault",
+            rows,
+            faulty,
+            rate.alias("rate"),
+            earlier_rate.alias("earlier_rate"),
+            score.alias("score"),
+            F.coalesce(score >= least_score, F.lit(False)).alias("is_alert"),
+        )
+    )
+
+
 def parse_failures(text_deliveries: DataFrame) -> DataFrame:
     """Per file and typed column, the text values that are missing, readable, or silently turned into null."""
     typed = {name: kind for name, kind in SOURCE.items() if kind != "string"}
@@ -101,7 +130,9 @@ def code_drift(bronze: DataFrame) -> DataFrame:
     )
     months = counts.groupBy("column_name", "load_month").agg(F.sum("count").alias("month_rows"))
     in_order = Window.partitionBy("column_name").orderBy("load_month")
-    months = months.withColumns({"before": F.lag("load_month").over(in_order), "after": F.lead("load_month").over(in_order)})
+    months = months.withColumns(
+        {"before": F.lag("load_month").over(in_order), "after": F.lead("load_month").over(in_order)}
+    )
     share, none = F.col("count") / F.col("month_rows"), F.lit(0.0)
     # Each share takes part in two comparisons: with the month before and with the month after.
     comparisons = F.stack(F.lit(2), "load_month", "before", share, none, "after", "load_month", none, share)

@@ -2,12 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. Adaptive execution sizes output files and splits skewed joins;
-# recording the Python call site of every column expression slows down planning.
+# No result depends on these.
 SETTINGS = {
+    # Sizes the output files and splits skewed joins.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A run repeats more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application, a class loader per session only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

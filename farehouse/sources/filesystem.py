@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 
 
 class Location:
+    """A file or folder. `location / name` is a path inside it."""
+
     def __init__(self, spark: SparkSession, path: str | Path):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -60,6 +62,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -57,7 +57,8 @@ def _add_to_hours(warehouse: Warehouse, keys: DataFrame, number: int) -> None:
     )
 
     def fold(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(added).groupBy("pickup_month", _ZONE, "hour_start").agg(*sums("trips", "busy_seconds"))
+        hours = stored.unionByName(added).groupBy("pickup_month", _ZONE, "hour_start")
+        return hours.agg(*sums("trips", "busy_seconds"))
 
     fold_batch(table, number, table.partitions_of(trips), fold)
 
@@ -82,7 +83,8 @@ def _add_to_periods(warehouse: Warehouse, gap: int, keys: DataFrame, number: int
         periods = periods.select(_ZONE, from_micros(F.col("first")), from_micros(F.col("last")), "events")
         return periods.toDF(*BUSY_PERIODS.columns).withColumn("pickup_month", month_start("first_pickup"))
 
-    fold_batch(table, number, table.partitions_of(near.select("pickup_month").union(trips.select("pickup_month"))), fold)
+    touched = table.partitions_of(near.select("pickup_month").union(trips.select("pickup_month")))
+    fold_batch(table, number, touched, fold)
 
 
 def busy_periods(deliveries: DataFrame, warehouse: Warehouse, gap: int = 30 * MINUTE) -> DataStreamWriter:

@@ -47,7 +47,8 @@ def table_writer(
             warehouse[spec].recover()
         store(batch, number)
 
-    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", f"{warehouse.location}/_streams/{job}")
+    checkpoint = f"{warehouse.location}/_streams/{job}"
+    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
 
 
 def fold_batch(

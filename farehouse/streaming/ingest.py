@@ -6,38 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.operators.parallel import run_together
+from farehouse.operators.scratch import materialized
 from farehouse.streaming.files import table_writer
 from farehouse.warehouse import bronze, gold, silver
-from farehouse.warehouse.catalog import BRONZE_TRIPS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse.catalog import DELIVERY_TABLES, SILVER_TRIPS, Warehouse
 from farehouse.warehouse.rollback import without_withdrawn
 
-_BRONZE_TABLES = (BRONZE_TRIPS, bronze.REJECTED_TRIPS)
 
+def _store_in_bronze(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> DataFrame:
+    return bronze.store_deliveries(warehouse, deliveries, f"{job}-{number}")
 
-def store_in_bronze(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> DataFrame:
-    """Store a batch once, split between bronze and quarantine. Gives its bronze rows."""
-    batch_id = f"{job}-{number}"
-    stored, _ = run_together(
-        warehouse.spark,
-        partial(bronze.land, warehouse[BRONZE_TRIPS], bronze.accepted(deliveries), batch_id),
-        partial(bronze.land, warehouse[bronze.REJECTED_TRIPS], bronze.rejected(deliveries), batch_id),
-    )
-    return stored
 
-
-def store_in_all_layers(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> None:
+def _store_in_all_layers(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> None:
     """Files can arrive in any order of stamp, so the upserts get the batch itself and use no high-water mark."""
-    rows = without_withdrawn(warehouse, store_in_bronze(warehouse, job, deliveries, number))
-    silver.upsert_trips(warehouse[SILVER_TRIPS], rows)
-    gold.upsert_trips(warehouse, silver.trip_versions(rows))
+    rows = without_withdrawn(warehouse, _store_in_bronze(warehouse, job, deliveries, number))
+    with materialized(silver.current_trips(rows)) as trips:
+        run_together(
+            warehouse.spark,
+            partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
+            partial(gold.upsert_trips, warehouse, trips),
+        )
 
 
 def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze") -> DataStreamWriter:
     """Append each file to bronze exactly once, and its refused rows to quarantine. `job` tells feeds apart."""
-    return table_writer(deliveries, warehouse, job, _BRONZE_TABLES, partial(store_in_bronze, warehouse, job))
+    return table_writer(deliveries, warehouse, job, DELIVERY_TABLES, partial(_store_in_bronze, warehouse, job))
 
 
 def into_star(deliveries: DataFrame, warehouse: Warehouse, job: str = "star") -> DataStreamWriter:
     """Append each batch to bronze, upsert it into silver, extend the dimensions and upsert the fact."""
-    tables = (*_BRONZE_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
-    return table_writer(deliveries, warehouse, job, tables, partial(store_in_all_layers, warehouse, job))
+    tables = (*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
+    return table_writer(deliveries, warehouse, job, tables, partial(_store_in_all_layers, warehouse, job))

@@ -6,9 +6,9 @@ A batch's entries are stored once. A retried batch reads them back, so it sees t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.incremental import literals_of
+from farehouse.operators.incremental import possible_matches
 from farehouse.operators.tables import Table, TableSpec
-from farehouse.schemas import TRIP_KEY_COLUMNS, Columns
+from farehouse.schemas import TRIP_KEY, TRIP_KEY_COLUMNS, Columns
 
 
 def ledger_spec(name: str, description: str, columns: Columns | None = None) -> TableSpec:
@@ -23,13 +23,13 @@ def ledger_spec(name: str, description: str, columns: Columns | None = None) ->
 
 
 def earlier_entries(ledger: Table, batch: DataFrame) -> DataFrame:
-    """The ledger's entries in the batch's pickup months, in the batch's columns."""
-    months = literals_of(batch, "pickup_month") if ledger.partitions() else []
-    return ledger.read().where(F.col("pickup_month").isin(months)).select(*batch.columns)
+    """The ledger's entries that may concern the batch's trips, in the batch's columns."""
+    return possible_matches(ledger, batch, TRIP_KEY, "pickup_month").select(*batch.columns)
 
 
 def record_unseen(ledger: Table, batch: DataFrame, number: int) -> DataFrame:
     """Enter and give the batch's distinct rows that no earlier batch had. Copies merge before the shuffle."""
-    marked = earlier_entries(ledger, batch).withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
+    earlier = earlier_entries(ledger, batch)
+    marked = earlier.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
     unseen = marked.groupBy(batch.columns).agg(F.max("seen").alias("seen")).where("NOT seen")
     return ledger.append_once(f"b{number}", unseen)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.functions.measures import countable, finite, pickup_month, sum_or_zero, sums
+from farehouse.functions.measures import countable, finite, pickup_month, sums
 from farehouse.functions.times import micros, slot
 from farehouse.operators.incremental import literals_of
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.tables import TableSpec
-from farehouse.operators.versions import latest_per_key
 from farehouse.reports.zones import with_borough
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_COLUMNS
 from farehouse.streaming.files import fold_batch, table_writer
@@ -90,7 +89,9 @@ def _pairs(charges: DataFrame, reversals: DataFrame, reach: int) -> DataFrame:
     """
     total, stamp = F.col("total_amount"), F.col("ingestion_ts")
     own_slot = slot(micros(stamp), reach)
-    charges = charges.where(total > 0).select(*TRIP_KEY, total.alias("amount"), stamp.alias("charge_ts"), own_slot.alias("slot"))
+    charges = charges.where(total > 0).select(
+        *TRIP_KEY, total.alias("amount"), stamp.alias("charge_ts"), own_slot.alias("slot")
+    )
     reversals = reversals.where(total < 0).select(
         *TRIP_KEY,
         (-total).alias("amount"),
@@ -109,7 +110,9 @@ def _add_matches(warehouse: Warehouse, reach: int, postings: DataFrame, number:
     warehouse[REVERSAL_MATCHES].append_once(batch_id, matches)
 
 
-def reversal_matches(deliveries: DataFrame, warehouse: Warehouse, within: timedelta = timedelta(days=90)) -> DataStreamWriter:
+def reversal_matches(
+    deliveries: DataFrame, warehouse: Warehouse, within: timedelta = timedelta(days=90)
+) -> DataStreamWriter:
     """Append each pair of a charge and its reversal to REVERSAL_MATCHES once, when the second of them arrives."""
     postings = (
         with_key_names(deliveries.where(has_possible_times()))

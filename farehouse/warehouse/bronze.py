@@ -1,26 +1,24 @@
-"""Bronze: every delivered record whose times are possible, with a trip id and otherwise unchanged."""
+"""Bronze: every delivered record whose times are possible, with a trip id and otherwise unchanged.
+
+A batch that has an id is stored once, however often it is sent. Without an id every call appends.
+"""
 
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse import schemas
 from farehouse.functions.codes import UNKNOWN
 from farehouse.functions.keys import trip_id
-from farehouse.operators.tables import Table, TableSpec
+from farehouse.operators.parallel import run_together
+from farehouse.operators.sizing import rebalance_if_small
+from farehouse.operators.tables import Table
+from farehouse.schemas import TRIP_KEY_NAMES
 from farehouse.sources.trip_files import read_trip_files
-
-REJECTED_TRIPS = TableSpec(
-    "bronze",
-    "rejected_trips",
-    "Delivered records that bronze refused, each with the reason",
-    schemas.DELIVERIES | {"reason": "string"},
-    bookkeeping={"batch_id": "string"},
-    partition_by=("batch_id",),
-)
+from farehouse.warehouse.catalog import BRONZE_TRIPS, REJECTED_TRIPS, Warehouse
 
 
 def has_possible_times() -> Column:
@@ -30,10 +28,9 @@ def has_possible_times() -> Column:
 
 
 def accepted(deliveries: DataFrame) -> DataFrame:
-    """Deliveries as bronze rows."""
+    """The deliveries that bronze keeps, in all of its columns but the trip id."""
     return deliveries.where(has_possible_times()).withColumns(
         {
-            "trip_id": trip_id(*schemas.TRIP_KEY_NAMES),
             "store_and_fwd_flag": F.coalesce(F.nullif(F.col("store_and_fwd_flag"), F.lit("")), F.lit(UNKNOWN)),
             "ingestion_date": F.to_date("ingestion_ts"),
         }
@@ -50,16 +47,42 @@ def rejected(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~has_possible_times()).withColumn("reason", reason)
 
 
-def land(table: Table, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Append a batch to an existing bronze table and give its stored rows.
+def append_trips(table: Table, deliveries: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Append the accepted deliveries to the bronze table and give the batch's stored rows.
 
-    A batch with an id is stored once, however often it is sent. Without an id every call appends.
+    A large delivery goes from the scan to the table in one stage, without a shuffle.
     """
-    return table.append_once(batch_id or uuid.uuid4().hex, rows)
+    deliveries = deliveries.withColumn("ingestion_date", F.to_date("ingestion_ts"))
+    rows = accepted(rebalance_if_small(deliveries, "ingestion_date")).withColumn("trip_id", trip_id(*TRIP_KEY_NAMES))
+    return table.append_once(batch_id or _new_batch_id(), rows, rebalance=False)
+
+
+def append_rejects(table: Table, deliveries: DataFrame, batch_id: str | None = None) -> None:
+    """Append the refused deliveries to the quarantine table."""
+    table.append_once(batch_id or _new_batch_id(), rejected(deliveries))
+
+
+def append_zones(table: Table, zones: DataFrame, batch_id: str | None = None) -> None:
+    """Append stamped zone rows to the bronze zone table."""
+    table.append_once(batch_id or _new_batch_id(), zones)
+
+
+def store_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_id: str) -> DataFrame:
+    """Store every delivered row, in bronze or in quarantine. Gives the batch's bronze rows."""
+    stored, _ = run_together(
+        warehouse.spark,
+        partial(append_trips, warehouse[BRONZE_TRIPS], deliveries, batch_id),
+        partial(append_rejects, warehouse[REJECTED_TRIPS], deliveries, batch_id),
+    )
+    return stored
 
 
 def load_trip_files(
     patterns: str | Sequence[str], table: Table, batch_id: str | None = None, loaded_at: datetime | None = None
 ) -> None:
     """Append the valid rows of Parquet trip files to the bronze table. A missing table is an error."""
-    land(table, accepted(read_trip_files(table.spark, patterns, loaded_at)), batch_id)
+    append_trips(table, read_trip_files(table.spark, patterns, loaded_at), batch_id)
+
+
+def _new_batch_id() -> str:
+    return uuid.uuid4().hex

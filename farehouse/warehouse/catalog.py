@@ -1,4 +1,4 @@
-"""The three layers and their eight tables."""
+"""The three layers, their eight tables, and the quarantine beside bronze."""
 
 import hashlib
 import re
@@ -69,6 +69,21 @@ FACT_TRIPS = TableSpec(
 
 TABLES = (BRONZE_TRIPS, BRONZE_ZONES, SILVER_TRIPS, SILVER_ZONES, DIM_LOCATIONS, DIM_PAYMENTS, DIM_DATE, FACT_TRIPS)
 
+REJECTED_TRIPS = TableSpec(
+    "bronze",
+    "rejected_trips",
+    "Delivered records that bronze refused, each with the reason",
+    schemas.DELIVERIES | {"reason": "string"},
+    bookkeeping=_BATCH,
+    partition_by=("batch_id",),
+)
+# Between them these two hold every delivered row.
+DELIVERY_TABLES = (BRONZE_TRIPS, REJECTED_TRIPS)
+
+
+class MissingTable(LookupError):
+    """A table that a job needs was never created."""
+
 
 class Warehouse:
     """Tables stored under `location`, registered in the databases <name>_bronze, <name>_silver and <name>_gold.
@@ -93,6 +108,10 @@ class Warehouse:
     def database(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 
+    def exists(self) -> bool:
+        """Whether any layer is stored at the location, registered in this session or not."""
+        return any((self.location / layer).exists() for layer in LAYERS)
+
     def create(self, *specs: TableSpec, replace: bool = False) -> "Warehouse":
         """Create absent layers and tables, by default all eight. With `replace`, existing tables start empty."""
         specs = specs or TABLES
@@ -111,6 +130,12 @@ class Warehouse:
             self[spec].recover()
         return self
 
+    def existing(self, spec: TableSpec) -> Table:
+        """A table that is stored already, registered if need be. It is never created."""
+        if not self[spec].is_stored():
+            raise MissingTable(f"there is no table {spec.name} at {self.location}")
+        return self[spec] if self[spec].is_registered() else self.create(spec)[spec]
+
     def describe(self) -> DataFrame:
         """Layer, name, number of declared columns and number of rows of each table, as the catalog has them."""
         return reduce(DataFrame.unionByName, (self._describe(self[spec]) for spec in TABLES))

@@ -11,9 +11,10 @@ from farehouse.functions import times
 from farehouse.functions.fingerprint import farm_fingerprint
 from farehouse.functions.keys import date_key, location_key
 from farehouse.functions.measures import duration_seconds
-from farehouse.operators.incremental import Change, after_mark, from_mark, upsert
+from farehouse.operators.incremental import after_mark, from_mark, possible_matches
 from farehouse.operators.parallel import run_together
 from farehouse.operators.tables import Table
+from farehouse.operators.upsert import Change, upsert
 from farehouse.warehouse.catalog import DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS, FACT_TRIPS, Warehouse
 
 STAR_TABLES = (FACT_TRIPS, DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS)
@@ -113,10 +114,14 @@ def keyed_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
 
 
 def upsert_trips(warehouse: Warehouse, trips: DataFrame) -> list[Change]:
-    """Bring silver rows of any age into the star: first their dates and payment labels, then the fact."""
-    extend_dimensions(warehouse, trips)
-    rows = keyed_trips(warehouse, trips)
-    return upsert(warehouse[FACT_TRIPS], rows, "trip_key", schemas.ARRIVAL_ORDER, scope="pickup_month")
+    """Bring silver rows of any age, one per trip, into the star: first their dates and labels, then the fact."""
+    fact, keys = warehouse[FACT_TRIPS], trips.withColumnRenamed("trip_id", "trip_key")
+    _, candidates = run_together(
+        warehouse.spark,
+        partial(extend_dimensions, warehouse, trips),
+        partial(possible_matches, fact, keys, ["trip_key"], "pickup_month"),
+    )
+    return upsert(fact, keyed_trips(warehouse, trips), "trip_key", schemas.ARRIVAL_ORDER, candidates)
 
 
 def merge_trips(warehouse: Warehouse, trips: DataFrame) -> list[Change]:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.incremental import literals_of, upsert
+from farehouse.operators.incremental import possible_matches
 from farehouse.operators.scratch import materialize
 from farehouse.operators.tables import Table
+from farehouse.operators.upsert import upsert
 from farehouse.operators.versions import latest_per_key
 from farehouse.schemas import ARRIVAL_ORDER, TRIP_CONTENT
 from farehouse.warehouse import gold, silver
-from farehouse.warehouse.catalog import DIM_LOCATIONS, FACT_TRIPS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse.rollback import is_withdrawn
 
 _ENDS = ("pickup", "dropoff")
 
@@ -22,7 +24,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     """
     table.recover()
     trips = materialize(silver.current_trips(archive))
-    stored = table.read().where(F.col("pickup_month").isin(literals_of(trips, "pickup_month")))
+    stored = possible_matches(table, trips, ["trip_id"], "pickup_month")
     action = (
         F.when(F.col("stored_ts").isNull(), "inserted")
         .when(F.col("ingestion_ts") > F.col("stored_ts"), "updated")
@@ -30,7 +32,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     )
     matched = trips.join(stored.select("trip_id", F.col("ingestion_ts").alias("stored_ts")), "trip_id", "left")
     actions = materialize(matched.select("trip_id", action.alias("action")))
-    upsert(table, trips, "trip_id", ["ingestion_ts"], scope="pickup_month")
+    upsert(table, trips, "trip_id", ["ingestion_ts"], stored)
     return actions
 
 
@@ -96,20 +98,26 @@ def resync_fact(warehouse: Warehouse) -> DataFrame:
     return differing
 
 
-def compact_bronze(table: Table) -> None:
+def compact_bronze(warehouse: Warehouse) -> None:
     """Of bronze rows that are equal in all source columns keep only the last; silver is not affected by this.
 
     A first pass over 8-byte hashes finds the partitions that hold a copy, and only these are rewritten.
-    The rewrite compares the values themselves, so a hash collision costs time but never a row.
+    The rewrite compares the values themselves, so a hash collision costs time but never a row. A copy in a
+    withdrawn load does not stand in for one in a load that counts.
     """
-    table.recover()
-    content, layout = ["trip_id", *TRIP_CONTENT], table.spec.partition_by
+    table = warehouse.open(BRONZE_TRIPS)[BRONZE_TRIPS]
+    content, withdrawn = ["trip_id", *TRIP_CONTENT, "withdrawn"], is_withdrawn(warehouse)
     repeated = (
         table.read()
-        .groupBy(F.xxhash64(*content).alias("content"), *layout)
+        .withColumn("withdrawn", withdrawn)
+        .groupBy(F.xxhash64(*content).alias("content"), *table.spec.partition_by)
         .count()
         .withColumn("copies", F.sum("count").over(Window.partitionBy("content")))
         .where("copies > 1")
     )
+
+    def without_copies(stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored.withColumn("withdrawn", withdrawn), content, ARRIVAL_ORDER)
+
     if partitions := table.partitions_of(repeated):
-        table.rewrite(partitions, lambda stored: latest_per_key(stored, content, ARRIVAL_ORDER))
+        table.rewrite(partitions, without_copies)

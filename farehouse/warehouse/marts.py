@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.functions.measures import duration_seconds, pickup_date, revenue, trip_count
 from farehouse.functions.times import is_weekend
-from farehouse.operators.incremental import from_mark, upsert
+from farehouse.operators.incremental import from_mark
 from farehouse.operators.scratch import materialize
 from farehouse.operators.tables import Table, TableSpec
+from farehouse.operators.upsert import upsert
 from farehouse.warehouse import gold, silver
+from farehouse.warehouse.catalog import SILVER_TRIPS, SILVER_ZONES, Warehouse
 
 CURRENT_LOCATIONS = TableSpec(
     "gold",
@@ -45,22 +47,27 @@ WIDE_TRIPS = TableSpec(
     partition_by=("pickup_month",),
 )
 
+MARTS = (CURRENT_LOCATIONS, DAILY_SUMMARY, WIDE_TRIPS)
+
 
 def refresh_current_locations(table: Table, zones: DataFrame) -> None:
     """Upsert the latest silver row of each zone. A zone that later loads leave out keeps its last row."""
-    rows = gold.location_rows(from_mark(zones, table).where("location_id IS NOT NULL"))
+    table.recover()
+    rows = gold.location_rows(silver.current_zones(from_mark(zones, table)))
     upsert(table, rows, "location_id", silver.ZONE_ORDER)
 
 
-def refresh_daily_summary(table: Table, trips: DataFrame, changed: DataFrame | None = None) -> None:
+def refresh_daily_summary(table: Table, trips: DataFrame, revised: DataFrame | None = None) -> None:
     """Recount, from the silver rows `trips`, the pickup dates on which a trip is new or has changed.
 
-    By default these are the dates of trips stamped at or after the summary's own high-water mark. After a
-    backfill or a rollback, pass the affected trips as `changed`.
+    These are the dates of trips stamped at or after the summary's own high-water mark. A backfill or a rollback
+    changes trips below the mark; pass those as `revised`.
     """
     table.recover()
-    changed = from_mark(trips, table) if changed is None else changed
-    dates = materialize(changed.select(pickup_date()).distinct())
+    changed = from_mark(trips, table).select(pickup_date())
+    if revised is not None:
+        changed = changed.union(revised.select(pickup_date()))
+    dates = materialize(changed.distinct())
     partitions = table.partitions_of(dates.withColumn("pickup_month", F.trunc("pickup_date", "month")))
     if not partitions:
         return
@@ -86,3 +93,12 @@ def export_wide_trips(table: Table, trips: DataFrame, zones: DataFrame) -> None:
     """Replace the export, a Parquet folder split by pickup month."""
     table.recover()
     table.rewrite(table.partitions(), lambda _: wide_trips(trips, zones))
+
+
+def refresh_all(warehouse: Warehouse) -> None:
+    """Bring the three marts up to date with the stored silver tables."""
+    trips, zones = warehouse.existing(SILVER_TRIPS).read(), warehouse.existing(SILVER_ZONES).read()
+    warehouse.create(*MARTS)
+    refresh_current_locations(warehouse[CURRENT_LOCATIONS], zones)
+    refresh_daily_summary(warehouse[DAILY_SUMMARY], trips)
+    export_wide_trips(warehouse[WIDE_TRIPS], trips, warehouse[CURRENT_LOCATIONS].rows())

@@ -1,6 +1,8 @@
 """Withdrawing bad loads from silver. Bronze keeps their rows; a list of withdrawn periods hides them."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,19 @@ def _in_period(since: datetime, before: datetime) -> Column:
     return (F.col("ingestion_ts") >= clock(since)) & (F.col("ingestion_ts") < clock(before))
 
 
+def is_withdrawn(warehouse: Warehouse) -> Column:
+    """Whether a row is stamped within a withdrawn period, of which there is one per rollback."""
+    periods = warehouse.existing(WITHDRAWALS).rows().collect() if warehouse[WITHDRAWALS].is_stored() else []
+    return reduce(or_, (_in_period(since, before) for since, before in periods), F.lit(False))
+
+
 def without_withdrawn(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Bronze rows outside all withdrawn periods, of which there is one per rollback."""
-    if warehouse[WITHDRAWALS].location.exists():
-        for since, before in warehouse.create(WITHDRAWALS)[WITHDRAWALS].rows().collect():
-            bronze = bronze.where(~_in_period(since, before))
-    return bronze
+    return bronze.where(~is_withdrawn(warehouse))
 
 
 def _record_withdrawal(warehouse: Warehouse, since: datetime, before: datetime) -> None:
     table = warehouse[WITHDRAWALS]
-    period = warehouse.spark.range(1, numPartitions=1).select(clock(since).alias("since"), clock(before).alias("before"))
+    period = warehouse.spark.range(1, numPartitions=1).select(clock(since), clock(before)).toDF("since", "before")
     table.append(period.join(table.read(), ["since", "before"], "left_anti"))
 
 
@@ -44,7 +48,7 @@ def withdraw_loads(warehouse: Warehouse, bronze: DataFrame, since: datetime, bef
     """Make silver what it would be without the loads stamped from `since` to just before `before`.
 
     Each trip stored from such a load gets its last other version in `bronze` back, or is deleted if it has
-    none. Gives one row per such trip. `maintenance.resync_fact` carries the change on to the fact.
+    none. Gives one row per such trip. `revisions.withdraw` also carries the change on to gold.
     """
     table = warehouse.open(SILVER_TRIPS, WITHDRAWALS)[SILVER_TRIPS]
     _record_withdrawal(warehouse, since, before)
@@ -55,7 +59,7 @@ def withdraw_loads(warehouse: Warehouse, bronze: DataFrame, since: datetime, bef
     )
     months = literals_of(withdrawn, "pickup_month")
     remaining = without_withdrawn(warehouse, bronze).where(month_start("lpep_pickup_datetime").isin(months))
-    versions = silver.trip_versions(remaining.join(withdrawn, "trip_id", "left_semi"))
+    versions = silver.trip_versions(remaining).join(withdrawn, "trip_id", "left_semi")
     restored = materialize(latest_per_key(versions, ["trip_id"], ARRIVAL_ORDER))
     if months:
         table.rewrite(

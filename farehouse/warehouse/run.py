@@ -25,6 +25,7 @@ from farehouse.warehouse.catalog import (
     DIM_LOCATIONS,
     FACT_TRIPS,
     LAYERS,
+    REJECTED_TRIPS,
     SILVER_TRIPS,
     SILVER_ZONES,
     TABLES,
@@ -36,9 +37,9 @@ from farehouse.warehouse.rollback import without_withdrawn
 def load_bronze(warehouse: Warehouse, batch_id: str, deliveries: DataFrame | None, zones: DataFrame | None) -> None:
     loads = []
     if deliveries is not None:
-        loads.append(partial(bronze.land, warehouse[BRONZE_TRIPS], bronze.accepted(deliveries), batch_id))
+        loads.append(partial(bronze.store_deliveries, warehouse, deliveries, batch_id))
     if zones is not None:
-        loads.append(partial(bronze.land, warehouse[BRONZE_ZONES], zones, batch_id))
+        loads.append(partial(bronze.append_zones, warehouse[BRONZE_ZONES], zones, batch_id))
     run_together(warehouse.spark, *loads)
 
 
@@ -69,7 +70,7 @@ def run_batch(
     """
     if through not in LAYERS:
         raise ValueError(f"the layers are {', '.join(LAYERS)}, got {through!r}")
-    warehouse.open()
+    warehouse.open(*TABLES, REJECTED_TRIPS)
     load_bronze(warehouse, batch_id, deliveries, zones)
     if through != "bronze":
         run_together(warehouse.spark, partial(refresh_zones, warehouse), partial(refresh_silver, warehouse))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions import codes
+from farehouse.functions.keys import trip_id
 from farehouse.functions.measures import unless_negative
 from farehouse.functions.parsing import trimmed
 from farehouse.functions.times import month_start
-from farehouse.operators.incremental import after_mark, from_mark, upsert
+from farehouse.operators.incremental import after_mark, from_mark, possible_matches
 from farehouse.operators.tables import Table
+from farehouse.operators.upsert import upsert
 from farehouse.operators.versions import latest_per_key
 from farehouse.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_NAMES, ZONE_TEXTS
 from farehouse.warehouse.catalog import SILVER_TRIPS
@@ -40,10 +42,10 @@ def eligible(bronze: DataFrame) -> DataFrame:
     return with_key_names(bronze).where((F.col("pickup_datetime") <= F.col("dropoff_datetime")) & ~is_refund())
 
 
-@cache
-def _silver_columns() -> tuple[Column, ...]:
+def cleaning_rules() -> dict[str, Column]:
+    """The silver columns that are not plain copies, as expressions over an eligible row."""
     typed_count = F.col("passenger_count")
-    cleaned = {
+    return {
         "store_and_fwd_flag": codes.decode(F.col("store_and_fwd_flag"), codes.FLAG_LABELS),
         "rate_code": codes.decode(F.col("ratecodeid"), codes.RATE_LABELS),
         "payment_type": codes.decode(F.col("payment_type"), codes.PAYMENT_LABELS),
@@ -52,10 +54,23 @@ def _silver_columns() -> tuple[Column, ...]:
         "passenger_count_status": codes.passenger_status(typed_count),
         "pickup_month": month_start("pickup_datetime"),
     } | {name: unless_negative(F.col(name)) for name in NEVER_NEGATIVE}
+
+
+@cache
+def _silver_columns() -> tuple[Column, ...]:
+    cleaned = cleaning_rules()
     return tuple(cleaned[name].alias(name) if name in cleaned else F.col(name) for name in SILVER_TRIPS.stored_columns)
 
 
+@cache
+def _trip_id() -> Column:
+    return trip_id(*TRIP_KEY)
+
+
 def _cleaned(rows: DataFrame) -> DataFrame:
+    """Eligible rows in the silver schema. Rows that were never stored in bronze get their trip id here."""
+    if "trip_id" not in rows.columns:
+        rows = rows.withColumn("trip_id", _trip_id())
     return rows.select(*_silver_columns())
 
 
@@ -66,7 +81,8 @@ def trip_versions(bronze: DataFrame) -> DataFrame:
 
 def current_records(bronze: DataFrame) -> DataFrame:
     """The last eligible row of each trip, with its raw values."""
-    return latest_per_key(eligible(bronze), TRIP_KEY_BY_TIME, ARRIVAL_ORDER)
+    key = ["trip_id"] if "trip_id" in bronze.columns else TRIP_KEY_BY_TIME
+    return latest_per_key(eligible(bronze), key, ARRIVAL_ORDER)
 
 
 def current_trips(bronze: DataFrame) -> DataFrame:
@@ -79,19 +95,27 @@ def trip_keys(bronze: DataFrame) -> DataFrame:
     return eligible(bronze).select(*TRIP_KEY).distinct()
 
 
-def upsert_trips(table: Table, bronze: DataFrame) -> None:
-    """Merge bronze rows of any age into the silver table; only a later arrival replaces a stored trip."""
-    upsert(table, trip_versions(bronze), "trip_id", ARRIVAL_ORDER, scope="pickup_month")
+def upsert_trips(table: Table, trips: DataFrame) -> None:
+    """Merge silver rows of any age, one per trip, into the table; only a later arrival replaces a stored trip."""
+    upsert(table, trips, "trip_id", ARRIVAL_ORDER, possible_matches(table, trips, ["trip_id"], "pickup_month"))
 
 
 def merge_trips(table: Table, bronze: DataFrame) -> None:
     """Merge the bronze rows stamped at or after the silver table's high-water mark."""
-    upsert_trips(table, from_mark(bronze, table))
+    rows = from_mark(bronze, table)
+    # The months are read off all versions, which spares that pass the shuffle that finds the current ones.
+    candidates = possible_matches(table, trip_versions(rows), ["trip_id"], "pickup_month")
+    upsert(table, current_trips(rows), "trip_id", ARRIVAL_ORDER, candidates)
 
 
-def clean_zones(bronze_zones: DataFrame) -> DataFrame:
+def trimmed_zones(bronze_zones: DataFrame) -> DataFrame:
+    """Bronze zone rows in the silver schema, repeats included."""
     texts = (trimmed(F.col(name)).alias(name) for name in ZONE_TEXTS)
-    return bronze_zones.select(F.col("locationid").alias("location_id"), *texts, "ingestion_ts").distinct()
+    return bronze_zones.select(F.col("locationid").alias("location_id"), *texts, "ingestion_ts")
+
+
+def clean_zones(bronze_zones: DataFrame) -> DataFrame:
+    return trimmed_zones(bronze_zones).distinct()
 
 
 def current_zones(zones: DataFrame) -> DataFrame:

@@ -51,3 +51,18 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert found_row == expected_row or all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
+
+
+def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples with null first."""
+    found = map(tuple, rows.select(*(names or ["*"])).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values(rows: DataFrame, name: str) -> list:
+    return [value for (value,) in tuples(rows, name)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain("formatted")` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

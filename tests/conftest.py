@@ -5,19 +5,21 @@ import pytest
 
 from farehouse.session import build_session
 from farehouse.warehouse import Warehouse
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving, so that any dependence on the session's time zone shows.
     settings = {
+        # A zone with daylight saving, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -26,6 +28,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> Path:
+    """The smallest input tables, with odd rows added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_root / "sf0.001", folder)
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, tmp_path / "warehouse").create()
+    """A warehouse whose tables are not created yet. The space in its path checks that paths are not re-encoded."""
+    return Warehouse(spark, tmp_path / "trip warehouse")
