@@ -11,10 +11,10 @@ from farehouse.functions.measures import countable, finite, pickup_month, sums
 from farehouse.functions.times import micros, slot
 from farehouse.operators.incremental import literals_of
 from farehouse.operators.joins import join_null_safe
-from farehouse.operators.tables import TableSpec
+from farehouse.operators.tables import Table, TableSpec
 from farehouse.reports.zones import with_borough
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_COLUMNS
-from farehouse.streaming.files import fold_batch, table_writer
+from farehouse.streaming.files import table_writer
 from farehouse.streaming.ledger import earlier_entries, ledger_spec, record_unseen
 from farehouse.warehouse.bronze import has_possible_times
 from farehouse.warehouse.catalog import Warehouse
@@ -25,7 +25,6 @@ BOROUGH_REVENUE = TableSpec(
     "borough_revenue",
     "Trips and revenue per pickup month and borough",
     {"pickup_month": "date", "borough": "string", "trips": "bigint", "revenue": "double"},
-    bookkeeping={"batch_no": "bigint"},
     partition_by=("pickup_month",),
 )
 REVENUE_LEDGER = ledger_spec(
@@ -46,10 +45,10 @@ POSTING_LEDGER = ledger_spec(
 )
 
 
-def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, number: int) -> None:
-    table, ledger = warehouse[BOROUGH_REVENUE], warehouse[REVENUE_LEDGER]
+def _newer_versions(ledger: Table, versions: DataFrame) -> DataFrame:
+    """The batch's versions that are the latest of their trip so far, each with the amount that it replaces."""
     version = F.struct(*ARRIVAL_ORDER, "amount")
-    winners = (
+    return (
         earlier_entries(ledger, versions)
         .withColumn("counted", F.lit(True))
         .union(versions.withColumn("counted", F.lit(False)))
@@ -58,17 +57,31 @@ def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, nu
         .where(~F.equal_null("new", "old"))
         .select(*TRIP_KEY, "pickup_month", "new.*", F.col("old.amount").alias("replaced"))
     )
-    entries = ledger.append_once(f"b{number}", winners)
-    changes = entries.groupBy("pickup_month", "pickup_location_id").agg(
-        F.count_if(F.isnull("replaced")).alias("trips"),
-        F.sum(F.col("amount") - F.zeroifnull("replaced")).alias("revenue"),
+
+
+def _borough_totals(entries: DataFrame, zones: DataFrame) -> DataFrame:
+    """What ledger entries add up to.
+
+    A replaced amount is cancelled by counting it out. Subtracting it would not do: an absurd total has by then
+    swallowed the digits of all that were added to it.
+    """
+    signed = F.stack(F.lit(2), "amount", F.lit(1), "replaced", F.lit(-1)).alias("amount", "trips")
+    return (
+        with_borough(entries, zones)
+        .select("pickup_month", "borough", signed)
+        .dropna(subset="amount")
+        .groupBy("pickup_month", "borough", "amount")
+        .agg(*sums("trips"))
+        .groupBy("pickup_month", "borough")
+        .agg(*sums("trips"), F.sum(F.col("trips") * F.col("amount")).alias("revenue"))
     )
-    changes = with_borough(changes, zones).drop("pickup_location_id")
 
-    def fold(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy("pickup_month", "borough").agg(*sums("trips", "revenue"))
 
-    fold_batch(table, number, table.partitions_of(entries), fold)
+def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, number: int) -> None:
+    table, ledger = warehouse[BOROUGH_REVENUE], warehouse[REVENUE_LEDGER]
+    added = ledger.append_once(f"b{number}", _newer_versions(ledger, versions))
+    if months := table.partitions_of(added):
+        table.rewrite(months, lambda _: _borough_totals(ledger.read().where(table.within(months)), zones))
 
 
 def borough_revenue(deliveries: DataFrame, warehouse: Warehouse, zones: DataFrame) -> DataStreamWriter:
