@@ -39,7 +39,7 @@ _STAMPS = [
 ]
 _AMOUNTS = [12.0, -12.0, 12.0, -12.0, 7.5, 0.0, -0.0, None, NAN, INF, -INF]
 _ODD_VALUES = {
-    "store_and_fwd_flag": ["y", "Y", "n", " N", "", "Unknown", "Ｙ", None],
+    "store_and_fwd_flag": ["y", "Y", "n", " N", "", "Unknown", "\uff39", None],
     "ratecodeid": [6, 99, 1.5, -0.0, NAN, None],
     "passenger_count": [0.4, 0.5, -0.5, -0.0, 0.0, 6.49, 6.5, 2.0**63, -(2.0**63), INF, NAN, None],
     "payment_type": [2, 3, 4, 5, 1.5, NAN, None],
@@ -48,8 +48,8 @@ _ODD_VALUES = {
     **dict.fromkeys(["fare_amount", "tip_amount", "congestion_surcharge", "cbd_congestion_fee"], _AMOUNTS),
 }
 _ODD_TEXTS = {
-    "bigint": ["+7", " 7　", "7\n", "7.0", "٧", "9223372036854775808", "-9223372036854775808", "1_0"],
-    "double": [".5", "5.", "1e3", "1e999", "-nan", "+INF", "Infinity", "7.40d", "0x1p3", ".", "1e", "​1", " "],
+    "bigint": ["+7", "\xa07\u3000", "7\n", "7.0", "\u0667", "9223372036854775808", "-9223372036854775808", "1_0"],
+    "double": [".5", "5.", "1e3", "1e999", "-nan", "+INF", "Infinity", "7.40d", "0x1p3", ".", "1e", "\u200b1", " "],
     "timestamp_ntz": ["2025-01-15", "2025-01-15T12:05", "2025-02-30", "0000-01-01", "2025-01-15 24:00"]
     + ["2025-01-15 12:05:00.1234567", "2025-01-15 12:05:00Z", "2025-01-15 12:05\n", "2025-1-15", "2025-03-09 02:30"],
 }
@@ -90,14 +90,14 @@ def _text_records() -> list[dict]:
 
 def _zones() -> list[dict]:
     return [
-        zone(700, "　East\n", NOON),
+        zone(700, "\u3000East\n", NOON),
         zone(700, "East", NOON),
         zone(700, None, NOON),
         zone(700, "east", datetime(2025, 3, 9, 2, 30)),
         zone(701, "\U0001f695", _NEW_YEAR),
-        zone(701, "Ｙ", _NEW_YEAR),
+        zone(701, "\uff39", _NEW_YEAR),
         zone(701, " ", datetime(2025, 2, 1), zone=None),
-        zone(None, "​", _NEW_YEAR),
+        zone(None, "\u200b", _NEW_YEAR),
     ]
 
 

@@ -29,8 +29,8 @@ def unreadable(*texts: str) -> list[tuple]:
 
 
 def test_integers_are_trimmed_ascii_digits_within_64_bits(check):
-    readable = [("12", 12), (" +007　", 7), ("-9223372036854775808", -(2**63))]
-    check(parsing.parse_integer, "string", readable + unreadable("12.0", "#12", "1 2", "٧", "9223372036854775808"))
+    readable = [("12", 12), (" +007\u3000", 7), ("-9223372036854775808", -(2**63))]
+    check(parsing.parse_integer, "string", readable + unreadable("12.0", "#12", "1 2", "\u0667", "9223372036854775808"))
 
 
 def test_doubles_are_plain_decimals_or_named_values(check):
@@ -58,7 +58,7 @@ def test_fractional_ids_are_cut_and_impossible_ones_are_null(check):
 
 
 def test_trimming_removes_unicode_white_space_only(check):
-    cases = [("\xa0\tA b　\n", "A b"), ("​A", "​A"), ("  ", ""), (None, None)]
+    cases = [("\xa0\tA b\u3000\n", "A b"), ("\u200bA", "\u200bA"), ("  ", ""), (None, None)]
     check(parsing.trimmed, "string", cases)
 
 

@@ -29,7 +29,7 @@ def test_bad_times_are_counted_even_when_there_are_none(spark):
 
 
 def test_zone_checks_pass_null_and_empty_text_but_not_padding(spark):
-    clean = [zone(1), zone(2, None, zone="", service_zone="a  b​")]
+    clean = [zone(1), zone(2, None, zone="", service_zone="a  b\u200b")]
     faulty = [zone(None), zone(3, " ", service_zone="Outer\xa0"), zone(3, "\tNorth")]
     assert tuples(checks.bronze_zone_findings(zone_rows(spark, *clean, *faulty))) == [
         ("null_id", None, 1),
