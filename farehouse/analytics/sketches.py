@@ -40,10 +40,8 @@ def distinct_trips(bronze: DataFrame) -> DataFrame:
 
 def add_route_sketches(table: Table, trips: DataFrame) -> None:
     """Fold trips into the stored daily sketches. Trips that were added before change nothing."""
-    table.recover()
     added = trips.dropna(subset=ROUTE).groupBy(pickup_date()).agg(_distinct_sketch(*ROUTE).alias("routes"))
-    merged = F.hll_union_agg("routes").alias("routes")
-    table.rewrite(table.partitions(), lambda stored: stored.unionByName(added).groupBy("pickup_date").agg(merged))
+    table.overwrite(table.rows().union(added).groupBy("pickup_date").agg(F.hll_union_agg("routes").alias("routes")))
 
 
 def route_coverage(sketches: DataFrame) -> DataFrame:

@@ -90,8 +90,10 @@ def _repair(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Remove exact copies from bronze."""
-    maintenance.compact_bronze(_stored_warehouse(spark, options))
+    """Remove exact copies from bronze, and merge the small files of silver and the star."""
+    warehouse = _stored_warehouse(spark, options).open()
+    maintenance.compact_bronze(warehouse)
+    maintenance.merge_small_files(warehouse)
 
 
 def _marts(spark: SparkSession, options: Options) -> None:

@@ -33,7 +33,9 @@ def decode(code: Column, labels: dict) -> Column:
 
 def nearest_integer(number: Column) -> Column:
     """Halves go away from zero. NaN and values beyond 64 bits give null."""
-    return F.when((number >= -(2.0**63)) & (number < 2.0**63), F.round(number).cast("bigint"))
+    # Twice the fraction, cut to a whole number, is the step to take. Spark's `round` goes through decimal text.
+    whole = number.cast("bigint")
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), whole + (2 * (number - whole)).cast("bigint"))
 
 
 def passenger_count(typed: Column) -> Column:

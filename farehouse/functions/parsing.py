@@ -16,8 +16,8 @@ WHITE_SPACE = (
 )
 
 _INTEGER = r"[+-]?\d++"
-_NUMBER = r"[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))"
-_NOT_A_NUMBER = r"[+-]?(?i:nan)"
+_NUMBER = r"[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|inf|infinity))"
+_SIGN_OF_NAN = r"(?:[+-](?=[nN]))?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
 
 
@@ -36,15 +36,18 @@ def exact_integer(text: Column) -> Column:
     return F.when(matches(text, _INTEGER), text.try_cast("bigint"))
 
 
+def _unpadded(text: Column, pattern: str) -> Column:
+    """The pattern's group if nothing but white space surrounds the pattern, otherwise null."""
+    padding = f"[{WHITE_SPACE}]*+"
+    return F.nullif(F.regexp_extract(text, rf"\A{padding}{pattern}{padding}\z", 1), F.lit(""))
+
+
 def parse_integer(text: Column) -> Column:
-    return exact_integer(trimmed(text))
+    return _unpadded(text, f"({_INTEGER})").try_cast("bigint")
 
 
 def parse_double(text: Column) -> Column:
-    number = trimmed(text)
-    return F.when(matches(number, _NUMBER), number.try_cast("double")).when(
-        matches(number, _NOT_A_NUMBER), float("nan")
-    )
+    return _unpadded(text, f"{_SIGN_OF_NAN}({_NUMBER})").try_cast("double")
 
 
 def parse_time(text: Column) -> Column:

@@ -17,6 +17,8 @@ HOUR = 60 * MINUTE
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 
+_DATE_LENGTH, _TIME_LENGTH = len("YYYY-MM-DD"), len("YYYY-MM-DD HH:MM:SS")
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -58,9 +60,9 @@ def month_start(time: Column | str) -> Column:
 
 def iso_text(time: Column) -> Column:
     """YYYY-MM-DDTHH:MM:SS, followed by six digits of fraction unless the fraction is zero."""
-    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
-    dot = F.instr(text, ".")
-    return F.when(dot > 0, F.rpad(text, dot + 6, "0")).otherwise(text)
+    text = time.cast("string")
+    padded = F.when(F.octet_length(text) > _TIME_LENGTH, F.rpad(text, _TIME_LENGTH + 7, "0")).otherwise(text)
+    return F.overlay(padded, F.lit("T"), _DATE_LENGTH + 1)
 
 
 def is_weekend(day: Column | str) -> Column:

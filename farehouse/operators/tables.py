@@ -1,44 +1,42 @@
-"""Parquet tables in Spark's catalog, changed with INSERT and INSERT OVERWRITE.
+"""Parquet tables in Spark's catalog, whose writes take effect wholly or not at all.
 
-Spark publishes a write partition by partition, so an application that dies while committing leaves a table
-half changed. Every write to a partitioned table, and every overwrite, therefore leaves an undo note beside
-the table until it has finished: which partitions existed, and a copy of those it replaces. `Table.recover`
-puts the table back from such a note. A table has one writer at a time.
+Spark publishes a write folder by folder, and an overwrite empties a folder before it fills it, so an application
+that dies while committing can lose rows. Here a write only ever inserts. Below its declared partitions a table is
+partitioned by `write_id`, and the rows that one write adds to one partition are a segment. To change rows, a write
+adds new segments and then drops the old ones; the journal says which of them count if it stops in between.
+A table has one writer at a time.
 """
 
-import json
 import re
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.journal import OpenWrite, Segment, UnfinishedWrite, unfinished_writes
 from farehouse.schemas import Columns, ddl
-from farehouse.sources.filesystem import Location, OwnFolder
+from farehouse.sources.filesystem import Location
 
-# The values of a partition's columns, as text. An unpartitioned table has the one partition ().
+# The values of a partition's columns, as text. A table without partition columns has the one partition ().
 Partition = tuple[str, ...]
 
-_NOTE, _COPY, _RESTORED = "partitions.json", "rows", "restored"
-
-
-class UnfinishedWrite(RuntimeError):
-    """An earlier write to the table stopped midway and has not been recovered."""
+WRITE_ID = "write_id"
 
 
 def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_among(values: Column, partitions: Collection[Partition]) -> Column:
-    """Whether an array of partition values names one of the given partitions."""
-    return F.concat_ws("/", values).isin(["/".join(partition) for partition in partitions])
+def is_among(values: Column, listed: Collection[Partition | Segment]) -> Column:
+    """Whether an array of folder values names one of the listed partitions or segments."""
+    return F.concat_ws("/", values).isin(["/".join(entry) for entry in listed])
 
 
-def _values(folders: list[str]) -> Partition:
-    return tuple(folder.partition("=")[2] for folder in folders)
+def _as_texts(names: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in names)).cast("array<string>")
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,8 @@ class Table:
         self.spec = spec
         self.name = f"{database}.{spec.name}"
         self.location = folder / spec.name
-        self._notes = folder / f"_undo/{spec.name}"
+        self._journal = folder / f"_journal/{spec.name}"
+        self._levels = (*spec.partition_by, WRITE_ID)
 
     def is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -80,28 +79,39 @@ class Table:
 
     def create(self, replace: bool = False) -> None:
         """Register the table if it is absent. Rows already at its location are adopted, unless it is replaced."""
-        if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        elif self.is_registered():
-            return
-        adopted = self.is_stored()
-        self.spark.sql(self._definition())
-        self.location.make_folder()
-        if adopted:
-            self._sync_partitions()
-        if adopted and replace:
-            self.recover()
-            self._clear(self.partitions())
+        was_stored = self.is_stored()
+        if not self.is_registered():
+            self._register(adopt=was_stored)
+        if replace and was_stored:
+            self._drop(self._registered_segments())
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._register(adopt=self.is_stored())
+
+    def read(self) -> DataFrame:
+        """The stored rows with their bookkeeping columns."""
+        # Only a partition filter, even one that all pass, makes the planner measure the files to choose its joins.
+        rows = self.spark.table(self.name).where(f"{WRITE_ID} IS NOT NULL")
+        void = self._void_segments()
+        return rows.where(~is_among(self.segment_values(), void)) if void else rows
+
+    def rows(self) -> DataFrame:
+        """The stored rows in the declared columns."""
+        return self.read().select(*self.spec.columns)
+
+    def segments(self) -> set[Segment]:
+        return self._registered_segments() - self._void_segments()
 
     def partitions(self) -> set[Partition]:
-        if not self.spec.partition_by:
-            return {()}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {_values(row.partition.split("/")) for row in listed}
+        """The partitions that hold rows."""
+        return {segment[:-1] for segment in self.segments()}
 
     def partition_values(self) -> Column:
         """A row's partition, as an array."""
-        return F.array(*(F.col(name).cast("string") for name in self.spec.partition_by)).cast("array<string>")
+        return _as_texts(self.spec.partition_by)
+
+    def segment_values(self) -> Column:
+        """A stored row's segment, as an array."""
+        return _as_texts(self._levels)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the given rows lie or would lie."""
@@ -112,129 +122,115 @@ class Table:
         """A condition on the partition columns alone, so that Spark lists and reads no other folders."""
         return is_among(self.partition_values(), partitions)
 
-    def read(self) -> DataFrame:
-        """The stored rows with their bookkeeping columns."""
-        return self.spark.table(self.name)
-
-    def rows(self) -> DataFrame:
-        """The stored rows in the declared columns."""
-        return self.read().select(*self.spec.columns)
-
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Rows shuffled so that a large partition is split over many files and a small one gathered into one."""
-        return rows.hint("rebalance", *self.spec.partition_by)
-
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows that open new partitions, or add a file's worth of rows to an unpartitioned table."""
-        with self._undoable(self.partitions(), replaced=set()):
-            self.insert(rows, overwrite=False, rebalance=rebalance)
+        self.replace(set(), rows, rebalance)
 
     def append_once(self, batch_id: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add a batch to a table partitioned by batch_id, unless it is there already. Gives the stored batch."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id consists of letters, digits, '_', '.' and '-', got {batch_id!r}")
-        self.recover()
         level = self.spec.partition_by.index("batch_id")
         if all(partition[level] != batch_id for partition in self.partitions()):
             self.append(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
         return self.read().where(F.col("batch_id") == batch_id)
 
-    def rewrite(
-        self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame], rebalance: bool = True
-    ) -> None:
-        """Replace the rows of the given partitions by `revise(rows)`; a partition left without rows is dropped.
-
-        The revised rows must lie in these partitions or in new ones.
-        """
-        existing = self.partitions()
-        replaced = existing & set(partitions)
-        old_files = self._files(replaced)
-        with self._undoable(existing, replaced) as stored:
-            self.insert(revise(stored), overwrite=True, rebalance=rebalance)
-            # A dynamic overwrite skips partitions that get no rows, so these still hold their old files.
-            self._clear({self._partition_holding(file) for file in old_files & self._files(replaced)})
-
-    def insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
-        """Write rows in the table's layout, without an undo note."""
-        spec = self.spec
+    def overwrite(self, rows: DataFrame) -> None:
+        self.replace(self.segments(), rows)
+
+    def rewrite(self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the given partitions by `revise(rows)`."""
+        stored = self.read().where(self.within(partitions)).drop(WRITE_ID)
+        self.replace({segment for segment in self.segments() if segment[:-1] in partitions}, revise(stored))
+
+    def consolidate(self, most_segments: int) -> None:
+        """Rewrite the partitions that many small writes have split into more than `most_segments` segments."""
+        counts = Counter(segment[:-1] for segment in self.segments())
+        if split := {partition for partition, count in counts.items() if count > most_segments}:
+            self.rewrite(split, lambda stored: stored)
+
+    def replace(self, segments: Collection[Segment], rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows and drop the given segments, as one change. The rows may be derived from those segments."""
+        rows, write_id = self._in_layout(rows, rebalance), uuid.uuid4().hex
+        note = OpenWrite(self._journal, write_id, segments)
+        self.insert(rows, write_id)
+        if segments:
+            note.commit()
+            self._drop(segments)
+        note.close()
+        # Hadoop's committer publishes a dead job's leftovers along with the next job's files. None can follow now.
+        for write in self.recover():
+            write.mark_swept()
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled so that a large partition is split over many files and a small one gathered into one."""
+        return rows.hint("rebalance", *self.spec.partition_by)
+
+    def insert(self, rows: DataFrame, write_id: str) -> None:
+        """The step of `replace` that writes files."""
+        rows.withColumn(WRITE_ID, F.lit(write_id)).write.insertInto(self.name)
+
+    def recover(self) -> list[UnfinishedWrite]:
+        """Drop what stopped writes have left behind, so that plain SQL sees the same rows as `read`."""
+        unfinished = unfinished_writes(self._journal)
+        if unfinished:
+            self._sync_partitions()
+            self._drop(self._void_segments())
+        return unfinished
+
+    def _in_layout(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        spec, declared = self.spec, dict(self.spark.table(self.name).dtypes)
         rows = rows.select(*spec.stored_columns)
-        if mismatched := [f"{name} {kind}" for name, kind in rows.dtypes if kind != spec.stored_columns[name]]:
+        if mismatched := [f"{name} {kind}" for name, kind in rows.dtypes if kind != declared.get(name)]:
             raise TypeError(f"columns do not match the schema of {self.name}: {', '.join(mismatched)}")
         if rebalance:
             rows = self.rebalanced(rows)
-        if spec.cluster_by:
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
-        rows.write.insertInto(self.name, overwrite)
-        self.spark.catalog.refreshTable(self.name)
-
-    def recover(self) -> None:
-        """Undo a write that stopped midway. Its note is marked as restored and stays for inspection."""
-        for folder in self._unfinished():
-            note = json.loads((folder / _NOTE).read_text())
-            self._sync_partitions()
-            if note["replaced"]:
-                self.insert(self._read_copy(folder), overwrite=True, rebalance=False)
-            self._clear(self.partitions() - set(map(tuple, note["existing"])))
-            (folder / _RESTORED).write_text("")
-
-    @contextmanager
-    def _undoable(self, existing: set[Partition], replaced: set[Partition]) -> Iterator[DataFrame]:
-        """Keep an undo note while the block runs. Gives the replaced rows, read from their copy."""
-        if self._unfinished():
-            raise UnfinishedWrite(f"recover {self.name} before writing to it")
-        stored = self.read().where(self.within(replaced))
-        folder = OwnFolder(self._notes, "write")
-        if replaced:
-            stored.write.parquet(str(folder / _COPY))
-            stored = self._read_copy(folder)
-        (folder / _NOTE).write_text(json.dumps({"existing": sorted(existing), "replaced": sorted(replaced)}))
-        yield stored
-        # The note goes first: without it a half-removed copy is never restored.
-        folder.remove_file(_NOTE)
-        folder.remove()
-
-    def _unfinished(self) -> list[Location]:
-        noted = (folder for folder in self._notes.children() if (folder / _NOTE).exists())
-        return [folder for folder in noted if not (folder / _RESTORED).exists()]
-
-    def _read_copy(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(str(folder / _COPY))
-
-    def _files(self, partitions: set[Partition]) -> set[str]:
-        return set(self.read().where(self.within(partitions)).inputFiles()) if partitions else set()
-
-    def _partition_holding(self, file: str) -> Partition:
-        return _values(file.split("/")[-len(self.spec.partition_by) - 1 : -1])
-
-    def _clear(self, partitions: set[Partition]) -> None:
-        nulls = ", ".join(["NULL"] * (len(self.spec.stored_columns) - len(self.spec.partition_by)))
-        for partition in partitions:
-            values = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(self.spec.partition_by, partition))
-            clause = f"PARTITION ({values})" if partition else ""
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} SELECT {nulls} WHERE false")
-            if partition:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
+        return rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by) if spec.cluster_by else rows
+
+    def _registered_segments(self) -> set[Segment]:
+        paths = (row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        return {tuple(folder.partition("=")[2] for folder in path.split("/")) for path in paths}
+
+    def _void_segments(self) -> set[Segment]:
+        unfinished = unfinished_writes(self._journal)
+        registered = self._registered_segments() if unfinished else set()
+        return {segment for segment in registered if any(write.voids(segment) for write in unfinished)}
+
+    def _drop(self, segments: Collection[Segment]) -> None:
+        if not segments:
+            return
+        clauses = [self._partition_clause(segment) for segment in segments]
+        if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
+            # Spark only unregisters an external table's partition, and the next adoption would bring its rows back.
+            nulls = ", ".join(["NULL"] * (len(self.spec.stored_columns) - len(self.spec.partition_by)))
+            for clause in clauses:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+
+    def _partition_clause(self, segment: Segment) -> str:
+        values = (f"{name} = {sql_text(value)}" for name, value in zip(self._levels, segment, strict=True))
+        return f"PARTITION ({', '.join(values)})"
 
     def _sync_partitions(self) -> None:
-        if self.spec.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
-    def _definition(self) -> str:
+    def _register(self, adopt: bool) -> None:
+        """Define the table: as a managed one in its database's folder, or as an external one over existing files."""
         spec = self.spec
         columns = {
             name: f"{kind} DEFAULT {spec.defaults[name]}" if name in spec.defaults else kind
             for name, kind in spec.stored_columns.items()
         }
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        return f"""
-            CREATE TABLE {self.name} ({ddl(columns)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            {partitioning}
-            LOCATION {sql_text(str(self.location))}
+        location = f"LOCATION {sql_text(str(self.location))}" if adopt else ""
+        self.spark.sql(f"""
+            CREATE TABLE {self.name} ({ddl(columns)}, {WRITE_ID} string DEFAULT 'manual')
+            USING parquet
+            PARTITIONED BY ({", ".join(self._levels)})
+            {location}
             COMMENT {sql_text(spec.description)}
             TBLPROPERTIES (
-                'farehouse.bookkeeping' = '{",".join(spec.bookkeeping)}',
+                'farehouse.bookkeeping' = '{",".join([*spec.bookkeeping, WRITE_ID])}',
                 'farehouse.clusterBy' = '{",".join(spec.cluster_by)}'
             )
-        """
+        """)
+        if adopt:
+            self._sync_partitions()

@@ -1,7 +1,7 @@
 """MERGE for plain Parquet tables, by copy on write.
 
-A first pass reads keys and versions alone and finds what the batch does to each partition. The second rewrites
-only the partitions that gain or lose a row.
+A first pass reads keys and versions alone and finds what the batch does to each partition. The second adds the
+batch and rewrites only the segments that lose a row to it.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.measures import sums
 from farehouse.operators.joins import can_broadcast, without_keys
+from farehouse.operators.journal import Segment
 from farehouse.operators.scratch import materialized
 from farehouse.operators.tables import Partition, Table, is_among
 from farehouse.schemas import ddl
@@ -20,7 +21,7 @@ from farehouse.schemas import ddl
 class Change(NamedTuple):
     """A number of incoming keys with the same fate. `source` is None for keys that the table lacks."""
 
-    source: Partition | None
+    source: Segment | None
     target: Partition
     applied: bool
     keys: int
@@ -33,7 +34,7 @@ def upsert(
 
     `rows` has one row per key. On a tie the stored row stays, so a batch can be applied twice or late.
     `candidates` is a part of the table known to hold every match; see `incremental.possible_matches`.
-    Gives the updates, counted per partition that they left and partition that they entered.
+    Gives the updates, counted per segment that they left and partition that they entered.
     """
     if not table.partitions():
         table.append(rows)
@@ -51,8 +52,8 @@ def upsert(
 def partition_moves(table: Table, updates: list[Change]) -> DataFrame:
     """Per partition, the rows that an upsert moved out to other partitions and moved in from them."""
     names = table.spec.partition_by
-    moves = [update for update in updates if update.source != update.target]
-    sides = [(*move.source, move.keys, 0) for move in moves] + [(*move.target, 0, move.keys) for move in moves]
+    moves = [update for update in updates if update.source[:-1] != update.target]
+    sides = [(*move.source[:-1], move.keys, 0) for move in moves] + [(*move.target, 0, move.keys) for move in moves]
     schema = ddl(dict.fromkeys(names, "string") | {"moved_out": "bigint", "moved_in": "bigint"})
     partition = (F.col(name).cast(table.spec.stored_columns[name]).alias(name) for name in names)
     return table.spark.createDataFrame(sides, schema).groupBy(*partition).agg(*sums("moved_out", "moved_in"))
@@ -63,10 +64,10 @@ def _updates(changes: list[Change]) -> list[Change]:
 
 
 def _fates(table: Table, stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each incoming row's source and target partition and whether it is applied. Only matched rows keep their key."""
-    version, partition = F.struct(*order), table.partition_values()
-    incoming = rows.select(F.col(key).alias("incoming_key"), version.alias("new"), partition.alias("target"))
-    present = stored.select(key, version.alias("old"), partition.alias("source"))
+    """Where each incoming row's key lies, where the row belongs and whether it is applied. New keys are left null."""
+    version = F.struct(*order)
+    incoming = rows.select(key, version, table.partition_values()).toDF("incoming_key", "new", "target")
+    present = stored.select(key, version, table.segment_values()).toDF(key, "old", "source")
     applied = F.col("old").isNull() | (F.col("new") > F.col("old"))
     matched = incoming.join(present, F.col("incoming_key") == F.col(key), "left")
     return matched.select(key, "source", "target", applied.alias("applied"))
@@ -83,11 +84,11 @@ def _apply(table: Table, rows: DataFrame, key: str, fates: DataFrame, changes: l
     updates = _updates(changes)
     superseded = fates.where(F.col("applied") & F.col(key).isNotNull()).select(key)
     superseded_count = sum(update.keys for update in updates)
-    # Rows that pass a broadcast join still lie as their files had them, so only the added ones need arranging.
-    keeps_layout = can_broadcast(superseded_count)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = without_keys(stored, superseded, superseded_count)
-        return kept.unionByName(table.rebalanced(added) if keeps_layout else added)
-
-    table.rewrite(gaining | {update.source for update in updates}, merged, rebalance=not keeps_layout)
+    losing = {update.source for update in updates}
+    stored = table.read().where(is_among(table.segment_values(), losing)).select(*added.columns)
+    kept = without_keys(stored, superseded, superseded_count)
+    if can_broadcast(superseded_count):
+        # Rows that pass a broadcast join still lie as their files had them, so only the added ones need arranging.
+        table.replace(losing, kept.unionByName(table.rebalanced(added)), rebalance=False)
+    else:
+        table.replace(losing, kept.unionByName(added))

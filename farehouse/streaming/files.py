@@ -12,6 +12,9 @@ from farehouse.schemas import DELIVERIES, ddl
 from farehouse.sources.trip_files import landing_columns
 from farehouse.warehouse.catalog import Warehouse
 
+# Every so many batches their small files are merged, so that a long-running stream does not pile them up.
+BATCHES_PER_MERGE = 100
+
 
 def watch(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files in the declared schema as they appear in a folder or under a pattern.
@@ -39,16 +42,13 @@ def table_writer(
     tables: Collection[TableSpec],
     store: Callable[[DataFrame, int], object],
 ) -> DataStreamWriter:
-    """A writer that gives each batch and its number to `store`, once earlier half-finished writes are undone."""
-    warehouse.create(*tables)
+    """A writer that gives each batch and its number to `store`, which writes to `tables`."""
+    warehouse.open(*tables)
+    return stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{warehouse.location}/_streams/{job}")
 
-    def store_batch(batch: DataFrame, number: int) -> None:
-        for spec in tables:
-            warehouse[spec].recover()
-        store(batch, number)
 
-    checkpoint = f"{warehouse.location}/_streams/{job}"
-    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+def is_merge_due(number: int) -> bool:
+    return number > 0 and number % BATCHES_PER_MERGE == 0
 
 
 def fold_batch(

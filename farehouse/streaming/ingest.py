@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.operators.parallel import run_together
 from farehouse.operators.scratch import materialized
-from farehouse.streaming.files import table_writer
-from farehouse.warehouse import bronze, gold, silver
+from farehouse.streaming.files import is_merge_due, table_writer
+from farehouse.warehouse import bronze, gold, maintenance, silver
 from farehouse.warehouse.catalog import DELIVERY_TABLES, SILVER_TRIPS, Warehouse
 from farehouse.warehouse.rollback import without_withdrawn
 
@@ -26,6 +26,8 @@ def _store_in_all_layers(warehouse: Warehouse, job: str, deliveries: DataFrame,
             partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
             partial(gold.upsert_trips, warehouse, trips),
         )
+    if is_merge_due(number):
+        maintenance.merge_small_files(warehouse)
 
 
 def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze") -> DataStreamWriter:

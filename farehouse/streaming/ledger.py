@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from farehouse.operators.incremental import possible_matches
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.schemas import TRIP_KEY, TRIP_KEY_COLUMNS, Columns
+from farehouse.streaming.files import is_merge_due
+
+_SINGLE, _MERGED = "batch-", "before-"
 
 
 def ledger_spec(name: str, description: str, columns: Columns | None = None) -> TableSpec:
@@ -27,9 +30,22 @@ def earlier_entries(ledger: Table, batch: DataFrame) -> DataFrame:
     return possible_matches(ledger, batch, TRIP_KEY, "pickup_month").select(*batch.columns)
 
 
+def batch_id(number: int) -> str:
+    return f"{_SINGLE}{number}"
+
+
+def record(ledger: Table, entries: DataFrame, number: int) -> DataFrame:
+    """Enter a batch's entries, unless an earlier attempt did, and give them as they are stored."""
+    if is_merge_due(number):
+        singles = {(month, batch) for month, batch in ledger.partitions() if batch.startswith(_SINGLE)}
+        if earlier := {(month, batch) for month, batch in singles if batch != batch_id(number)}:
+            ledger.rewrite(earlier, lambda stored: stored.withColumn("batch_id", F.lit(f"{_MERGED}{number}")))
+    return ledger.append_once(batch_id(number), entries)
+
+
 def record_unseen(ledger: Table, batch: DataFrame, number: int) -> DataFrame:
     """Enter and give the batch's distinct rows that no earlier batch had. Copies merge before the shuffle."""
     earlier = earlier_entries(ledger, batch)
     marked = earlier.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
     unseen = marked.groupBy(batch.columns).agg(F.max("seen").alias("seen")).where("NOT seen")
-    return ledger.append_once(f"b{number}", unseen)
+    return record(ledger, unseen, number)

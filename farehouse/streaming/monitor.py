@@ -42,6 +42,6 @@ def vendor_faults(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     )
 
     def store(windows: DataFrame, _: int) -> None:
-        table.rewrite(table.partitions(), lambda _: windows)
+        table.overwrite(windows)
 
     return table_writer(counts, warehouse, "vendor_faults", [VENDOR_FAULTS], store).outputMode("complete")

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.measures import countable, finite, pickup_month, sums
 from farehouse.functions.times import micros, slot
-from farehouse.operators.incremental import literals_of
+from farehouse.operators.incremental import possible_matches
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.reports.zones import with_borough
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_COLUMNS
 from farehouse.streaming.files import table_writer
-from farehouse.streaming.ledger import earlier_entries, ledger_spec, record_unseen
+from farehouse.streaming.ledger import batch_id, earlier_entries, ledger_spec, record, record_unseen
 from farehouse.warehouse.bronze import has_possible_times
 from farehouse.warehouse.catalog import Warehouse
 from farehouse.warehouse.silver import eligible, with_key_names
@@ -79,7 +79,7 @@ def _borough_totals(entries: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, number: int) -> None:
     table, ledger = warehouse[BOROUGH_REVENUE], warehouse[REVENUE_LEDGER]
-    added = ledger.append_once(f"b{number}", _newer_versions(ledger, versions))
+    added = record(ledger, _newer_versions(ledger, versions), number)
     if months := table.partitions_of(added):
         table.rewrite(months, lambda _: _borough_totals(ledger.read().where(table.within(months)), zones))
 
@@ -116,11 +116,11 @@ def _pairs(charges: DataFrame, reversals: DataFrame, reach: int) -> DataFrame:
 
 
 def _add_matches(warehouse: Warehouse, reach: int, postings: DataFrame, number: int) -> None:
-    ledger, batch_id = warehouse[POSTING_LEDGER], f"b{number}"
+    ledger, this_batch = warehouse[POSTING_LEDGER], batch_id(number)
     new = record_unseen(ledger, postings, number)
-    known = ledger.read().where(F.col("pickup_month").isin(literals_of(new, "pickup_month")))
-    matches = _pairs(new, known, reach).union(_pairs(known.where(F.col("batch_id") != batch_id), new, reach))
-    warehouse[REVERSAL_MATCHES].append_once(batch_id, matches)
+    known = possible_matches(ledger, new, TRIP_KEY, "pickup_month")
+    matches = _pairs(new, known, reach).union(_pairs(known.where(F.col("batch_id") != this_batch), new, reach))
+    warehouse[REVERSAL_MATCHES].append_once(this_batch, matches)
 
 
 def reversal_matches(

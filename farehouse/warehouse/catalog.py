@@ -4,6 +4,7 @@ import hashlib
 import re
 from functools import partial, reduce
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,15 +117,12 @@ class Warehouse:
         """Create absent layers and tables, by default all eight. With `replace`, existing tables start empty."""
         specs = specs or TABLES
         for layer in {spec.layer for spec in specs}:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} COMMENT {sql_text(LAYERS[layer])} "
-                f"LOCATION {sql_text(str(self.location / layer))}"
-            )
+            self._create_layer(layer)
         run_together(self.spark, *(partial(self[spec].create, replace) for spec in specs))
         return self
 
     def open(self, *specs: TableSpec) -> "Warehouse":
-        """Get tables ready for writing: create those that are absent and undo writes that stopped midway."""
+        """Get tables ready for writing: create those that are absent and tidy up after writes that stopped midway."""
         self.create(*specs)
         for spec in specs or TABLES:
             self[spec].recover()
@@ -140,9 +138,17 @@ class Warehouse:
         """Layer, name, number of declared columns and number of rows of each table, as the catalog has them."""
         return reduce(DataFrame.unionByName, (self._describe(self[spec]) for spec in TABLES))
 
+    def _create_layer(self, layer: str) -> None:
+        database, folder = self.database(layer), str(self.location / layer)
+        if not self.spark.catalog.databaseExists(database):
+            described = f"COMMENT {sql_text(LAYERS[layer])} LOCATION {sql_text(folder)}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {described}")
+        elif (found := unquote(self.spark.catalog.getDatabase(database).locationUri)) != folder:
+            raise ValueError(f"the database {database} lies at {found}, not at {folder}; choose another name")
+
     def _describe(self, table: Table) -> DataFrame:
         bookkeeping = self.spark.sql(f"SHOW TBLPROPERTIES {table.name} ('farehouse.bookkeeping')").first().value
-        declared = table.read().drop(*filter(None, bookkeeping.split(","))).columns
+        declared = table.read().drop(*bookkeeping.split(",")).columns
         return table.read().select(
             F.lit(table.spec.layer).alias("layer"),
             F.lit(table.spec.name).alias("table_name"),

@@ -22,7 +22,6 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     An archive row replaces a stored trip only if its stamp is strictly later. Gives trip_id and action
     (inserted, updated or kept) for each trip of the archive.
     """
-    table.recover()
     trips = materialize(silver.current_trips(archive))
     stored = possible_matches(table, trips, ["trip_id"], "pickup_month")
     action = (
@@ -43,7 +42,6 @@ def repair_location_keys(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     Gives one row per repaired fact row, with which keys were filled and both keys as they are now.
     """
     fact = warehouse[FACT_TRIPS]
-    fact.recover()
     keys = warehouse[DIM_LOCATIONS].read().select("location_id", "location_key").distinct()
     ids = [f"{end}_location_id" for end in _ENDS]
     gaps = (
@@ -98,6 +96,12 @@ def resync_fact(warehouse: Warehouse) -> DataFrame:
     return differing
 
 
+def merge_small_files(warehouse: Warehouse, most_writes: int = 20) -> None:
+    """Rewrite the partitions of silver and the star that are made up of more than `most_writes` separate writes."""
+    for spec in (SILVER_TRIPS, *gold.STAR_TABLES):
+        warehouse.existing(spec).consolidate(most_writes)
+
+
 def compact_bronze(warehouse: Warehouse) -> None:
     """Of bronze rows that are equal in all source columns keep only the last; silver is not affected by this.
 

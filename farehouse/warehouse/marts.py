@@ -52,7 +52,6 @@ MARTS = (CURRENT_LOCATIONS, DAILY_SUMMARY, WIDE_TRIPS)
 
 def refresh_current_locations(table: Table, zones: DataFrame) -> None:
     """Upsert the latest silver row of each zone. A zone that later loads leave out keeps its last row."""
-    table.recover()
     rows = gold.location_rows(silver.current_zones(from_mark(zones, table)))
     upsert(table, rows, "location_id", silver.ZONE_ORDER)
 
@@ -63,7 +62,6 @@ def refresh_daily_summary(table: Table, trips: DataFrame, revised: DataFrame | N
     These are the dates of trips stamped at or after the summary's own high-water mark. A backfill or a rollback
     changes trips below the mark; pass those as `revised`.
     """
-    table.recover()
     changed = from_mark(trips, table).select(pickup_date())
     if revised is not None:
         changed = changed.union(revised.select(pickup_date()))
@@ -91,8 +89,7 @@ def wide_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def export_wide_trips(table: Table, trips: DataFrame, zones: DataFrame) -> None:
     """Replace the export, a Parquet folder split by pickup month."""
-    table.recover()
-    table.rewrite(table.partitions(), lambda _: wide_trips(trips, zones))
+    table.overwrite(wide_trips(trips, zones))
 
 
 def refresh_all(warehouse: Warehouse) -> None:

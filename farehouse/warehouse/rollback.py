@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.times import clock, month_start
 from farehouse.operators.incremental import literals_of, stamped
+from farehouse.operators.joins import join_null_safe
 from farehouse.operators.scratch import materialize
 from farehouse.operators.tables import TableSpec
 from farehouse.operators.versions import latest_per_key
@@ -59,13 +60,11 @@ def withdraw_loads(warehouse: Warehouse, bronze: DataFrame, since: datetime, bef
     )
     months = literals_of(withdrawn, "pickup_month")
     remaining = without_withdrawn(warehouse, bronze).where(month_start("lpep_pickup_datetime").isin(months))
-    versions = silver.trip_versions(remaining).join(withdrawn, "trip_id", "left_semi")
+    versions = join_null_safe(silver.trip_versions(remaining), withdrawn.select(*TRIP_KEY), TRIP_KEY, "left_semi")
     restored = materialize(latest_per_key(versions, ["trip_id"], ARRIVAL_ORDER))
     if months:
-        table.rewrite(
-            table.partitions_of(withdrawn.select("ingestion_date").union(restored.select("ingestion_date"))),
-            lambda stored: stored.where(~_in_period(since, before)).unionByName(restored),
-        )
+        outside = ~_in_period(since, before)
+        table.rewrite(table.partitions_of(withdrawn), lambda stored: stored.where(outside).unionByName(restored))
     outcome = restored.select("trip_id", F.col("ingestion_ts").alias("restored_ts"), "total_amount")
     action = F.when(F.col("restored_ts").isNull(), "deleted").otherwise("restored")
     return withdrawn.join(outcome, "trip_id", "left").select(

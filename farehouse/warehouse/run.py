@@ -1,7 +1,7 @@
 """One run of the warehouse, from delivered files to the star schema.
 
-A run that stopped anywhere is resumed by starting it again with the same batch id. Half-finished writes are
-undone, bronze skips a batch that it holds, and the later layers continue from their own high-water marks.
+A run that stopped anywhere is resumed by starting it again with the same batch id. Half-finished writes do not
+count, bronze skips a batch that it holds, and the later layers continue from their own high-water marks.
 """
 
 from collections.abc import Sequence

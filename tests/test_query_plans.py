@@ -25,10 +25,10 @@ def steps(plan: str) -> list[str]:
 def test_a_large_delivery_reaches_bronze_without_a_shuffle(inputs, warehouse, monkeypatch):
     table, written = warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS], []
     monkeypatch.setattr(sizing, "_SMALL_BYTES_PER_CORE", 0)
-    monkeypatch.setattr(table, "insert", lambda rows, overwrite, rebalance: written.append((rows, rebalance)))
+    monkeypatch.setattr(table, "insert", lambda rows, write_id: written.append(rows))
     bronze.append_trips(table, inputs.deliveries)
-    [(rows, rebalance)] = written
-    assert steps(physical_plan(rows)) == ["Scan", "ColumnarToRow", "Filter", "Project"] and not rebalance
+    [rows] = written
+    assert steps(physical_plan(rows)) == ["Scan", "ColumnarToRow", "Filter", "Project"]
 
 
 def test_copies_of_a_trip_are_reduced_before_the_only_shuffle(inputs):

@@ -10,7 +10,7 @@ from farehouse import schemas
 from farehouse.functions.times import utc_now
 from farehouse.plans.inputs import Inputs
 from farehouse.quality.deliveries import stored_per_delivery
-from farehouse.streaming import demand, drain, ingest, monitor, revenue, watch
+from farehouse.streaming import demand, drain, files, ingest, monitor, revenue, watch
 from farehouse.warehouse import gold, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
 from tests.compare import assert_same_rows, stated, tuples
@@ -51,6 +51,7 @@ def feed(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
         assert attempts == [0, 1, 1, 2]
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", dying_once)
+    monkeypatch.setattr(files, "BATCHES_PER_MERGE", 1)
     return run
 
 
@@ -84,8 +85,8 @@ def test_borough_revenue(feed, warehouse, inputs, awkward_dir):
 
 def test_a_corrected_absurd_total_leaves_no_trace_in_the_revenue(spark, warehouse, tmp_path):
     zones = silver.clean_zones(zone_rows(spark, zone(1)))
-    files = [record(0, total_amount=1e30), record(1, total_amount=5.25)], [record(0, ingestion_ts=MARCH)]
-    for number, records in enumerate(files):
+    batches = [record(0, total_amount=1e30), record(1, total_amount=5.25)], [record(0, ingestion_ts=MARCH)]
+    for number, records in enumerate(batches):
         write_trip_file(tmp_path / f"inbox/{number}.parquet", records)
         drain(revenue.borough_revenue(watch(spark, str(tmp_path / "inbox")), warehouse, zones))
     assert tuples(warehouse[revenue.BOROUGH_REVENUE].rows().drop("pickup_month")) == [("North", 2, 17.25)]

@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import EPOCH, utc_now
 from farehouse.operators import joins
 from farehouse.operators.incremental import after_mark, from_mark, high_water_mark, possible_matches
-from farehouse.operators.tables import Table, TableSpec, UnfinishedWrite
+from farehouse.operators.journal import OpenWrite
+from farehouse.operators.tables import Table, TableSpec
 from farehouse.operators.upsert import partition_moves, upsert
 from farehouse.warehouse import Warehouse
 from farehouse.warehouse.catalog import BRONZE_ZONES, FACT_TRIPS, LAYERS, TABLES, MissingTable
@@ -47,6 +47,14 @@ def files_of(table: Table, day: date) -> set[str]:
     return {file for file in table.read().inputFiles() if str(day) in file}
 
 
+def texts_in_files(table: Table) -> list[str]:
+    return values(table.spark.read.parquet(str(table.location)), "text")
+
+
+def stop(*_) -> None:
+    raise KeyboardInterrupt
+
+
 def test_layers_and_tables_are_described_and_laid_out(spark, warehouse):
     warehouse.create()
     for layer, description in LAYERS.items():
@@ -55,7 +63,7 @@ def test_layers_and_tables_are_described_and_laid_out(spark, warehouse):
         assert spark.catalog.getTable(warehouse[spec].name).description == spec.description
         assert warehouse[spec].rows().dtypes == list(spec.columns.items())
     columns = spark.catalog.listColumns(warehouse[FACT_TRIPS].name)
-    assert [column.name for column in columns if column.isPartition] == ["ingestion_date"]
+    assert [column.name for column in columns if column.isPartition] == ["ingestion_date", "write_id"]
 
 
 def test_zone_stamp_defaults_to_the_utc_clock(spark, warehouse):
@@ -105,11 +113,20 @@ def test_upsert_leaves_the_files_of_other_partitions_alone(table, items):
     assert files_of(table, FEBRUARY.date()) == untouched
 
 
+def test_upsert_adds_to_a_partition_without_rewriting_it_until_it_is_consolidated(table, items):
+    files, february = set(table.read().inputFiles()), files_of(table, FEBRUARY.date())
+    merge(table, items((4, "d", MARCH)))
+    assert files < set(table.read().inputFiles())
+    table.consolidate(most_segments=1)
+    assert len(files_of(table, MARCH.date())) == 1 and files_of(table, FEBRUARY.date()) == february
+    assert values(table.rows(), "text") == ["a", "b", "c", "d"]
+
+
 def test_upsert_drops_a_partition_that_it_empties(table, items):
     updates = merge(table, items((1, "moved", MARCH)))
     assert table.partitions() == {(str(MARCH.date()),)}
     assert tuples(partition_moves(table, updates)) == [(FEBRUARY.date(), 1, 0), (MARCH.date(), 0, 1)]
-    assert values(table.spark.read.parquet(str(table.location)), "text") == ["b", "c", "moved"]
+    assert texts_in_files(table) == ["b", "c", "moved"]
 
 
 def test_upsert_of_old_rows_writes_nothing(table, items):
@@ -138,23 +155,43 @@ def test_a_small_batch_narrows_the_table_to_its_keys_and_a_large_one_to_its_scop
     assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 4, 5, 6, 7, 8]
 
 
-def test_recovery_restores_a_partition_lost_in_the_middle_of_a_commit(table, items, monkeypatch):
-    before, insert = tuples(table.rows()), table.insert
-
-    def dies_while_committing(*arguments, **options):
-        insert(*arguments, **options)
-        for file in Path(str(table.location).removeprefix("file:")).glob(f"*{MARCH.date()}/*.parquet"):
-            file.unlink()
-        raise KeyboardInterrupt
-
+def test_a_write_stopped_before_its_commit_counts_for_nothing(table, items, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(table, "insert", dies_while_committing)
+        patch.setattr(OpenWrite, "commit", stop)
         merge(table, items((2, "new", APRIL)))
-    with pytest.raises(UnfinishedWrite):
-        table.append(items((9, "z", APRIL)))
+    assert "new" in texts_in_files(table)
+    assert values(table.rows(), "text") == ["a", "b", "c"] and high_water_mark(table) == MARCH
     table.recover()
-    assert tuples(table.rows()) == before
-
+    assert texts_in_files(table) == ["a", "b", "c"]
     merge(table, items((2, "new", APRIL)))
+    assert values(table.rows(), "text") == texts_in_files(table) == ["a", "c", "new"]
+
+
+def test_a_write_stopped_after_its_commit_counts_in_full(spark, warehouse, table, items, monkeypatch):
+    monkeypatch.setattr(table, "_drop", stop)
+    with pytest.raises(KeyboardInterrupt):
+        merge(table, items((2, "new", APRIL)))
+    restarted = Warehouse(spark, str(warehouse.location), "after_commit").existing(ITEMS)
+    assert "b" in texts_in_files(table)
+    assert values(restarted.rows(), "text") == ["a", "c", "new"]
+    restarted.recover()
+    assert texts_in_files(table) == ["a", "c", "new"]
+
+
+def test_the_task_output_of_a_killed_application_does_not_come_back(table, items, monkeypatch):
+    def killed_after_one_task(rows, write_id):
+        task = f"{table.location}/_temporary/0/task_202504050300_0001_m_000000"
+        rows.drop("ingestion_date").write.parquet(f"{task}/ingestion_date={APRIL.date()}/write_id={write_id}")
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "insert", killed_after_one_task)
+        table.append(items((4, "d", APRIL)))
     table.recover()
-    assert values(table.rows(), "text") == ["a", "c", "new"]
+    table.append(items((4, "d", APRIL)))
+    assert values(table.rows(), "text") == texts_in_files(table) == ["a", "b", "c", "d"]
+
+
+def test_a_name_cannot_serve_two_locations(spark, warehouse, table, tmp_path):
+    with pytest.raises(ValueError, match="another name"):
+        Warehouse(spark, tmp_path / "elsewhere", warehouse.name).create(ITEMS)
