@@ -37,8 +37,8 @@ def _measures() -> dict[str, Column]:
         "fare": countable("fare_amount"),
         "duration": duration_seconds(),
         "distance": countable("trip_distance"),
-        # Months between a pickup and its load: a meter whose clock is years off stands out here.
-        "clock": F.datediff("ingestion_date", F.to_date("pickup_datetime")) / 30,
+        # Whole years between a pickup and its load: a wrong clock stands out here, a late delivery does not.
+        "clock": F.floor((F.datediff("ingestion_date", F.to_date("pickup_datetime")) + 1) / 366),
     }
     return {name: F.floor(_STEPS * F.signum(value) * F.log1p(F.abs(value))) for name, value in raw.items()}
 

@@ -67,7 +67,7 @@ def fee_effect(
     comparison sets `weeks` weeks after the start against as many before. The `placebo` comparison sets the
     two halves of the earlier period against each other: an effect there means that the groups were already
     drifting apart. `effect` is 0.05 for five percent more; its 95% interval treats zones, not trips, as the
-    independent units. Boroughs without both kinds of zone give no row.
+    independent units. A borough needs two zones of each kind to get rows of its own.
     """
     totals = with_borough(_zone_totals(trips, start, 7 * weeks, least_fee_share), zones)
     totals = totals.withColumn("all_boroughs", F.explode(F.lit([True, False])))
@@ -101,5 +101,5 @@ def fee_effect(
             (ratio / margin - 1).alias("effect_low"),
             (ratio * margin - 1).alias("effect_high"),
         )
-        .where("affected_zones > 0 AND other_zones > 0")
+        .where("least(affected_zones, other_zones) >= if(all_boroughs, 1, 2)")
     )

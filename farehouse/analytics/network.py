@@ -43,12 +43,12 @@ def fastest_times(trips: DataFrame, least_trips: int = 3, least_seconds: int = 6
 def service_areas(trips: DataFrame) -> DataFrame:
     """Zones divided into communities within which trips mostly stay, and the modularity of that division."""
     both_ways = _flows(trips).selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    graph = materialize(both_ways.groupBy("node", "other").agg(*sums("weight")))
-    labels = graphs.communities(graph)
+    graph = materialize(both_ways)
+    labels, modularity = graphs.communities(graph)
     return (
         graph.groupBy("node")
         .agg(F.sum("weight").alias("trips"))
         .join(labels, "node")
-        .withColumn("modularity", F.lit(graphs.modularity(graph, labels)))
+        .withColumn("modularity", F.lit(modularity))
         .withColumnRenamed("node", "location_id")
     )

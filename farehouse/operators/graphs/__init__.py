@@ -1,13 +1,12 @@
-"""Graph algorithms over edge DataFrames with bigint node ids.
+"""Graph algorithms as repeated joins and aggregations over edge DataFrames with bigint node ids.
 
-They work block by block (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013). Spark cuts
-the graph into blocks of a measured, bounded size, each task takes its block as far as it can, and joins carry
-the results across block borders until nothing changes. That needs far fewer shuffles than one step per edge.
+Neighbours are never gathered into lists, so a hub is reduced in parts like any other hot key. The state is written
+to the shared folder between passes, which keeps plans short; only the figures that end a loop are collected.
 """
 
-from farehouse.operators.graphs.communities import communities, modularity
+from farehouse.operators.graphs.communities import communities
 from farehouse.operators.graphs.components import connected_components
 from farehouse.operators.graphs.pagerank import pagerank
 from farehouse.operators.graphs.paths import shortest_paths
 
-__all__ = ["communities", "connected_components", "modularity", "pagerank", "shortest_paths"]
+__all__ = ["communities", "connected_components", "pagerank", "shortest_paths"]

@@ -1,124 +1,103 @@
-"""Communities by the Louvain method (Blondel et al., "Fast unfolding of communities in large networks", 2008).
+"""Communities by the Louvain method, with all nodes moving at once (Lu et al., "Parallel heuristics for scalable
+community detection", 2015).
 
-A graph here is (node, other, weight) with every edge listed from both of its ends.
+A graph here is (node, other, weight) with whole weights and every edge listed from both of its ends.
 """
 
+import math
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.graphs.blocks import EDGES_PER_BLOCK, block_count, block_of
+from farehouse.functions.measures import sums
+from farehouse.operators.graphs.labels import named_by_smallest, regrouped, relabelled
 from farehouse.operators.scratch import materialize
-from farehouse.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-_LEAST_GAIN = 1e-9
-# Blocks move their nodes at the same time and can undo each other; this many fruitless passes end a level.
+# Moves made at the same time can undo each other. This many fruitless passes in a row end the search.
 _PATIENCE = 3
 
 
-def _move_in_block(total_weight: float, edges: pd.DataFrame) -> pd.DataFrame:
-    """Move a block's nodes, one at a time, to the neighbouring community that raises modularity most."""
-    edges = edges.sort_values(["node", "other"])
-    nodes, first_seen, ends = np.unique(
-        np.concatenate([edges["node"], edges["other"]]), return_index=True, return_inverse=True
-    )
-    labels = np.concatenate([edges["node_community"], edges["other_community"]])[first_seen]
-    names, member, community = np.unique(labels, return_index=True, return_inverse=True)
-    mass = np.concatenate([edges["node_mass"], edges["other_mass"]])[first_seen][member].astype(float)
-    own, starts = np.unique(ends[: len(edges)], return_index=True)
-    neighbours = np.split(ends[len(edges) :], starts[1:])
-    weights = np.split(edges["weight"].to_numpy(float), starts[1:])
-
-    moved = True
-    while moved:
-        moved = False
-        for node, others, weight in zip(own, neighbours, weights):
-            degree, home = weight.sum(), community[node]
-            mass[home] -= degree
-            options, option_of = np.unique(np.append(community[others], home), return_inverse=True)
-            pull = np.bincount(option_of, np.append(weight * (others != node), 0))
-            gain = (pull - degree * mass[options] / total_weight) / degree
-            if gain.max() > gain[option_of[-1]] + _LEAST_GAIN:
-                community[node], moved = options[gain.argmax()], True
-            mass[community[node]] += degree
-    return pd.DataFrame({"node": nodes[own], "community": names[community[own]]})
-
-
-def _with_labels(graph: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges with each column of `labels` for both ends, as node_<column> and other_<column>."""
-    for end in ("node", "other"):
-        graph = graph.join(labels.toDF(end, *(f"{end}_{name}" for name in labels.columns[1:])), end)
-    return graph
-
-
-def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities; their inner edges become loops."""
-    between = _with_labels(graph, labels).groupBy("node_community", "other_community")
-    return between.sum("weight").toDF("node", "other", "weight")
-
-
-def modularity(graph: DataFrame, labels: DataFrame) -> float:
-    """Weighted modularity, at resolution 1, of the division (node, community)."""
-    inner = F.when(F.col("node_community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    totals = _with_labels(graph, labels).groupBy("node_community")
-    totals = totals.agg(F.sum(inner).alias("inner"), F.sum("weight").cast("double").alias("mass"))
-    return totals.selectExpr("sum(inner) / sum(mass) - sum(mass * mass) / pow(sum(mass), 2)").first()[0] or 0.0
-
-
-def _move(graph: DataFrame, labels: DataFrame, total_weight: float, blocks: int, movers: DataFrame) -> DataFrame:
-    """New labels for the nodes whose edges are `movers`."""
-    masses = graph.join(labels, "node").groupBy("community").agg(F.sum("weight").alias("mass"))
-    return (
-        _with_labels(movers, labels.join(masses, "community").select("node", "community", "mass"))
-        .withColumn("block", block_of("node", blocks))
-        .groupBy("block")
-        .applyInPandas(lambda edges: _move_in_block(total_weight, edges), "node bigint, community bigint")
-    )
+class Division(NamedTuple):
+    """Each node with its community, and the weighted modularity of that division at resolution 1."""
 
+    labels: DataFrame
+    modularity: float
 
-def _improve(graph: DataFrame, labels: DataFrame, total_weight: float, edges_per_block: int) -> DataFrame:
-    """Move single nodes between communities until that no longer raises modularity."""
-    blocks = block_count(graph, edges_per_block)
-    if blocks == 1:
-        return materialize(_move(graph, labels, total_weight, blocks, graph))
-    score, attempt, fruitless = modularity(graph, labels), 0, 0
-    while fruitless < _PATIENCE:
-        attempt += 1
-        # Half of the nodes hold still in each pass, so that neighbours do not keep swapping communities.
-        movers = graph.where(F.xxhash64("node", F.lit(attempt)) > 0)
-        moved = _move(graph, labels, total_weight, blocks, movers).toDF("node", "moved")
-        community = F.coalesce("moved", "community").alias("community")
-        proposal = materialize(labels.join(moved, "node", "left").select("node", community))
-        if (proposed := modularity(graph, proposal)) > score + _LEAST_GAIN:
-            labels, score, fruitless = proposal, proposed, 0
-        else:
-            fruitless += 1
-    return labels
+
+def _prepared(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with one row per pair and a loop at every node, and its nodes as (node, degree, label), each alone.
+
+    The loop makes a node's own community one of its options.
+    """
+    with_loops = graph.selectExpr("node", "stack(2, other, weight, node, 0L) AS (other, weight)")
+    graph = materialize(with_loops.groupBy("node", "other").agg(*sums("weight")))
+    return graph, graph.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
+
+
+def _best_moves(graph: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """Each node with its `share` of the modularity, the label of its `choice` and what moving there would `gain`.
+
+    A node's `excess` with a community is the weight between them beyond what their degrees lead one to expect.
+    """
+    nodes = nodes.join(nodes.groupBy("label").agg(F.sum("degree").alias("mass")), "label")
+    return (
+        graph.join(nodes.selectExpr("node AS other", "label AS option", "mass AS option_mass"), "other")
+        .groupBy("node", "option", "option_mass")
+        .agg(*sums("weight"), F.expr("sum(if(node = other, weight, 0)) AS own_weight"))
+        .join(nodes.withColumn("total", F.lit(total_weight)), "node")
+        # Two lone nodes would swap labels instead of joining, so a lone node only moves to something heavier.
+        .where("mass > degree OR array(option_mass, option) >= array(mass, label)")
+        .selectExpr(
+            "*",
+            "option = label AS at_home",
+            "(weight - degree / total * option_mass) / total AS excess",
+            "excess - if(at_home, own_weight - degree / total * degree, 0) / total AS appeal",
+        )
+        .groupBy("node", "degree", "label")
+        .agg(
+            F.expr("max(excess) FILTER (WHERE at_home) AS share"),
+            F.expr("max_by(option, (appeal, at_home, option)) AS choice"),
+            F.expr("2 * (max(appeal) - max(appeal) FILTER (WHERE at_home)) AS gain"),
+        )
+    )
 
 
-def _alone(graph: DataFrame) -> DataFrame:
-    return graph.select("node").distinct().withColumn("community", F.col("node"))
+def _improve(graph: DataFrame, nodes: DataFrame, total_weight: int, least_gain: float) -> Division:
+    """Move nodes between communities while that pays, and give the best division seen."""
+    best_score, fruitless = -math.inf, 0
+    for attempt in count():
+        moves = materialize(_best_moves(graph, nodes, total_weight))
+        score, gain = moves.selectExpr("sum(share)", "sum(gain)").first()
+        fruitless = 0 if score >= best_score + least_gain else fruitless + 1
+        if score > best_score:
+            best, best_score, best_gain = moves, score, gain
+        if best_gain < least_gain or fruitless == _PATIENCE:
+            return Division(best.select("node", "label"), best_score)
+        # Each fruitless pass halves the share of nodes that move together.
+        may_move = f"pmod(xxhash64(node, {attempt}), {2**fruitless}) = 0"
+        nodes = best.selectExpr("node", "degree", f"if({may_move}, choice, label) AS label")
 
 
-def communities(graph: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each `node` with its `community`, named after its smallest node. `graph` is read several times.
+def communities(graph: DataFrame, least_gain: float = 0.001) -> Division:
+    """A division into rows (node, community), in which a community is named after its smallest node.
 
-    Nodes are grouped, groups are grouped in turn until none join, and a last pass lets single nodes change sides.
+    Nodes are grouped, groups are grouped in turn while that raises modularity by `least_gain`, and if any groups
+    were joined, single nodes may change sides once more.
     """
-    total_weight = float(graph.agg(F.sum("weight")).first()[0] or 0)
-    improve = partial(_improve, total_weight=total_weight, edges_per_block=edges_per_block)
-    labels = improve(graph, _alone(graph))
+    graph, nodes = _prepared(graph)
+    total_weight = graph.agg(F.sum("weight")).first()[0]
+    if not total_weight:
+        return Division(named_by_smallest(nodes, "community"), 0.0)
+    improve = partial(_improve, total_weight=total_weight, least_gain=least_gain)
+    found = first = improve(graph, nodes)
     while True:
-        coarse = materialize(_contract(graph, labels))
-        grouped = improve(coarse, _alone(coarse)).toDF("community", "group")
-        if grouped.groupBy("group").count().where("count > 1").isEmpty():
+        coarser = improve(*_prepared(relabelled(graph, found.labels, "node", "other")))
+        if coarser.modularity < found.modularity + least_gain:
             break
-        labels = labels.join(grouped, "community").select("node", F.col("group").alias("community"))
-    labels = improve(graph, labels)
-    names = labels.groupBy("community").agg(F.min("node").alias("name"))
-    return labels.join(names, "community").select("node", F.col("name").alias("community"))
+        found = Division(regrouped(found.labels, coarser.labels), coarser.modularity)
+    if found is not first:
+        found = improve(graph, nodes.drop("label").join(found.labels, "node"))
+    return Division(named_by_smallest(found.labels, "community"), found.modularity)

@@ -1,50 +1,31 @@
-"""Connected components by repeated contraction."""
+"""Connected components by randomised contraction (Bögeholz et al., "In-database connected component analysis")."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.graphs.blocks import EDGES_PER_BLOCK, block_count
+from farehouse.operators.graphs.labels import named_by_smallest, regrouped, relabelled
 from farehouse.operators.scratch import materialize
-from farehouse.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node labelled with the first, in a pseudo-random order, of itself and its neighbours."""
+    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("label"))
 
-def _label_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each node of a block with the smallest node that it reaches inside the block."""
-    edges = [batch.to_numpy() for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
-    root = np.arange(len(nodes))
-    first, second = ends[0::2], ends[1::2]
-    while (apart := first != second).any():
-        first, second = first[apart], second[apart]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        first, second = root[first], root[second]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
-
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (a, b), each `node` with the smallest node of its `component`.
 
-    Blocks are ranges of the sorted edges, so a giant component or a hub spreads over many. A node that two
-    blocks label differently links their labels, and these links are the next, smaller graph. Chains of
-    consecutive ids shrink by the block size in each pass.
+    A pass merges the nodes that pick the same leader. That removes a steady share of the nodes whatever the
+    graph's shape, so even one long chain takes a logarithmic number of passes, each smaller than the last.
     """
-    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    blocks = block_count(edges, edges_per_block)
-    in_blocks = edges.repartitionByRange(blocks, "a", "b")
-    local = materialize(in_blocks.mapInPandas(_label_block, "node bigint, root bigint"))
-    labels = local.groupBy("node").agg(F.min("root").alias("component"))
-    if blocks == 1:
-        return labels
-    links = local.join(labels, "node").where("root != component").selectExpr("root AS a", "component AS b")
-    merged = connected_components(links, edges_per_block).toDF("component", "merged")
-    return labels.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    edges, levels = materialize(edges), []
+    while not levels or not edges.isEmpty():
+        levels.append(materialize(_leaders(edges, seed=len(levels))))
+        between = relabelled(edges, levels[-1], "a", "b").where("a != b")
+        edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels))
+    return named_by_smallest(materialize(labels), "component")

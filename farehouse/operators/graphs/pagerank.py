@@ -1,66 +1,70 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, sped up by reduced rank extrapolation (Sidi, "Vector extrapolation methods with applications to
+solution of large systems of equations and to PageRank computations", 2008).
 
-import math
-from functools import partial
+One walk starts at every node and ends at a teleport or a dead end. Both restart evenly, so a node's score is its
+share of all visits, and dead ends need no step of their own.
+"""
+
+from itertools import count
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.graphs.blocks import EDGES_PER_BLOCK, block_count, block_of
+from farehouse.operators.joins import broadcast_if_few
 from farehouse.operators.scratch import materialize
-from farehouse.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
+_STEPS = 10
+# Extrapolation can stall on an unusual graph. After this many passes plain steps, which always converge, take over.
+_EXTRAPOLATED_PASSES = 10
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `node`'s visits that moves on to each `target`, and one row per node that `stays`."""
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    moves = edges.join(leaving, "source").select(F.col("source").alias("node"), "target", share, F.lit(False))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return nodes.selectExpr("node", "node AS target", "0D AS share", "true AS stays").union(moves)
+
 
+def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `visits` before the first and after each of _STEPS steps, as an array."""
+    history = F.expr("first(if(stays, visits, NULL), true) || array(1 + sum(element_at(visits, -1) * share))")
+    state = state.select("node", F.array("visits").alias("visits"))
+    for _ in range(_STEPS):
+        state = state.join(links, "node").groupBy("target").agg(history).toDF("node", "visits")
+    return state
 
-def _settle_block(steps: int, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Spread what enters a block along its inner links."""
-    index = pd.Index(nodes["node"])
-    source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-    share = links["share"].to_numpy()
-    visits = entering = nodes["entering"].to_numpy()
-    for _ in range(steps):
-        visits = entering + np.bincount(target, visits[source] * share, len(index))
-    return nodes[["node", "entering"]].assign(visits=visits)
 
+def _change_products(walked: DataFrame) -> np.ndarray:
+    """The inner products of the changes that the steps made."""
+    changes = walked.selectExpr(*(f"visits[{step + 1}] - visits[{step}] AS change_{step}" for step in range(_STEPS)))
+    sums = changes.selectExpr(*(f"sum({a} * {b})" for a in changes.columns for b in changes.columns)).first()
+    return np.array([value or 0.0 for value in sums]).reshape(_STEPS, _STEPS)
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+
+def _steadiest_mix(products: np.ndarray) -> np.ndarray:
+    """Weights for the steps that add up to 1 and under which their changes come closest to cancelling."""
+    ridge = 1e-14 * products.trace() * np.eye(_STEPS)
+    weights = np.linalg.solve(products + ridge, np.ones(_STEPS))
+    return weights / weights.sum()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """For edges (source, target, weight), each `node` with its `score`. The scores add up to 1.
 
-    One walk starts at every node and ends at a teleport or a dead end. Both restart evenly, so a node's score
-    is its share of all visits, and dead ends need no pass of their own. `edges` is read several times.
+    Passes of several steps go on until a step moves no score by more than the fraction `tolerance` of itself.
     """
-    blocks = block_count(edges, edges_per_block)
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    links = edges.join(leaving, "source").select(
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("leaving")).alias("share"),
-        block_of("target", blocks).alias("block"),
-    )
-    is_inner = block_of("source", blocks) == F.col("block")
-    starts = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    starts = starts.withColumn("entering", F.lit(1.0))
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    entering = starts
-    for _ in range(steps):
-        state = materialize(
-            entering.withColumn("block", block_of("node", blocks))
-            .groupBy("block")
-            .cogroup(links.where(is_inner).groupBy("block"))
-            .applyInPandas(partial(_settle_block, steps), "node bigint, entering double, visits double")
-        )
-        if blocks == 1:
-            break
-        crossing = links.where(~is_inner).join(state, F.col("source") == F.col("node"))
-        entering = starts.union(crossing.selectExpr("target", "visits * share"))
-        entering = entering.groupBy("node").agg(F.sum("entering").alias("entering"))
-        change = F.sum(F.abs(F.col("now") - F.col("entering"))) / F.sum("visits")
-        if state.join(entering.toDF("node", "now"), "node").agg(change).first()[0] < tolerance:
-            break
-    return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+    links = materialize(_links(edges, damping))
+    state = links.where("stays").select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    links = broadcast_if_few(links, links.count())
+    for number in count():
+        walked = materialize(_walk(state, links))
+        products, weights = _change_products(walked), np.eye(_STEPS)[-1]
+        if number < _EXTRAPOLATED_PASSES and products[-1, -1] > tolerance**2:
+            weights = _steadiest_mix(products)
+        mix = " + ".join(f"{weight!r}D * visits[{step}]" for step, weight in enumerate(weights.tolist(), start=1))
+        state = walked.selectExpr("node", f"{mix} AS visits")
+        if weights @ products @ weights <= tolerance**2:
+            return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))

@@ -1,75 +1,45 @@
-"""Shortest paths between all connected pairs of nodes."""
+"""Shortest paths between all connected pairs of nodes, by Bellman and Ford's method from every node at once."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.graphs.blocks import EDGES_PER_BLOCK, block_count, block_of
+from farehouse.operators.joins import broadcast_if_few
 from farehouse.operators.scratch import materialize
-from farehouse.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
+_HOPS_PER_PASS = 4
 
-ORIGINS_PER_TASK = 32
-_UNREACHED = 2**63 - 1
 
+def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    """The best paths with one more hop allowed. Only those that have just `improved` find an edge to follow."""
+    length = F.min(F.col("length") + F.col("step"))
+    before = F.min(F.when(F.col("step") == 0, F.col("length")))
+    return (
+        paths.join(moves, ["node", "improved"])
+        .groupBy("origin", F.col("target").alias("node"))
+        .agg(length.alias("length"), (~length.eqNullSafe(before)).alias("improved"))
+    )
 
-def _extend_in_block(paths: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Extend each origin's paths along the edges that leave a block's nodes, until none gets shorter."""
-    nodes = np.unique(np.concatenate([paths["node"], edges["source"], edges["target"]]))
-    source, target = np.searchsorted(nodes, edges["source"]), np.searchsorted(nodes, edges["target"])
-    step = edges["step"].to_numpy()
-    found = [paths.iloc[:0][["origin", "block", "node", "length"]]]
-    for (origin, block), known in paths.groupby(["origin", "block"]):
-        length = np.full(len(nodes), _UNREACHED)
-        length[np.searchsorted(nodes, known["node"])] = known["length"]
-        improved = length < _UNREACHED
-        while (active := improved[source]).any():
-            before = length.copy()
-            np.minimum.at(length, target[active], before[source[active]] + step[active])
-            improved = length < before
-        reached = length < _UNREACHED
-        extended = {"origin": origin, "block": block, "node": nodes[reached], "length": length[reached]}
-        found.append(pd.DataFrame(extended))
-    return pd.concat(found)
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The least `cost` from each `source` to each other `target` that it reaches, and the fewest `hops` at that cost.
 
-def shortest_paths(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """For edges (source, target, cost) with whole, non-negative costs: the least `cost` from each `source` to
-    each other `target` that it reaches, and the fewest `hops` at that cost.
-
-    A task takes a few origins through one block of edges. `edges` is read several times.
+    `edges` is (source, target, cost) with whole, non-negative costs, and is read several times. Paths are
+    partitioned by origin, so while the edges are few enough to broadcast, a pass of several hops shuffles once.
     """
-    origins = edges.select(F.col("source").alias("origin")).distinct()
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A length is cost * scale + hops, so comparing lengths compares costs first and hops second.
-    scale = origins.count() + 2
-    blocks, teams = block_count(edges, edges_per_block), scale // ORIGINS_PER_TASK + 1
-    edges_by_task = edges.select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(teams - 1))).alias("team"),
-        block_of("source", blocks).alias("block"),
-        "source",
-        "target",
-        (F.col("cost") * scale + 1).alias("step"),
-    ).groupBy("team", "block")
-
-    best = pending = origins.selectExpr("origin", "origin AS node", "0L AS length")
-    while True:
-        found = (
-            pending.withColumns({"team": block_of("origin", teams), "block": block_of("node", blocks)})
-            .groupBy("team", "block")
-            .cogroup(edges_by_task)
-            .applyInPandas(_extend_in_block, "origin bigint, block bigint, node bigint, length bigint")
-            .select("origin", "node", "length", (block_of("node", blocks) != F.col("block")).alias("left_block"))
-        )
-        best = materialize(
-            found.union(best.select("origin", "node", "length", F.lit(False)))
-            .groupBy("origin", "node")
-            .agg(F.min(F.struct("length", "left_block")).alias("path"))
-            .select("origin", "node", "path.*")
-        )
-        pending = best.where("left_block")
-        if pending.isEmpty():
-            return best.where("origin != node").selectExpr(
-                "origin AS source", "node AS target", f"length DIV {scale} AS cost", f"length % {scale} AS hops"
-            )
+    scale = nodes.count() + 1
+    follow = edges.selectExpr("source AS node", "true AS improved", "target", f"cost * {scale} + 1 AS step")
+    stay = nodes.select("node", F.explode(F.lit([True, False])), "node", F.lit(0))
+    moves = materialize(follow.union(stay))
+    paths = moves.where("NOT improved").selectExpr("node AS origin", "node", "0L AS length", "true AS improved")
+    moves = broadcast_if_few(moves, moves.count())
+
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin")
+        for _ in range(_HOPS_PER_PASS):
+            paths = _extend(paths, moves)
+        paths = materialize(paths)
+    return paths.where("origin != node").selectExpr(
+        "origin AS source", "node AS target", f"length DIV {scale} AS cost", f"length % {scale} AS hops"
+    )

@@ -1,7 +1,9 @@
 """Incremental loading: high-water marks, and filters that keep a batch from reading all that is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from farehouse.operators.tables import Table
 STAMP, STAMP_DATE = "ingestion_ts", "ingestion_date"
 
 # Broadcasting a batch's keys takes one more pass over the batch, which pays off against this many times more rows.
-_WORTHWHILE_RATIO = 4
+_SPARSE_RATIO = 4
 
 
 def high_water_mark(table: Table) -> datetime:
@@ -59,17 +61,32 @@ def literals_of(rows: DataFrame, name: str) -> list[Column]:
 def possible_matches(table: Table, batch: DataFrame, key: Sequence[str], scope: str) -> DataFrame:
     """The stored rows that share a key with the batch, and as few others as can be had without a shuffle.
 
-    `scope` is a column with few values that follows from the key, so the scan skips the values that the batch
-    lacks. A batch that is counted and found small also filters the scan by its very keys.
+    `scope` is a column with few values that follows from the key, such as a trip's month. Months that the batch
+    lacks are skipped. Months in which it has only stragglers are filtered by a counted broadcast of their keys,
+    so that late rows do not draw the whole history into the join that follows.
     """
     stored = table.read()
     if not table.partitions():
         return stored
-    scope_type = batch.schema[scope].dataType
-    sizes = batch.groupBy(scope).count().select(F.col(scope).cast("string"), "count")
-    rows_per_value, stored_rows = run_together(batch.sparkSession, sizes.collect, stored.count)
-    batch_rows = sum(count for _, count in rows_per_value)
-    stored = stored.where(F.col(scope).isin([F.lit(text).cast(scope_type) for text, _ in rows_per_value]))
-    if can_broadcast(batch_rows) and stored_rows > _WORTHWHILE_RATIO * batch_rows:
-        return join_null_safe(stored, F.broadcast(batch.select(*key)), key, "left_semi")
-    return stored
+    in_batch, in_table = run_together(table.spark, *(partial(_rows_per_value, rows, scope) for rows in (batch, stored)))
+    sparse = _sparse_values(in_batch, in_table)
+
+    def among(texts: Collection[str]) -> Column:
+        return F.col(scope).isin([F.lit(text).cast(batch.schema[scope].dataType) for text in sorted(texts)])
+
+    unfiltered = stored.where(among((in_batch.keys() & in_table.keys()) - sparse))
+    if not sparse:
+        return unfiltered
+    stragglers = F.broadcast(batch.where(among(sparse)).select(*key))
+    return unfiltered.union(join_null_safe(stored.where(among(sparse)), stragglers, key, "left_semi"))
+
+
+def _rows_per_value(rows: DataFrame, name: str) -> dict[str, int]:
+    return dict(rows.groupBy(name).count().select(F.col(name).cast("string"), "count").collect())
+
+
+def _sparse_values(in_batch: dict[str, int], in_table: dict[str, int]) -> set[str]:
+    """The values that are far rarer in the batch than in the table, rarest first, as far as one broadcast reaches."""
+    rare = sorted((rows, value) for value, rows in in_batch.items() if in_table.get(value, 0) > _SPARSE_RATIO * rows)
+    totals = accumulate(rows for rows, _ in rare)
+    return {value for (_, value), total in zip(rare, totals) if can_broadcast(total)}

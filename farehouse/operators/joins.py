@@ -20,8 +20,13 @@ def can_broadcast(key_count: int) -> bool:
     return key_count <= MOST_BROADCAST_KEYS
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Narrow rows marked for a broadcast if their count allows it; otherwise a join shuffles them."""
+    return F.broadcast(rows) if can_broadcast(row_count) else rows
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The rows whose key is not among the `key_count` rows of `keys`. A short list leaves the rows unshuffled."""
     if key_count == 0:
         return rows
-    return rows.join(F.broadcast(keys) if can_broadcast(key_count) else keys, keys.columns, "left_anti")
+    return rows.join(broadcast_if_few(keys, key_count), keys.columns, "left_anti")

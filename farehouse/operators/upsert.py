@@ -17,6 +17,9 @@ from farehouse.operators.scratch import materialized
 from farehouse.operators.tables import Partition, Table, is_among
 from farehouse.schemas import ddl
 
+# A batch of this many rows that all go to one partition gives well-sized files as it lies.
+_MANY_ROWS = 10_000_000
+
 
 class Change(NamedTuple):
     """A number of incoming keys with the same fate. `source` is None for keys that the table lacks."""
@@ -28,16 +31,22 @@ class Change(NamedTuple):
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: str, order: Sequence[str], candidates: DataFrame | None = None
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    candidates: DataFrame | None = None,
+    rebalance: bool = True,
 ) -> list[Change]:
     """Insert the rows with a new key, and let the others replace a stored row that is less by `order`.
 
     `rows` has one row per key. On a tie the stored row stays, so a batch can be applied twice or late.
     `candidates` is a part of the table known to hold every match; see `incremental.possible_matches`.
+    Rows read from a table with the same partitions need no `rebalance`.
     Gives the updates, counted per segment that they left and partition that they entered.
     """
     if not table.partitions():
-        table.append(rows)
+        table.append(rows, rebalance)
         return []
     stored = table.read() if candidates is None else candidates
     with materialized(_fates(table, stored, rows, key, order)) as fates:
@@ -45,7 +54,8 @@ def upsert(
             Change(None if source is None else tuple(source), tuple(target), applied, keys)
             for source, target, applied, keys in fates.groupBy("source", "target", "applied").count().collect()
         ]
-        _apply(table, rows, key, fates, changes)
+        if any(change.applied for change in changes):
+            _write(table, _applied_rows(table, rows, key, fates, changes), key, fates, changes, rebalance)
     return _updates(changes)
 
 
@@ -73,22 +83,28 @@ def _fates(table: Table, stored: DataFrame, rows: DataFrame, key: str, order: Se
     return matched.select(key, "source", "target", applied.alias("applied"))
 
 
-def _apply(table: Table, rows: DataFrame, key: str, fates: DataFrame, changes: list[Change]) -> None:
+def _applied_rows(table: Table, rows: DataFrame, key: str, fates: DataFrame, changes: list[Change]) -> DataFrame:
+    """The rows that are new or newer. A load that is merely taken again is left out by its partition, unread."""
     gaining = {change.target for change in changes if change.applied}
-    if not gaining:
-        return
     stale = fates.where(~F.col("applied") & is_among(F.col("target"), gaining)).select(key)
     stale_count = sum(change.keys for change in changes if not change.applied and change.target in gaining)
-    added = without_keys(rows.where(table.within(gaining)), stale, stale_count).select(*table.spec.stored_columns)
+    return without_keys(rows.where(table.within(gaining)), stale, stale_count).select(*table.spec.stored_columns)
+
+
+def _fills_one_partition(changes: list[Change]) -> bool:
+    applied = [change for change in changes if change.applied]
+    return len({change.target for change in applied}) == 1 and sum(change.keys for change in applied) >= _MANY_ROWS
+
 
+def _write(table: Table, added: DataFrame, key: str, fates: DataFrame, changes: list[Change], rebalance: bool) -> None:
+    """Store the added rows, and the rest of each segment that loses a row to them."""
     updates = _updates(changes)
-    superseded = fates.where(F.col("applied") & F.col(key).isNotNull()).select(key)
-    superseded_count = sum(update.keys for update in updates)
-    losing = {update.source for update in updates}
+    losing, superseded_count = {update.source for update in updates}, sum(update.keys for update in updates)
     stored = table.read().where(is_among(table.segment_values(), losing)).select(*added.columns)
-    kept = without_keys(stored, superseded, superseded_count)
-    if can_broadcast(superseded_count):
-        # Rows that pass a broadcast join still lie as their files had them, so only the added ones need arranging.
-        table.replace(losing, kept.unionByName(table.rebalanced(added)), rebalance=False)
-    else:
-        table.replace(losing, kept.unionByName(added))
+    kept = without_keys(stored, fates.where("applied").select(key).dropna(), superseded_count)
+    if not can_broadcast(superseded_count):
+        # The join has scattered these rows. After a broadcast they would still lie as their files had them.
+        kept = table.rebalanced(kept)
+    if rebalance and not _fills_one_partition(changes):
+        added = table.rebalanced(added)
+    table.replace(losing, kept.unionByName(added), rebalance=False)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.inputs import Inputs, layers_in, new_warehouse
+from farehouse.plans.inputs import Inputs, layers_in, loaded_star, new_warehouse
 from farehouse.quality import checks, corrections, deliveries, profiles, zone_lists
 from farehouse.sources.zone_files import parse_zone_lines, stamp_zones
-from farehouse.warehouse import bronze, gold, run, silver
-from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse import bronze, gold, silver
+from farehouse.warehouse.catalog import BRONZE_TRIPS, SILVER_TRIPS, Warehouse
 
 
 def bronze_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,7 @@ def faulty_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and the star, then check uniqueness, completeness and that every key resolves."""
-    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark, SILVER_TRIPS, *gold.STAR_TABLES)
-    gold.load_locations(warehouse[DIM_LOCATIONS], inputs.silver_zones)
-    silver.merge_trips(warehouse[SILVER_TRIPS], inputs.bronze)
-    run.refresh_fact(warehouse)
+    warehouse = loaded_star(spark, Inputs(spark, data_dir))
     return checks.star_integrity(gold.stored_star(warehouse), warehouse[SILVER_TRIPS].rows())
 
 

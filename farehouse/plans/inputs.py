@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.operators.incremental import stamped
+from farehouse.operators.parallel import run_together
 from farehouse.operators.scratch import scratch_folder
 from farehouse.operators.tables import TableSpec
 from farehouse.sources.trip_files import read_trip_files
@@ -137,6 +138,18 @@ def new_warehouse(spark: SparkSession, *specs: TableSpec) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse")).create(*specs)
 
 
+def loaded_star(spark: SparkSession, inputs: Inputs) -> Warehouse:
+    """A new warehouse whose silver trips and star schema hold all of the inputs."""
+    warehouse = new_warehouse(spark, catalog.SILVER_TRIPS, *gold.STAR_TABLES)
+    run_together(
+        spark,
+        partial(gold.load_locations, warehouse[catalog.DIM_LOCATIONS], inputs.silver_zones),
+        partial(silver.merge_trips, warehouse[catalog.SILVER_TRIPS], inputs.bronze),
+    )
+    gold.merge_trips(warehouse)
+    return warehouse
+
+
 def two_runs(rows: DataFrame, split_at: datetime) -> Iterator[DataFrame]:
     """An append-only table as two successive runs find it."""
     yield stamped(rows, before=split_at)

@@ -15,7 +15,7 @@ from farehouse.operators.incremental import after_mark, from_mark, possible_matc
 from farehouse.operators.parallel import run_together
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import Change, upsert
-from farehouse.warehouse.catalog import DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS, FACT_TRIPS, Warehouse
+from farehouse.warehouse.catalog import DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS, FACT_TRIPS, SILVER_TRIPS, Warehouse
 
 STAR_TABLES = (FACT_TRIPS, DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS)
 
@@ -113,7 +113,7 @@ def keyed_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return fact_rows(trips, star.dates, star.locations, star.payments)
 
 
-def upsert_trips(warehouse: Warehouse, trips: DataFrame) -> list[Change]:
+def upsert_trips(warehouse: Warehouse, trips: DataFrame, rebalance: bool = True) -> list[Change]:
     """Bring silver rows of any age, one per trip, into the star: first their dates and labels, then the fact."""
     fact, keys = warehouse[FACT_TRIPS], trips.withColumnRenamed("trip_id", "trip_key")
     _, candidates = run_together(
@@ -121,9 +121,13 @@ def upsert_trips(warehouse: Warehouse, trips: DataFrame) -> list[Change]:
         partial(extend_dimensions, warehouse, trips),
         partial(possible_matches, fact, keys, ["trip_key"], "pickup_month"),
     )
-    return upsert(fact, keyed_trips(warehouse, trips), "trip_key", schemas.ARRIVAL_ORDER, candidates)
+    return upsert(fact, keyed_trips(warehouse, trips), "trip_key", schemas.ARRIVAL_ORDER, candidates, rebalance)
 
 
-def merge_trips(warehouse: Warehouse, trips: DataFrame) -> list[Change]:
-    """Merge the silver rows stamped at or after the fact's high-water mark."""
-    return upsert_trips(warehouse, from_mark(trips, warehouse[FACT_TRIPS]))
+def merge_trips(warehouse: Warehouse) -> list[Change]:
+    """Merge the stored silver rows stamped at or after the fact's high-water mark.
+
+    Silver is partitioned like the fact and has one row per trip, so only keys are shuffled, never whole rows.
+    """
+    trips = from_mark(warehouse[SILVER_TRIPS].read(), warehouse[FACT_TRIPS])
+    return upsert_trips(warehouse, trips, rebalance=False)

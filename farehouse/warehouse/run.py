@@ -53,10 +53,6 @@ def refresh_silver(warehouse: Warehouse) -> None:
     silver.merge_trips(warehouse[SILVER_TRIPS], without_withdrawn(warehouse, warehouse[BRONZE_TRIPS].read()))
 
 
-def refresh_fact(warehouse: Warehouse) -> None:
-    gold.merge_trips(warehouse, warehouse[SILVER_TRIPS].read())
-
-
 def run_batch(
     warehouse: Warehouse,
     batch_id: str,
@@ -75,7 +71,7 @@ def run_batch(
     if through != "bronze":
         run_together(warehouse.spark, partial(refresh_zones, warehouse), partial(refresh_silver, warehouse))
     if through == "gold":
-        refresh_fact(warehouse)
+        gold.merge_trips(warehouse)
 
 
 def run_files(

@@ -213,6 +213,7 @@ def test_equal_profiles_share_a_cluster(spark):
 def test_planted_meter_faults_score_highest_and_are_named(spark):
     draw = random.Random(4)
     usual = [record(minute, draw.uniform(500, 700), fare_amount=draw.uniform(9, 12)) for minute in range(100)]
+    usual.append(record(start=NOON - timedelta(weeks=30)))
     planted = {
         "clock_high": record(start=datetime(2008, 12, 31)),
         "distance_high": record(101, trip_distance=80.0),

@@ -1,16 +1,24 @@
-"""Graph algorithms on graphs that are cut into several blocks, as a large one would be."""
+"""Graph algorithms with every join shuffled, as on a graph too large to broadcast."""
 
 import random
 from itertools import combinations, pairwise
 
 import pytest
 
-from farehouse.operators import graphs
+from farehouse.operators import graphs, joins
 from tests import brute_force
 from tests.compare import tuples
 from tests.rows import frame
 
 
+@pytest.fixture
+def spark(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture
 def edges() -> list[brute_force.Edge]:
     """A hub, a dead end, an island and a cycle, with many equal weights."""
@@ -22,19 +30,19 @@ def edges() -> list[brute_force.Edge]:
 
 def test_pagerank_solves_the_walk(spark, edges):
     rows = frame(spark, edges, source="bigint", target="bigint", weight="bigint")
-    found = graphs.pagerank(rows, damping=0.3, tolerance=1e-6, edges_per_block=30)
+    found = graphs.pagerank(rows, damping=0.3, tolerance=1e-6)
     assert dict(found.collect()) == pytest.approx(brute_force.pagerank(edges, damping=0.3), abs=1e-6)
 
 
 def test_shortest_paths_have_the_least_cost_and_then_the_fewest_hops(spark, edges):
     rows = frame(spark, edges, source="bigint", target="bigint", cost="bigint")
-    assert tuples(graphs.shortest_paths(rows, edges_per_block=30)) == brute_force.shortest_paths(edges)
+    assert tuples(graphs.shortest_paths(rows)) == brute_force.shortest_paths(edges)
 
 
 def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(400, 500)), (-1, -2), (-2, -1), (900, 900)]
-    found = graphs.connected_components(frame(spark, links, a="bigint", b="bigint"), edges_per_block=40)
+    found = graphs.connected_components(frame(spark, links, a="bigint", b="bigint"))
     assert dict(found.collect()) == {node: min(group) for node, group in brute_force.components(links).items()}
 
 
@@ -43,6 +51,16 @@ def test_communities_recover_loosely_joined_cliques(spark):
     edges = [(a, b, 9) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 10, 1), (11, 21, 1)]
     both_ways = edges + [(b, a, weight) for a, b, weight in edges]
     graph = frame(spark, both_ways, node="bigint", other="bigint", weight="bigint")
-    labels, expected = graphs.communities(graph, edges_per_block=40), {node: at[0] for at in cliques for node in at}
+    labels, modularity = graphs.communities(graph)
+    expected = {node: clique[0] for clique in cliques for node in clique}
     assert dict(labels.collect()) == expected
-    assert graphs.modularity(graph, labels) == pytest.approx(brute_force.modularity(edges, expected))
+    assert modularity == pytest.approx(brute_force.modularity(edges, expected))
+
+
+def test_communities_join_pairs_that_no_single_node_would_leave(spark):
+    squares = [(0, 1, 10), (2, 3, 10), (0, 2, 4), (1, 3, 4), (0, 3, 4), (1, 2, 4)]
+    edges = [(start + a, start + b, weight) for start in (0, 10, 20) for a, b, weight in squares]
+    both_ways = edges + [(b, a, weight) for a, b, weight in edges]
+    labels, modularity = graphs.communities(frame(spark, both_ways, node="bigint", other="bigint", weight="bigint"))
+    assert all(community == node // 10 * 10 for node, community in labels.collect())
+    assert modularity == pytest.approx(2 / 3)

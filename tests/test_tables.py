@@ -15,7 +15,7 @@ from farehouse.operators.tables import Table, TableSpec
 from farehouse.operators.upsert import partition_moves, upsert
 from farehouse.warehouse import Warehouse
 from farehouse.warehouse.catalog import BRONZE_ZONES, FACT_TRIPS, LAYERS, TABLES, MissingTable
-from tests.compare import tuples, values
+from tests.compare import physical_plan, tuples, values
 from tests.rows import APRIL, FEBRUARY, MARCH, frame
 
 ITEMS = TableSpec(
@@ -147,12 +147,20 @@ def test_upserts_in_any_order_match_a_dictionary(table, items, monkeypatch, most
         assert tuples(table.rows().drop("ingestion_date")) == sorted(expected.values())
 
 
-def test_a_small_batch_narrows_the_table_to_its_keys_and_a_large_one_to_its_scope(table, items, monkeypatch):
+def test_stragglers_narrow_the_table_to_their_keys_as_far_as_a_broadcast_reaches(table, items, monkeypatch):
     table.append(items(*((key, "b", APRIL) for key in range(4, 9))))
-    batch = items((2, "b", APRIL))
-    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2]
+    batch = items((2, "b", APRIL), (30, "c", APRIL))
+    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 3]
     monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 0)
-    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 4, 5, 6, 7, 8]
+    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_an_upsert_with_few_updates_shuffles_none_of_the_rows_that_it_writes(table, items, monkeypatch):
+    plans = []
+    monkeypatch.setattr(table, "insert", lambda rows, _: plans.append(physical_plan(rows)))
+    upsert(table, items((2, "new", APRIL)), "id", ["ingestion_ts"], rebalance=False)
+    [plan] = plans
+    assert "BroadcastHashJoin LeftAnti" in plan and " Exchange" not in plan
 
 
 def test_a_write_stopped_before_its_commit_counts_for_nothing(table, items, monkeypatch):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.fingerprint import fingerprint64
 from farehouse.operators.scratch import materialize
-from farehouse.quality import checks, deliveries as delivery_audits
+from farehouse.operators.tables import WRITE_ID
+from farehouse.quality import checks
+from farehouse.quality.deliveries import unmerged
 from farehouse.warehouse import Warehouse, bronze, gold, maintenance, marts, revisions, run_batch, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS, TABLES
 from tests.compare import assert_same_rows, tuples, values
@@ -55,7 +57,7 @@ def test_runs_apply_corrections_and_reruns_change_nothing(spark, warehouse, tmp_
     assert totals(warehouse) == [12.0] * 5 + [20.0]
     assert values(warehouse[SILVER_TRIPS].rows().dropna(subset="cbd_congestion_fee"), "cbd_congestion_fee") == [0.75]
     assert values(warehouse[REJECTED_TRIPS].rows(), "reason") == ["inverted"]
-    (file,) = tmp_path.glob(f"*/gold/fact_trips/*{FEBRUARY.date()}/*.parquet")
+    (file,) = tmp_path.glob(f"*/gold/fact_trips/*{FEBRUARY.date()}/*/*.parquet")
     keys = pq.ParquetFile(file).read()["pickup_location_key"].to_pylist()
     assert keys == sorted(keys)
 
@@ -90,7 +92,7 @@ def test_an_archive_below_the_mark_needs_a_backfill(spark, warehouse):
     archive = deliveries(spark, *(row | {"total_amount": 7.0, "source_file": "z"} for row in old))
     bronze.store_deliveries(warehouse, archive.where("file_row > 1"), "stray")
     run_batch(warehouse, "nothing")
-    gaps = delivery_audits.unmerged(warehouse[BRONZE_TRIPS].read(), warehouse[SILVER_TRIPS].read())
+    gaps = unmerged(warehouse[BRONZE_TRIPS].read(), warehouse[SILVER_TRIPS].read())
     assert tuples(gaps) == [(FEBRUARY, 1, 0)]
 
     assert tuples(revisions.add_archive(warehouse, "archive", archive)) == [(FEBRUARY.date(), 0, 1)]
@@ -103,12 +105,12 @@ def test_late_zones_fill_keys_once_and_change_nothing_else(spark, warehouse):
     run_batch(warehouse, "trips", trips, zone_rows(spark, zone(1)))
     run_batch(warehouse, "zones", zones=zone_rows(spark, zone(2, stamp=MARCH)))
     fact, silver_rows = warehouse[FACT_TRIPS], warehouse[SILVER_TRIPS].read()
-    others = fact.read().drop("dropoff_location_key").toArrow()
+    others = fact.read().drop("dropoff_location_key", WRITE_ID).toArrow()
 
     repairs = maintenance.repair_location_keys(warehouse, silver_rows)
     assert tuples(repairs, "pickup_repaired", "dropoff_repaired") == [(False, True)]
     assert values(fact.rows(), "dropoff_location_key") == [None, str(fingerprint64("2"))]
-    assert_same_rows(fact.read().drop("dropoff_location_key"), others)
+    assert_same_rows(fact.read().drop("dropoff_location_key", WRITE_ID), others)
     assert maintenance.repair_location_keys(warehouse, silver_rows).isEmpty()
 
 
