@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -140,14 +141,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, on_warehouse: bool = True) -> Callable:
         """Add a command, and give the function that adds its own arguments."""
-        argument = commands.add_parser(name, help=_summary(action), description=_summary(action))
-        argument.set_defaults(action=action)
+        subparser = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        subparser.set_defaults(action=action)
         if on_warehouse:
-            argument.add_argument("warehouse", help="the folder that holds the warehouse")
-            argument.add_argument("--name", help="prefix of its three databases in the catalog")
-        argument.add_argument("--output", help="write the whole result to this new Parquet folder")
-        argument.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print otherwise")
-        return argument.add_argument
+            subparser.add_argument("warehouse", help="the folder that holds the warehouse")
+            subparser.add_argument("--name", help="prefix of its three databases in the catalog")
+        subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
+        subparser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print otherwise")
+        return subparser.add_argument
 
     add = command("init", _init)
     add("--replace", action="store_true", help="empty the tables if they exist")
@@ -199,6 +200,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, job in all_jobs().items():
             print(f"{name:32}{_summary(job)}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         result = options.action(spark or build_session(), options)
     except MissingTable as error:

@@ -7,6 +7,7 @@ adds new segments and then drops the old ones; the journal says which of them co
 A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections import Counter
@@ -25,6 +26,8 @@ Partition = tuple[str, ...]
 
 WRITE_ID = "write_id"
 
+_log = logging.getLogger(__name__)
+
 
 def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -132,6 +135,8 @@ class Table:
         level = self.spec.partition_by.index("batch_id")
         if all(partition[level] != batch_id for partition in self.partitions()):
             self.append(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
+        else:
+            _log.info("%s holds batch %s already", self.name, batch_id)
         return self.read().where(F.col("batch_id") == batch_id)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -157,6 +162,7 @@ class Table:
             note.commit()
             self._drop(segments)
         note.close()
+        _log.info("%s: write %s is done and replaced %d segments", self.name, write_id, len(segments))
         # Hadoop's committer publishes a dead job's leftovers along with the next job's files. None can follow now.
         for write in self.recover():
             write.mark_swept()
@@ -173,6 +179,7 @@ class Table:
         """Drop what stopped writes have left behind, so that plain SQL sees the same rows as `read`."""
         unfinished = unfinished_writes(self._journal)
         if unfinished:
+            _log.info("%s: tidying up after %d stopped writes", self.name, len(unfinished))
             self._sync_partitions()
             self._drop(self._void_segments())
         return unfinished

@@ -4,6 +4,7 @@ A first pass reads keys and versions alone and finds what the batch does to each
 batch and rewrites only the segments that lose a row to it.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from farehouse.schemas import ddl
 # A batch of this many rows that all go to one partition gives well-sized files as it lies.
 _MANY_ROWS = 10_000_000
 
+_log = logging.getLogger(__name__)
+
 
 class Change(NamedTuple):
     """A number of incoming keys with the same fate. `source` is None for keys that the table lacks."""
@@ -56,6 +59,7 @@ def upsert(
         ]
         if any(change.applied for change in changes):
             _write(table, _applied_rows(table, rows, key, fates, changes), key, fates, changes, rebalance)
+    _log_outcome(table, changes)
     return _updates(changes)
 
 
@@ -73,6 +77,13 @@ def _updates(changes: list[Change]) -> list[Change]:
     return [change for change in changes if change.applied and change.source is not None]
 
 
+def _log_outcome(table: Table, changes: list[Change]) -> None:
+    inserted = sum(change.keys for change in changes if change.source is None)
+    updated = sum(change.keys for change in _updates(changes))
+    skipped = sum(change.keys for change in changes if not change.applied)
+    _log.info("%s: %d rows inserted, %d updated, %d not newer", table.name, inserted, updated, skipped)
+
+
 def _fates(table: Table, stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Where each incoming row's key lies, where the row belongs and whether it is applied. New keys are left null."""
     version = F.struct(*order)

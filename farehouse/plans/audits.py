@@ -1,24 +1,23 @@
-"""Quality checks and audits."""
+"""Quality checks and audits. Those that check stored tables load a folder of input tables first."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.inputs import Inputs, layers_in, loaded_star, new_warehouse
+from farehouse.plans.inputs import Inputs, layers_in, loaded_star, new_warehouse, stored_layers_in
 from farehouse.quality import checks, corrections, deliveries, profiles, zone_lists
 from farehouse.sources.zone_files import parse_zone_lines, stamp_zones
-from farehouse.warehouse import bronze, gold, silver
+from farehouse.warehouse import bronze, run
 from farehouse.warehouse.catalog import BRONZE_TRIPS, SILVER_TRIPS, Warehouse
 
 
-def bronze_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bronze table's code domains, missing locations, non-positive passenger counts and bad times.
+def _loaded_bronze(spark: SparkSession, inputs: Inputs) -> Warehouse:
+    warehouse = new_warehouse(spark, BRONZE_TRIPS)
+    bronze.append_trips(warehouse[BRONZE_TRIPS], inputs.deliveries)
+    return warehouse
+
 
-    A folder of input tables is loaded first.
-    """
-    warehouse = Warehouse(spark, data_dir)
-    if not warehouse.exists():
-        warehouse = new_warehouse(spark, BRONZE_TRIPS)
-        bronze.append_trips(warehouse[BRONZE_TRIPS], Inputs(spark, data_dir).deliveries)
-    return checks.bronze_trip_findings(warehouse.existing(BRONZE_TRIPS).rows())
+def bronze_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded bronze table's code domains, missing locations, non-positive passenger counts and bad times."""
+    return checks.bronze_trip_findings(stored_layers_in(spark, data_dir, _loaded_bronze).bronze)
 
 
 def bronze_zone_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +31,24 @@ def faulty_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and the star, then check uniqueness, completeness and that every key resolves."""
-    warehouse = loaded_star(spark, Inputs(spark, data_dir))
-    return checks.star_integrity(gold.stored_star(warehouse), warehouse[SILVER_TRIPS].rows())
+    """The loaded star checked against silver: unique keys, a complete fact, and keys that all resolve."""
+    layers = stored_layers_in(spark, data_dir, loaded_star)
+    return checks.star_integrity(layers.star, layers.trips)
+
+
+def _with_late_archive(spark: SparkSession, inputs: Inputs) -> Warehouse:
+    """Bronze and silver after two ordinary runs, of which the second brings the older archive."""
+    warehouse = new_warehouse(spark, BRONZE_TRIPS, SILVER_TRIPS)
+    for rows in (inputs.deliveries, inputs.archive):
+        bronze.append_trips(warehouse[BRONZE_TRIPS], rows)
+        run.refresh_silver(warehouse)
+    return warehouse
 
 
 def high_water_mark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the archive reach bronze after the newer feed, and find the trips that the incremental merge passes over."""
-    inputs, table = Inputs(spark, data_dir), new_warehouse(spark, SILVER_TRIPS)[SILVER_TRIPS]
-    with_archive = bronze.accepted(inputs.deliveries.unionByName(inputs.archive))
-    for rows in (inputs.bronze, with_archive):
-        silver.merge_trips(table, rows)
-    return deliveries.unmerged(with_archive, table.read())
+    """The trips that silver's merge passed over because their load reached bronze after a later one."""
+    layers = stored_layers_in(spark, data_dir, _with_late_archive)
+    return deliveries.unmerged(layers.bronze, layers.trips)
 
 
 def text_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where jobs find the layers: derived from a folder of input tables, or read from a stored warehouse."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -133,6 +133,14 @@ def layers_in(spark: SparkSession, folder: str) -> Inputs | StoredLayers:
     return StoredLayers(warehouse) if warehouse.exists() else Inputs(spark, folder)
 
 
+def stored_layers_in(
+    spark: SparkSession, folder: str, load: Callable[[SparkSession, Inputs], Warehouse]
+) -> StoredLayers:
+    """For checks of what is stored: the folder's warehouse, or else the one that `load` builds from its inputs."""
+    warehouse = Warehouse(spark, folder)
+    return StoredLayers(warehouse if warehouse.exists() else load(spark, Inputs(spark, folder)))
+
+
 def new_warehouse(spark: SparkSession, *specs: TableSpec) -> Warehouse:
     """An empty warehouse in the shared scratch folder, with the given tables or all eight."""
     return Warehouse(spark, scratch_folder(spark, "warehouse")).create(*specs)

@@ -1,6 +1,6 @@
 """Profiles of what is delivered, to see which load, file, column or vendor went wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.measures import finite, is_finite, pickup_month, sum_or_zero, sums
@@ -106,10 +106,13 @@ def numeric_profile(deliveries: DataFrame) -> DataFrame:
     """Missing and non-finite values of each double column, and signs, distinct values and range of the rest."""
     value, good = F.col("value"), finite(F.col("value"))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
 
-    counts = _value_counts(deliveries, [name for name, kind in SOURCE.items() if kind == "double"])
+    names = [name for name, kind in SOURCE.items() if kind == "double"]
+    # A count of zero for each column gives it a row even if nothing was delivered.
+    zeros = deliveries.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)), F.lit(None), F.lit(0))
+    counts = _value_counts(deliveries, names).union(zeros)
     return counts.groupBy("column_name").agg(
         rows_where(value.isNull()).alias("null_count"),
         rows_where(~is_finite(value)).alias("nonfinite_count"),

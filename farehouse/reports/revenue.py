@@ -1,6 +1,6 @@
 """Revenue, fares and tips. Revenue adds up the totals that are finite and not negative."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.codes import CARD
@@ -102,7 +102,7 @@ def daily_trend(trips: DataFrame) -> DataFrame:
 def components_by_rate(trips: DataFrame) -> DataFrame:
     """Per month, rate code and fare component: the trips charged, the amount charged and the amount refunded."""
 
-    def totals(name: str):
+    def totals(name: str) -> Column:
         amount = finite(F.col(name))
         return F.struct(
             F.lit(name).alias("component"),

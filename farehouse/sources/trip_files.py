@@ -1,7 +1,7 @@
 """Trip files of any layout, bound to the one declared schema."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.functions.parsing import coerce
 from farehouse.functions.times import clock, utc_now
@@ -21,7 +22,7 @@ def conform(rows: DataFrame, columns: Columns = DELIVERIES) -> DataFrame:
     """Bind rows to declared columns by name, in any case: convert types, add absent columns, drop others."""
     found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
 
-    def bound(name: str, wanted: str):
+    def bound(name: str, wanted: str) -> Column:
         if name not in found:
             return F.lit(None).cast(wanted)
         spelling, kind = found[name]
@@ -65,7 +66,7 @@ def _as_deliveries(scan: DataFrame, loaded_at: datetime) -> DataFrame:
     return conform(scan.withColumns({name: value for name, value in landing.items() if name not in present}))
 
 
-def _layouts(spark: SparkSession, paths: list[str]):
+def _layouts(spark: SparkSession, paths: list[str]) -> Iterator[tuple[StructType, list[str]]]:
     """Yield (schema, paths) for runs of files whose schemas agree.
 
     Spark merges the footers in parallel. Where types clash the files are halved in order of name, which

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,14 @@ def awkward_dir(data_root, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Jobs on small inputs leave most cores idle, so a module may start its slow ones side by side."""
+    executor = ThreadPoolExecutor(4)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """A warehouse whose tables are not created yet. The space in its path checks that paths are not re-encoded."""

@@ -32,6 +32,23 @@ def larger_dir(data_root):
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, awkward_dir, larger_dir, pool):
+    """The result of one of the jobs that iterate."""
+    folders = {
+        studies.zone_flow_rank: awkward_dir,
+        studies.zone_flow_communities: awkward_dir,
+        studies.zone_fastest_times: larger_dir,
+        studies.trip_duration_model: larger_dir,
+        studies.tip_likelihood_model: larger_dir,
+        studies.payment_type_imputation: larger_dir,
+        studies.zone_profile_clusters: awkward_dir,
+        studies.trip_anomaly_scores: awkward_dir,
+    }
+    started = {job: pool.submit(job, spark, folder) for job, folder in folders.items()}
+    return lambda job: started[job].result()
+
+
 def is_close_count(estimate: int, count: int) -> bool:
     return abs(estimate - count) <= max(2, 0.05 * count)
 
@@ -97,23 +114,23 @@ def test_near_duplicates_are_the_components_of_all_close_pairs(spark):
     assert tuples(found) == expected
 
 
-def test_flow_rank_is_the_exact_pagerank(spark, awkward_dir):
-    flows, found = ask(awkward_dir, FLOWS), studies.zone_flow_rank(spark, awkward_dir).collect()
+def test_flow_rank_is_the_exact_pagerank(result_of, awkward_dir):
+    flows, found = ask(awkward_dir, FLOWS), result_of(studies.zone_flow_rank).collect()
     assert {row.location_id: row.score for row in found} == pytest.approx(brute_force.pagerank(flows), rel=1e-9)
     for row in found:
         assert row.trips_out == sum(trips for source, _, trips in flows if source == row.location_id)
         assert row.trips_in == sum(trips for _, target, trips in flows if target == row.location_id)
 
 
-def test_fastest_times_are_the_shortest_paths_over_the_legs(spark, larger_dir):
+def test_fastest_times_are_the_shortest_paths_over_the_legs(result_of, larger_dir):
     legs = ask(larger_dir, LEGS)
     direct = {(source, target): seconds for source, target, seconds in legs}
     expected = [(*path, direct.get(path[:2])) for path in brute_force.shortest_paths(legs)]
-    assert tuples(studies.zone_fastest_times(spark, larger_dir)) == expected
+    assert tuples(result_of(studies.zone_fastest_times)) == expected
 
 
-def test_service_areas_hold_trips_together_as_well_as_boroughs_do(spark, awkward_dir):
-    flows, found = ask(awkward_dir, FLOWS), studies.zone_flow_communities(spark, awkward_dir).collect()
+def test_service_areas_hold_trips_together_as_well_as_boroughs_do(result_of, awkward_dir):
+    flows, found = ask(awkward_dir, FLOWS), result_of(studies.zone_flow_communities).collect()
     areas = {row.location_id: row.community for row in found}
     boroughs = dict.fromkeys(areas) | dict(ask(awkward_dir, "SELECT location_id, borough FROM zones"))
     assert found[0].modularity == pytest.approx(brute_force.modularity(flows, areas))
@@ -141,29 +158,29 @@ def test_no_tariff_is_given_when_time_follows_from_distance(spark):
     assert tuples(tariffs.monthly_tariffs(trips)) == [(date(2025, 1, 1), 30, None, None, None, None)]
 
 
-def test_durations_are_predicted_twice_as_well_as_by_the_median(spark, larger_dir):
+def test_durations_are_predicted_twice_as_well_as_by_the_median(result_of, larger_dir):
     usable = "FROM trips WHERE seconds BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100"
     [(median, count)] = ask(larger_dir, f"SELECT median(seconds) FILTER ({LEARNED}), count_if({HELD_OUT}) {usable}")
-    found = studies.trip_duration_model(spark, larger_dir).toPandas()
+    found = result_of(studies.trip_duration_model).toPandas()
     assert len(found) == count and found.predicted_seconds.between(60, 10_800).all()
     error = (found.actual_seconds - found.predicted_seconds).abs().mean()
     assert error <= 0.5 * (found.actual_seconds - median).abs().mean()
 
 
-def test_tipped_trips_are_ranked_above_the_others(spark, larger_dir):
+def test_tipped_trips_are_ranked_above_the_others(result_of, larger_dir):
     usable = "FROM latest WHERE payment_type = 1 AND tip_amount >= 0 AND isfinite(tip_amount)"
     [(count,)] = ask(larger_dir, f"SELECT count_if({HELD_OUT}) {usable}")
-    found = studies.tip_likelihood_model(spark, larger_dir).toPandas()
+    found = result_of(studies.tip_likelihood_model).toPandas()
     assert len(found) == count and found.tip_probability.between(0, 1).all()
     ranks = found.tip_probability.rank()[found.tipped]
     area_under_curve = (ranks.mean() - (len(ranks) + 1) / 2) / (count - len(ranks))
     assert area_under_curve >= 0.70
 
 
-def test_card_probabilities_beat_the_overall_share(spark, larger_dir):
+def test_card_probabilities_beat_the_overall_share(result_of, larger_dir):
     figures = f"avg(2 - payment_type) FILTER ({LEARNED}), count_if({HELD_OUT} OR payment_type IS NULL)"
     [(share, count)] = ask(larger_dir, f"SELECT {figures} FROM latest WHERE coalesce(payment_type, 1) IN (1, 2)")
-    found = studies.payment_type_imputation(spark, larger_dir).toPandas()
+    found = result_of(studies.payment_type_imputation).toPandas()
     assert len(found) == count and found.card_probability.between(0, 1).all()
     labels = found.is_card.dropna().astype(float)
     assert ((found.card_probability - labels) ** 2).mean() <= 0.8 * ((share - labels) ** 2).mean()
@@ -191,11 +208,11 @@ def test_demand_forecast_keeps_up_with_the_weekday_mean(spark, awkward_dir):
     assert error <= 1.2 * yardstick_error
 
 
-def test_every_zone_is_nearest_to_its_own_cluster(spark, awkward_dir):
+def test_every_zone_is_nearest_to_its_own_cluster(result_of, awkward_dir):
     pickups = pd.DataFrame(ask(awkward_dir, "SELECT pickup_location_id, hour(pickup_datetime) FROM trips")).dropna()
     counts = pd.crosstab(pickups[0], pickups[1]).loc[lambda hours: hours.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    found = studies.zone_profile_clusters(spark, awkward_dir).toPandas().set_index("pickup_location_id").sort_index()
+    found = result_of(studies.zone_profile_clusters).toPandas().set_index("pickup_location_id").sort_index()
     assert found.trips.to_dict() == counts.sum(axis=1).to_dict()
     centres = profiles.groupby(found.cluster_id.to_numpy()).mean()
     assert list(centres.index) == list(found.drop_duplicates("cluster_id").index) and len(centres) == 4
@@ -226,8 +243,8 @@ def test_planted_meter_faults_score_highest_and_are_named(spark):
     assert tuples(scores.where("anomaly_score > 5"), "reason", "pickup_datetime") == expected
 
 
-def test_every_trip_gets_a_finite_anomaly_score(spark, awkward_dir):
-    scores = values(studies.trip_anomaly_scores(spark, awkward_dir), "anomaly_score")
+def test_every_trip_gets_a_finite_anomaly_score(result_of, awkward_dir):
+    scores = values(result_of(studies.trip_anomaly_scores), "anomaly_score")
     assert [(len(scores),)] == ask(awkward_dir, "SELECT count(*) FROM trips")
     assert all(map(math.isfinite, scores))
 

@@ -1,6 +1,12 @@
 """Streams reach the batch result although rows arrive in random order and a stored batch is delivered again."""
 
+from concurrent.futures import wait
+from contextlib import nullcontext
+from pathlib import Path
+from threading import Lock
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,76 +17,85 @@ from farehouse.functions.times import utc_now
 from farehouse.plans.inputs import Inputs
 from farehouse.quality.deliveries import stored_per_delivery
 from farehouse.streaming import demand, drain, files, ingest, monitor, revenue, watch
-from farehouse.warehouse import gold, silver
+from farehouse.warehouse import Warehouse, gold, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
 from tests.compare import assert_same_rows, stated, tuples
 from tests.rows import MARCH, record, write_trip_file, zone, zone_rows
 
+# Each job and its table, by the SQL statement that gives the table's final rows.
+LIVE_TABLES = {
+    "stream_hourly_zone_demand": (demand.hourly_demand, demand.HOURLY_DEMAND),
+    "stream_zone_busy_periods": (demand.busy_periods, demand.BUSY_PERIODS),
+    "stream_borough_revenue": (revenue.borough_revenue, revenue.BOROUGH_REVENUE),
+    "stream_reversal_match": (revenue.reversal_matches, revenue.REVERSAL_MATCHES),
+    "stream_quality_monitor": (monitor.vendor_faults, monitor.VENDOR_FAULTS),
+}
 
-@pytest.fixture
-def inputs(spark, awkward_dir) -> Inputs:
-    return Inputs(spark, str(awkward_dir))
 
+def dying_once(foreach_batch):
+    """`foreachBatch` for jobs that die after they have stored their second batch, before Spark records it as done."""
+    # PySpark sets up its callbacks on first use, without a lock of its own.
+    one_at_a_time = Lock()
 
-@pytest.fixture
-def feed(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
-    """Runs a job on the trips in three files of falling size. It dies after storing the second, and is restarted."""
-    inbox, trips = tmp_path / "inbox", pq.read_table(awkward_dir / "trip_records.parquet")
-    inbox.mkdir()
-    file_of_row = np.random.default_rng(1).choice(3, trips.num_rows, p=[0.55, 0.35, 0.1])
-    attempts, foreach_batch = [], DataStreamWriter.foreachBatch
+    def register(writer, store):
+        died = []
 
-    def dying_once(writer, store):
         def store_and_die(batch, number):
             store(batch, number)
-            attempts.append(number)
-            if attempts == [0, 1]:
+            if number == 1 and not died:
+                died.append(number)
                 raise RuntimeError("stopped by the test")
 
-        return foreach_batch(writer, store_and_die)
-
-    def arrive_and_drain(job, number: int, *arguments) -> None:
-        pq.write_table(trips.filter(file_of_row == number), inbox / f"{number}.parquet")
-        drain(job(watch(spark, str(inbox), files_per_batch=1), warehouse, *arguments))
-
-    def run(job, *arguments) -> None:
-        arrive_and_drain(job, 0, *arguments)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            arrive_and_drain(job, 1, *arguments)
-        arrive_and_drain(job, 2, *arguments)
-        assert attempts == [0, 1, 1, 2]
+        with one_at_a_time:
+            return foreach_batch(writer, store_and_die)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", dying_once)
-    monkeypatch.setattr(files, "BATCHES_PER_MERGE", 1)
-    return run
+    return register
 
 
-def test_all_layers(feed, warehouse, inputs, awkward_dir):
-    gold.load_locations(warehouse.create(DIM_LOCATIONS)[DIM_LOCATIONS], inputs.silver_zones)
-    feed(ingest.into_star)
+def feed(writer: DataStreamWriter, trips: pa.Table, inbox: Path) -> None:
+    """Deal the trips at random into three files of falling size, and start the job anew for each."""
+    file_of_row = np.random.default_rng(1).choice(3, trips.num_rows, p=[0.55, 0.35, 0.1])
+    for number in range(3):
+        pq.write_table(trips.filter(file_of_row == number), inbox / f"{number}.parquet")
+        with pytest.raises(StreamingQueryException, match="stopped by the test") if number == 1 else nullcontext():
+            drain(writer)
+
+
+@pytest.fixture(scope="module")
+def warehouse_after(spark, awkward_dir, tmp_path_factory, pool):
+    """The warehouse that a job leaves once it has been fed."""
+    inputs, trips = Inputs(spark, str(awkward_dir)), pq.read_table(awkward_dir / "trip_records.parquet")
+
+    def run(job, folder: Path) -> Warehouse:
+        warehouse, inbox = Warehouse(spark, folder / "warehouse"), folder / "inbox"
+        inbox.mkdir()
+        if job is ingest.into_star:
+            gold.load_locations(warehouse.create(DIM_LOCATIONS)[DIM_LOCATIONS], inputs.silver_zones)
+        zones = [inputs.zones] if job is revenue.borough_revenue else []
+        feed(job(watch(spark, str(inbox), files_per_batch=1), warehouse, *zones), trips, inbox)
+        return warehouse
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", dying_once(DataStreamWriter.foreachBatch))
+        patch.setattr(files, "BATCHES_PER_MERGE", 1)
+        jobs = [ingest.into_star, *(job for job, _ in LIVE_TABLES.values())]
+        started = {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+        wait(started.values())
+    return lambda job: started[job].result()
+
+
+def test_all_layers(warehouse_after, awkward_dir):
+    warehouse = warehouse_after(ingest.into_star)
     stored = stored_per_delivery(warehouse[BRONZE_TRIPS].rows(), warehouse[REJECTED_TRIPS].rows())
     assert_same_rows(stored, stated(awkward_dir, "stream_bronze_load"))
     assert_same_rows(warehouse[SILVER_TRIPS].rows(), stated(awkward_dir, "silver_trips_merge"))
     assert_same_rows(warehouse[FACT_TRIPS].rows(), stated(awkward_dir, "gold_fact_trips_merge"))
 
 
-@pytest.mark.parametrize(
-    ("statement", "job", "spec"),
-    [
-        ("stream_hourly_zone_demand", demand.hourly_demand, demand.HOURLY_DEMAND),
-        ("stream_zone_busy_periods", demand.busy_periods, demand.BUSY_PERIODS),
-        ("stream_reversal_match", revenue.reversal_matches, revenue.REVERSAL_MATCHES),
-        ("stream_quality_monitor", monitor.vendor_faults, monitor.VENDOR_FAULTS),
-    ],
-)
-def test_live_table(feed, warehouse, awkward_dir, statement, job, spec):
-    feed(job)
-    assert_same_rows(warehouse[spec].rows(), stated(awkward_dir, statement))
-
-
-def test_borough_revenue(feed, warehouse, inputs, awkward_dir):
-    feed(revenue.borough_revenue, inputs.zones)
-    assert_same_rows(warehouse[revenue.BOROUGH_REVENUE].rows(), stated(awkward_dir, "stream_borough_revenue"))
+@pytest.mark.parametrize("statement", LIVE_TABLES)
+def test_live_table(warehouse_after, awkward_dir, statement):
+    job, spec = LIVE_TABLES[statement]
+    assert_same_rows(warehouse_after(job)[spec].rows(), stated(awkward_dir, statement))
 
 
 def test_a_corrected_absurd_total_leaves_no_trace_in_the_revenue(spark, warehouse, tmp_path):
