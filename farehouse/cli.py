@@ -19,6 +19,7 @@ from farehouse.sources.trip_files import read_trip_files
 from farehouse.streaming import demand, drain, ingest, monitor, revenue, watch
 from farehouse.warehouse import Warehouse, bronze, maintenance, marts, revisions, run
 from farehouse.warehouse.catalog import BRONZE_TRIPS, REJECTED_TRIPS, SILVER_TRIPS, TABLES, MissingTable
+from farehouse.warehouse.rollback import WITHDRAWALS
 
 Options = argparse.Namespace
 
@@ -48,7 +49,8 @@ def _stored_warehouse(spark: SparkSession, options: Options) -> Warehouse:
 def _init(spark: SparkSession, options: Options) -> DataFrame:
     """Create the three layers and their eight tables."""
     warehouse = Warehouse(spark, options.warehouse, options.name)
-    return warehouse.create(*TABLES, REJECTED_TRIPS, replace=options.replace).describe()
+    derived = [spec for spec in (WITHDRAWALS, *marts.MARTS) if warehouse[spec].is_stored()]
+    return warehouse.create(*TABLES, REJECTED_TRIPS, *derived, replace=options.replace).describe()
 
 
 def _load_trips(spark: SparkSession, options: Options) -> None:
@@ -151,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     add = command("init", _init)
-    add("--replace", action="store_true", help="empty the tables if they exist")
+    add("--replace", action="store_true", help="empty the tables and marts; streams still remember their files")
 
     add = command("load-trips", _load_trips)
     add("trips", nargs="+", help="Parquet files, folders or patterns")

@@ -2,12 +2,24 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.graphs.labels import named_by_smallest, regrouped, relabelled
 from farehouse.operators.scratch import materialize
 
+# Runs are looked for within blocks of 2^16 ids, which bounds what one task sorts.
+_BLOCK_BITS = 16
+
+
+def _runs(edges: DataFrame) -> DataFrame:
+    """Each node labelled with the first of its run: consecutive ids of which each is linked to the one before."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("lower"))
+    nodes = ends.groupBy("node").agg(F.max(F.col("lower") == F.col("node") - 1).alias("follows"))
+    so_far = Window.partitionBy(F.shiftright("node", _BLOCK_BITS)).orderBy("node")
+    start = F.max(F.when(~F.col("follows"), F.col("node"))).over(so_far)
+    return nodes.select("node", F.coalesce(start, F.min("node").over(so_far)).alias("label"))
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node labelled with the first, in a pseudo-random order, of itself and its neighbours."""
@@ -21,10 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A pass merges the nodes that pick the same leader. That removes a steady share of the nodes whatever the
     graph's shape, so even one long chain takes a logarithmic number of passes, each smaller than the last.
+    The first pass merges whole runs instead, which settles most of a graph that is numbered in order of time.
     """
     edges, levels = materialize(edges), []
     while not levels or not edges.isEmpty():
-        levels.append(materialize(_leaders(edges, seed=len(levels))))
+        levels.append(materialize(_leaders(edges, seed=len(levels)) if levels else _runs(edges)))
         between = relabelled(edges, levels[-1], "a", "b").where("a != b")
         edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels))

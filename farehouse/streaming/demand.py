@@ -16,13 +16,13 @@ from farehouse.operators.incremental import literals_of
 from farehouse.operators.tables import TableSpec
 from farehouse.operators.timeline import merge_periods
 from farehouse.schemas import TRIP_KEY
-from farehouse.streaming.files import fold_batch, table_writer
+from farehouse.streaming.files import Batch, fold_batch, table_writer
 from farehouse.streaming.ledger import ledger_spec, record_unseen
 from farehouse.warehouse.catalog import Warehouse
 from farehouse.warehouse.silver import eligible
 
 _ZONE = "pickup_location_id"
-_BY_MONTH = {"bookkeeping": {"batch_no": "bigint", "pickup_month": "date"}, "partition_by": ("pickup_month",)}
+_BY_MONTH = {"bookkeeping": {"batch_id": "string", "pickup_month": "date"}, "partition_by": ("pickup_month",)}
 
 HOURLY_DEMAND = TableSpec(
     "gold",
@@ -46,8 +46,8 @@ def _trip_keys(deliveries: DataFrame) -> DataFrame:
     return eligible(deliveries).select(*TRIP_KEY, pickup_month())
 
 
-def _add_to_hours(warehouse: Warehouse, keys: DataFrame, number: int) -> None:
-    table, trips = warehouse[HOURLY_DEMAND], record_unseen(warehouse[HOURLY_LEDGER], keys, number)
+def _add_to_hours(warehouse: Warehouse, keys: DataFrame, batch: Batch) -> None:
+    table, trips = warehouse[HOURLY_DEMAND], record_unseen(warehouse[HOURLY_LEDGER], keys, batch)
     added = trips.select(
         "pickup_month",
         _ZONE,
@@ -60,7 +60,7 @@ def _add_to_hours(warehouse: Warehouse, keys: DataFrame, number: int) -> None:
         hours = stored.unionByName(added).groupBy("pickup_month", _ZONE, "hour_start")
         return hours.agg(*sums("trips", "busy_seconds"))
 
-    fold_batch(table, number, table.partitions_of(trips), fold)
+    fold_batch(table, batch, table.partitions_of(trips), fold)
 
 
 def hourly_demand(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -69,8 +69,8 @@ def hourly_demand(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return table_writer(_trip_keys(deliveries), warehouse, "hourly_demand", tables, partial(_add_to_hours, warehouse))
 
 
-def _add_to_periods(warehouse: Warehouse, gap: int, keys: DataFrame, number: int) -> None:
-    table, trips = warehouse[BUSY_PERIODS], record_unseen(warehouse[PERIOD_LEDGER], keys, number)
+def _add_to_periods(warehouse: Warehouse, gap: int, keys: DataFrame, batch: Batch) -> None:
+    table, trips = warehouse[BUSY_PERIODS], record_unseen(warehouse[PERIOD_LEDGER], keys, batch)
     first, last, pickup = (micros(F.col(name)) for name in ("first_pickup", "last_pickup", "pickup_datetime"))
     # A period is stored under the month in which it starts, and may reach into the months of the new trips.
     reach = month_start(from_micros(first - gap)), month_start(from_micros(last + gap))
@@ -84,7 +84,7 @@ def _add_to_periods(warehouse: Warehouse, gap: int, keys: DataFrame, number: int
         return periods.toDF(*BUSY_PERIODS.columns).withColumn("pickup_month", month_start("first_pickup"))
 
     touched = table.partitions_of(near.select("pickup_month").union(trips.select("pickup_month")))
-    fold_batch(table, number, touched, fold)
+    fold_batch(table, batch, touched, fold)
 
 
 def busy_periods(deliveries: DataFrame, warehouse: Warehouse, gap: int = 30 * MINUTE) -> DataStreamWriter:

@@ -1,6 +1,8 @@
 """The stream of arriving trip files, and what all streaming jobs share."""
 
+import json
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,17 @@ from farehouse.warehouse.catalog import Warehouse
 BATCHES_PER_MERGE = 100
 
 
+class Batch(NamedTuple):
+    """A micro-batch. Its `id` stays the same when it is retried and, unlike its number, is never used again."""
+
+    id: str
+    number: int
+
+    @property
+    def is_merge_due(self) -> bool:
+        return self.number > 0 and self.number % BATCHES_PER_MERGE == 0
+
+
 def watch(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files in the declared schema as they appear in a folder or under a pattern.
 
@@ -40,25 +53,27 @@ def table_writer(
     warehouse: Warehouse,
     job: str,
     tables: Collection[TableSpec],
-    store: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, Batch], object],
 ) -> DataStreamWriter:
-    """A writer that gives each batch and its number to `store`, which writes to `tables`."""
+    """A writer that gives each batch's rows to `store`, which writes to `tables`."""
     warehouse.open(*tables)
-    return stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{warehouse.location}/_streams/{job}")
+    checkpoint = warehouse.location / f"_streams/{job}"
 
+    def store_batch(rows: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again, but under a new query id, so its batches do not pass for stored ones.
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        store(rows, Batch(f"{job}-{query_id}-{number}", number))
 
-def is_merge_due(number: int) -> bool:
-    return number > 0 and number % BATCHES_PER_MERGE == 0
+    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", str(checkpoint))
 
 
 def fold_batch(
-    table: Table, number: int, partitions: Collection[Partition], fold: Callable[[DataFrame], DataFrame]
+    table: Table, batch: Batch, partitions: Collection[Partition], fold: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the rows of some partitions by `fold(rows)`, once per batch.
 
-    The rows carry the number of the batch that last wrote them, so a retried batch sees that it is done.
+    The rows carry the id of the batch that last wrote them, so a retried batch sees that it is done.
     """
-    done = table.read().where(table.within(partitions) & (F.col("batch_no") == number))
+    done = table.read().where(table.within(partitions) & (F.col("batch_id") == batch.id))
     if partitions and done.isEmpty():
-        stamp = F.lit(number).cast("bigint")
-        table.rewrite(partitions, lambda stored: fold(stored.drop("batch_no")).withColumn("batch_no", stamp))
+        table.rewrite(partitions, lambda stored: fold(stored.drop("batch_id")).withColumn("batch_id", F.lit(batch.id)))

@@ -7,35 +7,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.operators.parallel import run_together
 from farehouse.operators.scratch import materialized
-from farehouse.streaming.files import is_merge_due, table_writer
+from farehouse.streaming.files import Batch, table_writer
 from farehouse.warehouse import bronze, gold, maintenance, silver
 from farehouse.warehouse.catalog import DELIVERY_TABLES, SILVER_TRIPS, Warehouse
 from farehouse.warehouse.rollback import without_withdrawn
 
 
-def _store_in_bronze(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> DataFrame:
-    return bronze.store_deliveries(warehouse, deliveries, f"{job}-{number}")
+def _store_in_bronze(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
+    return bronze.store_deliveries(warehouse, deliveries, batch.id)
 
 
-def _store_in_all_layers(warehouse: Warehouse, job: str, deliveries: DataFrame, number: int) -> None:
+def _store_in_all_layers(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Files can arrive in any order of stamp, so the upserts get the batch itself and use no high-water mark."""
-    rows = without_withdrawn(warehouse, _store_in_bronze(warehouse, job, deliveries, number))
+    rows = without_withdrawn(warehouse, _store_in_bronze(warehouse, deliveries, batch))
     with materialized(silver.current_trips(rows)) as trips:
         run_together(
             warehouse.spark,
             partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
             partial(gold.upsert_trips, warehouse, trips),
         )
-    if is_merge_due(number):
+    if batch.is_merge_due:
         maintenance.merge_small_files(warehouse)
 
 
 def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze") -> DataStreamWriter:
     """Append each file to bronze exactly once, and its refused rows to quarantine. `job` tells feeds apart."""
-    return table_writer(deliveries, warehouse, job, DELIVERY_TABLES, partial(_store_in_bronze, warehouse, job))
+    return table_writer(deliveries, warehouse, job, DELIVERY_TABLES, partial(_store_in_bronze, warehouse))
 
 
 def into_star(deliveries: DataFrame, warehouse: Warehouse, job: str = "star") -> DataStreamWriter:
     """Append each batch to bronze, upsert it into silver, extend the dimensions and upsert the fact."""
     tables = (*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
-    return table_writer(deliveries, warehouse, job, tables, partial(_store_in_all_layers, warehouse, job))
+    return table_writer(deliveries, warehouse, job, tables, partial(_store_in_all_layers, warehouse))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from farehouse.operators.incremental import possible_matches
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.schemas import TRIP_KEY, TRIP_KEY_COLUMNS, Columns
-from farehouse.streaming.files import is_merge_due
+from farehouse.streaming.files import Batch
 
-_SINGLE, _MERGED = "batch-", "before-"
+# Stands in for the batch id of entries whose small files have been merged.
+_MERGED = "merged"
 
 
 def ledger_spec(name: str, description: str, columns: Columns | None = None) -> TableSpec:
@@ -25,27 +26,21 @@ def ledger_spec(name: str, description: str, columns: Columns | None = None) ->
     )
 
 
-def earlier_entries(ledger: Table, batch: DataFrame) -> DataFrame:
-    """The ledger's entries that may concern the batch's trips, in the batch's columns."""
-    return possible_matches(ledger, batch, TRIP_KEY, "pickup_month").select(*batch.columns)
+def with_earlier_entries(ledger: Table, rows: DataFrame) -> DataFrame:
+    """A batch's rows together with the entries that may concern the same trips, told apart by `is_earlier`."""
+    earlier = possible_matches(ledger, rows, TRIP_KEY, "pickup_month").select(*rows.columns, F.lit(True))
+    return rows.withColumn("is_earlier", F.lit(False)).union(earlier)
 
 
-def batch_id(number: int) -> str:
-    return f"{_SINGLE}{number}"
+def record(ledger: Table, entries: DataFrame, batch: Batch) -> DataFrame:
+    """Enter a batch's entries, unless an earlier attempt did, and give them as they are stored."""
+    if batch.is_merge_due:
+        if earlier := {(month, source) for month, source in ledger.partitions() if source not in (_MERGED, batch.id)}:
+            ledger.rewrite(earlier, lambda stored: stored.withColumn("batch_id", F.lit(_MERGED)))
+    return ledger.append_once(batch.id, entries)
 
 
-def record(ledger: Table, entries: DataFrame, number: int) -> DataFrame:
-    """Enter a batch's entries, unless an earlier attempt did, and give them as they are stored."""
-    if is_merge_due(number):
-        singles = {(month, batch) for month, batch in ledger.partitions() if batch.startswith(_SINGLE)}
-        if earlier := {(month, batch) for month, batch in singles if batch != batch_id(number)}:
-            ledger.rewrite(earlier, lambda stored: stored.withColumn("batch_id", F.lit(f"{_MERGED}{number}")))
-    return ledger.append_once(batch_id(number), entries)
-
-
-def record_unseen(ledger: Table, batch: DataFrame, number: int) -> DataFrame:
-    """Enter and give the batch's distinct rows that no earlier batch had. Copies merge before the shuffle."""
-    earlier = earlier_entries(ledger, batch)
-    marked = earlier.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
-    unseen = marked.groupBy(batch.columns).agg(F.max("seen").alias("seen")).where("NOT seen")
-    return record(ledger, unseen, number)
+def record_unseen(ledger: Table, rows: DataFrame, batch: Batch) -> DataFrame:
+    """Enter and give a batch's distinct rows that no earlier batch had. Copies merge before the shuffle."""
+    distinct = with_earlier_entries(ledger, rows).groupBy(rows.columns).agg(F.max("is_earlier").alias("seen"))
+    return record(ledger, distinct.where("NOT seen"), batch)

@@ -14,8 +14,8 @@ from farehouse.operators.joins import join_null_safe
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.reports.zones import with_borough
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_COLUMNS
-from farehouse.streaming.files import table_writer
-from farehouse.streaming.ledger import batch_id, earlier_entries, ledger_spec, record, record_unseen
+from farehouse.streaming.files import Batch, table_writer
+from farehouse.streaming.ledger import ledger_spec, record, record_unseen, with_earlier_entries
 from farehouse.warehouse.bronze import has_possible_times
 from farehouse.warehouse.catalog import Warehouse
 from farehouse.warehouse.silver import eligible, with_key_names
@@ -49,11 +49,9 @@ def _newer_versions(ledger: Table, versions: DataFrame) -> DataFrame:
     """The batch's versions that are the latest of their trip so far, each with the amount that it replaces."""
     version = F.struct(*ARRIVAL_ORDER, "amount")
     return (
-        earlier_entries(ledger, versions)
-        .withColumn("counted", F.lit(True))
-        .union(versions.withColumn("counted", F.lit(False)))
+        with_earlier_entries(ledger, versions)
         .groupBy(*TRIP_KEY_BY_TIME, "pickup_month")
-        .agg(F.max(version).alias("new"), F.max(F.when(F.col("counted"), version)).alias("old"))
+        .agg(F.max(version).alias("new"), F.max(F.when(F.col("is_earlier"), version)).alias("old"))
         .where(~F.equal_null("new", "old"))
         .select(*TRIP_KEY, "pickup_month", "new.*", F.col("old.amount").alias("replaced"))
     )
@@ -77,9 +75,9 @@ def _borough_totals(entries: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, number: int) -> None:
+def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, batch: Batch) -> None:
     table, ledger = warehouse[BOROUGH_REVENUE], warehouse[REVENUE_LEDGER]
-    added = record(ledger, _newer_versions(ledger, versions), number)
+    added = record(ledger, _newer_versions(ledger, versions), batch)
     if months := table.partitions_of(added):
         table.rewrite(months, lambda _: _borough_totals(ledger.read().where(table.within(months)), zones))
 
@@ -115,12 +113,12 @@ def _pairs(charges: DataFrame, reversals: DataFrame, reach: int) -> DataFrame:
     return join_null_safe(charges, reversals, [*TRIP_KEY_BY_TIME, "amount", "slot"]).where(apart <= reach)
 
 
-def _add_matches(warehouse: Warehouse, reach: int, postings: DataFrame, number: int) -> None:
-    ledger, this_batch = warehouse[POSTING_LEDGER], batch_id(number)
-    new = record_unseen(ledger, postings, number)
+def _add_matches(warehouse: Warehouse, reach: int, postings: DataFrame, batch: Batch) -> None:
+    ledger = warehouse[POSTING_LEDGER]
+    new = record_unseen(ledger, postings, batch)
     known = possible_matches(ledger, new, TRIP_KEY, "pickup_month")
-    matches = _pairs(new, known, reach).union(_pairs(known.where(F.col("batch_id") != this_batch), new, reach))
-    warehouse[REVERSAL_MATCHES].append_once(this_batch, matches)
+    matches = _pairs(new, known, reach).union(_pairs(known.where(F.col("batch_id") != batch.id), new, reach))
+    warehouse[REVERSAL_MATCHES].append_once(batch.id, matches)
 
 
 def reversal_matches(

@@ -42,6 +42,7 @@ def test_shortest_paths_have_the_least_cost_and_then_the_fewest_hops(spark, edge
 def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(400, 500)), (-1, -2), (-2, -1), (900, 900)]
+    links += [*pairwise(range(2**16 - 5, 2**16 + 5)), (2**16 + 5, 2**16 + 6)]
     found = graphs.connected_components(frame(spark, links, a="bigint", b="bigint"))
     assert dict(found.collect()) == {node: min(group) for node, group in brute_force.components(links).items()}
 

@@ -1,5 +1,6 @@
 """Streams reach the batch result although rows arrive in random order and a stored batch is delivered again."""
 
+import shutil
 from concurrent.futures import wait
 from contextlib import nullcontext
 from pathlib import Path
@@ -107,6 +108,14 @@ def test_a_corrected_absurd_total_leaves_no_trace_in_the_revenue(spark, warehous
     assert tuples(warehouse[revenue.BOROUGH_REVENUE].rows().drop("pickup_month")) == [("North", 2, 17.25)]
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_doubles_trips(spark, warehouse, tmp_path):
+    for minute in (0, 1):
+        write_trip_file(tmp_path / f"inbox/{minute}.parquet", [record(minute)])
+        drain(demand.hourly_demand(watch(spark, str(tmp_path / "inbox")), warehouse))
+        shutil.rmtree(tmp_path / "trip warehouse/_streams")
+    assert tuples(warehouse[demand.HOURLY_DEMAND].rows(), "trips", "busy_seconds") == [(2, 1200)]
+
+
 def test_plain_files_are_stamped_on_arrival(spark, warehouse, tmp_path):
     write_trip_file(tmp_path / "inbox/plain.parquet", [record()], schemas.SOURCE)
     started = utc_now()
