@@ -6,12 +6,13 @@ linked. Whether two adjacent cells are linked follows from running extremes, and
 components of the cells, each of which has at most eight neighbours.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import SECOND, micros, slot
 from farehouse.operators.graphs import connected_components
 from farehouse.operators.scratch import materialize
+from farehouse.operators.timeline import piece_of
 from farehouse.schemas import TRIP_KEY
 
 _RIDE = ["pickup_location_id", "dropoff_location_id", "vendor_id"]
@@ -44,14 +45,27 @@ def _cell_links(points: DataFrame, tolerance: int) -> DataFrame:
     """Edges (a, b) between the nodes of cells that hold linked trips.
 
     Each pickup instant probes four adjacent cells. Sorted into a cell one tolerance late, a probe comes after
-    exactly the members whose pickup is in reach, and their least and greatest dropoff decide on the link.
+    exactly the members whose pickup is in reach. A cell is sorted in short pieces, so that any number of copies
+    may lie in it; the members of earlier pieces are met as one summary per piece.
     """
     instants = points.groupBy(*_CELL, "node", "start").agg(F.min("end").alias("low"), F.max("end").alias("high"))
-    step, is_probe = F.col("step"), F.col("is_probe")
-    visits = instants.select("*", F.explode(F.lit([[0, 0], *_STEPS])).alias("step")).withColumns(
-        {"x": F.col("x") + step[0], "y": F.col("y") + step[1], "is_probe": step != F.lit([0, 0])}
+    step = F.col("step")
+    visits = (
+        instants.select("*", F.explode(F.lit([[0, 0], *_STEPS])).alias("step"))
+        .withColumns({"x": F.col("x") + step[0], "y": F.col("y") + step[1], "is_probe": step != F.lit([0, 0])})
+        .withColumn("place", F.col("start") + F.when(F.col("is_probe"), tolerance).otherwise(0))
+        .withColumn("piece", piece_of(F.col("place")))
     )
-    in_reach = Window.partitionBy(_CELL).orderBy(F.col("start") + F.when(is_probe, tolerance).otherwise(0))
+    summaries = visits.groupBy(*_CELL, "piece", "node", "is_probe")
+    summaries = summaries.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    in_piece = Window.partitionBy("piece", *_CELL).orderBy("place")
+    earlier_pieces = Window.partitionBy(_CELL).orderBy("piece").rangeBetween(Window.unboundedPreceding, -1)
+    return _probed(visits, in_piece, tolerance).union(_probed(summaries, earlier_pieces, tolerance)).distinct()
+
+
+def _probed(visits: DataFrame, in_reach: WindowSpec, tolerance: int) -> DataFrame:
+    """The links that probes find. The least and greatest dropoff of the members in reach decide on each."""
+    is_probe = F.col("is_probe")
     members = {
         "b": F.max(F.when(~is_probe, F.col("node"))).over(in_reach),
         "least": F.min(F.when(~is_probe, F.col("low"))).over(in_reach),

@@ -13,6 +13,7 @@ EPOCH = datetime(1970, 1, 1)
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()

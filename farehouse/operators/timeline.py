@@ -1,40 +1,69 @@
-"""Order-dependent work along a time axis, cut into blocks of clock time so that no task sees a whole key.
+"""Order-dependent work along a time axis, cut up so that no task sees a whole key or a whole rush of events.
 
-Instants are microseconds. Events are merged per instant first, which bounds a block by its length.
+Instants are microseconds. The axis is cut into blocks of clock time, and a crowded block further into short
+pieces. Events are merged per instant before they are sorted, so a piece's length bounds its rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.measures import sums
 from farehouse.functions.times import MINUTE, slot
 
+# A block with more events than this is cut into pieces of PIECE_LENGTH.
+CROWDED_EVENTS = 250_000
+PIECE_LENGTH = 50_000
+# Bounds the broadcast list of crowded blocks. Any block left off it is smaller than all these, and is sorted whole.
+_MOST_CROWDED_BLOCKS = 100_000
 
-def open_at_starts(intervals: DataFrame, block_length: int = 15 * MINUTE) -> DataFrame:
-    """For half-open intervals (start, end): each `instant` at which some start, their number as `started`,
-    and how many intervals are `open` then.
 
-    The sweep is a running sum in two levels: within each block, and over one net change per block.
+def piece_of(instant: Column) -> Column:
+    return slot(instant, PIECE_LENGTH)
+
+
+def _in_pieces(events: DataFrame) -> DataFrame:
+    """Events with the size of their block's `crowd` and their `piece`; both are null unless the block is crowded."""
+    sizes = events.groupBy("block").agg(F.count("*").alias("crowd")).where(F.col("crowd") > CROWDED_EVENTS)
+    crowded = sizes.orderBy(F.desc("crowd"), "block").limit(_MOST_CROWDED_BLOCKS)
+    piece = F.when(F.col("crowd").isNotNull(), piece_of(F.col("instant")))
+    return events.join(F.broadcast(crowded), "block", "left").withColumn("piece", piece)
+
+
+def _sweep(stretches: DataFrame, *within: str) -> DataFrame:
+    """Join the stretches of time that agree in the columns `within` into one.
+
+    A stretch holds an `instant`, changes the number of open intervals by `net` and has `started` some. Its `peak`
+    is the most that it has added at one of these starts, first reached at that instant; null without a start.
     """
-    ends = F.array(
-        F.struct(F.col("start").alias("instant"), F.lit(1).alias("step")),
-        F.struct(F.col("end").alias("instant"), F.lit(-1).alias("step")),
-    )
-    events = intervals.select(F.inline(ends)).withColumn("block", slot(F.col("instant"), block_length))
-    carried_in = (
-        events.groupBy("block")
-        .agg(F.sum("step").alias("net"))
-        .select("block", (F.sum("net").over(Window.orderBy("block")) - F.col("net")).alias("carried"))
-    )
+    before = F.sum("net").over(Window.partitionBy(*within).orderBy("instant")) - F.col("net")
     return (
-        events.groupBy("block", "instant")
+        stretches.withColumn("peak", before + F.col("peak"))
+        .groupBy(*within)
+        .agg(*sums("net", "started"), F.max(F.struct("peak", (-F.col("instant")).alias("earliness"))).alias("best"))
+        .select(*within, "net", "started", "best.peak", (-F.col("best.earliness")).alias("instant"))
+    )
+
+
+def peak_overlaps(intervals: DataFrame, period: int, block_length: int = 15 * MINUTE) -> DataFrame:
+    """For half-open intervals (start, end) and each period in which some have `started`: the `peak` number of
+    intervals open at one of these starts, and the first `instant` with that many.
+
+    A period is a whole number of blocks. The running count is taken within pieces, then over a block's pieces,
+    then over a period's blocks, and last over one row per period.
+    """
+    events = intervals.selectExpr("stack(2, start, 1, end, -1) AS (instant, step)")
+    stretches = (
+        _in_pieces(events.withColumn("block", slot(F.col("instant"), block_length)))
+        .groupBy("block", "piece", "instant")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("started"))
-        .withColumn("within", F.sum("net").over(Window.partitionBy("block").orderBy("instant")))
-        .where("started > 0")
-        .join(carried_in, "block", "left")
-        .select("instant", "started", (F.col("carried") + F.col("within")).alias("open"))
+        .withColumns({"peak": F.when(F.col("started") > 0, F.col("net")), "period": slot(F.col("instant"), period)})
     )
+    for within in (["block", "piece", "period"], ["block", "period"], ["period"]):
+        stretches = _sweep(stretches, *within)
+    before = F.sum("net").over(Window.orderBy("period")) - F.col("net")
+    return stretches.select("instant", "started", (before + F.col("peak")).alias("peak")).where("started > 0")
 
 
 def wait_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
@@ -42,29 +71,38 @@ def wait_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
 
     Gives each key and instant with requests, their number as `requests`, and the `wait` until the key's
     first offer strictly afterwards; null unless it is shorter than `horizon`. Blocks are one horizon long,
-    so a block needs only the first offer of the block after it.
+    so a request's offer lies in its own block or is the first of the next.
     """
-    offer = F.col("is_offer")
-    events = events.withColumn("block", slot(F.col("instant"), horizon))
-    instants = events.groupBy(key, "block", "instant").agg(
-        F.count_if(~offer).alias("requests"), F.max(F.when(offer, F.col("instant"))).alias("offered")
-    )
-    from_next_block = (
-        events.groupBy(key, (F.col("block") - 1).alias("block"))
-        .agg(F.min(F.when(offer, F.col("instant"))).alias("offered"))
-        .where("offered IS NOT NULL")
-        .withColumns({"instant": F.col("offered"), "requests": F.lit(0)})
+    offered = F.when(F.col("is_offer"), F.col("instant"))
+    events = _in_pieces(events.withColumns({"block": slot(F.col("instant"), horizon), "offered": offered}))
+    instants = events.groupBy(key, "block", "piece", "instant").agg(
+        F.count_if(~F.col("is_offer")).alias("requests"), F.min("offered").alias("offered")
     )
-    later = Window.partitionBy("block", key).orderBy(F.desc("instant")).rowsBetween(Window.unboundedPreceding, -1)
+    lent = _first_offers_beyond(events, key).withColumns({"instant": F.col("offered"), "requests": F.lit(0)})
     wait = F.col("next_offer") - F.col("instant")
     return (
-        instants.unionByName(from_next_block)
-        .withColumn("next_offer", F.min("offered").over(later))
+        instants.unionByName(lent)
+        .withColumn("next_offer", _first_later_offer(["block", key, "piece"], "instant"))
         .where("requests > 0")
         .select(key, "instant", "requests", F.when(wait < horizon, wait).alias("wait"))
     )
 
 
+def _first_later_offer(group: list[str], order: str) -> Column:
+    """The earliest offer in the group's rows that come after this one by `order`, with null last."""
+    backwards = Window.partitionBy(group).orderBy(F.desc_nulls_first(order))
+    return F.min("offered").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _first_offers_beyond(events: DataFrame, key: str) -> DataFrame:
+    """For each key's whole blocks and pieces, the first offer after them, up to the end of the next block."""
+    first = F.min("offered").alias("offered")
+    after_blocks = events.where("is_offer").groupBy(key, (F.col("block") - 1).alias("block")).agg(first)
+    pieces = events.where("crowd IS NOT NULL").groupBy(key, "block", "piece").agg(first)
+    beyond = F.when(F.isnull("piece"), F.col("offered")).otherwise(_first_later_offer([key, "block"], "piece"))
+    return pieces.unionByName(after_blocks, allowMissingColumns=True).withColumn("offered", beyond)
+
+
 def merge_periods(periods: DataFrame, key: Sequence[str], gap: int) -> DataFrame:
     """Join each key's periods (first, last, events) that overlap or lie at most `gap` apart.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.codes import PASSENGER_STATUSES
 from farehouse.functions.measures import pickup_date, pickup_hour, pickup_month, sums, trip_count
-from farehouse.functions.times import from_micros, micros
+from farehouse.functions.times import DAY, from_micros, micros
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.scratch import materialize
-from farehouse.operators.timeline import open_at_starts
+from farehouse.operators.timeline import peak_overlaps
 from farehouse.reports.zones import with_borough
 
 
@@ -109,13 +109,6 @@ def daily_peak(trips: DataFrame) -> DataFrame:
     intervals = trips.where("pickup_datetime < dropoff_datetime").select(
         micros(F.col("pickup_datetime")).alias("start"), micros(F.col("dropoff_datetime")).alias("end")
     )
-    return (
-        open_at_starts(intervals)
-        .withColumn("pickup_datetime", from_micros(F.col("instant")))
-        .groupBy(pickup_date())
-        .agg(
-            F.sum("started").alias("trips"),
-            F.max("open").alias("peak_trips"),
-            F.max_by("pickup_datetime", F.struct("open", -F.col("instant"))).alias("peak_at"),
-        )
-    )
+    peak_at = from_micros(F.col("instant"))
+    peaks = peak_overlaps(intervals, DAY).select(F.to_date(peak_at), "started", "peak", peak_at)
+    return peaks.toDF("pickup_date", "trips", "peak_trips", "peak_at")

@@ -11,6 +11,8 @@ import pandas as pd
 import pytest
 
 from farehouse.analytics import anomalies, duplicates, fee_effect, predictions, rhythms, sketches, tariffs
+from farehouse.functions.times import SECOND
+from farehouse.operators import timeline
 from farehouse.plans import studies
 from farehouse.warehouse import silver
 from tests import brute_force
@@ -102,7 +104,9 @@ def test_frequent_routes_are_all_found(spark, larger_dir):
         assert total == counts.total() and counts[item] >= slack and abs(estimate - counts[item]) <= slack
 
 
-def test_near_duplicates_are_the_components_of_all_close_pairs(spark):
+@pytest.mark.parametrize("piece_length", [timeline.PIECE_LENGTH, 7 * SECOND])
+def test_near_duplicates_are_the_components_of_all_close_pairs(spark, monkeypatch, piece_length):
+    monkeypatch.setattr(timeline, "PIECE_LENGTH", piece_length)
     draw, tick = random.Random(2), timedelta(microseconds=1)
     # Times around 1970-01-01 lie on both sides of a cell's and a tile's border.
     pickups = [datetime(1970, 1, 1) + timedelta(seconds=draw.randrange(-150, 150, 2)) for _ in range(220)]

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from farehouse.operators import timeline
 from farehouse.operators.frequent import frequent_items
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.parallel import run_together
 from farehouse.operators.quantiles import exact_percentiles
 from farehouse.operators.scratch import materialize, materialized
-from farehouse.operators.timeline import merge_periods, open_at_starts, wait_for_next
+from farehouse.operators.timeline import merge_periods, peak_overlaps, wait_for_next
 from farehouse.operators.versions import latest_per_key, version_history
 from tests.compare import tuples
 from tests.rows import NAN, frame
@@ -22,6 +23,12 @@ def draw() -> random.Random:
     return random.Random(11)
 
 
+@pytest.fixture(params=[timeline.CROWDED_EVENTS, 15], ids=["whole blocks", "crowded blocks"])
+def crowding(request, monkeypatch) -> None:
+    monkeypatch.setattr(timeline, "CROWDED_EVENTS", request.param)
+    monkeypatch.setattr(timeline, "PIECE_LENGTH", 3)
+
+
 def test_latest_per_key_puts_null_lowest_and_keeps_one_of_equal_rows(spark):
     rows = frame(spark, [(None, 1), (None, 2), (None, 2), (1, None), (1, -5), (2, None)], key="bigint", rank="bigint")
     assert tuples(latest_per_key(rows, ["key"], ["rank"])) == [(None, 2), (1, -5), (2, None)]
@@ -53,14 +60,18 @@ def test_percentiles_are_those_of_the_sorted_values(spark, draw):
     assert set(tuples(found)) == expected
 
 
-def test_open_intervals_are_counted_across_blocks(spark, draw):
-    starts = [draw.choice([0, draw.randrange(-100, 100)]) for _ in range(300)]
-    intervals = [(start, start + draw.choice([1, 7, 30, 500])) for start in starts]
-    expected = sorted({(at, starts.count(at), sum(start <= at < end for start, end in intervals)) for at in starts})
-    assert tuples(open_at_starts(frame(spark, intervals, start="bigint", end="bigint"), block_length=7)) == expected
+def test_peak_overlaps_count_intervals_across_blocks_and_periods(spark, draw, crowding):
+    starts = [draw.choice([0, draw.randrange(-20, 20), draw.randrange(-200, 200)]) for _ in range(300)]
+    intervals, expected = [(start, start + draw.choice([1, 7, 30, 500])) for start in starts], []
+    for period in sorted({start // 14 for start in starts}):
+        instants = sorted(start for start in starts if start // 14 == period)
+        counts = [sum(start <= at < end for start, end in intervals) for at in instants]
+        expected.append((instants[counts.index(max(counts))], len(instants), max(counts)))
+    rows = frame(spark, intervals, start="bigint", end="bigint")
+    assert tuples(peak_overlaps(rows, period=14, block_length=7)) == expected
 
 
-def test_each_request_waits_for_the_next_offer_strictly_after_it(spark, draw):
+def test_each_request_waits_for_the_next_offer_strictly_after_it(spark, draw, crowding):
     events, horizon = [(draw.choice([1, 1, 2]), draw.randrange(-150, 150), draw.random() < 0.2) for _ in range(500)], 10
     expected = []
     for (key, at), count in Counter((key, at) for key, at, is_offer in events if not is_offer).items():
