@@ -22,7 +22,7 @@ _PICKUPS = [
     _NEW_YEAR - _TICK,
     _NEW_YEAR + timedelta(minutes=30) - _TICK,
     datetime(1969, 12, 31, 23, 59, 59, 500_000),
-    # Clock times that New York skips and repeats.
+    # Clock times that daylight saving skips and repeats in the tests' time zone.
     datetime(2025, 3, 9, 2, 30),
     datetime(2024, 11, 3, 1, 30, 0, 100_000),
     datetime(2025, 5, 1),

@@ -1,4 +1,4 @@
-"""Comparing results as unordered rows, and running the jobs' SQL in DuckDB."""
+"""Looking at results and plans, comparing unordered rows, and running the jobs' SQL in DuckDB."""
 
 import math
 from functools import cache

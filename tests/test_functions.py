@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values and Python's standard library."""
+"""Column expressions against hand-worked values and Python's standard library. The broken texts are made up."""
 
 import hashlib
 import math
@@ -48,7 +48,7 @@ def test_times_are_iso_without_zone_or_padding(check):
     check(parsing.parse_time, "string", readable + unreadable(*broken, " 2025-01-15", "2025-01-15\n", "01/15/2025"))
 
 
-def test_long_junk_is_judged_as_a_whole(check):
+def test_long_junk_is_read_to_its_end(check):
     check(parsing.parse_double, "string", unreadable("1" * 100_000 + "x"))
 
 

@@ -1,4 +1,4 @@
-"""Checks stay quiet on clean rows and find planted faults."""
+"""Checks stay quiet on clean rows and find planted faults. All rows are made up."""
 
 from farehouse.quality import checks, profiles
 from farehouse.quality.deliveries import completeness, overlaps

@@ -155,10 +155,13 @@ def test_stragglers_narrow_the_table_to_their_keys_as_far_as_a_broadcast_reaches
     assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 3, 4, 5, 6, 7, 8]
 
 
-def test_an_upsert_with_few_updates_shuffles_none_of_the_rows_that_it_writes(table, items, monkeypatch):
+@pytest.mark.parametrize("rebalance", [False, True], ids=["laid out already", "fills one partition"])
+def test_an_upsert_with_few_updates_shuffles_none_of_the_rows_that_it_writes(table, items, monkeypatch, rebalance):
     plans = []
+    if rebalance:
+        monkeypatch.setattr("farehouse.operators.upsert._MANY_ROWS", 1)
     monkeypatch.setattr(table, "insert", lambda rows, _: plans.append(physical_plan(rows)))
-    upsert(table, items((2, "new", APRIL)), "id", ["ingestion_ts"], rebalance=False)
+    upsert(table, items((2, "new", APRIL)), "id", ["ingestion_ts"], rebalance=rebalance)
     [plan] = plans
     assert "BroadcastHashJoin LeftAnti" in plan and " Exchange" not in plan
 
