@@ -24,12 +24,18 @@ from farehouse.warehouse.rollback import WITHDRAWALS
 Options = argparse.Namespace
 
 
+def _star(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    # The stream lifts the high-water marks, so loads that stopped short of gold are carried on first.
+    run.run_batch(warehouse, "catch-up")
+    return ingest.into_star(deliveries, warehouse)
+
+
 def _borough_revenue(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return revenue.borough_revenue(deliveries, warehouse, materialize(StoredLayers(warehouse).zones))
 
 
 STREAMS = {
-    "star": ingest.into_star,
+    "star": _star,
     "bronze": ingest.into_bronze,
     "hourly-demand": demand.hourly_demand,
     "busy-periods": demand.busy_periods,

@@ -36,6 +36,9 @@ def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze"
 
 
 def into_star(deliveries: DataFrame, warehouse: Warehouse, job: str = "star") -> DataStreamWriter:
-    """Append each batch to bronze, upsert it into silver, extend the dimensions and upsert the fact."""
+    """Append each batch to bronze, upsert it into silver, extend the dimensions and upsert the fact.
+
+    This lifts the high-water marks, so finish any batch run on the warehouse before starting it.
+    """
     tables = (*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
     return table_writer(deliveries, warehouse, job, tables, partial(_store_in_all_layers, warehouse))

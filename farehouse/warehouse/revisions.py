@@ -1,4 +1,7 @@
-"""Changes to the past, carried through every layer. Each can be started again after a stop."""
+"""Changes to the past, carried through every layer. Each can be started again after a stop.
+
+A revision can lift silver's high-water mark, so each first merges whatever still waits in bronze.
+"""
 
 from datetime import datetime
 
@@ -12,7 +15,6 @@ from farehouse.warehouse.catalog import BRONZE_TRIPS, DELIVERY_TABLES, SILVER_TR
 def add_archive(warehouse: Warehouse, batch_id: str, deliveries: DataFrame) -> DataFrame:
     """Load deliveries whose stamps may lie below the high-water marks. Gives the fact's rebuilt partitions."""
     warehouse.open(*DELIVERY_TABLES, SILVER_TRIPS)
-    # An archive with late stamps lifts silver's mark, so what waits in bronze is merged first.
     run.refresh_silver(warehouse)
     archive = rollback.without_withdrawn(warehouse, bronze.store_deliveries(warehouse, deliveries, batch_id))
     maintenance.backfill(warehouse[SILVER_TRIPS], archive)
@@ -24,7 +26,9 @@ def withdraw(warehouse: Warehouse, since: datetime, before: datetime) -> DataFra
 
     Gives the fact's rebuilt partitions.
     """
-    rows = warehouse.open(BRONZE_TRIPS)[BRONZE_TRIPS].read()
+    warehouse.open(BRONZE_TRIPS, SILVER_TRIPS)
+    run.refresh_silver(warehouse)
+    rows = warehouse[BRONZE_TRIPS].read()
     rollback.withdraw_loads(warehouse, rows, since, before)
     return _carry_into_gold(warehouse, stamped(rows, since, before))
 

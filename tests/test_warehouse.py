@@ -86,6 +86,15 @@ def test_a_withdrawn_load_stays_out_of_every_layer(spark, warehouse):
     assert warehouse[BRONZE_TRIPS].rows().count() == 5
 
 
+def test_a_rollback_does_not_lift_the_mark_over_loads_that_wait_in_bronze(spark, warehouse):
+    run_batch(warehouse, "bad", deliveries(spark, record(0, total_amount=99.0)))
+    waiting = record(1, total_amount=5.0, ingestion_ts=MARCH), record(0, ingestion_ts=APRIL)
+    run_batch(warehouse, "waiting", deliveries(spark, *waiting), through="bronze")
+    revisions.withdraw(warehouse, FEBRUARY, MARCH)
+    run_batch(warehouse, "nothing")
+    assert totals(warehouse) == [5.0, 12.0]
+
+
 def test_an_archive_below_the_mark_needs_a_backfill(spark, warehouse):
     run_batch(warehouse, "live", deliveries(spark, record(0, ingestion_ts=MARCH), record(1, ingestion_ts=APRIL)))
     old = [record(0, ingestion_ts=MARCH), record(1), record(2)]
