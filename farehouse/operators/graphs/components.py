@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.graphs.labels import named_by_smallest, regrouped, relabelled
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import Scratch, materialize
 
 # Runs are looked for within blocks of 2^16 ids, which bounds what one task sorts.
 _BLOCK_BITS = 16
@@ -35,10 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph's shape, so even one long chain takes a logarithmic number of passes, each smaller than the last.
     The first pass merges whole runs instead, which settles most of a graph that is numbered in order of time.
     """
-    edges, levels = materialize(edges), []
-    while not levels or not edges.isEmpty():
-        levels.append(materialize(_leaders(edges, seed=len(levels)) if levels else _runs(edges)))
-        between = relabelled(edges, levels[-1], "a", "b").where("a != b")
-        edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels))
-    return named_by_smallest(materialize(labels), "component")
+    with Scratch() as scratch:
+        edges, levels = scratch.keep(edges), []
+        while not levels or not edges.isEmpty():
+            levels.append(scratch.keep(_leaders(edges, seed=len(levels)) if levels else _runs(edges)))
+            between = relabelled(edges, levels[-1], "a", "b").where("a != b")
+            ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            edges = scratch.advance(edges, ordered.distinct())
+        labels = reduce(lambda coarser, finer: regrouped(finer, coarser), reversed(levels))
+        return named_by_smallest(materialize(labels), "component")

@@ -13,10 +13,9 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -41,11 +40,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, _new_folder(rows.sparkSession, "rows"))
 
 
+class Scratch:
+    """The intermediate results of a block. Each lasts until it is released or the block ends."""
+
+    def __init__(self):
+        self._kept: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._kept)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`."""
+        folder = _new_folder(rows.sparkSession, "rows")
+        try:
+            stored = _written(rows, folder)
+        except BaseException:
+            folder.remove()
+            raise
+        self._kept[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        for rows in stored:
+            self._kept.pop(rows).remove()
+
+    def advance(self, stored: DataFrame, following: DataFrame) -> DataFrame:
+        """Keep the next state of a loop, and release the one it was computed from."""
+        following = self.keep(following)
+        self.release(stored)
+        return following
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but only for the length of a block, so that a long-running stream piles nothing up."""
-    folder = _new_folder(rows.sparkSession, "rows")
-    try:
-        yield _written(rows, folder)
-    finally:
-        folder.remove()
+    with Scratch() as scratch:
+        yield scratch.keep(rows)
