@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share: batched text functions, new columns, and guards against skew."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,16 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame, name: str) -> Dat
     return rows.join(packed, key == F.col(table_key), "left").drop(table_key)
 
 
+def totals_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined back to their rows.
+
+    Spark splits a hot key of a join only if it shuffles both sides for it. The keys are therefore given out through an
+    expression, behind which it no longer sees that this side is partitioned by them.
+    """
+    totals = rows.groupBy(*keys).agg(*aggregates)
+    return totals.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose key may be in the one column of `keys` and all the others.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, mix, offsets_of, positions_in, ranges, struct_of
-from farehouse.llm.frames import per_text, readable, sieve, unused_name, with_fields, with_match
+from farehouse.llm.frames import per_text, readable, sieve, totals_to_join, unused_name, with_fields, with_match
 from farehouse.llm.linking import BLOCK_TOKENS, as_fraction, link_similar_sets
 from farehouse.llm.words import Words, min_hashes, ngrams, phrase_hashes, slice_bounds
 from farehouse.operators.scratch import Scratch, materialize
@@ -120,7 +120,7 @@ def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
 def _colliding(paragraphs: DataFrame) -> DataFrame:
     """The distinct paragraphs that share a band with a different one, each with a document that holds it."""
     banded = paragraphs.select("id", "unit", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"))
+    ends = totals_to_join(banded, ["band"], F.min("unit").alias("low"), F.max("unit").alias("high"))
     met = banded.join(ends.where("low < high"), "band", "left_semi")
     return met.groupBy("unit").agg(F.min("id").alias("id"))
 
@@ -170,7 +170,7 @@ def _clustered(
 
 def _shared(members: DataFrame, key: str) -> DataFrame:
     """The (id, unit) of the members whose key occurs in several documents, and whether an earlier one has it."""
-    holders = members.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    holders = totals_to_join(members, [key], F.min("id").alias("first"), F.max("id").alias("last"))
     return members.join(holders.where("first < last"), key).selectExpr("id", "unit", "id > first AS goes")
 
 

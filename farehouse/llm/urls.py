@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import unused_name, with_fields, with_match
+from farehouse.llm.frames import totals_to_join, unused_name, with_fields, with_match
 from farehouse.operators.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,6 +25,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Numbers, dates, hashes and UUIDs, with or without a file extension.
 _ID_SEGMENT = r"(?<=/)(?:[0-9][0-9_.-]*|(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{8,})(?:\.[A-Za-z0-9]{1,5})?(?=/|\z)"
 _WILDCARD = "*"
+_NODE = ["host", "template"]
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -89,7 +90,7 @@ def _summed(prefix: str = "") -> list[Column]:
 def _merging_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
     """The (host, template, segment) that give up their own branch for their parent's wildcard."""
     branches = stepped.where("segment != ''").groupBy("host", "template", "segment").agg(*_summed())
-    parents = branches.groupBy("host", "template").agg(F.count("*").alias("children"), *_summed("all_"))
+    parents = totals_to_join(branches, _NODE, F.count("*").alias("children"), *_summed("all_"))
     own, others = F.col("labelled"), F.col("all_labelled") - F.col("labelled")
     pooled = F.try_divide("all_bad", "all_labelled")
     gap = F.try_divide("bad", own) - F.try_divide(F.col("all_bad") - F.col("bad"), others)
@@ -97,7 +98,7 @@ def _merging_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
     # Null where either side has no label: then nothing speaks for or against merging.
     alike = F.abs(gap) <= settings.significance * error
     variable = (F.col("urls") < settings.least_urls) & (F.col("children") >= settings.many_siblings)
-    merging = branches.join(parents, ["host", "template"]).where(F.coalesce(alike, variable))
+    merging = branches.join(parents, _NODE).where(F.coalesce(alike, variable))
     return merging.select("host", "template", "segment", F.lit(_WILDCARD).alias("branch"))
 
 
@@ -113,7 +114,7 @@ def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
             placed = scratch.advance(placed, decided.withColumn("template", longer).drop("segment", "branch"))
         imagined_bad = settings.prior_share * settings.prior_weight
         purity = F.try_divide(F.sum("bad") + imagined_bad, F.sum("labelled") + settings.prior_weight)
-        judged = placed.join(placed.groupBy("host", "template").agg(purity.alias("purity")), ["host", "template"])
+        judged = placed.join(totals_to_join(placed, _NODE, purity.alias("purity")), _NODE)
         return materialize(judged.select(F.struct("host", "shape").alias("key"), "template", "purity"))
 
 
