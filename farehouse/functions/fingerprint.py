@@ -1,9 +1,13 @@
-"""FarmHash Fingerprint64 of short texts, the source of the dimensions' surrogate keys.
+"""FarmHash Fingerprint64 of texts of any length: the source of surrogate keys and of table checksums.
 
-Spark has no such built-in. The function is applied to dimension rows only, never once per trip.
+Spark has no such built-in. A batch is hashed as arrays of 64-bit words, one pass for each range of lengths.
 """
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,68 +15,136 @@ from farehouse.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Enough for any 64-bit id in decimal and for every label.
-MAX_BYTES = 32
+# The three multipliers published with FarmHash, and the seed of its long form.
+_K0 = np.uint64(0xC3A5C85C97CB3127)
+_K1 = np.uint64(0xB492B66FBE98F273)
+_K2 = np.uint64(0x9AE16A3B2F90404F)
+_SEED = 81
+_BLOCK = 64
+
+
+class _Texts:
+    """Some texts of a batch. `texts[i]` is the little-endian word at byte i of each, from the end if i is negative."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self._words, self._starts, self.sizes = words, starts, sizes
+        self.multiplier = _K2 + 2 * sizes
 
-# The three multipliers published with FarmHash.
-_K0 = 0xC3A5C85C97CB3127
-_K1 = 0xB492B66FBE98F273
-_K2 = 0x9AE16A3B2F90404F
-_MASK = 2**64 - 1
+    def __getitem__(self, offset: int) -> np.ndarray:
+        return self._words[self._starts + offset if offset >= 0 else self._starts + self.sizes - abs(offset)]
 
+    def where(self, chosen: np.ndarray) -> "_Texts":
+        return _Texts(self._words, self._starts[chosen], self.sizes[chosen])
 
-def _rotate(word: int, bits: int) -> int:
-    word &= _MASK
-    return (word >> bits | word << (64 - bits)) & _MASK
 
+def _rotate(word: np.ndarray, bits: int) -> np.ndarray:
+    return word >> bits | word << 64 - bits
 
-def _fold(word: int) -> int:
-    word &= _MASK
+
+def _fold(word: np.ndarray) -> np.ndarray:
     return word ^ word >> 47
 
 
-def _mix(first: int, second: int, multiplier: int) -> int:
+def _mix(first: np.ndarray, second: np.ndarray, multiplier: np.ndarray) -> np.ndarray:
     return _fold((second ^ _fold((first ^ second) * multiplier)) * multiplier) * multiplier
 
 
-def _hash(data: bytes) -> int:
-    def word(start: int, width: int = 8) -> int:
-        return int.from_bytes(data[start:][:width], "little")
-
-    size = len(data)
-    multiplier = _K2 + 2 * size
-    if size == 0:
-        return _K2
-    if size < 4:
-        return _fold((data[0] + (data[size // 2] << 8)) * _K2 ^ (size + (data[-1] << 2)) * _K0) * _K2
-    if size < 8:
-        return _mix(size + (word(0, 4) << 3), word(-4, 4), multiplier)
-    if size <= 16:
-        head, tail = word(0) + _K2, word(-8)
-        return _mix(_rotate(tail, 37) * multiplier + head, (_rotate(head, 25) + tail) * multiplier, multiplier)
-    head, second, tail = word(0) * _K1, word(8), word(-8) * multiplier
-    return _mix(
-        _rotate(head + second, 43) + _rotate(tail, 30) + word(-16) * _K2,
-        head + _rotate(second + _K2, 18) + tail,
-        multiplier,
-    )
+def _up_to_3(texts: _Texts) -> np.ndarray:
+    first, middle, last = texts[0] & 0xFF, texts[0] >> texts.sizes // 2 * 8 & 0xFF, texts[-1] & 0xFF
+    return _fold((first + (middle << 8)) * _K2 ^ (texts.sizes + (last << 2)) * _K0) * _K2
 
 
-def fingerprint64(text: str) -> int:
-    """The signed fingerprint of a text's UTF-8 bytes. Longer texts than MAX_BYTES are an error."""
-    data = text.encode()
-    if len(data) > MAX_BYTES:
-        raise ValueError(f"a natural key has at most {MAX_BYTES} bytes, got {len(data)}")
-    return ((_hash(data) + 2**63) & _MASK) - 2**63
+def _up_to_7(texts: _Texts) -> np.ndarray:
+    return _mix(texts.sizes + ((texts[0] & 0xFFFFFFFF) << 3), texts[-4] & 0xFFFFFFFF, texts.multiplier)
+
+
+def _up_to_16(texts: _Texts) -> np.ndarray:
+    head, tail, multiplier = texts[0] + _K2, texts[-8], texts.multiplier
+    return _mix(_rotate(tail, 37) * multiplier + head, (_rotate(head, 25) + tail) * multiplier, multiplier)
+
+
+def _halves(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, ...]:
+    return _rotate(a + b, 43) + _rotate(c, 30) + d, a + _rotate(b + salt, 18) + c
+
+
+def _both_ends(texts: _Texts, head: np.ndarray) -> tuple[np.ndarray, ...]:
+    return _halves(head, texts[8], texts[-8] * texts.multiplier, texts[-16] * _K2, _K2)
+
+
+def _up_to_32(texts: _Texts) -> np.ndarray:
+    return _mix(*_both_ends(texts, texts[0] * _K1), texts.multiplier)
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([None if text is None else fingerprint64(text) for text in texts.to_pylist()], pa.int64())
+def _up_to_64(texts: _Texts) -> np.ndarray:
+    head, multiplier = texts[0] * _K2, texts.multiplier
+    outer = _both_ends(texts, head)
+    inner = (outer[0] + texts[-32]) * multiplier, (_mix(*outer, multiplier) + texts[-24]) * multiplier
+    return _mix(*_halves(texts[16] * multiplier, texts[24], *inner, head), multiplier)
+
+
+def _absorb(state: np.ndarray, texts: _Texts, at: int, multiplier: np.ndarray, weight: int) -> np.ndarray:
+    """The seven words of state after the 64 bytes from `at`."""
+
+    def half_block(start: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        a = a + texts[start]
+        total, last = a + texts[start + 8] + texts[start + 16], texts[start + 24]
+        return total + last, _rotate(b + a + last, 21) + _rotate(total, 44) + a
+
+    x, y, z, v0, v1, w0, w1 = state
+    x = _rotate(x + y + v0 + texts[at + 8], 37) * multiplier ^ w1 * weight
+    y = _rotate(y + v1 + texts[at + 48], 42) * multiplier + v0 * weight + texts[at + 40]
+    z = _rotate(z + w0, 33) * multiplier
+    front, back = half_block(at, v1 * multiplier, x + w0), half_block(at + 32, z + w1, y + texts[at + 16])
+    return np.stack([z, y, x, *front, *back])
+
+
+def _longer(texts: _Texts) -> np.ndarray:
+    state, seed = np.zeros((7, len(texts.sizes)), np.uint64), np.full_like(texts.sizes, _SEED)
+    state[0], state[1] = seed * _K2 + texts[0], seed * _K1 + 113
+    state[2] = _fold(state[1] * _K2 + 113) * _K2
+    at, going = 0, np.arange(len(texts.sizes))
+    while len(going := going[texts.sizes[going] > at + _BLOCK]):
+        state[:, going] = _absorb(state[:, going], texts.where(going), at, _K1, 1)
+        at += _BLOCK
+    multiplier = _K1 + ((state[2] & 0xFF) << 1)
+    state[5] += (texts.sizes - 1) % _BLOCK
+    state[3] += state[5]
+    state[5] += state[3]
+    x, y, z, v0, v1, w0, w1 = _absorb(state, texts, -_BLOCK, multiplier, 9)
+    return _mix(_mix(v0, w0, multiplier) + _fold(y) * _K0 + z, _mix(v1, w1, multiplier) + x, multiplier)
+
+
+# Each form of the hash, by the least number of bytes that it applies to.
+_FORMS: dict[int, Callable[[_Texts], np.ndarray]] = {
+    1: _up_to_3,
+    4: _up_to_7,
+    8: _up_to_16,
+    17: _up_to_32,
+    33: _up_to_64,
+    65: _longer,
+}
+
+
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """The signed fingerprint of each text's UTF-8 bytes, and null for null."""
+    # Eight spare bytes behind each text let every read be a whole word.
+    padded = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), bytes(8), b"")
+    spans = pc.binary_length(padded).to_numpy().astype(np.uint64)
+    words = np.ndarray(max(int(spans.sum()) - 7, 0), "<u8", padded.buffers()[2], strides=(1,))
+    batch, hashes = _Texts(words, np.cumsum(spans) - spans, spans - 8), np.full(len(texts), _K2)
+    forms = np.digitize(batch.sizes, list(_FORMS))
+    for number, form in enumerate(_FORMS.values(), start=1):
+        hashes[forms == number] = form(batch.where(forms == number))
+    return pa.array(hashes.view(np.int64), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+
+def fingerprint64(text: str) -> int:
+    return fingerprints(pa.array([text]))[0].as_py()
 
 
 def fingerprint_udf():
     """The vectorised function, as `spark.udf.register` takes it."""
-    return F.arrow_udf(_fingerprints, "bigint")
+    return F.arrow_udf(fingerprints, "bigint")
 
 
 def farm_fingerprint(text: Column) -> Column:

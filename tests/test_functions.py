@@ -5,11 +5,12 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.functions import codes, keys, measures, parsing, times
-from farehouse.functions.fingerprint import MAX_BYTES, farm_fingerprint, fingerprint64
+from farehouse.functions.fingerprint import farm_fingerprint, fingerprints
 from farehouse.schemas import TRIP_KEY, TRIP_KEY_COLUMNS
 from tests.rows import INF, NAN, NOON, frame
 
@@ -123,11 +124,8 @@ def test_surrogate_keys_have_their_known_values(check):
 
 def test_fingerprint_agrees_with_guava_at_every_length(spark):
     guava, draw = spark._jvm.com.google.common.hash.Hashing.farmHashFingerprint64(), random.Random(0)
-    texts = ["".join(draw.choices("0123456789-~ Zz", k=size)) for size in range(MAX_BYTES + 1) for _ in range(5)]
-    for text in (*texts, "é", "Bargeld €"):
-        assert fingerprint64(text) == guava.hashBytes(text.encode()).asLong()
-
-
-def test_fingerprint_refuses_a_text_too_long_for_a_key():
-    with pytest.raises(ValueError, match="at most"):
-        fingerprint64("x" * (MAX_BYTES + 1))
+    texts = ["".join(draw.choices("0123456789-~ Zz", k=size)) for size in (*range(301), 10_000)] + ["é", "Bargeld €"]
+    draw.shuffle(texts)
+    expected = [guava.hashBytes(text.encode()).asLong() for text in texts]
+    assert fingerprints(pa.array([None, *texts])).to_pylist() == [None, *expected]
+    assert fingerprints(pa.array([], pa.string())).to_pylist() == []
