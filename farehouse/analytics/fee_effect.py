@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.analytics.predictions import LONGEST_MILES, LONGEST_SECONDS, SHORTEST_SECONDS
-from farehouse.functions.measures import countable, duration_seconds, pickup_date, sum_or_zero
-from farehouse.reports.zones import with_borough
+from farehouse.functions.measures import countable, duration_seconds, pickup_date, sum_or_zero, sums
+from farehouse.operators.scratch import materialize
+from farehouse.reports.zones import ROUTE, with_borough
 
 _Z_95 = 1.96
 _ROW = ["all_boroughs", "borough", "metric", "comparison"]
 
 
-def _zone_totals(trips: DataFrame, start: date, days: int, least_fee_share: float) -> DataFrame:
-    """Per zone, metric and comparison: the metric's numerator and denominator in the earlier and the later period."""
+def _halves(trips: DataFrame, start: date, days: int, least_fee_share: float) -> DataFrame:
+    """Totals per route and half of each period, with whether the pickup zone is `affected`.
+
+    Trips from other zones into an affected one pay the fee too. They belong to neither group, in either period.
+    """
     day, seconds, miles = F.col("day"), F.col("seconds"), F.col("trip_distance")
     timed = seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS) & (miles > 0) & (miles <= LONGEST_MILES)
-    halves = (
+    routes = materialize(
         trips.withColumns({"day": F.datediff(pickup_date(), F.lit(start)), "seconds": duration_seconds()})
         .where(F.col("pickup_location_id").isNotNull() & (day >= -days) & (day < days))
-        .groupBy("pickup_location_id", F.floor(day / (days / 2)).alias("half"))
+        .groupBy(*ROUTE, F.floor(day / (days / 2)).alias("half"))
         .agg(
             F.count("*").alias("trips"),
             F.count_if(countable("cbd_congestion_fee") > 0).alias("charged"),
@@ -29,6 +33,15 @@ def _zone_totals(trips: DataFrame, start: date, days: int, least_fee_share: floa
             F.sum(F.when(timed, miles)).alias("miles"),
         )
     )
+    since = routes.where("half >= 0").groupBy("pickup_location_id").agg(*sums("charged", "trips"))
+    paying = since.where(F.col("charged") > least_fee_share * F.col("trips")).select("pickup_location_id", F.lit(True))
+    for zone_id, flag in zip(ROUTE, ("affected", "inbound")):
+        routes = routes.join(paying.toDF(zone_id, flag), zone_id, "left").fillna(False, flag)
+    return routes.where("affected OR NOT inbound")
+
+
+def _zone_totals(halves: DataFrame, days: int) -> DataFrame:
+    """Per zone, metric and comparison: the metric's numerator and denominator in the earlier and the later period."""
 
     def total(name: str, period: list[int]) -> Column:
         if name == "days":
@@ -53,8 +66,7 @@ def _zone_totals(trips: DataFrame, start: date, days: int, least_fee_share: floa
         for metric, (amount, base) in metrics.items()
         for comparison, (before, after) in comparisons.items()
     )
-    affected = total("charged", [0, 1]) > least_fee_share * total("trips", [0, 1])
-    per_zone = halves.groupBy("pickup_location_id").agg(affected.alias("affected"), F.array(*figures).alias("figures"))
+    per_zone = halves.groupBy("pickup_location_id", "affected").agg(F.array(*figures).alias("figures"))
     return per_zone.select("pickup_location_id", "affected", F.inline("figures"))
 
 
@@ -67,9 +79,10 @@ def fee_effect(
     comparison sets `weeks` weeks after the start against as many before. The `placebo` comparison sets the
     two halves of the earlier period against each other: an effect there means that the groups were already
     drifting apart. `effect` is 0.05 for five percent more; its 95% interval treats zones, not trips, as the
-    independent units. A borough needs two zones of each kind to get rows of its own.
+    independent units. A borough needs two zones of each kind to get rows of its own. Trips from other zones into
+    an affected one are left out, since they pay the fee as well.
     """
-    totals = with_borough(_zone_totals(trips, start, 7 * weeks, least_fee_share), zones)
+    totals = with_borough(_zone_totals(_halves(trips, start, 7 * weeks, least_fee_share), 7 * weeks), zones)
     totals = totals.withColumn("all_boroughs", F.explode(F.lit([True, False])))
     totals = totals.withColumn("borough", F.when(~F.col("all_boroughs"), F.col("borough")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.codes import CARD, CARD_AND_CASH_CODES
 from farehouse.functions.measures import countable, duration_seconds
 from farehouse.functions.times import clock, is_weekend
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import materialize, materialized
 from farehouse.schemas import TRIP_KEY
 
 SHORTEST_SECONDS, LONGEST_SECONDS, LONGEST_MILES = 60, 10_800, 100
@@ -26,7 +26,9 @@ SHORTEST_SECONDS, LONGEST_SECONDS, LONGEST_MILES = 60, 10_800, 100
 TYPICAL_SECONDS = 800
 
 _FEATURE_SLOTS = 2**14
-_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
+_OPTIMISER = {"weightCol": "weight", "standardization": False, "tol": 1e-4}
+# A fit ends by its tolerance, usually within a few dozen iterations. One that gets this far has failed.
+MOST_ITERATIONS = 2000
 # The ridge penalty, as a number of rows: a rare zone's effect is pulled towards none by this many neutral trips.
 _PRIOR_ROWS = 3.0
 
@@ -75,14 +77,16 @@ def _learn_and_score(
         return scored.select(*TRIP_KEY, "output", F.lit(default).alias("score"))
 
     classifies = dict(rows.dtypes)["label"] == "boolean"
-    settings = _OPTIMISER | {"regParam": _PRIOR_ROWS / size}
+    settings = _OPTIMISER | {"regParam": _PRIOR_ROWS / size, "maxIter": MOST_ITERATIONS}
     if classifies:
         learner, score = LogisticRegression(family="binomial", **settings), vector_to_array(F.col("probability"))[1]
     else:
         learner, score = LinearRegression(solver="l-bfgs", **settings), F.col("prediction")
     hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
-    cells = materialize(_training_cells(training, list(inputs), classifies))
-    model = Pipeline(stages=[hasher, learner]).fit(cells)
+    with materialized(_training_cells(training, list(inputs), classifies)) as cells:
+        model = Pipeline(stages=[hasher, learner]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError(f"the model did not converge within {MOST_ITERATIONS} iterations")
     return model.transform(scored).select(*TRIP_KEY, "output", score.alias("score"))
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.measures import sums
 from farehouse.functions.times import MINUTE, slot
+from farehouse.operators.joins import broadcast_if_few
+from farehouse.operators.scratch import materialize
 
 # A block with more events than this is cut into pieces of PIECE_LENGTH.
 CROWDED_EVENTS = 250_000
 PIECE_LENGTH = 50_000
-# Bounds the broadcast list of crowded blocks. Any block left off it is smaller than all these, and is sorted whole.
-_MOST_CROWDED_BLOCKS = 100_000
 
 
 def piece_of(instant: Column) -> Column:
@@ -26,9 +26,9 @@ def piece_of(instant: Column) -> Column:
 def _in_pieces(events: DataFrame) -> DataFrame:
     """Events with the size of their block's `crowd` and their `piece`; both are null unless the block is crowded."""
     sizes = events.groupBy("block").agg(F.count("*").alias("crowd")).where(F.col("crowd") > CROWDED_EVENTS)
-    crowded = sizes.orderBy(F.desc("crowd"), "block").limit(_MOST_CROWDED_BLOCKS)
+    crowded = materialize(sizes)
     piece = F.when(F.col("crowd").isNotNull(), piece_of(F.col("instant")))
-    return events.join(F.broadcast(crowded), "block", "left").withColumn("piece", piece)
+    return events.join(broadcast_if_few(crowded, crowded.count()), "block", "left").withColumn("piece", piece)
 
 
 def _sweep(stretches: DataFrame, *within: str) -> DataFrame:

@@ -261,7 +261,10 @@ def test_fee_effect_recovers_a_planted_change_behind_a_common_trend(spark):
             pays = zone_id <= 2 and day >= 0
             ride = {"pulocationid": zone_id, "cbd_congestion_fee": 0.75 * pays, "seconds": 480 if pays else 600}
             count = zone_id * (2 if day < 0 else 3 if pays else 4)
-            records += [record(minute, start=start + timedelta(day), **ride) for minute in range(count)]
+            ride["start"] = start + timedelta(day)
+            records += [record(minute, dolocationid=zone_id, **ride) for minute in range(count)]
+            # Trips from outside into zone 1 stop with the fee, which must not pass for the common trend.
+            records += [record(99, dolocationid=1, **ride)] * (zone_id > 2 and day < 0)
     zones = silver.clean_zones(zone_rows(spark, zone(1), zone(2), zone(3), zone(4)))
     effects = fee_effect.fee_effect(silver_trips(spark, *records), zones, start.date(), weeks=2).where("all_boroughs")
     planted = {"daily_pickups_per_zone": -0.25, "minutes_per_trip": -0.2, "minutes_per_mile": -0.2}
@@ -273,6 +276,27 @@ def test_fee_effect_recovers_a_planted_change_behind_a_common_trend(spark):
         assert [row.effect_low, row.effect, row.effect_high] == pytest.approx([expected] * 3, abs=1e-9)
 
 
+def test_fee_effect_has_the_interval_of_its_zones_spread(spark):
+    # Each zone has 10 trips before. The paying ones then have 4 and 6, so each moves the log ratio by 0.1.
+    start, records = datetime(2025, 1, 1), []
+    for zone_id, after in {1: 4, 2: 6, 3: 10, 4: 10}.items():
+        ride = {"pulocationid": zone_id, "dolocationid": zone_id, "start": start}
+        records += [record(-minute, **ride) for minute in range(1, 11)]
+        records += [record(minute, cbd_congestion_fee=0.75 * (zone_id <= 2), **ride) for minute in range(after)]
+    zones = silver.clean_zones(zone_rows(spark, zone(1)))
+    effects = fee_effect.fee_effect(silver_trips(spark, *records), zones, start.date(), weeks=2)
+    row = effects.where("all_boroughs AND comparison = 'fee' AND metric = 'daily_pickups_per_zone'").first()
+    expected = [0.5 * math.exp(side * 1.96 * 0.2) - 1 for side in (-1, 0, 1)]
+    assert [row.effect_low, row.effect, row.effect_high] == pytest.approx(expected)
+
+
 def test_fee_effect_lies_within_its_interval(spark, larger_dir):
     found = studies.congestion_fee_effect(spark, larger_dir).where("all_boroughs").collect()
     assert found and all(row.effect_low < row.effect < row.effect_high for row in found)
+
+
+def test_a_fit_that_does_not_end_by_its_tolerance_fails(spark, monkeypatch):
+    monkeypatch.setattr(predictions, "MOST_ITERATIONS", 1)
+    trips = silver_trips(spark, *(record(n * 50, 100 + 30 * n, trip_distance=1.0 + n % 7) for n in range(40)))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        predictions.predicted_durations(trips, NOON + timedelta(days=9))
