@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import broadcast_if_few
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import Scratch, materialize
 
 _STEPS = 10
 # Extrapolation can stall on an unusual graph. After this many passes plain steps, which always converge, take over.
@@ -59,12 +59,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     links = materialize(_links(edges, damping))
     state = links.where("stays").select("node", F.lit(1 / (1 - damping)).alias("visits"))
     links = broadcast_if_few(links, links.count())
-    for number in count():
-        walked = materialize(_walk(state, links))
-        products, weights = _change_products(walked), np.eye(_STEPS)[-1]
-        if number < _EXTRAPOLATED_PASSES and products[-1, -1] > tolerance**2:
-            weights = _steadiest_mix(products)
-        mix = " + ".join(f"{weight!r}D * visits[{step}]" for step, weight in enumerate(weights.tolist(), start=1))
-        state = walked.selectExpr("node", f"{mix} AS visits")
-        if weights @ products @ weights <= tolerance**2:
-            return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+    with Scratch() as scratch:
+        walked = scratch.keep(_walk(state, links))
+        for number in count():
+            products, weights = _change_products(walked), np.eye(_STEPS)[-1]
+            if number < _EXTRAPOLATED_PASSES and products[-1, -1] > tolerance**2:
+                weights = _steadiest_mix(products)
+            mix = " + ".join(f"{weight!r}D * visits[{step}]" for step, weight in enumerate(weights.tolist(), start=1))
+            state = walked.selectExpr("node", f"{mix} AS visits")
+            if weights @ products @ weights <= tolerance**2:
+                scratch.hand_over(walked)
+                return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+            walked = scratch.advance(walked, _walk(state, links))

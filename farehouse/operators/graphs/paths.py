@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import broadcast_if_few
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 4
 
@@ -20,6 +20,13 @@ def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def _pass(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    paths = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "origin")
+    for _ in range(_HOPS_PER_PASS):
+        paths = _extend(paths, moves)
+    return paths
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least `cost` from each `source` to each other `target` that it reaches, and the fewest `hops` at that cost.
 
@@ -35,11 +42,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = moves.where("NOT improved").selectExpr("node AS origin", "node", "0L AS length", "true AS improved")
     moves = broadcast_if_few(moves, moves.count())
 
-    while not paths.where("improved").isEmpty():
-        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin")
-        for _ in range(_HOPS_PER_PASS):
-            paths = _extend(paths, moves)
-        paths = materialize(paths)
+    with Scratch() as scratch:
+        paths = scratch.keep(_pass(paths, moves))
+        while not paths.where("improved").isEmpty():
+            paths = scratch.advance(paths, _pass(paths, moves))
+        scratch.hand_over(paths)
     return paths.where("origin != node").selectExpr(
         "origin AS source", "node AS target", f"length DIV {scale} AS cost", f"length % {scale} AS hops"
     )

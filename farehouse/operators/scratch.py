@@ -67,6 +67,11 @@ class Scratch:
         for rows in stored:
             self._kept.pop(rows).remove()
 
+    def hand_over(self, stored: DataFrame) -> DataFrame:
+        """Let a result outlast the block, until the application ends."""
+        del self._kept[stored]
+        return stored
+
     def advance(self, stored: DataFrame, following: DataFrame) -> DataFrame:
         """Keep the next state of a loop, and release the one it was computed from."""
         following = self.keep(following)

@@ -12,8 +12,10 @@ from farehouse.operators.joins import join_null_safe
 from farehouse.operators.parallel import run_together
 from farehouse.operators.quantiles import exact_percentiles
 from farehouse.operators.scratch import materialize, materialized
+from farehouse.operators.scratch import Scratch
 from farehouse.operators.timeline import merge_periods, peak_overlaps, wait_for_next
 from farehouse.operators.versions import latest_per_key, version_history
+from farehouse.sources.filesystem import Location
 from tests.compare import tuples
 from tests.rows import NAN, frame
 
@@ -119,3 +121,12 @@ def test_a_failure_is_raised_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
     assert counted == [5]
+
+
+def test_a_loop_keeps_only_its_latest_state_and_what_it_hands_over(spark):
+    with Scratch() as scratch:
+        first, forgotten = scratch.keep(spark.range(3)), scratch.keep(spark.range(1))
+        files = [Location(spark, rows.inputFiles()[0]) for rows in (first, forgotten)]
+        result = scratch.hand_over(scratch.advance(first, first.where("id > 0")))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists() and tuples(result) == [(1,), (2,)]
