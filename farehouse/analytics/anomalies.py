@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.measures import countable, duration_seconds
 from farehouse.functions.times import is_weekend
+from farehouse.operators.joins import broadcast_if_few
 from farehouse.operators.quantiles import exact_percentiles
 from farehouse.operators.scratch import materialize
 from farehouse.reports.zones import ROUTE
@@ -22,6 +23,7 @@ _LEAST_SPREAD = 10
 _NORMAL_QUARTILE_RANGE = 1.349
 # The key of the peer group that holds all trips.
 _EVERYONE = 0
+_NORM = "struct<median: bigint, spread: double>"
 _SHOWN = (*TRIP_KEY, "fare_amount", "trip_distance")
 
 
@@ -69,6 +71,20 @@ def _norms(rows: DataFrame, groupings: list[_Grouping], least_peers: int) -> Dat
     )
 
 
+def _with_norms(rows: DataFrame, norms: DataFrame, groupings: int) -> DataFrame:
+    """The rows with `norm_<number>` for each grouping. A lone norm, as that of all trips, needs no join."""
+    sizes = norms.groupBy("grouping").agg(F.count("*"), F.first("key"), F.first("norm")).collect()
+    rows = rows.withColumns({f"norm_{number}": F.lit(None).cast(_NORM) for number in range(groupings)})
+    for number, size, key, norm in sizes:
+        name, own_key = f"norm_{number}", F.col("peer_keys")[number]
+        if size == 1:
+            rows = rows.withColumn(name, F.when(own_key == key, F.struct(*map(F.lit, norm)).cast(_NORM)))
+        else:
+            peers = norms.where(F.col("grouping") == number).select("key", F.col("norm").alias(name))
+            rows = rows.drop(name).withColumn("key", own_key).join(broadcast_if_few(peers, size), "key", "left")
+    return rows
+
+
 def _deviation(measure: str, groupings: list[_Grouping]) -> Column:
     """The distance from the closest peers that have a norm, in their spreads."""
     norm = F.coalesce(*(f"norm_{number}" for number, grouping in enumerate(groupings) if grouping.measure == measure))
@@ -93,9 +109,7 @@ def anomaly_scores(trips: DataFrame, least_peers: int = 20) -> DataFrame:
     peer_keys = F.array(*(grouping.key for grouping in groupings)).alias("peer_keys")
     rows = materialize(trips.select(*_SHOWN, peer_keys, *(value.alias(name) for name, value in measures.items())))
     norms = materialize(_norms(rows, groupings, least_peers))
-    for number in range(len(groupings)):
-        norm = norms.where(F.col("grouping") == number).select("key", F.col("norm").alias(f"norm_{number}"))
-        rows = rows.withColumn("key", F.col("peer_keys")[number]).join(norm, "key", "left")
+    rows = _with_norms(rows, norms, len(groupings))
     findings = [_finding(name) for name in measures]
     return rows.select(*_SHOWN, *(_deviation(name, groupings) for name in measures)).withColumns(
         {

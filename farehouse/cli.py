@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.fingerprint import fingerprint_udf
+from farehouse.operators.lease import DEFAULT_PATIENCE, Busy
 from farehouse.operators.scratch import materialize
+from farehouse.operators.tables import ReusedBatchId, WriteConflict
 from farehouse.plans import all_jobs
 from farehouse.plans.inputs import StoredLayers
 from farehouse.quality import checks
@@ -18,14 +20,15 @@ from farehouse.session import build_session
 from farehouse.sources.trip_files import read_trip_files
 from farehouse.streaming import demand, drain, ingest, monitor, revenue, watch
 from farehouse.warehouse import Warehouse, bronze, maintenance, marts, revisions, run
-from farehouse.warehouse.catalog import BRONZE_TRIPS, REJECTED_TRIPS, SILVER_TRIPS, TABLES, MissingTable
+from farehouse.warehouse.catalog import REJECTED_TRIPS, SILVER_TRIPS, TABLES, MissingTable
+from farehouse.warehouse.copies import REMOVED_COPIES
 from farehouse.warehouse.rollback import WITHDRAWALS
 
 Options = argparse.Namespace
 
 
 def _star(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    # The stream lifts the high-water marks, so loads that stopped short of gold are carried on first.
+    # Zone lists that wait in bronze reach the dimension first, so that the streamed trips find their keys.
     run.run_batch(warehouse, "catch-up")
     return ingest.into_star(deliveries, warehouse)
 
@@ -46,7 +49,7 @@ STREAMS = {
 
 
 def _stored_warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse, options.name)
+    warehouse = Warehouse(spark, options.warehouse, options.name, options.wait)
     if not warehouse.exists():
         raise SystemExit(f"there is no warehouse at {warehouse.location}")
     return warehouse
@@ -54,20 +57,29 @@ def _stored_warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _init(spark: SparkSession, options: Options) -> DataFrame:
     """Create the three layers and their eight tables."""
-    warehouse = Warehouse(spark, options.warehouse, options.name)
-    derived = [spec for spec in (WITHDRAWALS, *marts.MARTS) if warehouse[spec].is_stored()]
+    warehouse = Warehouse(spark, options.warehouse, options.name, options.wait)
+    derived = [spec for spec in (WITHDRAWALS, REMOVED_COPIES, *marts.MARTS) if warehouse[spec].is_stored()]
     return warehouse.create(*TABLES, REJECTED_TRIPS, *derived, replace=options.replace).describe()
 
 
 def _load_trips(spark: SparkSession, options: Options) -> None:
-    """Append trip files to an existing bronze table, and go no further."""
-    bronze.load_trip_files(options.trips, _stored_warehouse(spark, options).existing(BRONZE_TRIPS), options.batch_id)
+    """Append trip files to an existing bronze table and their refused rows to quarantine, and go no further."""
+    bronze.load_trip_files(options.trips, _stored_warehouse(spark, options), options.batch_id)
+
+
+def _load_table(spark: SparkSession, options: Options) -> None:
+    """Append the valid rows of trip files to an existing catalog table; with --checkpoints, only of new files."""
+    if options.checkpoints:
+        ingest.load_feeds(spark, options.trips, options.table, options.checkpoints)
+    else:
+        bronze.load_trip_files(options.trips, bronze.NamedTable(spark, options.table))
 
 
 def _run(spark: SparkSession, options: Options) -> DataFrame:
     """Carry trip files and zone lists through all layers. After a stop, start it again with the same batch id."""
     files = {"trip_files": options.trips, "zone_files": options.zones}
-    return run.status(run.run_files(spark, options.warehouse, options.batch_id, **files, name=options.name))
+    access = {"name": options.name, "patience": options.wait}
+    return run.status(run.run_files(spark, options.warehouse, options.batch_id, **files, **access))
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -154,6 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
         if on_warehouse:
             subparser.add_argument("warehouse", help="the folder that holds the warehouse")
             subparser.add_argument("--name", help="prefix of its three databases in the catalog")
+            waiting = "how long to wait for another run that is writing"
+            subparser.add_argument("--wait", type=float, default=DEFAULT_PATIENCE, metavar="SECONDS", help=waiting)
         subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
         subparser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print otherwise")
         return subparser.add_argument
@@ -165,6 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("trips", nargs="+", help="Parquet files, folders or patterns")
     add("--batch-id", help="a batch with an id is stored only once")
 
+    add = command("load-table", _load_table, on_warehouse=False)
+    add("table", help="its name in the catalog; columns are matched by name")
+    add("trips", nargs="+", help="Parquet folders or patterns, one per feed")
+    add("--checkpoints", help="stream the feeds, and remember their finished files in this folder")
+
     add = command("run", _run)
     add("--batch-id", required=True, help="names the batch, which is stored only once")
     add("--trips", nargs="+", default=(), help="Parquet files, folders or patterns")
@@ -212,7 +231,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         result = options.action(spark or build_session(), options)
-    except MissingTable as error:
+    except (Busy, MissingTable, ReusedBatchId, WriteConflict) as error:
         raise SystemExit(str(error)) from error
     if result is not None and options.output:
         result.write.parquet(options.output)

@@ -1,5 +1,7 @@
 """Surrogate keys. Each is a function of its natural key, so no load needs a sequence or a lock."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def location_key(location_id: Column) -> Column:
 def date_key(day: Column) -> Column:
     """The number YYYYMMDD."""
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def row_hash(names: Collection[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, so it is also told where they stand."""
+    return F.xxhash64(*names, *map(F.isnull, names))

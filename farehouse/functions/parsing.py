@@ -7,7 +7,7 @@ guarded by a pattern. The quantifiers are possessive, which keeps matching linea
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import from_micros
+from farehouse.functions.times import from_micros, micros
 
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -64,6 +64,8 @@ def coerce(value: Column, found: str, wanted: str) -> Column:
         return value
     if found == "timestamp" and wanted == "timestamp_ntz":
         return from_micros(F.unix_micros(value))
-    if found == "string" or wanted == "timestamp_ntz":
+    if found == "timestamp_ntz" and wanted == "timestamp":
+        return F.timestamp_micros(micros(value))
+    if (found == "string" and wanted in _PARSERS) or wanted == "timestamp_ntz":
         return _PARSERS[wanted](value.cast("string"))
     return value.try_cast(wanted)

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +9,13 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.times import EPOCH, clock
 from farehouse.operators.joins import can_broadcast, join_null_safe
-from farehouse.operators.parallel import run_together
 from farehouse.operators.tables import Table
 
 STAMP, STAMP_DATE = "ingestion_ts", "ingestion_date"
 
-# Broadcasting a batch's keys takes one more pass over the batch, which pays off against this many times more rows.
-_SPARSE_RATIO = 4
+# The stragglers of a batch, whose keys are broadcast, are at most this share of it, or else at most this many.
+_STRAGGLER_SHARE = 0.1
+FEW_KEYS = 20_000
 
 
 def high_water_mark(table: Table) -> datetime:
@@ -62,19 +61,19 @@ def possible_matches(table: Table, batch: DataFrame, key: Sequence[str], scope:
     """The stored rows that share a key with the batch, and as few others as can be had without a shuffle.
 
     `scope` is a column with few values that follows from the key, such as a trip's month. Months that the batch
-    lacks are skipped. Months in which it has only stragglers are filtered by a counted broadcast of their keys,
-    so that late rows do not draw the whole history into the join that follows.
+    lacks are not read. Months in which it has only stragglers are filtered by a counted broadcast of their keys,
+    so that late rows do not draw the whole history into the join that follows. Only the batch is counted.
     """
     stored = table.read()
     if not table.partitions():
         return stored
-    in_batch, in_table = run_together(table.spark, *(partial(_rows_per_value, rows, scope) for rows in (batch, stored)))
-    sparse = _sparse_values(in_batch, in_table)
+    in_batch = _rows_per_value(batch, scope)
+    sparse = _sparse_values(in_batch)
 
     def among(texts: Collection[str]) -> Column:
         return F.col(scope).isin([F.lit(text).cast(batch.schema[scope].dataType) for text in sorted(texts)])
 
-    unfiltered = stored.where(among((in_batch.keys() & in_table.keys()) - sparse))
+    unfiltered = stored.where(among(in_batch.keys() - sparse))
     if not sparse:
         return unfiltered
     stragglers = F.broadcast(batch.where(among(sparse)).select(*key))
@@ -85,8 +84,9 @@ def _rows_per_value(rows: DataFrame, name: str) -> dict[str, int]:
     return dict(rows.groupBy(name).count().select(F.col(name).cast("string"), "count").collect())
 
 
-def _sparse_values(in_batch: dict[str, int], in_table: dict[str, int]) -> set[str]:
-    """The values that are far rarer in the batch than in the table, rarest first, as far as one broadcast reaches."""
-    rare = sorted((rows, value) for value, rows in in_batch.items() if in_table.get(value, 0) > _SPARSE_RATIO * rows)
-    totals = accumulate(rows for rows, _ in rare)
-    return {value for (_, value), total in zip(rare, totals) if can_broadcast(total)}
+def _sparse_values(in_batch: dict[str, int]) -> set[str]:
+    """The batch's rarest values, as far as they are a small part of it and one broadcast reaches."""
+    rarest_first = sorted(in_batch, key=lambda value: (in_batch[value], value))
+    most_rows = max(_STRAGGLER_SHARE * sum(in_batch.values()), FEW_KEYS)
+    totals = accumulate(in_batch[value] for value in rarest_first)
+    return {value for value, total in zip(rarest_first, totals) if total <= most_rows and can_broadcast(total)}

@@ -1,7 +1,8 @@
 """Notes on the writes to a table that have begun and not ended.
 
 A write that ends removes its own note. The note of one that was stopped stays, and says which of the table's
-segments do not count: the write's own if it was not committed, otherwise those that it replaces.
+segments do not count: the write's own unless it was committed, otherwise those that it replaces. The writer's commit
+and another run's cancellation claim the same file, so exactly one of them decides.
 """
 
 import json
@@ -10,10 +11,11 @@ from typing import NamedTuple
 
 from farehouse.sources.filesystem import Location, OwnFolder
 
-# The values of a partition's columns as text, followed by the id of the write that added these rows to it.
+# The values of a partition's columns as text, followed by the ids of the write and task that added these rows to it.
 Segment = tuple[str, ...]
 
-_PLAN, _COMMITTED, _SWEPT = "plan.json", "committed", "swept"
+_PLAN, _OUTCOME, _SWEPT = "plan.json", "outcome", "swept"
+_COMMITTED, _CANCELLED = "committed", "cancelled"
 
 
 class OpenWrite:
@@ -23,9 +25,9 @@ class OpenWrite:
         self._folder = OwnFolder(journal, "write")
         (self._folder / _PLAN).write_text(json.dumps({"write_id": write_id, "replaced": sorted(replaced)}))
 
-    def commit(self) -> None:
-        """From now on the new segments count and the replaced ones do not."""
-        (self._folder / _COMMITTED).write_text("")
+    def commit(self) -> bool:
+        """Make the new segments count in place of the replaced ones. False if the write has been cancelled."""
+        return (self._folder / _OUTCOME).claim(_COMMITTED) == _COMMITTED
 
     def close(self) -> None:
         # The plan goes first: left alone, it would read as that of a write that was never committed.
@@ -39,10 +41,14 @@ class UnfinishedWrite(NamedTuple):
     folder: Location
     write_id: str
     replaced: frozenset[Segment]
-    committed: bool
+    outcome: str | None
 
     def voids(self, segment: Segment) -> bool:
-        return segment in self.replaced if self.committed else segment[-1] == self.write_id
+        return segment in self.replaced if self.outcome == _COMMITTED else segment[-1].startswith(self.write_id)
+
+    def settled(self) -> "UnfinishedWrite":
+        """The write with its final outcome: cancelled, unless it has been committed."""
+        return self._replace(outcome=self.outcome or (self.folder / _OUTCOME).claim(_CANCELLED))
 
     def mark_swept(self) -> None:
         """Record that nothing of what this write voids is left, so that it need not be looked for again."""
@@ -54,7 +60,14 @@ def unfinished_writes(journal: Location) -> list[UnfinishedWrite]:
     return [_read_note(folder) for folder in noted if not (folder / _SWEPT).exists()]
 
 
+def settle_writes(journal: Location) -> list[UnfinishedWrite]:
+    """Cancel the writes that are undecided, and give all unfinished ones."""
+    settled = [write.settled() for write in unfinished_writes(journal)]
+    # A write that ended meanwhile took its outcome along, so a claim on that says nothing.
+    return [write for write in settled if (write.folder / _PLAN).exists()]
+
+
 def _read_note(folder: Location) -> UnfinishedWrite:
     plan = json.loads((folder / _PLAN).read_text())
     replaced = frozenset(map(tuple, plan["replaced"]))
-    return UnfinishedWrite(folder, plan["write_id"], replaced, (folder / _COMMITTED).exists())
+    return UnfinishedWrite(folder, plan["write_id"], replaced, (folder / _OUTCOME).claimed())

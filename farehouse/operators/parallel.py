@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,5 +11,5 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """The jobs' results in order. All jobs have ended by the time a failure is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -2,22 +2,25 @@
 
 Spark publishes a write folder by folder, and an overwrite empties a folder before it fills it, so an application
 that dies while committing can lose rows. Here a write only ever inserts. Below its declared partitions a table is
-partitioned by `write_id`, and the rows that one write adds to one partition are a segment. To change rows, a write
-adds new segments and then drops the old ones; the journal says which of them count if it stops in between.
-A table has one writer at a time.
+partitioned by `write_id`, and the rows that one task of a write adds to one partition, which are one file, are a
+segment. To change rows, a write adds new segments and then drops the old ones; the journal says which of them count if
+it stops in between. Writers take turns through the warehouse's lease.
 """
 
 import logging
 import re
-import uuid
+import secrets
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.journal import OpenWrite, Segment, UnfinishedWrite, unfinished_writes
+from farehouse.functions.keys import row_hash
+from farehouse.operators.journal import OpenWrite, Segment, UnfinishedWrite, settle_writes, unfinished_writes
+from farehouse.operators.lease import Lease
 from farehouse.schemas import Columns, ddl
 from farehouse.sources.filesystem import Location
 
@@ -25,10 +28,20 @@ from farehouse.sources.filesystem import Location
 Partition = tuple[str, ...]
 
 WRITE_ID = "write_id"
+# Within a layer's folder, the home of its database. It holds no data.
+CATALOG_FOLDER = "_catalog"
 
 _log = logging.getLogger(__name__)
 
 
+class WriteConflict(RuntimeError):
+    """Another run cancelled this write or changed what it builds on. The write has changed nothing."""
+
+
+class ReusedBatchId(ValueError):
+    """A stored batch's id was given to other rows."""
+
+
 def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -66,12 +79,17 @@ class TableSpec:
 class Table:
     """One stored table. Its writes rebalance the rows, unless the caller says that they lie well as they are."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, folder: Location):
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, folder: Location, lease: Lease):
         self.spark = spark
         self.spec = spec
         self.name = f"{database}.{spec.name}"
         self.location = folder / spec.name
         self._journal = folder / f"_journal/{spec.name}"
+        # Names the last finished write, so that a session with a catalog of its own notices those of others.
+        self._last_write = folder / f"_journal/{spec.name}.last"
+        self._known_write: str | None = None
+        self._placeholder = folder / f"{CATALOG_FOLDER}/{spec.name}"
+        self._lease = lease
         self._levels = (*spec.partition_by, WRITE_ID)
 
     def is_registered(self) -> bool:
@@ -84,18 +102,28 @@ class Table:
         """Register the table if it is absent. Rows already at its location are adopted, unless it is replaced."""
         was_stored = self.is_stored()
         if not self.is_registered():
-            self._register(adopt=was_stored)
+            self._register()
         if replace and was_stored:
-            self._drop(self._registered_segments())
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._register(adopt=self.is_stored())
+            with self.writing():
+                self._drop(self._registered_segments())
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(str(self._placeholder))}")
+                self.spark.sql(f"DROP TABLE {self.name}")
+                self._register()
+                self._announce(secrets.token_hex(8))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """A block in which the table is up to date and nobody else changes it."""
+        with self._lease.held():
+            self.recover()
+            yield
 
     def read(self) -> DataFrame:
         """The stored rows with their bookkeeping columns."""
         # Only a partition filter, even one that all pass, makes the planner measure the files to choose its joins.
         rows = self.spark.table(self.name).where(f"{WRITE_ID} IS NOT NULL")
         void = self._void_segments()
-        return rows.where(~is_among(self.segment_values(), void)) if void else rows
+        return rows.where(~self.in_segments(void)) if void else rows
 
     def rows(self) -> DataFrame:
         """The stored rows in the declared columns."""
@@ -123,49 +151,69 @@ class Table:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A condition on the partition columns alone, so that Spark lists and reads no other folders."""
-        return is_among(self.partition_values(), partitions)
+        return self._in_folders(self.spec.partition_by, partitions)
+
+    def in_segments(self, segments: Collection[Segment]) -> Column:
+        return self._in_folders(self._levels, segments)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         self.replace(set(), rows, rebalance)
 
-    def append_once(self, batch_id: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Add a batch to a table partitioned by batch_id, unless it is there already. Gives the stored batch."""
+    def append_once(
+        self, batch_id: str, rows: DataFrame, rebalance: bool = True, content: Collection[str] = ()
+    ) -> DataFrame:
+        """Add a batch to a table partitioned by batch_id, unless it is there already. Gives the stored batch.
+
+        If it is there, but some row differs in the `content` columns from all stored ones, that row would be lost, and
+        ReusedBatchId is raised.
+        """
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id consists of letters, digits, '_', '.' and '-', got {batch_id!r}")
-        level = self.spec.partition_by.index("batch_id")
-        if all(partition[level] != batch_id for partition in self.partitions()):
-            self.append(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
-        else:
-            _log.info("%s holds batch %s already", self.name, batch_id)
-        return self.read().where(F.col("batch_id") == batch_id)
+        level, in_batch = self.spec.partition_by.index("batch_id"), F.col("batch_id") == batch_id
+        with self.writing():
+            if all(partition[level] != batch_id for partition in self.partitions()):
+                self.append(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
+            # Compaction may have left a row only in another batch, so a miss is looked for in the whole table.
+            elif content and all(self._lacks(rows, content, part) for part in (in_batch, F.lit(True))):
+                raise ReusedBatchId(f"{self.name} holds batch {batch_id} with other rows; give these a new id")
+            else:
+                _log.info("%s holds batch %s already", self.name, batch_id)
+        return self.read().where(in_batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.segments(), rows)
 
     def rewrite(self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the given partitions by `revise(rows)`."""
-        stored = self.read().where(self.within(partitions)).drop(WRITE_ID)
-        self.replace({segment for segment in self.segments() if segment[:-1] in partitions}, revise(stored))
-
-    def consolidate(self, most_segments: int) -> None:
-        """Rewrite the partitions that many small writes have split into more than `most_segments` segments."""
-        counts = Counter(segment[:-1] for segment in self.segments())
-        if split := {partition for partition, count in counts.items() if count > most_segments}:
+        with self.writing():
+            stored = self.read().where(self.within(partitions)).drop(WRITE_ID)
+            self.replace({segment for segment in self.segments() if segment[:-1] in partitions}, revise(stored))
+
+    def consolidate(self, most_writes: int) -> None:
+        """Rewrite the partitions whose rows stem from more than `most_writes` writes."""
+        writes = {(segment[:-1], segment[-1].partition("-")[0]) for segment in self.segments()}
+        counts = Counter(partition for partition, _ in writes)
+        if split := {partition for partition, count in counts.items() if count > most_writes}:
             self.rewrite(split, lambda stored: stored)
 
     def replace(self, segments: Collection[Segment], rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows and drop the given segments, as one change. The rows may be derived from those segments."""
-        rows, write_id = self._in_layout(rows, rebalance), uuid.uuid4().hex
-        note = OpenWrite(self._journal, write_id, segments)
-        self.insert(rows, write_id)
-        if segments:
-            note.commit()
-            self._drop(segments)
-        note.close()
-        _log.info("%s: write %s is done and replaced %d segments", self.name, write_id, len(segments))
-        # Hadoop's committer publishes a dead job's leftovers along with the next job's files. None can follow now.
-        for write in self.recover():
-            write.mark_swept()
+        rows, write_id = self._conforming(rows), secrets.token_hex(8)
+        with self.writing():
+            if segments and not self.segments().issuperset(segments):
+                raise WriteConflict(f"another run has changed {self.name}")
+            note = OpenWrite(self._journal, write_id, segments)
+            self.insert(self.rebalanced(rows) if rebalance else rows, write_id)
+            committed = note.commit()
+            self._drop(segments if committed else self._written_by(write_id))
+            self._announce(write_id)
+            note.close()
+            if not committed:
+                raise WriteConflict(f"another run took this write to {self.name} for dead and cancelled it")
+            _log.info("%s: write %s is done and replaced %d segments", self.name, write_id, len(segments))
+            # Hadoop's committer publishes a dead job's leftovers along with the next job's files. None can follow now.
+            for write in self.recover():
+                write.mark_swept()
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled so that a large partition is split over many files and a small one gathered into one."""
@@ -173,71 +221,100 @@ class Table:
 
     def insert(self, rows: DataFrame, write_id: str) -> None:
         """The step of `replace` that writes files."""
-        rows.withColumn(WRITE_ID, F.lit(write_id)).write.insertInto(self.name)
+        rows = rows.withColumn(WRITE_ID, F.concat(F.lit(f"{write_id}-"), F.spark_partition_id().cast("string")))
+        if self.spec.cluster_by:
+            rows = rows.sortWithinPartitions(*self._levels, *self.spec.cluster_by)
+        rows.write.insertInto(self.name)
 
     def recover(self) -> list[UnfinishedWrite]:
-        """Drop what stopped writes have left behind, so that plain SQL sees the same rows as `read`."""
-        unfinished = unfinished_writes(self._journal)
-        if unfinished:
-            _log.info("%s: tidying up after %d stopped writes", self.name, len(unfinished))
-            self._sync_partitions()
-            self._drop(self._void_segments())
-        return unfinished
-
-    def _in_layout(self, rows: DataFrame, rebalance: bool) -> DataFrame:
-        spec, declared = self.spec, dict(self.spark.table(self.name).dtypes)
-        rows = rows.select(*spec.stored_columns)
+        """Catch up with other sessions' writes and drop what stopped ones have left, so that plain SQL sees `read`."""
+        with self._lease.held():
+            unfinished = settle_writes(self._journal)
+            if unfinished or self._known_write != self._latest_write():
+                self._sync_partitions()
+            if unfinished:
+                _log.info("%s: tidying up after %d stopped writes", self.name, len(unfinished))
+                self._drop(self._voided_by(unfinished))
+            return unfinished
+
+    def _conforming(self, rows: DataFrame) -> DataFrame:
+        declared, rows = dict(self.spark.table(self.name).dtypes), rows.select(*self.spec.stored_columns)
         if mismatched := [f"{name} {kind}" for name, kind in rows.dtypes if kind != declared.get(name)]:
             raise TypeError(f"columns do not match the schema of {self.name}: {', '.join(mismatched)}")
-        if rebalance:
-            rows = self.rebalanced(rows)
-        return rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by) if spec.cluster_by else rows
+        return rows
+
+    def _in_folders(self, names: Sequence[str], folders: Collection[Partition | Segment]) -> Column:
+        """A typed list per column, which a metastore can prune by, and then the exact combinations."""
+        if not names or not folders:
+            return F.lit(bool(folders))
+        kinds, lists = self.spec.stored_columns | {WRITE_ID: "string"}, []
+        for name, values in zip(names, zip(*folders)):
+            literals = (f"CAST({sql_text(value)} AS {kinds[name]})" for value in sorted(set(values)))
+            lists.append(f"{name} IN ({', '.join(literals)})")
+        listed = F.expr(" AND ".join(lists))
+        return listed & is_among(_as_texts(names), folders) if len(names) > 1 else listed
+
+    def _lacks(self, rows: DataFrame, content: Collection[str], part: Column) -> bool:
+        offered, held = (side.select(row_hash(content).alias("hash")) for side in (rows, self.read().where(part)))
+        return not offered.subtract(held).isEmpty()
+
+    def _latest_write(self) -> str | None:
+        return self._last_write.read_text() if self._last_write.exists() else None
+
+    def _announce(self, write_id: str) -> None:
+        self._last_write.update_text(write_id)
+        self._known_write = write_id
 
     def _registered_segments(self) -> set[Segment]:
         paths = (row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return {tuple(folder.partition("=")[2] for folder in path.split("/")) for path in paths}
 
-    def _void_segments(self) -> set[Segment]:
-        unfinished = unfinished_writes(self._journal)
+    def _written_by(self, write_id: str) -> set[Segment]:
+        return {segment for segment in self._registered_segments() if segment[-1].startswith(write_id)}
+
+    def _voided_by(self, unfinished: list[UnfinishedWrite]) -> set[Segment]:
         registered = self._registered_segments() if unfinished else set()
         return {segment for segment in registered if any(write.voids(segment) for write in unfinished)}
 
+    def _void_segments(self) -> set[Segment]:
+        return self._voided_by(unfinished_writes(self._journal))
+
     def _drop(self, segments: Collection[Segment]) -> None:
-        if not segments:
-            return
-        clauses = [self._partition_clause(segment) for segment in segments]
-        if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            # Spark only unregisters an external table's partition, and the next adoption would bring its rows back.
-            nulls = ", ".join(["NULL"] * (len(self.spec.stored_columns) - len(self.spec.partition_by)))
-            for clause in clauses:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+        """Retire any number of segments with one statement, which starts no job."""
+        if segments:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._partition_clause, segments))}")
 
     def _partition_clause(self, segment: Segment) -> str:
         values = (f"{name} = {sql_text(value)}" for name, value in zip(self._levels, segment, strict=True))
         return f"PARTITION ({', '.join(values)})"
 
     def _sync_partitions(self) -> None:
+        latest = self._latest_write()
         self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self._known_write = latest
 
-    def _register(self, adopt: bool) -> None:
-        """Define the table: as a managed one in its database's folder, or as an external one over existing files."""
+    def _register(self) -> None:
+        """Define the table as a managed one, whether its folder is new or was filled by another session.
+
+        Spark refuses to create a managed table over existing files, so it is created empty and then pointed at them.
+        """
         spec = self.spec
         columns = {
             name: f"{kind} DEFAULT {spec.defaults[name]}" if name in spec.defaults else kind
             for name, kind in spec.stored_columns.items()
         }
-        location = f"LOCATION {sql_text(str(self.location))}" if adopt else ""
         self.spark.sql(f"""
             CREATE TABLE {self.name} ({ddl(columns)}, {WRITE_ID} string DEFAULT 'manual')
             USING parquet
             PARTITIONED BY ({", ".join(self._levels)})
-            {location}
             COMMENT {sql_text(spec.description)}
             TBLPROPERTIES (
                 'farehouse.bookkeeping' = '{",".join([*spec.bookkeeping, WRITE_ID])}',
                 'farehouse.clusterBy' = '{",".join(spec.cluster_by)}'
             )
         """)
-        if adopt:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(str(self.location))}")
+        if self.is_stored():
             self._sync_partitions()
+        else:
+            self.location.make_folder()

@@ -1,7 +1,7 @@
 """MERGE for plain Parquet tables, by copy on write.
 
 A first pass reads keys and versions alone and finds what the batch does to each partition. The second adds the
-batch and rewrites only the segments that lose a row to it.
+batch and rewrites only the files that lose a row to it.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.measures import sums
 from farehouse.operators.joins import can_broadcast, without_keys
 from farehouse.operators.journal import Segment
-from farehouse.operators.scratch import materialized
+from farehouse.operators.scratch import Scratch
 from farehouse.operators.tables import Partition, Table, is_among
 from farehouse.schemas import ddl
 
@@ -40,19 +40,22 @@ def upsert(
     order: Sequence[str],
     candidates: DataFrame | None = None,
     rebalance: bool = True,
+    versions: DataFrame | None = None,
 ) -> list[Change]:
     """Insert the rows with a new key, and let the others replace a stored row that is less by `order`.
 
     `rows` has one row per key. On a tie the stored row stays, so a batch can be applied twice or late.
     `candidates` is a part of the table known to hold every match; see `incremental.possible_matches`.
+    `versions` may give the rows' key, order and partition columns where these are cheaper to read than the rows.
     Rows read from a table with the same partitions need no `rebalance`.
     Gives the updates, counted per segment that they left and partition that they entered.
     """
-    if not table.partitions():
-        table.append(rows, rebalance)
-        return []
-    stored = table.read() if candidates is None else candidates
-    with materialized(_fates(table, stored, rows, key, order)) as fates:
+    with table.writing(), Scratch() as scratch:
+        if not table.partitions():
+            table.append(rows, rebalance)
+            return []
+        stored = table.read() if candidates is None else candidates
+        fates = scratch.keep(_fates(table, stored, rows if versions is None else versions, key, order))
         changes = [
             Change(None if source is None else tuple(source), tuple(target), applied, keys)
             for source, target, applied, keys in fates.groupBy("source", "target", "applied").count().collect()
@@ -111,7 +114,7 @@ def _write(table: Table, added: DataFrame, key: str, fates: DataFrame, changes:
     """Store the added rows, and the rest of each segment that loses a row to them."""
     updates = _updates(changes)
     losing, superseded_count = {update.source for update in updates}, sum(update.keys for update in updates)
-    stored = table.read().where(is_among(table.segment_values(), losing)).select(*added.columns)
+    stored = table.read().where(table.in_segments(losing)).select(*added.columns)
     kept = without_keys(stored, fates.where("applied").select(key).dropna(), superseded_count)
     if not can_broadcast(superseded_count):
         # The join has scattered these rows. After a broadcast they would still lie as their files had them.

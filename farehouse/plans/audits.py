@@ -96,6 +96,11 @@ def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.overlaps(layers_in(spark, data_dir).bronze)
 
 
+def file_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that repeat trips, each with those that first brought them; it grows only with the repeats."""
+    return deliveries.origins(layers_in(spark, data_dir).bronze)
+
+
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month of trips is after each further month of loads."""
     return deliveries.arrival_lag(layers_in(spark, data_dir).bronze)

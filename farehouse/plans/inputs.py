@@ -17,6 +17,8 @@ from farehouse.warehouse.rollback import without_withdrawn
 
 # Jobs that load in two runs give the loads stamped before this moment to the first.
 SECOND_RUN_FROM = datetime(2025, 1, 1)
+# The input tables of trips: the current layout, the archived one and the one with all values as text.
+TRIP_FEEDS = ("trip_records", "trip_records_legacy", "trip_records_text")
 
 
 class Inputs:
@@ -78,8 +80,9 @@ class Inputs:
     @cached_property
     def star(self) -> gold.Star:
         versions = silver.trip_versions(self.bronze)
-        dimensions = gold.date_rows(versions), gold.location_rows(self.silver_zones), gold.payment_rows(versions)
-        return gold.Star(gold.fact_rows(self.trips, *dimensions), *dimensions)
+        locations, payments = gold.location_rows(self.silver_zones), gold.payment_rows(versions)
+        fact = gold.fact_rows(self.trips, None, locations, payments)
+        return gold.Star(fact, gold.date_rows(versions), locations, payments)
 
 
 class StoredLayers:

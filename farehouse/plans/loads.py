@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from farehouse.operators.incremental import from_mark, stamped
 from farehouse.operators.scratch import materialize, materialized, scratch_folder
 from farehouse.operators.upsert import Change, partition_moves
-from farehouse.plans.inputs import SECOND_RUN_FROM, Inputs, new_warehouse, two_runs
+from farehouse.plans.inputs import SECOND_RUN_FROM, TRIP_FEEDS, Inputs, new_warehouse, two_runs
+from farehouse.quality.checksums import table_checksums
+from farehouse.sources.trip_files import read_trip_files
 from farehouse.sources.zone_files import parse_zone_lines, stamp_zones
 from farehouse.warehouse import bronze, drill, gold, run, silver
 from farehouse.warehouse.catalog import (
@@ -122,13 +124,25 @@ def _merge_into_fact(warehouse: Warehouse, bronze_rows: DataFrame) -> list[Chang
         return gold.upsert_trips(warehouse, trips)
 
 
-def gold_fact_trips_merge(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:
-    """Load the dimensions and merge each trip's latest record into the fact, in two incremental runs."""
+def _star_in_two_runs(spark: SparkSession, data_dir: str, split_at: datetime) -> Warehouse:
     inputs = Inputs(spark, data_dir)
     warehouse = _star_with_zones(spark, inputs)
     for rows in two_runs(inputs.bronze, split_at):
         _merge_into_fact(warehouse, rows)
-    return warehouse[FACT_TRIPS].rows()
+    return warehouse
+
+
+def gold_fact_trips_merge(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:
+    """Load the dimensions and merge each trip's latest record into the fact, in two incremental runs."""
+    return _star_in_two_runs(spark, data_dir, split_at)[FACT_TRIPS].rows()
+
+
+def gold_table_checksums(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:
+    """Row counts and checksums of the stored star's tables, to verify a copy in another engine."""
+    stored = Warehouse(spark, data_dir)
+    warehouse = stored if stored.exists() else _star_in_two_runs(spark, data_dir, split_at)
+    sums = (table_checksums(spec.name, warehouse.existing(spec).rows()) for spec in gold.STAR_TABLES)
+    return reduce(DataFrame.unionByName, sums)
 
 
 def fact_partition_moves(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_RUN_FROM) -> DataFrame:
@@ -163,3 +177,11 @@ def warehouse_restart(spark: SparkSession, data_dir: str, split_at: datetime = S
     run.run_batch(Warehouse(spark, location), "run-1", *(stamped(rows, before=split_at) for rows in tables))
     warehouse = drill.run_with_restarts(spark, location, "run-2", *(stamped(rows, since=split_at) for rows in tables))
     return run.status_by_date(warehouse)
+
+
+def warehouse_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three feeds in runs that start in the middle of each other's writes; count what is stored per date."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark, DIM_LOCATIONS)
+    gold.load_locations(warehouse[DIM_LOCATIONS], inputs.silver_zones)
+    feeds = {table: read_trip_files(spark, inputs.path(table)) for table in TRIP_FEEDS}
+    return run.status_by_date(drill.run_overlapping(spark, str(warehouse.location), feeds))

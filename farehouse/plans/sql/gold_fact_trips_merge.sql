@@ -1,3 +1,4 @@
-SELECT COLUMNS('^(trip|.*_date|.*_location|payment_type)_key$'), passenger_count, trip_distance,
-    COLUMNS('^(extra|mta_tax|.*_amount|.*_surcharge)$'), trip_duration_seconds, ingestion_ts, ingestion_date
+SELECT trip_key, pickup_date_key, dropoff_date_key, pickup_location_key, dropoff_location_key, payment_type_key,
+    passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+    congestion_surcharge, total_amount, trip_duration_seconds, ingestion_ts, ingestion_date
 FROM fact

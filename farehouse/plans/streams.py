@@ -1,15 +1,18 @@
 """The streaming jobs, run over a stored trip table until it is used up."""
 
 import re
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from farehouse import schemas
 from farehouse.operators.incremental import stamped
 from farehouse.operators.scratch import scratch_folder
-from farehouse.plans.inputs import SECOND_RUN_FROM, Inputs, new_warehouse
+from farehouse.operators.tables import sql_text
+from farehouse.plans.inputs import SECOND_RUN_FROM, TRIP_FEEDS, Inputs, new_warehouse
 from farehouse.quality.deliveries import stored_per_delivery
 from farehouse.streaming import demand, drain, ingest, monitor, revenue, watch
 from farehouse.warehouse import Warehouse, gold
@@ -19,10 +22,13 @@ from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS,
 FILES_PER_BATCH = 10_000
 
 
-def _table_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _as_pattern(spark: SparkSession, data_dir: str, table: str) -> str:
     # Spark's file source takes a folder or a pattern but not a single file; braces make the name a pattern.
-    pattern = re.sub(r"[^/]+$", r"{\g<0>}", Inputs(spark, data_dir).path("trip_records"))
-    return watch(spark, pattern, FILES_PER_BATCH)
+    return re.sub(r"[^/]+$", r"{\g<0>}", Inputs(spark, data_dir).path(table))
+
+
+def _table_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch(spark, _as_pattern(spark, data_dir, "trip_records"), FILES_PER_BATCH, schemas.DELIVERIES)
 
 
 def _stream_with_restart(
@@ -54,6 +60,16 @@ def stream_warehouse_upsert(spark: SparkSession, data_dir: str, split_at: dateti
     return warehouse[FACT_TRIPS].rows().select(*keys, "total_amount", "ingestion_ts")
 
 
+def stream_feeds_to_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the current, the archived and the all-text feed, each in its own layout, into a plain catalog table."""
+    folder, name = scratch_folder(spark, "feeds"), f"streamed_trips_{uuid.uuid4().hex}"
+    columns = schemas.ddl({"trip_id": "string"} | schemas.SOURCE | {"ingestion_ts": "timestamp_ntz"})
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(f'{folder}/trips')}")
+    feeds = [_as_pattern(spark, data_dir, table) for table in TRIP_FEEDS]
+    ingest.load_feeds(spark, feeds, name, f"{folder}/checkpoints", FILES_PER_BATCH)
+    return spark.table(name).drop("ingestion_ts")
+
+
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly pickups per zone that redeliveries and corrections do not inflate."""
     warehouse = new_warehouse(spark, demand.HOURLY_DEMAND)

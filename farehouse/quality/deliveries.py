@@ -72,28 +72,17 @@ def unmerged(bronze: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(bronze: DataFrame) -> DataFrame:
-    """The pairs of deliveries that share trips, and whether one is a copy of the other.
+def _brought(bronze: DataFrame) -> DataFrame:
+    """Each `trip` with each `delivery` that brought it, once. Deliveries compare by stamp, then by file."""
+    pairs = silver.with_key_names(bronze).select(F.struct(*TRIP_KEY_BY_TIME), F.struct("ingestion_ts", "source_file"))
+    return materialize(pairs.toDF("trip", "delivery").distinct())
 
-    Trips are never paired. They are counted per set of deliveries that brought them, so a million trips
-    sent ten times become one row. Only these sets are expanded, and each pair they give is a result row.
-    """
-    delivery_sets = materialize(
-        silver.with_key_names(bronze)
-        .groupBy(*TRIP_KEY_BY_TIME)
-        .agg(F.sort_array(F.collect_set(F.struct("ingestion_ts", "source_file"))).alias("members"))
-        .groupBy("members")
-        .agg(trip_count())
-    )
-    sizes = delivery_sets.select(F.explode("members").alias("delivery"), "trips").groupBy("delivery").sum("trips")
+
+def _described(pairs: DataFrame, brought: DataFrame) -> DataFrame:
+    """Rows (earlier, later, shared_trips) with plain columns, the later delivery's size, and whether it is a copy."""
+    sizes = brought.groupBy("delivery").count()
     return (
-        delivery_sets.select("*", F.posexplode("members").alias("position", "later"))
-        .where("position > 0")
-        .hint("rebalance", "later")
-        .select(F.explode(F.slice("members", 1, F.col("position"))).alias("earlier"), "later", "trips")
-        .groupBy("earlier", "later")
-        .agg(F.sum("trips").alias("shared_trips"))
-        .join(sizes.toDF("earlier", "earlier_trips"), "earlier")
+        pairs.join(sizes.toDF("earlier", "earlier_trips"), "earlier")
         .join(sizes.toDF("later", "later_trips"), "later")
         .select(
             F.col("earlier.source_file").alias("earlier_file"),
@@ -107,6 +96,34 @@ def overlaps(bronze: DataFrame) -> DataFrame:
     )
 
 
+def origins(bronze: DataFrame) -> DataFrame:
+    """Each delivery that repeats trips, with the deliveries that were the first to bring them.
+
+    A trip that is sent n times counts in n - 1 rows, so this is the form to run on a long history. `is_copy` says
+    that the later delivery has exactly the trips of the earlier one, all of which were new then.
+    """
+    brought = _brought(bronze)
+    firsts = brought.groupBy("trip").agg(F.min("delivery").alias("earlier"), F.count("*").alias("times"))
+    repeats = brought.join(materialize(firsts.where("times > 1")), "trip").where("delivery > earlier")
+    pairs = repeats.groupBy("earlier", F.col("delivery").alias("later")).agg(F.count("*").alias("shared_trips"))
+    return _described(pairs, brought)
+
+
+def overlaps(bronze: DataFrame) -> DataFrame:
+    """All pairs of deliveries that share trips, and whether one is a copy of the other. See also `origins`.
+
+    Trips with the same deliveries, told by a 128-bit signature, are counted and one of them stands for all. So a
+    million trips sent ten times are paired as one, and no list of deliveries is ever gathered.
+    """
+    brought = _brought(bronze)
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "delivery")) for half in range(2))).alias("signature")
+    kinds = brought.groupBy("trip").agg(signature).groupBy("signature").agg(F.min("trip").alias("trip"), trip_count())
+    members = materialize(brought.join(kinds.drop("signature"), "trip"))
+    earlier, later = members.withColumnRenamed("delivery", "earlier"), members.selectExpr("trip", "delivery AS later")
+    pairs = earlier.join(later, "trip").where("earlier < later").groupBy("earlier", "later")
+    return _described(pairs.agg(F.sum("trips").alias("shared_trips")), brought)
+
+
 def arrival_lag(bronze: DataFrame) -> DataFrame:
     """Trips per pickup month and calendar months until their first load, with the share complete by then."""
     lag = F.months_between(month_start("arrival"), month_start("pickup_datetime")).cast("bigint")

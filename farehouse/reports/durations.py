@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.measures import duration_seconds, trip_count
+from farehouse.operators.joins import broadcast_if_few
 from farehouse.operators.quantiles import exact_percentiles
+from farehouse.operators.scratch import materialize
 from farehouse.reports.zones import ROUTE
 from farehouse.schemas import TRIP_KEY
 
@@ -29,11 +31,12 @@ def route_outliers(trips: DataFrame, least_trips: int = 8, ranges: int = 3) -> D
     """Trips that lie more than `ranges` interquartile ranges beyond the quartiles of their route."""
     seconds, low, high = F.col("trip_duration_seconds"), F.col("q1_seconds"), F.col("q3_seconds")
     timed = trips.where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL")
-    timed = timed.select(*TRIP_KEY, duration_seconds().alias("trip_duration_seconds"))
+    timed = materialize(timed.select(*TRIP_KEY, duration_seconds().alias("trip_duration_seconds")))
     quartiles = exact_percentiles(timed, ROUTE, "trip_duration_seconds", {"q1_seconds": 25, "q3_seconds": 75})
+    quartiles = materialize(quartiles.where(F.col("count") >= least_trips))
     margin = ranges * (high - low)
     return (
-        timed.join(quartiles.where(F.col("count") >= least_trips), ROUTE)
+        timed.join(broadcast_if_few(quartiles, quartiles.count()), ROUTE)
         .where((seconds > high + margin) | (seconds < low - margin))
         .select(*TRIP_KEY, seconds, low, high, F.when(seconds > high, "long").otherwise("short").alias("direction"))
     )

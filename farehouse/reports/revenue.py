@@ -36,11 +36,10 @@ def by_month_and_borough(star: Star) -> DataFrame:
     """Trips, revenue and mean distance per pickup month and pickup borough."""
     distance = countable("trip_distance")
     boroughs = current_zones(star.locations).select(F.col("location_key").alias("pickup_location_key"), "borough")
-    months = star.dates.select(F.col("date_key").alias("pickup_date_key"), "year", "month")
+    year, month = F.expr("pickup_date_key DIV 10000 AS year"), F.expr("pickup_date_key DIV 100 % 100 AS month")
     return (
-        star.fact.groupBy("pickup_date_key", "pickup_location_key")
+        star.fact.groupBy(year, month, "pickup_location_key")
         .agg(trip_count(), revenue(), F.sum(distance).alias("miles"), F.count(distance).alias("measured"))
-        .join(months, "pickup_date_key", "left")
         .join(boroughs, "pickup_location_key", "left")
         .groupBy("year", "month", "borough")
         .agg(*sums("trips", "revenue"), F.try_divide(F.sum("miles"), F.sum("measured")).alias("avg_distance"))

@@ -3,8 +3,11 @@
 import uuid
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CLAIM = "claim"
+
 
 class Location:
     """A file or folder. `location / name` is a path inside it."""
@@ -31,17 +34,46 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [Location(self._spark, entry.getPath().toString()) for entry in entries]
 
-    def write_text(self, text: str) -> None:
-        """Create the file under its name only once it is complete. An existing file is an error."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def modified_at(self) -> float:
+        """Seconds since 1970 by the file system's clock, or 0 if there is no such file."""
+        try:
+            return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in str(error):
+                raise
+            return 0.0
+
+    def update_text(self, text: str) -> None:
+        """Create the file, or give it this content in place of its own."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
+
+    def write_text(self, text: str) -> None:
+        """Create the file under its name only once it is complete. An existing file is an error."""
+        draft = self._draft()
+        draft.update_text(text)
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise OSError(f"could not create {self}")
 
+    def claim(self, text: str) -> str:
+        """Offer a text for this name, and give the one that was offered first, however close the offers come.
+
+        The text travels in a folder, because renaming a folder never replaces one that has content.
+        """
+        draft = self._draft()
+        (draft / _CLAIM).update_text(text)
+        self._fs.rename(draft._path, self._path)
+        return (self / _CLAIM).read_text()
+
+    def claimed(self) -> str | None:
+        return (self / _CLAIM).read_text() if (self / _CLAIM).exists() else None
+
+    def _draft(self) -> "Location":
+        return Location(self._spark, f"{self}.{uuid.uuid4().hex}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -1,12 +1,13 @@
 """Trip files of any layout, bound to the one declared schema."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,10 +17,15 @@ from farehouse.functions.times import clock, utc_now
 from farehouse.schemas import DELIVERIES, Columns, ddl
 
 _REQUIRED = {"lpep_pickup_datetime", "lpep_dropoff_datetime"}
+# What Spark's Parquet reader converts by itself, so that files of either type can follow each other.
+_WIDENS_TO = {"int": ("bigint", "double"), "float": ("double",)}
 
 
-def conform(rows: DataFrame, columns: Columns = DELIVERIES) -> DataFrame:
-    """Bind rows to declared columns by name, in any case: convert types, add absent columns, drop others."""
+def conform(rows: DataFrame, columns: Columns = DELIVERIES, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Bind rows to declared columns by name, in any case: convert types, add absent columns, drop others.
+
+    `defaults` stand in for the nulls of some columns.
+    """
     found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
 
     def bound(name: str, wanted: str) -> Column:
@@ -28,7 +34,21 @@ def conform(rows: DataFrame, columns: Columns = DELIVERIES) -> DataFrame:
         spelling, kind = found[name]
         return coerce(F.col(spelling), kind, wanted)
 
-    return rows.select(*(bound(name, wanted).alias(name) for name, wanted in columns.items()))
+    values = {name: bound(name, wanted) for name, wanted in columns.items()}
+    values |= {name: F.coalesce(values[name], default) for name, default in (defaults or {}).items()}
+    return rows.select(*(value.alias(name) for name, value in values.items()))
+
+
+def feed_layout(spark: SparkSession, pattern: str) -> Columns:
+    """The declared columns that one of a feed's files holds in a type of its own. Empty while there is no file."""
+    try:
+        found = {name.lower(): kind for name, kind in spark.read.parquet(pattern).dtypes}
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return {}
+    declared = found.keys() & DELIVERIES.keys()
+    return {name: found[name] for name in declared if DELIVERIES[name] not in _WIDENS_TO.get(found[name], ())}
 
 
 def read_trip_files(spark: SparkSession, patterns: str | Sequence[str], loaded_at: datetime | None = None) -> DataFrame:

@@ -1,18 +1,19 @@
 """Live demand per zone, in which a trip counts once however often it is delivered.
 
 The trips seen so far can never be forgotten, so they lie in a Parquet table by pickup month, not in executor
-state. A batch reads only the months that it touches, and then adds its new trips to the stored figures.
+state. A batch reads only the months that it touches, and then adds its new trips to the stored figures of their days.
+The other figures of such a month are carried over as they are; zones and hours bound their number.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.functions.measures import duration_seconds, pickup_month, sums
+from farehouse.functions.measures import duration_seconds, pickup_date, pickup_month, sums
 from farehouse.functions.times import MINUTE, from_micros, hour_start, micros, month_start
-from farehouse.operators.incremental import literals_of
 from farehouse.operators.tables import TableSpec
 from farehouse.operators.timeline import merge_periods
 from farehouse.schemas import TRIP_KEY
@@ -46,6 +47,10 @@ def _trip_keys(deliveries: DataFrame) -> DataFrame:
     return eligible(deliveries).select(*TRIP_KEY, pickup_month())
 
 
+def _days_of(trips: DataFrame) -> list[date]:
+    return [day for (day,) in trips.select(pickup_date()).distinct().collect()]
+
+
 def _add_to_hours(warehouse: Warehouse, keys: DataFrame, batch: Batch) -> None:
     table, trips = warehouse[HOURLY_DEMAND], record_unseen(warehouse[HOURLY_LEDGER], keys, batch)
     added = trips.select(
@@ -57,8 +62,9 @@ def _add_to_hours(warehouse: Warehouse, keys: DataFrame, batch: Batch) -> None:
     )
 
     def fold(stored: DataFrame) -> DataFrame:
-        hours = stored.unionByName(added).groupBy("pickup_month", _ZONE, "hour_start")
-        return hours.agg(*sums("trips", "busy_seconds"))
+        touched = F.to_date("hour_start").isin(_days_of(trips))
+        hours = stored.where(touched).unionByName(added).groupBy("pickup_month", _ZONE, "hour_start")
+        return stored.where(~touched).unionByName(hours.agg(*sums("trips", "busy_seconds")))
 
     fold_batch(table, batch, table.partitions_of(trips), fold)
 
@@ -72,19 +78,20 @@ def hourly_demand(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def _add_to_periods(warehouse: Warehouse, gap: int, keys: DataFrame, batch: Batch) -> None:
     table, trips = warehouse[BUSY_PERIODS], record_unseen(warehouse[PERIOD_LEDGER], keys, batch)
     first, last, pickup = (micros(F.col(name)) for name in ("first_pickup", "last_pickup", "pickup_datetime"))
-    # A period is stored under the month in which it starts, and may reach into the months of the new trips.
-    reach = month_start(from_micros(first - gap)), month_start(from_micros(last + gap))
-    months = F.array(*literals_of(trips, "pickup_month")).cast("array<date>")
-    near = table.read().where(F.exists(months, lambda month: month.between(*reach)))
+    # A period is stored under the month in which it starts, and may reach into the days of the new trips.
+    reach = F.to_date(from_micros(first - gap)), F.to_date(from_micros(last + gap))
+    is_near = F.exists(F.lit(_days_of(trips)).cast("array<date>"), lambda day: day.between(*reach))
 
     def fold(stored: DataFrame) -> DataFrame:
-        pieces = stored.select(_ZONE, first, last, "trips").union(trips.select(_ZONE, pickup, pickup, F.lit(1)))
+        near = stored.where(is_near).select(_ZONE, first, last, "trips")
+        pieces = near.union(trips.select(_ZONE, pickup, pickup, F.lit(1)))
         periods = merge_periods(pieces.toDF(_ZONE, "first", "last", "events"), [_ZONE], gap)
         periods = periods.select(_ZONE, from_micros(F.col("first")), from_micros(F.col("last")), "events")
-        return periods.toDF(*BUSY_PERIODS.columns).withColumn("pickup_month", month_start("first_pickup"))
+        periods = periods.toDF(*BUSY_PERIODS.columns).withColumn("pickup_month", month_start("first_pickup"))
+        return stored.where(~is_near).unionByName(periods)
 
-    touched = table.partitions_of(near.select("pickup_month").union(trips.select("pickup_month")))
-    fold_batch(table, batch, touched, fold)
+    months = table.read().where(is_near).select("pickup_month").union(trips.select("pickup_month"))
+    fold_batch(table, batch, table.partitions_of(months), fold)
 
 
 def busy_periods(deliveries: DataFrame, warehouse: Warehouse, gap: int = 30 * MINUTE) -> DataStreamWriter:

@@ -1,17 +1,18 @@
 """The stream of arriving trip files, and what all streaming jobs share."""
 
 import json
+import math
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.times import from_micros
 from farehouse.operators.tables import Partition, Table, TableSpec
-from farehouse.schemas import DELIVERIES, ddl
-from farehouse.sources.trip_files import landing_columns
+from farehouse.schemas import DELIVERIES, Columns, ddl
+from farehouse.sources.trip_files import conform, feed_layout, landing_columns
 from farehouse.warehouse.catalog import Warehouse
 
 # Every so many batches their small files are merged, so that a long-running stream does not pile them up.
@@ -29,18 +30,25 @@ class Batch(NamedTuple):
         return self.number > 0 and self.number % BATCHES_PER_MERGE == 0
 
 
-def watch(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files in the declared schema as they appear in a folder or under a pattern.
+def batch_time() -> Column:
+    """The UTC clock of a micro-batch, which stays the same when the batch is retried."""
+    return from_micros(F.unix_micros(F.current_timestamp()))
 
-    Rows that do not say where and when they landed get their file, their position and the batch's time.
+
+def watch(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None, layout: Columns | None = None
+) -> DataFrame:
+    """One feed's Parquet files as they appear in a folder or under a pattern, converted like those of a batch load.
+
+    `layout` gives the columns whose types differ from the declared ones. By default it is read off a file that is
+    there already. Rows that do not say where and when they landed get their file, their position and the batch's time.
     """
-    reader = spark.readStream.schema(ddl(DELIVERIES))
+    reader = spark.readStream.schema(ddl(DELIVERIES | (feed_layout(spark, pattern) if layout is None else layout)))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one.
     stream = reader.option("maxFileAge", "36500d").parquet(pattern)
-    landing = landing_columns(from_micros(F.unix_micros(F.current_timestamp())))
-    return stream.withColumns({name: F.coalesce(name, value) for name, value in landing.items()})
+    return conform(stream, defaults=landing_columns(batch_time()))
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -55,14 +63,17 @@ def table_writer(
     tables: Collection[TableSpec],
     store: Callable[[DataFrame, Batch], object],
 ) -> DataStreamWriter:
-    """A writer that gives each batch's rows to `store`, which writes to `tables`."""
+    """A writer that gives each batch's rows to `store`, which writes to `tables`. A batch waits for other runs."""
     warehouse.open(*tables)
     checkpoint = warehouse.location / f"_streams/{job}"
 
     def store_batch(rows: DataFrame, number: int) -> None:
         # A new checkpoint counts from 0 again, but under a new query id, so its batches do not pass for stored ones.
         query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        store(rows, Batch(f"{job}-{query_id}-{number}", number))
+        with warehouse.lease.held(patience=math.inf):
+            for spec in tables:
+                warehouse[spec].recover()
+            store(rows, Batch(f"{job}-{query_id}-{number}", number))
 
     return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", str(checkpoint))
 

@@ -1,44 +1,66 @@
-"""Arriving files, carried into bronze or all the way to the star schema."""
+"""Arriving files, carried into bronze, all the way to the star schema, or into a catalog table of the caller's."""
 
-from functools import partial
+import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.operators.parallel import run_together
-from farehouse.operators.scratch import materialized
-from farehouse.streaming.files import Batch, table_writer
-from farehouse.warehouse import bronze, gold, maintenance, silver
+from farehouse.operators.incremental import literals_of
+from farehouse.sources.filesystem import Location
+from farehouse.streaming.files import Batch, batch_time, drain, table_writer, watch
+from farehouse.warehouse import bronze, gold, maintenance, run
 from farehouse.warehouse.catalog import DELIVERY_TABLES, SILVER_TRIPS, Warehouse
-from farehouse.warehouse.rollback import without_withdrawn
 
 
-def _store_in_bronze(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
-    return bronze.store_deliveries(warehouse, deliveries, batch.id)
+def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze") -> DataStreamWriter:
+    """Append each file to bronze exactly once, and its refused rows to quarantine. `job` tells feeds apart."""
 
+    def store(rows: DataFrame, batch: Batch) -> None:
+        bronze.store_deliveries(warehouse, rows, batch.id)
 
-def _store_in_all_layers(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
-    """Files can arrive in any order of stamp, so the upserts get the batch itself and use no high-water mark."""
-    rows = without_withdrawn(warehouse, _store_in_bronze(warehouse, deliveries, batch))
-    with materialized(silver.current_trips(rows)) as trips:
-        run_together(
-            warehouse.spark,
-            partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
-            partial(gold.upsert_trips, warehouse, trips),
-        )
-    if batch.is_merge_due:
-        maintenance.merge_small_files(warehouse)
+    return table_writer(deliveries, warehouse, job, DELIVERY_TABLES, store)
 
 
-def into_bronze(deliveries: DataFrame, warehouse: Warehouse, job: str = "bronze") -> DataStreamWriter:
-    """Append each file to bronze exactly once, and its refused rows to quarantine. `job` tells feeds apart."""
-    return table_writer(deliveries, warehouse, job, DELIVERY_TABLES, partial(_store_in_bronze, warehouse))
+def into_star(deliveries: DataFrame, warehouse: Warehouse, job: str = "star") -> DataStreamWriter:
+    """Carry each batch through all layers with `run.run_feed`, in whatever order of stamp its files arrive."""
 
+    def store(rows: DataFrame, batch: Batch) -> None:
+        run.run_feed(warehouse, batch.id, rows)
+        if batch.is_merge_due:
+            maintenance.merge_small_files(warehouse)
 
-def into_star(deliveries: DataFrame, warehouse: Warehouse, job: str = "star") -> DataStreamWriter:
-    """Append each batch to bronze, upsert it into silver, extend the dimensions and upsert the fact.
+    return table_writer(deliveries, warehouse, job, (*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES), store)
+
+
+def into_table(deliveries: DataFrame, name: str, checkpoint: str) -> DataStreamWriter:
+    """Append the valid rows, stamped with their batch's UTC time, to an existing catalog table with an ingestion_ts.
+
+    A retried batch has the same time as before, so it adds only the rows that the table lacks under that stamp.
+    """
+    target = bronze.NamedTable(deliveries.sparkSession, name)
+    last_begun = Location(deliveries.sparkSession, checkpoint) / "last_begun"
+
+    def store(rows: DataFrame, number: int) -> None:
+        if last_begun.exists() and last_begun.read_text() == str(number):
+            stored = rows.sparkSession.table(name)
+            rows = rows.exceptAll(stored.where(F.col("ingestion_ts").isin(literals_of(rows, "ingestion_ts"))))
+        else:
+            last_begun.update_text(str(number))
+        target.insert(rows)
+
+    rows = target.rows_for(deliveries.withColumn("ingestion_ts", batch_time()))
+    return rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+
+
+def load_feeds(
+    spark: SparkSession, folders: Sequence[str], name: str, checkpoints: str, files_per_batch: int | None = None
+) -> None:
+    """Stream the new files of each folder, in that feed's own layout, into the table `name`, and stop.
 
-    This lifts the high-water marks, so finish any batch run on the warehouse before starting it.
+    The feeds take turns, since a plain table has one writer at a time. `checkpoints` remembers their finished files.
     """
-    tables = (*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
-    return table_writer(deliveries, warehouse, job, tables, partial(_store_in_all_layers, warehouse))
+    for folder in folders:
+        checkpoint = f"{checkpoints}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        drain(into_table(watch(spark, folder, files_per_batch), name, checkpoint))

@@ -14,7 +14,7 @@ from farehouse.operators.joins import join_null_safe
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.reports.zones import with_borough
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_KEY_COLUMNS
-from farehouse.streaming.files import Batch, table_writer
+from farehouse.streaming.files import Batch, fold_batch, table_writer
 from farehouse.streaming.ledger import ledger_spec, record, record_unseen, with_earlier_entries
 from farehouse.warehouse.bronze import has_possible_times
 from farehouse.warehouse.catalog import Warehouse
@@ -27,6 +27,16 @@ BOROUGH_REVENUE = TableSpec(
     {"pickup_month": "date", "borough": "string", "trips": "bigint", "revenue": "double"},
     partition_by=("pickup_month",),
 )
+# A replaced amount is cancelled by counting it out here. Subtracting it from a sum would not do: an absurd total has by
+# then swallowed the digits of all that were added to it.
+AMOUNT_COUNTS = TableSpec(
+    "silver",
+    "borough_revenue_amounts",
+    "How many current trips have each amount, per pickup month and borough",
+    {"pickup_month": "date", "borough": "string", "amount": "double", "trips": "bigint"},
+    bookkeeping={"batch_id": "string"},
+    partition_by=("pickup_month",),
+)
 REVENUE_LEDGER = ledger_spec(
     "borough_revenue_trips",
     "Each version of a trip that counted as revenue, with the amount that it replaced",
@@ -57,29 +67,24 @@ def _newer_versions(ledger: Table, versions: DataFrame) -> DataFrame:
     )
 
 
-def _borough_totals(entries: DataFrame, zones: DataFrame) -> DataFrame:
-    """What ledger entries add up to.
-
-    A replaced amount is cancelled by counting it out. Subtracting it would not do: an absurd total has by then
-    swallowed the digits of all that were added to it.
-    """
+def _count_amounts(zones: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored counts with each entry's amount counted in, and the one that it replaces counted out."""
     signed = F.stack(F.lit(2), "amount", F.lit(1), "replaced", F.lit(-1)).alias("amount", "trips")
-    return (
-        with_borough(entries, zones)
-        .select("pickup_month", "borough", signed)
-        .dropna(subset="amount")
-        .groupBy("pickup_month", "borough", "amount")
-        .agg(*sums("trips"))
-        .groupBy("pickup_month", "borough")
-        .agg(*sums("trips"), F.sum(F.col("trips") * F.col("amount")).alias("revenue"))
-    )
+    changes = with_borough(entries, zones).select("pickup_month", "borough", signed).dropna(subset="amount")
+    counts = stored.unionByName(changes).groupBy("pickup_month", "borough", "amount").agg(*sums("trips"))
+    return counts.where("trips > 0")
 
 
 def _add_revenue(warehouse: Warehouse, zones: DataFrame, versions: DataFrame, batch: Batch) -> None:
-    table, ledger = warehouse[BOROUGH_REVENUE], warehouse[REVENUE_LEDGER]
+    table, counts, ledger = warehouse[BOROUGH_REVENUE], warehouse[AMOUNT_COUNTS], warehouse[REVENUE_LEDGER]
     added = record(ledger, _newer_versions(ledger, versions), batch)
+    if not counts.partitions():
+        added = ledger.read()
     if months := table.partitions_of(added):
-        table.rewrite(months, lambda _: _borough_totals(ledger.read().where(table.within(months)), zones))
+        fold_batch(counts, batch, months, partial(_count_amounts, zones, added))
+        boroughs = counts.read().where(counts.within(months)).groupBy("pickup_month", "borough")
+        totals = boroughs.agg(*sums("trips"), F.sum(F.col("trips") * F.col("amount")).alias("revenue"))
+        table.rewrite(months, lambda _: totals)
 
 
 def borough_revenue(deliveries: DataFrame, warehouse: Warehouse, zones: DataFrame) -> DataStreamWriter:
@@ -89,8 +94,8 @@ def borough_revenue(deliveries: DataFrame, warehouse: Warehouse, zones: DataFram
     """
     amount = F.zeroifnull(countable("total_amount")).alias("amount")
     versions = eligible(deliveries).select(*TRIP_KEY, pickup_month(), *ARRIVAL_ORDER, amount)
-    store = partial(_add_revenue, warehouse, zones)
-    return table_writer(versions, warehouse, "borough_revenue", (REVENUE_LEDGER, BOROUGH_REVENUE), store)
+    tables = REVENUE_LEDGER, AMOUNT_COUNTS, BOROUGH_REVENUE
+    return table_writer(versions, warehouse, "borough_revenue", tables, partial(_add_revenue, warehouse, zones))
 
 
 def _pairs(charges: DataFrame, reversals: DataFrame, reach: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Bronze: every delivered record whose times are possible, with a trip id and otherwise unchanged.
 
-A batch that has an id is stored once, however often it is sent. Without an id every call appends.
+A batch that has an id is stored once, however often it is sent, and other rows under that id are refused. Without an
+id every call appends.
 """
 
 import uuid
@@ -8,17 +9,16 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.codes import UNKNOWN
 from farehouse.functions.keys import trip_id
 from farehouse.operators.parallel import run_together
-from farehouse.operators.sizing import rebalance_if_small
 from farehouse.operators.tables import Table
-from farehouse.schemas import TRIP_KEY_NAMES
-from farehouse.sources.trip_files import read_trip_files
-from farehouse.warehouse.catalog import BRONZE_TRIPS, REJECTED_TRIPS, Warehouse
+from farehouse.schemas import SOURCE, TRIP_KEY_NAMES, ZONE_TEXTS
+from farehouse.sources.trip_files import conform, read_trip_files
+from farehouse.warehouse.catalog import BRONZE_TRIPS, REJECTED_TRIPS, MissingTable, Warehouse, exclusive
 
 
 def has_possible_times() -> Column:
@@ -47,28 +47,32 @@ def rejected(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~has_possible_times()).withColumn("reason", reason)
 
 
+def _identified(deliveries: DataFrame) -> DataFrame:
+    return accepted(deliveries).withColumn("trip_id", trip_id(*TRIP_KEY_NAMES))
+
+
 def append_trips(table: Table, deliveries: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Append the accepted deliveries to the bronze table and give the batch's stored rows.
 
-    A large delivery goes from the scan to the table in one stage, without a shuffle.
+    The rows go from the scan to the table in one stage, without a shuffle.
     """
-    deliveries = deliveries.withColumn("ingestion_date", F.to_date("ingestion_ts"))
-    rows = accepted(rebalance_if_small(deliveries, "ingestion_date")).withColumn("trip_id", trip_id(*TRIP_KEY_NAMES))
-    return table.append_once(batch_id or _new_batch_id(), rows, rebalance=False)
+    return table.append_once(batch_id or _new_batch_id(), _identified(deliveries), rebalance=False, content=SOURCE)
 
 
 def append_rejects(table: Table, deliveries: DataFrame, batch_id: str | None = None) -> None:
     """Append the refused deliveries to the quarantine table."""
-    table.append_once(batch_id or _new_batch_id(), rejected(deliveries))
+    table.append_once(batch_id or _new_batch_id(), rejected(deliveries), content=SOURCE)
 
 
 def append_zones(table: Table, zones: DataFrame, batch_id: str | None = None) -> None:
     """Append stamped zone rows to the bronze zone table."""
-    table.append_once(batch_id or _new_batch_id(), zones)
+    table.append_once(batch_id or _new_batch_id(), zones, content=("locationid", *ZONE_TEXTS))
 
 
-def store_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_id: str) -> DataFrame:
+@exclusive
+def store_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Store every delivered row, in bronze or in quarantine. Gives the batch's bronze rows."""
+    batch_id = batch_id or _new_batch_id()
     stored, _ = run_together(
         warehouse.spark,
         partial(append_trips, warehouse[BRONZE_TRIPS], deliveries, batch_id),
@@ -77,11 +81,47 @@ def store_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_id: str)
     return stored
 
 
+class NamedTable:
+    """A catalog table of the caller's as the target of a load. It is never created or redefined."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        if not spark.catalog.tableExists(name):
+            raise MissingTable(f"there is no table {name}")
+        self.spark = spark
+        self.name = name
+
+    def rows_for(self, deliveries: DataFrame) -> DataFrame:
+        """The accepted deliveries in the table's columns, matched by name in any case. Others of its are left null."""
+        columns = {name.lower(): kind for name, kind in self.spark.table(self.name).dtypes}
+        return conform(_identified(deliveries), columns)
+
+    def insert(self, rows: DataFrame) -> None:
+        rows.write.insertInto(self.name)
+        # A stream writes through a session of its own, which does not tell this one about new files.
+        self.spark.catalog.refreshTable(self.name)
+
+
 def load_trip_files(
-    patterns: str | Sequence[str], table: Table, batch_id: str | None = None, loaded_at: datetime | None = None
+    patterns: str | Sequence[str],
+    target: Warehouse | Table | NamedTable,
+    batch_id: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> None:
-    """Append the valid rows of Parquet trip files to the bronze table. A missing table is an error."""
-    append_trips(table, read_trip_files(table.spark, patterns, loaded_at), batch_id)
+    """Append the valid rows of Parquet trip files to an existing table. A missing one is an error.
+
+    A warehouse takes them into its bronze table and the refused rows into quarantine. A single table takes only the
+    valid ones, and a `NamedTable` has no place for a batch id.
+    """
+    deliveries = read_trip_files(target.spark, patterns, loaded_at)
+    if isinstance(target, Warehouse):
+        target.existing(BRONZE_TRIPS)
+        store_deliveries(target.create(REJECTED_TRIPS), deliveries, batch_id)
+    elif isinstance(target, Table):
+        append_trips(target, deliveries, batch_id)
+    elif batch_id:
+        raise ValueError(f"{target.name} cannot remember batch ids")
+    else:
+        target.insert(target.rows_for(deliveries))
 
 
 def _new_batch_id() -> str:

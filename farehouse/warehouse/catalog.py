@@ -2,7 +2,9 @@
 
 import hashlib
 import re
-from functools import partial, reduce
+from collections.abc import Callable
+from contextlib import nullcontext, suppress
+from functools import partial, reduce, wraps
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -10,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse import schemas
+from farehouse.operators.lease import DEFAULT_PATIENCE, Busy, Lease
 from farehouse.operators.parallel import run_together
-from farehouse.operators.tables import Table, TableSpec, sql_text
+from farehouse.operators.tables import CATALOG_FOLDER, Table, TableSpec, sql_text
 from farehouse.sources.filesystem import Location
 
 LAYERS = {
@@ -90,12 +93,15 @@ class Warehouse:
     """Tables stored under `location`, registered in the databases <name>_bronze, <name>_silver and <name>_gold.
 
     The files are the whole state: a session whose catalog has never seen them registers them with `create`.
-    `warehouse[spec]` gives a table.
+    `warehouse[spec]` gives a table. A run that finds another one writing waits `patience` seconds, then raises Busy.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Path, name: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str | Path, name: str | None = None, patience: float = DEFAULT_PATIENCE
+    ):
         self.spark = spark
         self.location = Location(spark, location)
+        self.lease = Lease(self.location / "_leases", patience)
         self.name = name or f"trips_{hashlib.sha256(str(self.location).encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"a warehouse name consists of lower-case letters, digits and '_', got {name!r}")
@@ -103,9 +109,14 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, spec, self.database(spec.layer), self.location / spec.layer)
+            database, folder = self.database(spec.layer), self.location / spec.layer
+            self._tables[spec.name] = self.table_type(spec)(self.spark, spec, database, folder, self.lease)
         return self._tables[spec.name]
 
+    def table_type(self, spec: TableSpec) -> Callable[..., Table]:
+        """What makes a table. The drills put their own in its place."""
+        return Table
+
     def database(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 
@@ -118,14 +129,15 @@ class Warehouse:
         specs = specs or TABLES
         for layer in {spec.layer for spec in specs}:
             self._create_layer(layer)
-        run_together(self.spark, *(partial(self[spec].create, replace) for spec in specs))
+        with self.lease.held() if replace else nullcontext():
+            run_together(self.spark, *(partial(self[spec].create, replace) for spec in specs))
         return self
 
     def open(self, *specs: TableSpec) -> "Warehouse":
-        """Get tables ready for writing: create those that are absent and tidy up after writes that stopped midway."""
+        """Create the tables that are absent and, unless another run is writing, tidy up after stopped writes."""
         self.create(*specs)
-        for spec in specs or TABLES:
-            self[spec].recover()
+        with suppress(Busy), self.lease.held(patience=0):
+            run_together(self.spark, *(self[spec].recover for spec in specs or TABLES))
         return self
 
     def existing(self, spec: TableSpec) -> Table:
@@ -139,7 +151,7 @@ class Warehouse:
         return reduce(DataFrame.unionByName, (self._describe(self[spec]) for spec in TABLES))
 
     def _create_layer(self, layer: str) -> None:
-        database, folder = self.database(layer), str(self.location / layer)
+        database, folder = self.database(layer), str(self.location / layer / CATALOG_FOLDER)
         if not self.spark.catalog.databaseExists(database):
             described = f"COMMENT {sql_text(LAYERS[layer])} LOCATION {sql_text(folder)}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {described}")
@@ -155,3 +167,14 @@ class Warehouse:
             F.lit(len(declared)).cast("bigint").alias("column_count"),
             F.count("*").alias("row_count"),
         )
+
+
+def exclusive(job: Callable) -> Callable:
+    """Make a job, whose first argument is a warehouse, hold that warehouse's lease from its first read to its end."""
+
+    @wraps(job)
+    def holding(warehouse: Warehouse, *arguments, **options):
+        with warehouse.lease.held():
+            return job(warehouse, *arguments, **options)
+
+    return holding

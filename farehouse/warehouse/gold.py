@@ -15,7 +15,15 @@ from farehouse.operators.incremental import after_mark, from_mark, possible_matc
 from farehouse.operators.parallel import run_together
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import Change, upsert
-from farehouse.warehouse.catalog import DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS, FACT_TRIPS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse.catalog import (
+    DIM_DATE,
+    DIM_LOCATIONS,
+    DIM_PAYMENTS,
+    FACT_TRIPS,
+    SILVER_TRIPS,
+    Warehouse,
+    exclusive,
+)
 
 STAR_TABLES = (FACT_TRIPS, DIM_DATE, DIM_LOCATIONS, DIM_PAYMENTS)
 
@@ -66,18 +74,24 @@ def _with_key(trips: DataFrame, keys: DataFrame, value: Column, name: str) -> Da
     return trips.join(keys.toDF("_natural", name), value == F.col("_natural"), "left").drop("_natural")
 
 
-def fact_rows(trips: DataFrame, dates: DataFrame, locations: DataFrame, payments: DataFrame) -> DataFrame:
+def _with_date_key(trips: DataFrame, dates: DataFrame | None, day: Column, name: str) -> DataFrame:
+    if dates is None:
+        return trips.withColumn(name, date_key(day))
+    return _with_key(trips, F.broadcast(dates.groupBy("full_date").agg(F.max("date_key"))), day, name)
+
+
+def fact_rows(trips: DataFrame, dates: DataFrame | None, locations: DataFrame, payments: DataFrame) -> DataFrame:
     """Silver rows as fact rows.
 
     Each dimension is reduced to one key per value: a zone listed in many loads then multiplies no trip, and
     Spark drops the joins whose keys a query does not use. Dates are bounded by the calendar and payments by
     their five labels, so both are broadcast. Zones are broadcast only if Spark finds them small enough.
+    Pass no `dates` for a dimension that is derived from these very trips: it has every date, so no lookup is needed.
     """
-    date_keys = F.broadcast(dates.groupBy("full_date").agg(F.max("date_key")))
     payment_keys = F.broadcast(payments.groupBy("payment_type").agg(F.max("payment_key")))
     zone_keys = locations.groupBy("location_id").agg(F.max("location_key"))
     for end in ("pickup", "dropoff"):
-        trips = _with_key(trips, date_keys, F.to_date(f"{end}_datetime"), f"{end}_date_key")
+        trips = _with_date_key(trips, dates, F.to_date(f"{end}_datetime"), f"{end}_date_key")
         trips = _with_key(trips, zone_keys, F.col(f"{end}_location_id"), f"{end}_location_key")
     trips = _with_key(trips, payment_keys, F.col("payment_type"), "payment_type_key")
     derived = {"trip_key": F.col("trip_id"), "trip_duration_seconds": duration_seconds()}
@@ -86,19 +100,23 @@ def fact_rows(trips: DataFrame, dates: DataFrame, locations: DataFrame, payments
 
 def load_locations(table: Table, zones: DataFrame) -> None:
     """Append the silver zone rows that are newer than any in the dimension."""
-    table.append(location_rows(after_mark(zones, table)))
+    with table.writing():
+        table.append(location_rows(after_mark(zones, table)))
 
 
 def load_payments(table: Table, trips: DataFrame) -> None:
     """Append the payment labels of `trips` that the dimension lacks."""
-    table.append(payment_rows(trips).join(table.read(), "payment_type", "left_anti"))
+    with table.writing():
+        table.append(payment_rows(trips).join(table.read(), "payment_type", "left_anti"))
 
 
 def load_dates(table: Table, trips: DataFrame) -> None:
     """Append the dates of `trips` that the dimension lacks."""
-    table.append(date_rows(trips).join(table.read(), "full_date", "left_anti"))
+    with table.writing():
+        table.append(date_rows(trips).join(table.read(), "full_date", "left_anti"))
 
 
+@exclusive
 def extend_dimensions(warehouse: Warehouse, trips: DataFrame) -> None:
     run_together(
         warehouse.spark,
@@ -113,6 +131,7 @@ def keyed_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return fact_rows(trips, star.dates, star.locations, star.payments)
 
 
+@exclusive
 def upsert_trips(warehouse: Warehouse, trips: DataFrame, rebalance: bool = True) -> list[Change]:
     """Bring silver rows of any age, one per trip, into the star: first their dates and labels, then the fact."""
     fact, keys = warehouse[FACT_TRIPS], trips.withColumnRenamed("trip_id", "trip_key")
@@ -124,6 +143,7 @@ def upsert_trips(warehouse: Warehouse, trips: DataFrame, rebalance: bool = True)
     return upsert(fact, keyed_trips(warehouse, trips), "trip_key", schemas.ARRIVAL_ORDER, candidates, rebalance)
 
 
+@exclusive
 def merge_trips(warehouse: Warehouse) -> list[Change]:
     """Merge the stored silver rows stamped at or after the fact's high-water mark.
 

@@ -9,8 +9,8 @@ from farehouse.operators.tables import Table
 from farehouse.operators.upsert import upsert
 from farehouse.operators.versions import latest_per_key
 from farehouse.schemas import ARRIVAL_ORDER, TRIP_CONTENT
-from farehouse.warehouse import gold, silver
-from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, SILVER_TRIPS, Warehouse
+from farehouse.warehouse import copies, gold, silver
+from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, SILVER_TRIPS, Warehouse, exclusive
 from farehouse.warehouse.rollback import is_withdrawn
 
 _ENDS = ("pickup", "dropoff")
@@ -35,6 +35,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     return actions
 
 
+@exclusive
 def repair_location_keys(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Fill the fact's null location keys whose zones have been listed since; no other value changes.
 
@@ -69,6 +70,7 @@ def repair_location_keys(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return repairs.drop("ingestion_date").withColumnsRenamed({f"{end}_found": f"{end}_location_key" for end in _ENDS})
 
 
+@exclusive
 def resync_fact(warehouse: Warehouse) -> DataFrame:
     """Rebuild the fact partitions that no longer mirror silver, as after a backfill or a rollback.
 
@@ -96,18 +98,21 @@ def resync_fact(warehouse: Warehouse) -> DataFrame:
     return differing
 
 
+@exclusive
 def merge_small_files(warehouse: Warehouse, most_writes: int = 20) -> None:
     """Rewrite the partitions of silver and the star that are made up of more than `most_writes` separate writes."""
     for spec in (SILVER_TRIPS, *gold.STAR_TABLES):
         warehouse.existing(spec).consolidate(most_writes)
 
 
+@exclusive
 def compact_bronze(warehouse: Warehouse) -> None:
     """Of bronze rows that are equal in all source columns keep only the last; silver is not affected by this.
 
     A first pass over 8-byte hashes finds the partitions that hold a copy, and only these are rewritten.
     The rewrite compares the values themselves, so a hash collision costs time but never a row. A copy in a
-    withdrawn load does not stand in for one in a load that counts.
+    withdrawn load does not stand in for one in a load that counts. Where and when each removed copy landed is noted
+    first, so that a later rollback can bring it back.
     """
     table = warehouse.open(BRONZE_TRIPS)[BRONZE_TRIPS]
     content, withdrawn = ["trip_id", *TRIP_CONTENT, "withdrawn"], is_withdrawn(warehouse)
@@ -124,4 +129,8 @@ def compact_bronze(warehouse: Warehouse) -> None:
         return latest_per_key(stored.withColumn("withdrawn", withdrawn), content, ARRIVAL_ORDER)
 
     if partitions := table.partitions_of(repeated):
+        landings = table.read().where(table.within(partitions)).withColumn("content", copies.content())
+        landings = landings.select(*copies.REMOVED_COPIES.columns, withdrawn.alias("withdrawn"))
+        staying = latest_per_key(landings, ["trip_id", "content", "withdrawn"], ARRIVAL_ORDER)
+        copies.remember(warehouse, landings.subtract(staying))
         table.rewrite(partitions, without_copies)

@@ -11,7 +11,7 @@ from farehouse.operators.scratch import materialize
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.operators.upsert import upsert
 from farehouse.warehouse import gold, silver
-from farehouse.warehouse.catalog import SILVER_TRIPS, SILVER_ZONES, Warehouse
+from farehouse.warehouse.catalog import SILVER_TRIPS, SILVER_ZONES, Warehouse, exclusive
 
 CURRENT_LOCATIONS = TableSpec(
     "gold",
@@ -59,8 +59,8 @@ def refresh_current_locations(table: Table, zones: DataFrame) -> None:
 def refresh_daily_summary(table: Table, trips: DataFrame, revised: DataFrame | None = None) -> None:
     """Recount, from the silver rows `trips`, the pickup dates on which a trip is new or has changed.
 
-    These are the dates of trips stamped at or after the summary's own high-water mark. A backfill or a rollback
-    changes trips below the mark; pass those as `revised`.
+    These are the dates of trips stamped at or after the summary's own high-water mark. A late feed, a backfill or
+    a rollback changes trips below the mark, and passes those as `revised`.
     """
     changed = from_mark(trips, table).select(pickup_date())
     if revised is not None:
@@ -78,6 +78,12 @@ def refresh_daily_summary(table: Table, trips: DataFrame, revised: DataFrame | N
     table.rewrite(partitions, lambda stored: stored.join(dates, "pickup_date", "left_anti").unionByName(recounted))
 
 
+def revise_daily_summary(warehouse: Warehouse, revised: DataFrame) -> None:
+    """Bring the summary up to date, if the warehouse keeps one, after a change to trips of any age."""
+    if warehouse[DAILY_SUMMARY].is_stored():
+        refresh_daily_summary(warehouse.open(DAILY_SUMMARY)[DAILY_SUMMARY], warehouse[SILVER_TRIPS].read(), revised)
+
+
 def wide_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Silver trips with zone names and calendar fields resolved. `zones` has one row per id."""
     for end in ("pickup", "dropoff"):
@@ -92,10 +98,12 @@ def export_wide_trips(table: Table, trips: DataFrame, zones: DataFrame) -> None:
     table.overwrite(wide_trips(trips, zones))
 
 
+@exclusive
 def refresh_all(warehouse: Warehouse) -> None:
     """Bring the three marts up to date with the stored silver tables."""
-    trips, zones = warehouse.existing(SILVER_TRIPS).read(), warehouse.existing(SILVER_ZONES).read()
-    warehouse.create(*MARTS)
+    sources = warehouse.existing(SILVER_TRIPS), warehouse.existing(SILVER_ZONES)
+    warehouse.open(SILVER_TRIPS, SILVER_ZONES, *MARTS)
+    trips, zones = (table.read() for table in sources)
     refresh_current_locations(warehouse[CURRENT_LOCATIONS], zones)
     refresh_daily_summary(warehouse[DAILY_SUMMARY], trips)
     export_wide_trips(warehouse[WIDE_TRIPS], trips, warehouse[CURRENT_LOCATIONS].rows())

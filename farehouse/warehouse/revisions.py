@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from farehouse.operators.incremental import stamped
-from farehouse.warehouse import bronze, maintenance, marts, rollback, run, silver
-from farehouse.warehouse.catalog import BRONZE_TRIPS, DELIVERY_TABLES, SILVER_TRIPS, Warehouse
+from farehouse.warehouse import bronze, copies, maintenance, marts, rollback, run, silver
+from farehouse.warehouse.catalog import BRONZE_TRIPS, DELIVERY_TABLES, SILVER_TRIPS, Warehouse, exclusive
 
 
+@exclusive
 def add_archive(warehouse: Warehouse, batch_id: str, deliveries: DataFrame) -> DataFrame:
     """Load deliveries whose stamps may lie below the high-water marks. Gives the fact's rebuilt partitions."""
     warehouse.open(*DELIVERY_TABLES, SILVER_TRIPS)
@@ -21,6 +22,7 @@ def add_archive(warehouse: Warehouse, batch_id: str, deliveries: DataFrame) -> D
     return _carry_into_gold(warehouse, archive)
 
 
+@exclusive
 def withdraw(warehouse: Warehouse, since: datetime, before: datetime) -> DataFrame:
     """Take the loads stamped from `since` to just before `before` out of silver and gold.
 
@@ -30,11 +32,10 @@ def withdraw(warehouse: Warehouse, since: datetime, before: datetime) -> DataFra
     run.refresh_silver(warehouse)
     rows = warehouse[BRONZE_TRIPS].read()
     rollback.withdraw_loads(warehouse, rows, since, before)
-    return _carry_into_gold(warehouse, stamped(rows, since, before))
+    withdrawn = stamped(copies.with_removed_copies(warehouse, stamped(rows, since)), since, before)
+    return _carry_into_gold(warehouse, withdrawn)
 
 
 def _carry_into_gold(warehouse: Warehouse, revised_bronze: DataFrame) -> DataFrame:
-    if warehouse[marts.DAILY_SUMMARY].is_stored():
-        summary, trips = warehouse.existing(marts.DAILY_SUMMARY), warehouse[SILVER_TRIPS].read()
-        marts.refresh_daily_summary(summary, trips, revised=silver.trip_versions(revised_bronze))
+    marts.revise_daily_summary(warehouse, silver.trip_versions(revised_bronze))
     return maintenance.resync_fact(warehouse)

@@ -13,9 +13,10 @@ from farehouse.operators.joins import join_null_safe
 from farehouse.operators.scratch import materialize
 from farehouse.operators.tables import TableSpec
 from farehouse.operators.versions import latest_per_key
-from farehouse.schemas import ARRIVAL_ORDER, TRIP_KEY
+from farehouse.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIP_KEY_NAMES
 from farehouse.warehouse import silver
-from farehouse.warehouse.catalog import SILVER_TRIPS, Warehouse
+from farehouse.warehouse.catalog import SILVER_TRIPS, Warehouse, exclusive
+from farehouse.warehouse.copies import with_removed_copies
 
 WITHDRAWALS = TableSpec(
     "silver",
@@ -31,7 +32,7 @@ def _in_period(since: datetime, before: datetime) -> Column:
 
 def is_withdrawn(warehouse: Warehouse) -> Column:
     """Whether a row is stamped within a withdrawn period, of which there is one per rollback."""
-    periods = warehouse.existing(WITHDRAWALS).rows().collect() if warehouse[WITHDRAWALS].is_stored() else []
+    periods = warehouse.open(WITHDRAWALS)[WITHDRAWALS].rows().collect() if warehouse[WITHDRAWALS].is_stored() else []
     return reduce(or_, (_in_period(since, before) for since, before in periods), F.lit(False))
 
 
@@ -45,11 +46,12 @@ def _record_withdrawal(warehouse: Warehouse, since: datetime, before: datetime)
     table.append(period.join(table.read(), ["since", "before"], "left_anti"))
 
 
+@exclusive
 def withdraw_loads(warehouse: Warehouse, bronze: DataFrame, since: datetime, before: datetime) -> DataFrame:
     """Make silver what it would be without the loads stamped from `since` to just before `before`.
 
-    Each trip stored from such a load gets its last other version in `bronze` back, or is deleted if it has
-    none. Gives one row per such trip. `revisions.withdraw` also carries the change on to gold.
+    Each trip stored from such a load gets its last other version in `bronze` back, even one that compaction has
+    removed, or is deleted if it has none. Gives one row per such trip. `revisions.withdraw` carries this on to gold.
     """
     table = warehouse.open(SILVER_TRIPS, WITHDRAWALS)[SILVER_TRIPS]
     _record_withdrawal(warehouse, since, before)
@@ -59,8 +61,10 @@ def withdraw_loads(warehouse: Warehouse, bronze: DataFrame, since: datetime, bef
         )
     )
     months = literals_of(withdrawn, "pickup_month")
-    remaining = without_withdrawn(warehouse, bronze).where(month_start("lpep_pickup_datetime").isin(months))
-    versions = join_null_safe(silver.trip_versions(remaining), withdrawn.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    in_months = bronze.where(month_start("lpep_pickup_datetime").isin(months))
+    keys = withdrawn.select(*TRIP_KEY).toDF(*TRIP_KEY_NAMES)
+    delivered = with_removed_copies(warehouse, join_null_safe(in_months, keys, keys.columns, "left_semi"))
+    versions = silver.trip_versions(without_withdrawn(warehouse, delivered))
     restored = materialize(latest_per_key(versions, ["trip_id"], ARRIVAL_ORDER))
     if months:
         outside = ~_in_period(since, before)

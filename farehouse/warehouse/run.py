@@ -11,17 +11,20 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.measures import revenue
+from farehouse.functions.measures import revenue, sums, trip_count
 from farehouse.functions.times import utc_now
-from farehouse.operators.incremental import stamped
+from farehouse.operators.incremental import high_water_mark, stamped
+from farehouse.operators.lease import DEFAULT_PATIENCE
 from farehouse.operators.parallel import run_together
+from farehouse.operators.scratch import materialized
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.sources.trip_files import read_trip_files
 from farehouse.sources.zone_files import read_zone_files
-from farehouse.warehouse import bronze, gold, silver
+from farehouse.warehouse import bronze, gold, marts, silver
 from farehouse.warehouse.catalog import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
+    DELIVERY_TABLES,
     DIM_LOCATIONS,
     FACT_TRIPS,
     LAYERS,
@@ -30,10 +33,12 @@ from farehouse.warehouse.catalog import (
     SILVER_ZONES,
     TABLES,
     Warehouse,
+    exclusive,
 )
 from farehouse.warehouse.rollback import without_withdrawn
 
 
+@exclusive
 def load_bronze(warehouse: Warehouse, batch_id: str, deliveries: DataFrame | None, zones: DataFrame | None) -> None:
     loads = []
     if deliveries is not None:
@@ -53,6 +58,7 @@ def refresh_silver(warehouse: Warehouse) -> None:
     silver.merge_trips(warehouse[SILVER_TRIPS], without_withdrawn(warehouse, warehouse[BRONZE_TRIPS].read()))
 
 
+@exclusive
 def run_batch(
     warehouse: Warehouse,
     batch_id: str,
@@ -74,6 +80,32 @@ def run_batch(
         gold.merge_trips(warehouse)
 
 
+@exclusive
+def run_feed(warehouse: Warehouse, batch_id: str, deliveries: DataFrame) -> None:
+    """Carry deliveries of any age through bronze, silver, the star and, if it is stored, the daily summary.
+
+    The upserts get the batch itself and use no high-water mark, so feeds can be run in any order. They do lift the
+    marks, so loads that a `run_batch` has left short of gold are carried on first.
+    """
+    warehouse.open(*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
+    _catch_up(warehouse)
+    rows = without_withdrawn(warehouse, bronze.store_deliveries(warehouse, deliveries, batch_id))
+    with materialized(silver.current_trips(rows)) as trips:
+        run_together(
+            warehouse.spark,
+            partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
+            partial(gold.upsert_trips, warehouse, trips),
+        )
+        marts.revise_daily_summary(warehouse, trips)
+
+
+def _catch_up(warehouse: Warehouse) -> None:
+    marks = (partial(high_water_mark, warehouse[spec]) for spec in (BRONZE_TRIPS, SILVER_TRIPS, FACT_TRIPS))
+    if len(set(run_together(warehouse.spark, *marks))) > 1:
+        refresh_silver(warehouse)
+        gold.merge_trips(warehouse)
+
+
 def run_files(
     spark: SparkSession,
     location: str,
@@ -83,9 +115,10 @@ def run_files(
     since: datetime | None = None,
     before: datetime | None = None,
     name: str | None = None,
+    patience: float = DEFAULT_PATIENCE,
 ) -> Warehouse:
     """Run the warehouse at `location` on files. `since` and `before` pick loads from files that carry stamps."""
-    warehouse, now = Warehouse(spark, location, name), utc_now()
+    warehouse, now = Warehouse(spark, location, name, patience), utc_now()
     deliveries = stamped(read_trip_files(spark, trip_files, now), since, before) if trip_files else None
     zones = stamped(read_zone_files(spark, zone_files, now), since, before) if zone_files else None
     run_batch(warehouse, batch_id, deliveries, zones)
@@ -121,3 +154,14 @@ def status_by_date(warehouse: Warehouse) -> DataFrame:
         .join(per_date(FACT_TRIPS, "fact_rows", revenue()), "ingestion_date", "left")
         .fillna(0)
     )
+
+
+def status_by_month(warehouse: Warehouse) -> DataFrame:
+    """Trips and revenue per pickup month as silver, the fact and the daily summary each have them. They must agree."""
+
+    def per_month(spec: TableSpec, *measures: Column) -> DataFrame:
+        rows = warehouse.existing(spec).read()
+        return rows.groupBy(F.lit(spec.name).alias("table_name"), "pickup_month").agg(*measures)
+
+    counted = (per_month(spec, trip_count(), revenue()) for spec in (SILVER_TRIPS, FACT_TRIPS))
+    return reduce(DataFrame.unionByName, counted, per_month(marts.DAILY_SUMMARY, *sums("trips", "revenue")))

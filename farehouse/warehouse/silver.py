@@ -11,6 +11,7 @@ from farehouse.functions.measures import unless_negative
 from farehouse.functions.parsing import trimmed
 from farehouse.functions.times import month_start
 from farehouse.operators.incremental import after_mark, from_mark, possible_matches
+from farehouse.operators.scratch import materialized
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import upsert
 from farehouse.operators.versions import latest_per_key
@@ -101,11 +102,18 @@ def upsert_trips(table: Table, trips: DataFrame) -> None:
 
 
 def merge_trips(table: Table, bronze: DataFrame) -> None:
-    """Merge the bronze rows stamped at or after the silver table's high-water mark."""
-    rows = from_mark(bronze, table)
-    # The months are read off all versions, which spares that pass the shuffle that finds the current ones.
-    candidates = possible_matches(table, trip_versions(rows), ["trip_id"], "pickup_month")
-    upsert(table, current_trips(rows), "trip_id", ARRIVAL_ORDER, candidates)
+    """Merge the bronze rows stamped at or after the silver table's high-water mark.
+
+    The batch is read twice: once for each trip's key and version, which decide what changes, and once for its rows.
+    """
+    with table.writing():
+        trips = current_trips(from_mark(bronze, table))
+        if not table.partitions():
+            table.append(trips)
+            return
+        with materialized(trips.select("trip_id", *ARRIVAL_ORDER, "ingestion_date", "pickup_month")) as versions:
+            candidates = possible_matches(table, versions, ["trip_id"], "pickup_month")
+            upsert(table, trips, "trip_id", ARRIVAL_ORDER, candidates, versions=versions)
 
 
 def trimmed_zones(bronze_zones: DataFrame) -> DataFrame:
@@ -125,4 +133,5 @@ def current_zones(zones: DataFrame) -> DataFrame:
 
 def load_zones(table: Table, bronze_zones: DataFrame) -> None:
     """Append the zone loads that are newer than any in the silver table."""
-    table.append(clean_zones(after_mark(bronze_zones, table)))
+    with table.writing():
+        table.append(clean_zones(after_mark(bronze_zones, table)))

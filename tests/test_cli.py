@@ -1,14 +1,21 @@
 """The command line, from an empty folder to reports and revisions."""
 
+from collections import Counter
+from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from farehouse import schemas
 from farehouse.cli import main
+from farehouse.functions.fingerprint import fingerprint64
+from farehouse.functions.times import EPOCH
 from farehouse.plans import all_jobs
 from farehouse.warehouse import Warehouse, run_files
 from farehouse.warehouse.catalog import DIM_DATE
-from tests.compare import assert_same_rows, stated
+from farehouse.warehouse.gold import STAR_TABLES
+from tests.compare import assert_same_rows, stated, tuples
 from tests.rows import record, write_trip_file
 
 REVENUE = "SELECT count(*) AS trips, count(pickup_location_key) AS placed, sum(total_amount) AS total FROM fact_trips"
@@ -34,12 +41,14 @@ def loaded_warehouse(spark, awkward_dir, tmp_path_factory) -> str:
 def test_a_warehouse_from_first_load_to_rollback(spark, command, tmp_path):
     home, zones = tmp_path / "warehouse", tmp_path / "zones.csv"
     zones.write_text("LocationID,Borough,Zone,service_zone\n1,North,Docks,Outer\n")
-    trips = write_trip_file(tmp_path / "trips.parquet", [record(0), record(0), record(1)], schemas.SOURCE)
+    delivered = [record(0), record(0), record(1), record(2, seconds=-1)]
+    trips = write_trip_file(tmp_path / "trips.parquet", delivered, schemas.SOURCE)
     archive = write_trip_file(tmp_path / "archive.parquet", [record(2, total_amount=5.0)], schemas.SOURCE)
     write_trip_file(tmp_path / "inbox/late.parquet", [record(1, total_amount=20.0)], schemas.SOURCE)
 
     assert [table["row_count"] for table in command("init", home)] == [0] * 8
     command("load-trips", home, trips)
+    assert command("sql", home, "SELECT file_row FROM rejected_trips") == [{"file_row": 4}]
     command("run", home, "--batch-id", "first")
     command("run", home, "--batch-id", "second", "--zones", zones)
     assert command("sql", home, REVENUE) == [{"trips": 2, "placed": 0, "total": 24.0}]
@@ -70,6 +79,15 @@ def test_a_mistyped_location_is_not_created(command, tmp_path):
     assert not (tmp_path / "absent").exists()
 
 
+def test_a_named_table_is_filled_by_column_name_and_never_created(spark, command, tmp_path):
+    trips = write_trip_file(tmp_path / "trips.parquet", [record(0), record(1, seconds=-1)])
+    with pytest.raises(SystemExit, match="no table own_trips"):
+        command("load-table", "own_trips", trips)
+    spark.sql("CREATE TABLE own_trips (Total_Amount double, note string, VendorID int) USING parquet")
+    command("load-table", "own_trips", trips)
+    assert tuples(spark.table("own_trips")) == [(12.0, None, 2)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -87,6 +105,24 @@ def test_reading_jobs_give_the_same_rows_on_a_stored_warehouse(spark, loaded_war
     assert_same_rows(all_jobs()[job](spark, loaded_warehouse), stated(awkward_dir, job))
 
 
+def test_checksums_of_the_stored_star_equal_those_taken_outside_spark(spark, loaded_warehouse):
+    def as_text(value) -> str:
+        if isinstance(value, datetime):
+            return str((value - EPOCH) // timedelta(microseconds=1))
+        if isinstance(value, float):
+            fits = -(2**63) <= value * 100 < 2**63
+            return str(int(Decimal(value * 100).quantize(1, ROUND_HALF_UP))) if fits else "NaN"
+        return str(value).lower() if isinstance(value, bool) else str(value)
+
+    counts, checksums = Counter(), Counter()
+    for spec in STAR_TABLES:
+        for row in Warehouse(spark, loaded_warehouse).existing(spec).rows().toArrow().to_pylist():
+            counts[spec.name, row.get("ingestion_date")] += 1
+            checksums[spec.name, row.get("ingestion_date")] ^= fingerprint64("|".join(map(as_text, row.values())))
+    found = all_jobs()["gold_table_checksums"](spark, loaded_warehouse)
+    assert set(tuples(found)) == {(*key, count, checksums[key]) for key, count in counts.items()}
+
+
 def test_jobs_are_listed_and_their_results_printed(spark, awkward_dir, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

@@ -1,7 +1,7 @@
 """Checks stay quiet on clean rows and find planted faults. All rows are made up."""
 
 from farehouse.quality import checks, profiles
-from farehouse.quality.deliveries import completeness, overlaps
+from farehouse.quality.deliveries import completeness, origins, overlaps
 from farehouse.quality.rules import trip_faults
 from tests.compare import tuples, values
 from tests.rows import APRIL, FEBRUARY, MARCH, bronze_rows, deliveries, record, zone, zone_rows
@@ -62,3 +62,8 @@ def test_a_renamed_file_is_a_copy_and_a_part_of_it_is_not(spark):
         ("a", "renamed", 2, True),
         ("renamed", "part", 1, False),
     ]
+
+
+def test_a_trip_in_a_thousand_files_is_traced_to_the_first_one_only(spark):
+    found = origins(bronze_rows(spark, *(record(source_file=f"{number:04}") for number in range(1000))))
+    assert tuples(found, "earlier_file", "later_file", "is_copy") == [("0000", f"{n:04}", True) for n in range(1, 1000)]

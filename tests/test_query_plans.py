@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from farehouse.operators import sizing
-from farehouse.plans import dashboards
+from farehouse.plans import dashboards, studies
 from farehouse.plans.inputs import Inputs
 from farehouse.warehouse import bronze
 from farehouse.warehouse.catalog import BRONZE_TRIPS
@@ -22,9 +21,8 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_a_large_delivery_reaches_bronze_without_a_shuffle(inputs, warehouse, monkeypatch):
+def test_a_delivery_reaches_bronze_without_a_shuffle(inputs, warehouse, monkeypatch):
     table, written = warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS], []
-    monkeypatch.setattr(sizing, "_SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(table, "insert", lambda rows, write_id: written.append(rows))
     bronze.append_trips(table, inputs.deliveries)
     [rows] = written
@@ -43,3 +41,22 @@ def test_reports_read_only_the_columns_that_they_need(spark, awkward_dir):
     assert "tip_amount" in columns and "fare_amount" not in columns and "store_and_fwd_flag" not in columns
     assert "md5" not in plan
     assert "IsNotNull(lpep_pickup_datetime)" in re.search(r"PushedFilters: (.*)", plan)[1]
+
+
+@pytest.fixture
+def unaided(spark):
+    """A session that broadcasts nothing by itself, as with inputs of real size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_the_monthly_borough_report_scans_the_trips_once(unaided, awkward_dir):
+    plan = physical_plan(dashboards.trips_by_month_borough(unaided, str(awkward_dir)))
+    assert len(re.findall("ReadSchema: .*lpep_pickup_datetime", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [dashboards.route_duration_outliers, studies.trip_anomaly_scores])
+def test_trips_meet_the_norms_of_their_group_without_a_shuffle(unaided, awkward_dir, job):
+    found = steps(physical_plan(job(unaided, str(awkward_dir))))
+    assert "BroadcastHashJoin" in found and "Exchange" not in found

@@ -1,6 +1,7 @@
 """Streams reach the batch result although rows arrive in random order and a stored batch is delivered again."""
 
 import shutil
+import time
 from concurrent.futures import wait
 from contextlib import nullcontext
 from pathlib import Path
@@ -123,3 +124,38 @@ def test_plain_files_are_stamped_on_arrival(spark, warehouse, tmp_path):
     (row,) = warehouse[BRONZE_TRIPS].rows().collect()
     assert started <= row.ingestion_ts <= utc_now()
     assert row.source_file.endswith("plain.parquet") and row.file_row == 1
+
+
+def test_one_more_row_reads_no_other_month_and_no_amounts_of_other_trips(spark, warehouse, tmp_path, monkeypatch):
+    zones, inbox = silver.clean_zones(zone_rows(spark, zone(1))), str(tmp_path / "inbox")
+    write_trip_file(tmp_path / "inbox/history.parquet", [record(-days * 24 * 60) for days in range(100)])
+    drain(revenue.borough_revenue(watch(spark, inbox), warehouse, zones))
+    # The files of all other months are deliberately ruined, so that reading any of them fails.
+    others = list(tmp_path.glob("trip*/*/*/pickup_month=2024*/**/*.parquet"))
+    for file in others:
+        file.write_bytes(b"ruined")
+    folded, count_amounts = [], revenue._count_amounts
+
+    def watched(zones, entries, stored):
+        folded.append(entries.count())
+        return count_amounts(zones, entries, stored)
+
+    monkeypatch.setattr(revenue, "_count_amounts", watched)
+    write_trip_file(tmp_path / "inbox/late.parquet", [record(0, total_amount=20.0, ingestion_ts=MARCH)])
+    drain(revenue.borough_revenue(watch(spark, inbox), warehouse, zones))
+    january = warehouse[revenue.BOROUGH_REVENUE].rows().where("pickup_month = DATE '2025-01-01'")
+    assert others and folded == [1] and tuples(january, "trips", "revenue") == [(15, 14 * 12.0 + 20.0)]
+
+
+def test_a_retried_batch_reaches_a_named_table_once(spark, tmp_path, monkeypatch):
+    spark.sql("CREATE TABLE streamed (Ingestion_TS timestamp, extra double) USING parquet")
+    for number in range(3):
+        write_trip_file(tmp_path / f"inbox/{number}.parquet", [record(extra=1.0)] * 2 + [record(seconds=-1)])
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", dying_once(DataStreamWriter.foreachBatch))
+    started = time.time()
+    for outcome in (pytest.raises(StreamingQueryException), nullcontext(), nullcontext()):
+        with outcome:
+            ingest.load_feeds(spark, [str(tmp_path / "inbox")], "streamed", str(tmp_path / "state"), files_per_batch=1)
+        monkeypatch.undo()
+    stored = tuples(spark.table("streamed").selectExpr("double(ingestion_ts)", "extra"))
+    assert len(stored) == 6 and all(started <= stamp <= time.time() and extra == 1.0 for stamp, extra in stored)

@@ -1,6 +1,8 @@
 """Stored tables: definitions, writes that can be undone, high-water marks and the upsert."""
 
 import random
+import time
+import uuid
 from datetime import date
 
 import pytest
@@ -8,10 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import EPOCH, utc_now
-from farehouse.operators import joins
+from farehouse.operators import joins, lease
 from farehouse.operators.incremental import after_mark, from_mark, high_water_mark, possible_matches
 from farehouse.operators.journal import OpenWrite
-from farehouse.operators.tables import Table, TableSpec
+from farehouse.operators.tables import Table, TableSpec, WriteConflict
 from farehouse.operators.upsert import partition_moves, upsert
 from farehouse.warehouse import Warehouse
 from farehouse.warehouse.catalog import BRONZE_ZONES, FACT_TRIPS, LAYERS, TABLES, MissingTable
@@ -117,7 +119,7 @@ def test_upsert_adds_to_a_partition_without_rewriting_it_until_it_is_consolidate
     files, february = set(table.read().inputFiles()), files_of(table, FEBRUARY.date())
     merge(table, items((4, "d", MARCH)))
     assert files < set(table.read().inputFiles())
-    table.consolidate(most_segments=1)
+    table.consolidate(most_writes=1)
     assert len(files_of(table, MARCH.date())) == 1 and files_of(table, FEBRUARY.date()) == february
     assert values(table.rows(), "text") == ["a", "b", "c", "d"]
 
@@ -150,7 +152,7 @@ def test_upserts_in_any_order_match_a_dictionary(table, items, monkeypatch, most
 def test_stragglers_narrow_the_table_to_their_keys_as_far_as_a_broadcast_reaches(table, items, monkeypatch):
     table.append(items(*((key, "b", APRIL) for key in range(4, 9))))
     batch = items((2, "b", APRIL), (30, "c", APRIL))
-    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 3]
+    assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2]
     monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 0)
     assert values(possible_matches(table, batch, ["id"], "text"), "id") == [2, 3, 4, 5, 6, 7, 8]
 
@@ -206,3 +208,75 @@ def test_the_task_output_of_a_killed_application_does_not_come_back(table, items
 def test_a_name_cannot_serve_two_locations(spark, warehouse, table, tmp_path):
     with pytest.raises(ValueError, match="another name"):
         Warehouse(spark, tmp_path / "elsewhere", warehouse.name).create(ITEMS)
+
+
+def during_insert(table: Table, monkeypatch, incident) -> None:
+    """Let something happen after the table's next write has stored its files and before it commits."""
+    insert = table.insert
+    monkeypatch.setattr(table, "insert", lambda *arguments: (insert(*arguments), incident()))
+
+
+def other_run(warehouse: Warehouse, patience: float = 0) -> Warehouse:
+    return Warehouse(warehouse.spark, str(warehouse.location), f"other_{uuid.uuid4().hex}", patience)
+
+
+@pytest.mark.parametrize(("write", "texts"), [(merge, "a c new"), (Table.append, "a b c new")])
+def test_another_run_can_open_a_table_during_a_write_but_not_write(warehouse, table, items, monkeypatch, write, texts):
+    others = []
+
+    def intrude() -> None:
+        others.append(other_run(warehouse).open(ITEMS)[ITEMS])
+        assert values(others[0].rows(), "text") == ["a", "b", "c"]
+        with pytest.raises(lease.Busy):
+            merge(others[0], items((3, "later", APRIL)))
+
+    during_insert(table, monkeypatch, intrude)
+    write(table, items((2, "new", APRIL)))
+    assert texts_in_files(table) == texts.split()
+    merge(others[0], items((3, "later", APRIL)))
+    assert values(others[0].rows(), "text") == texts_in_files(table) == texts.replace("c", "later").split()
+
+
+@pytest.mark.parametrize("write", [merge, Table.append])
+def test_a_writer_that_was_taken_for_dead_fails_and_keeps_every_old_row(warehouse, table, items, monkeypatch, write):
+    monkeypatch.setattr(lease, "LAPSE_SECONDS", -10)
+    during_insert(table, monkeypatch, lambda: other_run(warehouse).open(ITEMS))
+    with pytest.raises(WriteConflict):
+        write(table, items((2, "new", APRIL)))
+    assert values(table.rows(), "text") == texts_in_files(table) == ["a", "b", "c"]
+
+
+def test_a_patient_run_waits_for_a_lease_that_is_renewed_beyond_its_term(warehouse, table, items, monkeypatch, pool):
+    monkeypatch.setattr(lease, "LAPSE_SECONDS", 3)
+    monkeypatch.setattr(lease, "_RENEWAL_SECONDS", 0.2)
+    other = other_run(warehouse, patience=120).existing(ITEMS)
+    with table.writing():
+        waiting = pool.submit(other.recover)
+        time.sleep(5)
+        assert not waiting.done()
+        merge(table, items((2, "new", APRIL)))
+    waiting.result()
+    assert values(other.rows(), "text") == ["a", "c", "new"]
+
+
+def test_a_write_that_builds_on_replaced_segments_is_refused(warehouse, table, items):
+    segments = table.segments()
+    merge(other_run(warehouse).existing(ITEMS), items((2, "new", APRIL)))
+    with pytest.raises(WriteConflict):
+        table.replace(segments, items((9, "stale", APRIL)))
+    assert texts_in_files(table) == ["a", "c", "new"]
+
+
+def test_corrections_rewrite_only_their_own_files_in_a_fixed_number_of_jobs(spark, warehouse, table, items):
+    table.append(items(*((key, "old", MARCH) for key in range(10, 130))).repartition(12, "id"), rebalance=False)
+    adopted, context = other_run(warehouse).existing(ITEMS), spark.sparkContext
+
+    def files_and_jobs(keys: range) -> tuple[int, int]:
+        files, group = set(adopted.read().inputFiles()), uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        merge(adopted, items(*((key, "new", APRIL) for key in keys)))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(files - set(adopted.read().inputFiles())), len(context.statusTracker().getJobIdsForGroup(group))
+
+    (few_files, few_jobs), (many_files, many_jobs) = files_and_jobs(range(10, 11)), files_and_jobs(range(11, 100))
+    assert (few_files, many_files) == (1, 12) and many_jobs <= few_jobs + 1

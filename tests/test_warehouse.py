@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.fingerprint import fingerprint64
 from farehouse.operators.scratch import materialize
-from farehouse.operators.tables import WRITE_ID
+from farehouse.operators.tables import WRITE_ID, ReusedBatchId
 from farehouse.quality import checks
 from farehouse.quality.deliveries import unmerged
-from farehouse.warehouse import Warehouse, bronze, gold, maintenance, marts, revisions, run_batch, silver
+from farehouse.warehouse import Warehouse, bronze, gold, maintenance, marts, revisions, run, run_batch, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS, TABLES
 from tests.compare import assert_same_rows, tuples, values
 from tests.rows import APRIL, FEBRUARY, MARCH, NAN, bronze_rows, deliveries, record, silver_trips, zone, zone_rows
@@ -48,6 +48,36 @@ def test_a_named_batch_is_appended_once_and_an_unnamed_one_every_time(spark, war
         bronze.append_trips(table, rows, "../elsewhere")
 
 
+def test_a_reused_batch_id_is_refused_unless_its_rows_are_stored(spark, warehouse):
+    table = warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS]
+    bronze.append_trips(table, deliveries(spark, record(0), record(1)), "first")
+    bronze.append_trips(table, deliveries(spark, record(0, ingestion_ts=MARCH)), "second")
+    maintenance.compact_bronze(warehouse)
+    bronze.append_trips(table, deliveries(spark, record(0, ingestion_ts=APRIL), record(1)), "first")
+    with pytest.raises(ReusedBatchId):
+        bronze.append_trips(table, deliveries(spark, record(1), record(2)), "first")
+    assert table.rows().count() == 2
+
+
+def test_withdrawals_bring_back_the_copies_that_compaction_removed(spark, warehouse):
+    sent = [record(minute, ingestion_ts=stamp) for stamp in (FEBRUARY, MARCH) for minute in (0, 1)]
+    summary = warehouse.create(marts.DAILY_SUMMARY)[marts.DAILY_SUMMARY]
+    run.run_feed(warehouse, "twice", deliveries(spark, *sent))
+    maintenance.compact_bronze(warehouse)
+    revisions.withdraw(warehouse, MARCH, APRIL)
+    assert totals(warehouse) == [12.0, 12.0] and values(warehouse[FACT_TRIPS].rows(), "ingestion_ts") == [FEBRUARY] * 2
+    revisions.withdraw(warehouse, FEBRUARY, MARCH)
+    assert totals(warehouse) == [] and summary.rows().isEmpty()
+
+
+def test_a_late_feed_reaches_the_summary_and_skips_no_waiting_load(spark, warehouse):
+    run_batch(warehouse, "waiting", deliveries(spark, record(0, ingestion_ts=MARCH)), through="bronze")
+    run.run_feed(warehouse, "recent", deliveries(spark, record(DAY, ingestion_ts=APRIL)))
+    marts.refresh_all(warehouse)
+    run.run_feed(warehouse, "late", deliveries(spark, record(2 * DAY)))
+    assert tuples(run.status_by_month(warehouse), "trips", "revenue") == [(3, 36.0)] * 3
+
+
 def test_runs_apply_corrections_and_reruns_change_nothing(spark, warehouse, tmp_path):
     zones = zone_rows(spark, zone(1), zone(1, "South"), zone(2), zone(3))
     first = [record(0), record(1, pulocationid=3), record(2, pulocationid=2), record(3, seconds=-1)]
