@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, positions_in
-from farehouse.llm.frames import sieve, unused_name, with_match
+from farehouse.llm.frames import sieve, totals_to_join, unused_name, with_match
 from farehouse.llm.linking import BLOCK_TOKENS, Candidates, as_fraction, link_similar_sets
 from farehouse.llm.words import shingle_sets
 from farehouse.operators.scratch import Scratch, materialize
@@ -175,7 +175,7 @@ def _grouped_rows(
         labelled = scratch.keep(rows.join(texts, "digest", "left").drop("bytes").fillna(0, ["size", "links"]))
         alone = labelled.where("links = 0").withColumns({"first": own, "group_size": F.lit(1).cast("long")})
         together = labelled.where("links > 0")
-        groups = together.groupBy("label").agg(F.min(own).alias("first"), F.count("*").alias("group_size"))
+        groups = totals_to_join(together, ["label"], F.min(own).alias("first"), F.count("*").alias("group_size"))
         grouped = alone.unionByName(together.join(groups, "label")).drop("label")
         return materialize(grouped.withColumnsRenamed({"size": "n_shingles", "links": "n_links"}))
 
