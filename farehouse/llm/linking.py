@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, ranges
@@ -98,18 +98,36 @@ def _link_block(block: pa.Table, threshold: Fraction, filters: tuple[Filter, ...
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _visits(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each node with the other blocks that index one of its keys for a set of a fitting size."""
-    index = placed.select(F.explode(F.slice("keys", 1, "n_indexed")).alias("key"), "block", "size")
-    index = index.groupBy("key", "block").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    probes = placed.select(F.explode("keys").alias("key"), "node", "size", "weight", F.col("block").alias("home"))
-    long_enough = F.col("largest") * threshold.denominator >= F.col("size") * threshold.numerator
-    met = probes.join(index, "key").where("block != home AND smallest <= size").where(long_enough)
-    return met.select("node", "weight", "block").distinct()
+def _visits(placed: DataFrame, threshold: Fraction, keys_are_prefixes: bool) -> DataFrame:
+    """Each node with the other blocks that index one of its keys for a set of a fitting size.
 
+    Both sides of the join are first reduced to one row per key and block, whose list the block's size bounds.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    postings = placed.select("*", F.size("tokens").alias("held")).select("*", F.posexplode("keys").alias("at", "key"))
+    most_overlap = F.col("held") - F.col("at") if keys_are_prefixes else F.col("held")
+    probe = F.struct("node", "size", most_overlap.cast("long").alias("overlap"))
+    probes = postings.groupBy("key", F.col("block").alias("home")).agg(F.collect_list(probe).alias("probes"))
+    index = postings.where("at < n_indexed").groupBy("key", "block")
+    index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+
+    def may_fit(probe: Column) -> Column:
+        size, smallest = probe["size"], F.col("smallest")
+        by_length = (smallest <= size) & (F.col("largest") * bottom >= size * top)
+        return by_length & (probe["overlap"] * (top + bottom) >= (size + smallest) * top)
+
+    met = probes.join(index, "key").where("block != home").withColumn("fitting", F.filter("probes", may_fit)["node"])
+    routes = met.groupBy("home", "block").agg(F.flatten(F.collect_list("fitting")).alias("visitors"))
+    return routes.select("block", F.explode(F.array_distinct("visitors")).alias("node"))
 
-def _tasks(sets: DataFrame, threshold: Fraction, block_tokens: int, scratch: Scratch) -> DataFrame:
-    """The sets under each (block, part) that needs them. A block with many visitors is repeated in several parts."""
+
+def _tasks(
+    sets: DataFrame, threshold: Fraction, keys_are_prefixes: bool, block_tokens: int, scratch: Scratch
+) -> DataFrame:
+    """The sets under each (block, part) that needs them.
+
+    A crowd of sets with one anchor is dealt over several blocks, and a block with many visitors is repeated in parts.
+    """
     weighed = sets.withColumn("weight", F.size("tokens") + _SET_WEIGHT)
     blocks = math.ceil((weighed.agg(F.sum("weight")).first()[0] or 1) / block_tokens)
     crowds = heavy_keys(weighed, "anchor", F.col("weight"), block_tokens, scratch.keep)
@@ -117,12 +135,13 @@ def _tasks(sets: DataFrame, threshold: Fraction, block_tokens: int, scratch: Scr
     placed = with_parts(weighed, crowds).withColumn("block", (F.pmod(F.xxhash64("anchor"), blocks) + share) % blocks)
     placed = placed.drop("parts")
 
-    visits = scratch.keep(_visits(placed, threshold))
+    visits = scratch.keep(_visits(placed, threshold, keys_are_prefixes).join(weighed.select("node", "weight"), "node"))
     busy = heavy_keys(visits, "block", F.col("weight"), block_tokens * _VISITS_PER_RESIDENT, scratch.keep)
-    visitors = with_parts(visits, busy).withColumn("part", share).join(sets, "node")
+    part = F.pmod(F.xxhash64("node", "block"), "parts")
+    visitors = with_parts(visits, busy).withColumn("part", part).join(sets, "node")
     visitors = visitors.withColumns({"resident": F.lit(False), "probes": F.lit(True)})
     residents = with_parts(placed, busy).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    residents = residents.withColumns({"resident": F.lit(True), "probes": F.col("part") == share})
+    residents = residents.withColumns({"resident": F.lit(True), "probes": F.col("part") == part})
     return residents.unionByName(visitors).drop("anchor", "weight", "parts")
 
 
@@ -130,7 +149,7 @@ def link_similar_sets(
     sets: DataFrame,
     threshold: Fraction,
     scratch: Scratch,
-    filters: tuple[Filter, ...] = (),
+    prefix_filters: tuple[Filter, ...] = (),
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Each `node` that has a link, with the `label` of its connected component and its number of `links`.
@@ -142,13 +161,14 @@ def link_similar_sets(
     - keys, n_indexed: two sets are compared if a key of the larger is among the first n_indexed keys of the smaller.
     - anchor: a value that similar sets tend to share. It only saves visits.
 
+    Give `prefix_filters` only if each set's keys are its first tokens; their positions then rule out visits as well.
     A pair is verified exactly once, in the block of its smaller set. The result lasts as long as `scratch`.
     """
 
     def link(block: pa.Table) -> pa.Table:
-        return _link_block(block, threshold, filters)
+        return _link_block(block, threshold, prefix_filters)
 
-    tasks = _tasks(sets, threshold, block_tokens, scratch).groupBy("block", "part")
+    tasks = _tasks(sets, threshold, bool(prefix_filters), block_tokens, scratch).groupBy("block", "part")
     members = scratch.keep(tasks.applyInArrow(link, "node long, root long, links long"))
     nodes = scratch.keep(members.groupBy("node").agg(F.min("root").alias("label"), F.sum("links").alias("links")))
     bridges = members.join(nodes, "node").where("root != label").selectExpr("root AS a", "label AS b").distinct()
