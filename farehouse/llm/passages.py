@@ -118,11 +118,11 @@ def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:
-    """The distinct paragraphs that share a band with a different one, each with a document that holds it."""
+    """The distinct paragraphs that share a band with another, each with a document that holds it and its top band."""
     banded = paragraphs.select("id", "unit", F.explode("bands").alias("band"))
-    ends = totals_to_join(banded, ["band"], F.min("unit").alias("low"), F.max("unit").alias("high"))
-    met = banded.join(ends.where("low < high"), "band", "left_semi")
-    return met.groupBy("unit").agg(F.min("id").alias("id"))
+    buckets = totals_to_join(banded, ["band"], F.when(F.min("unit") < F.max("unit"), F.count("*")).alias("members"))
+    met = banded.join(buckets.dropna(subset="members"), "band").groupBy("unit")
+    return met.agg(F.min("id").alias("id"), F.max(F.struct("members", "band"))["band"].alias("anchor"))
 
 
 def _shingled(texts: DataFrame, colliding: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -142,7 +142,7 @@ def _shingled(texts: DataFrame, colliding: DataFrame, rules: RepeatRules) -> Dat
     wanted = colliding.groupBy("id").agg(F.collect_list("unit").alias("units"))
     holders, _ = sieve(texts, F.col("id"), colliding.select("id"))
     fetched = holders.join(wanted, "id").mapInArrow(fetch, "node long, tokens array<long>, keys array<long>")
-    return fetched.dropDuplicates(["node"])
+    return fetched.dropDuplicates(["node"]).join(colliding.selectExpr("unit AS node", "anchor"), "node")
 
 
 def _listed(found: _Paragraphs | _Windows, words: Words, lists: pa.Array) -> np.ndarray:
@@ -156,12 +156,7 @@ def _clustered(
 ) -> DataFrame:
     """Every paragraph's (id, unit) with the `cluster` of those that verified links connect it to."""
     sets = scratch.keep(_shingled(texts, scratch.keep(_colliding(paragraphs)), rules))
-    described = {
-        "size": F.size("tokens").cast("long"),
-        "n_indexed": F.size("keys"),
-        "anchor": F.array_min("tokens"),
-        "copies": F.lit(1),
-    }
+    described = {"size": F.size("tokens").cast("long"), "n_indexed": F.size("keys"), "copies": F.lit(1)}
     least = as_fraction(rules.threshold)
     linked = link_similar_sets(sets.withColumns(described), least, scratch, block_tokens=block_tokens)
     labelled = paragraphs.join(linked.withColumnRenamed("node", "unit"), "unit", "left")
