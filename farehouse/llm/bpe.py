@@ -16,10 +16,10 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._specials, self._splitter, self._merger = vocabulary.specials, Splitter(vocabulary), Merger(vocabulary)
-        self._memory = RunMemory(self._encode_runs)
+        self._memory = RunMemory()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return self._memory.per_text(texts).to_lists()
+        return self._memory.per_text(texts, self._encode_runs).to_lists()
 
     @staticmethod
     def _insert(trie: dict, word: bytes) -> list[int]:

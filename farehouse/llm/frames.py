@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.memory import release_memory
 from farehouse.llm.words import SLICE_BYTES, slice_bounds
 from farehouse.operators.joins import broadcast_if_few
 
@@ -37,6 +38,9 @@ def per_text(
             function = function or prepare()
             for rows in slice_bounds(texts, slice_bytes):
                 yield function(texts[rows].cast(pa.string()))
+            release_memory()
+        del function
+        release_memory()
 
     # The mark only keeps the optimizer from running the function a second time inside a pushed-down filter.
     return F.arrow_udf(compute, result_type).asNondeterministic()(readable(text))

@@ -2,7 +2,7 @@
 
 The filters are those of PPJoin+ (Xiao et al., "Efficient similarity joins for near duplicate detection"):
 
-1. Copies of a text are reduced to one, first within each batch and then across the shuffle.
+1. Copies of a text are reduced to one, first within each task and then across the shuffle.
 2. Shingles are counted over the whole corpus, and each set is ordered rare first.
 3. Similar sets must share a shingle of their short prefixes, so sets are joined on those. Most texts have a prefix
    of shingles that occur nowhere else, and end here.
@@ -15,6 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from farehouse.llm.linking import BLOCK_TOKENS, Candidates, as_fraction, link_si
 from farehouse.llm.words import shingle_sets
 from farehouse.operators.scratch import Scratch, materialize
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 # A token is a shingle's frequency class above 56 bits of its hash, so that tokens sort rare first.
 _HASH_BITS = 56
 _HASH_MASK = 2**_HASH_BITS - 1
@@ -38,10 +39,15 @@ def _digest(text: str) -> Column:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct texts with their copies. A task sends a repeated text once, and then only its counts."""
+    sent = pa.array([], pa.binary())
     for batch in batches:
         codes = batch["digest"].dictionary_encode().indices.to_numpy()
         _, first, copies = np.unique(codes, return_index=True, return_counts=True)
-        yield batch.take(first).append_column("copies", pa.array(copies))
+        digests, texts = batch.take(first).columns
+        is_new = pc.invert(pc.is_in(digests, value_set=sent))
+        sent = pa.concat_arrays([sent, digests.filter(pc.and_(is_new, pa.array(copies > 1)))])
+        yield pa.record_batch({"digest": digests, "text": pc.if_else(is_new, texts, None), "copies": copies})
 
 
 def _distinct_texts(docs: DataFrame, text: str, chunks: int) -> DataFrame:
@@ -49,7 +55,8 @@ def _distinct_texts(docs: DataFrame, text: str, chunks: int) -> DataFrame:
     texts = docs.select(_digest(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
     merged = texts.mapInArrow(_merge_copies, "digest binary, text string, copies long")
     dealt = merged.withColumn("chunk", F.pmod(F.xxhash64("digest"), chunks)).repartition("chunk")
-    return dealt.groupBy("chunk", "digest").agg(F.first("text").alias("text"), F.sum("copies").alias("copies"))
+    any_text = F.first("text", ignorenulls=True).alias("text")
+    return dealt.groupBy("chunk", "digest").agg(any_text, F.sum("copies").alias("copies"))
 
 
 def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from farehouse.llm.contamination import with_contamination
 from farehouse.llm.jaccard_join import similar_documents
 from farehouse.llm.languages import fit_languages
 from farehouse.llm.licenses import with_licenses
+from farehouse.llm.memory import in_small_batches
 from farehouse.llm.passages import with_repeats_removed
 from farehouse.llm.token_counts import with_token_counts
 from farehouse.llm.urls import ALLOW, BLOCK, Rule, with_url_verdicts
@@ -34,6 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+@in_small_batches
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by its host's path template."""
     looks_like_spam = F.col("url").rlike(rf"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
@@ -41,11 +43,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
+@in_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without the template of its host."""
     return main_texts(read_table(spark, data_dir, "pages"))
 
 
+@in_small_batches
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a model that has not seen the fifth of them marked `held_out`."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(False))
@@ -54,18 +58,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+@in_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and what was cut from it."""
     cleaned = with_repeats_removed(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "has_repeats", "n_removed_words", "removed_spans", "text")
 
 
+@in_small_batches
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it contains."""
     searched = with_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return searched.select("doc_id", "contaminated", "containment", "leaks")
 
 
+@in_small_batches
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and how much of it fits into a context of 2,048 tokens."""
     counted = with_token_counts(read_table(spark, data_dir, "documents"), Vocabulary.load(), limit=2048)
@@ -73,17 +80,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", "over_limit", "fitting_chars")
 
 
+@in_small_batches
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names, or whose notices it contains."""
     columns = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches")
     return with_licenses(read_table(spark, data_dir, "documents")).select("doc_id", *columns)
 
 
+@in_small_batches
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its links and component at a Jaccard similarity of 0.75 over five-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"), threshold=0.75, width=5)
 
 
+@in_small_batches
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded, with digests by which two runs or two tokenizers can be compared."""
     vocabulary = Vocabulary.load()

@@ -4,7 +4,6 @@ Within a word the counts follow by dynamic programming: a prefix has one token m
 token. A word that is cut short ends differently from one that goes on, so each prefix has a count for either case.
 """
 
-from functools import lru_cache
 from operator import sub
 
 import numpy as np
@@ -21,7 +20,8 @@ from farehouse.llm.words import WHITE_SPACE, text_bytes
 # Stands for the count of a prefix that would split a special string, or a letter from a mark that it fuses with.
 NO_CUT = -1
 _NO_CUT_STEP = -(2**31)
-_REMEMBERED_WORDS = 2**17
+# The first words that a task meets include the common ones.
+_REMEMBERED_WORDS = 2**16
 _COUNTS = "n_tokens long, over_limit boolean, fitting_chars long"
 
 
@@ -31,8 +31,8 @@ class PrefixCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._specials, self._splitter, self._merger = vocabulary.specials, Splitter(vocabulary), Merger(vocabulary)
         self._word, self._last_tokens, self._going_on, self._cut_short = b"", [], [0], [0]
-        self._word_steps = lru_cache(_REMEMBERED_WORDS)(self._word_steps)
-        self._memory = RunMemory(self._steps_of_runs)
+        self._known_words: dict[str, list[int]] = {}
+        self._memory = RunMemory()
 
     def _byte_counts(self, word: bytes) -> list[int]:
         """The count of each prefix as a word of its own. The rows that the previous word shares are kept."""
@@ -51,6 +51,8 @@ class PrefixCounter:
         return cut_short
 
     def _word_steps(self, word: str) -> list[int]:
+        if steps := self._known_words.get(word):
+            return steps
         encoded = word.encode()
         counts = self._byte_counts(encoded)
         if len(encoded) > len(word):
@@ -58,7 +60,10 @@ class PrefixCounter:
         elif word in ("'re", "'ve", "'ll"):
             # Without its last letter, such an ending falls apart into two words of one byte.
             counts = [0, 1, 2, counts[3]]
-        return list(map(sub, counts[1:], counts))
+        steps = list(map(sub, counts[1:], counts))
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words[word] = steps
+        return steps
 
     def _normalized_steps(self, text: str) -> list[int]:
         words, steps = self._splitter.words(text), []
@@ -98,7 +103,7 @@ class PrefixCounter:
         characters = data.where(data.values & 0xC0 != 0x80)
         in_run = ~np.isin(np.arange(256), list(WHITE_SPACE))[characters.values]
         steps = np.zeros(len(in_run), np.int32)
-        steps[1:][in_run[:-1]] = self._memory.per_text(texts).values
+        steps[1:][in_run[:-1]] = self._memory.per_text(texts, self._steps_of_runs).values
         blocked = steps == _NO_CUT_STEP
         steps[blocked] = 0
         counts = np.cumsum(steps, dtype=np.int32)

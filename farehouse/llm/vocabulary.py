@@ -22,9 +22,10 @@ from farehouse.llm.arrays import Ragged
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # Texts are tokenized in larger slices than usual, since the work goes by distinct words.
-TOKENIZER_SLICE_BYTES = 2 * 2**20
+TOKENIZER_SLICE_BYTES = 3 * 2**19
 
 _MOST_REMEMBERED = 2**20
+_MOST_CROSSINGS = 2**18
 # The only preparation of text that this module reproduces: NFC, collapsed white space, lower case, and this split.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -131,7 +132,7 @@ class Merger:
             if merged < swallowed_by:
                 first = merged
             part, swallowed_by = self._right_part[part], part
-        if len(self._crossings) >= _MOST_REMEMBERED:
+        if len(self._crossings) >= _MOST_CROSSINGS:
             self._crossings.clear()
         self._crossings[before << 32 | token] = first
         return first
@@ -151,16 +152,15 @@ class Merger:
 class RunMemory:
     """Integers for each run between ASCII white space, which no token crosses. A task works out each run once."""
 
-    def __init__(self, work_out: Callable[[list[str]], list[list[int]]]):
-        self._work_out = work_out
+    def __init__(self):
         self._forget()
 
     def _forget(self) -> None:
         self._runs, self._values = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def per_text(self, texts: pa.Array) -> Ragged:
-        """The integers of each text's runs, one run after the other."""
-        if len(self._runs) > _MOST_REMEMBERED or len(self._values.values) > 16 * _MOST_REMEMBERED:
+    def per_text(self, texts: pa.Array, work_out: Callable[[list[str]], list[list[int]]]) -> Ragged:
+        """The integers of each text's runs, one run after the other. `work_out` gets the runs that are new."""
+        if len(self._runs) > _MOST_REMEMBERED or len(self._values.values) > 8 * _MOST_REMEMBERED:
             self._forget()
         split = pc.ascii_split_whitespace(texts)
         runs = split.flatten().dictionary_encode()
@@ -170,6 +170,6 @@ class RunMemory:
         new = runs.dictionary.filter(places < 0)
         places[places < 0] = len(self._runs) + np.arange(len(new))
         self._runs = pa.concat_arrays([self._runs, new])
-        self._values = pa.concat_arrays([self._values, pa.array(self._work_out(new.to_pylist()), self._values.type)])
+        self._values = pa.concat_arrays([self._values, pa.array(work_out(new.to_pylist()), self._values.type)])
         found = Ragged.from_lists(self._values.take(places[runs.indices.to_numpy()]))
         return Ragged(found.values, found.offsets[split.offsets.to_numpy()])
