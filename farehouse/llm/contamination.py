@@ -21,7 +21,7 @@ from farehouse.llm.arrays import Ragged, offsets_of, ranges, struct_of, unchunke
 from farehouse.llm.frames import per_text, readable, unused_name, with_fields
 from farehouse.llm.linking import as_fraction
 from farehouse.llm.words import NOT_ALPHANUMERIC, Words, min_hashes, ngrams
-from farehouse.operators.scratch import Scratch, materialize
+from farehouse.operators.scratch import Scratch
 
 BLOCK_BYTES = 16 * 2**20
 # What an item's signature weighs beside its text.
@@ -155,8 +155,8 @@ def with_contamination(
         with Scratch() as scratch:
             searched = scratch.keep(searched)
             for block in range(1, blocks):
-                further = searched.withColumn(name, F.concat(name, leaks_of(block)))
-                searched = scratch.advance(searched, further) if block < blocks - 1 else materialize(further)
+                searched = scratch.advance(searched, searched.withColumn(name, F.concat(name, leaks_of(block))))
+            scratch.hand_over(searched)
     summary = F.struct(
         (F.size(name) > 0).alias("contaminated"),
         F.coalesce(F.array_max(F.col(name)["containment"]), F.lit(0.0)).alias("containment"),

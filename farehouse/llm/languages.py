@@ -132,7 +132,8 @@ class LanguageModel:
 
 def _sample(labelled: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
     """The distinct texts with the smallest hashes. A cut on the hash keeps nearly all others out of the shuffle."""
-    shares = [F.lit(value) for name, count in counts.items() for value in (name, 1.5 * per_language / count)]
+    with_reserve = 1.5 * per_language + 30
+    shares = [F.lit(value) for name, count in counts.items() for value in (name, with_reserve / count)]
     drawn = labelled.where(F.col("draw") < F.create_map(*shares)[F.col("label")]).distinct()
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     return drawn.withColumn("turn", turn).where(F.col("turn") <= per_language)

@@ -6,6 +6,7 @@ template. The slots that vary are content, unless their role or their share of l
 comments and the like, which also differ from page to page.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -39,6 +40,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _CONSTANT_SHARE = 0.9
 # Two articles may share a line by chance, so it takes more pages to call a part of the running text template.
 _LEAST_PAGES, _LEAST_PAGES_IN_TEXT = 2, 5
+_NO_TEMPLATE = math.inf
+_TEASER_SHARE = 0.25
 _MENU_LINK_SHARE = 0.5
 _MAIN_SHARE = 0.8
 
@@ -130,6 +133,33 @@ class _Part:
         self.shape = Shape(label, tuple(dict.fromkeys([child.shape for child in self.children])))
 
 
+def _wraps_article(part: _Part, page: _Part) -> bool:
+    """Whether a node holds the article, so that being a form or having a class like `with-sidebar` says nothing."""
+    is_most = 2 * part.chars > page.chars
+    if part.has_headline:
+        return part.has_main or is_most
+    return part.has_main and is_most and not page.has_headline
+
+
+def _is_menu(part: _Part) -> bool:
+    """Whether a node has several items whose slots, over all pages, hold mostly links."""
+    items = [] if part.has_main or part.has_headline else part.children
+    return len(items) > 1 and all(item.slot.linked > _MENU_LINK_SHARE * item.slot.chars for item in items)
+
+
+def _drop_sides(part: _Part, page: _Part, in_main: bool = False) -> None:
+    """Remove the nodes that surround an article, however much they vary. Its own header and link lists stay."""
+
+    def is_side(node: _Part) -> bool:
+        if in_main:
+            return node.is_side or (node.is_header and not node.has_headline)
+        return node.tag != "body" and (node.is_side or node.is_header or _is_menu(node))
+
+    part.children = [child for child in part.children if not is_side(child) or _wraps_article(child, page)]
+    for child in part.children:
+        _drop_sides(child, page, in_main or child.is_main)
+
+
 class Wrapper:
     """The template of some pages of one host. Pages with the same text count once, or copies would look constant."""
 
@@ -155,31 +185,16 @@ class Wrapper:
         for child in part.children:
             self._fill(child, placement.children[child.shape], fillings)
 
-    def _is_constant(self, part: _Part, least_pages: int) -> bool:
+    def _is_constant(self, part: _Part, least_pages: float) -> bool:
         return part.slot.pages_with[part.content] >= max(least_pages, _CONSTANT_SHARE * self._pages)
 
-    def _without_sides(self, part: _Part, page: _Part, in_main: bool = False) -> None:
-        """Drop what has a side role. A form or a class that merely wraps the article does not count as one."""
-        kept = []
-        for child in part.children:
-            is_most = 2 * child.chars > page.chars
-            holds_article = child.has_main and (child.has_headline or (is_most and not page.has_headline))
-            wraps = holds_article or (is_most and child.has_headline) or child.tag == "body"
-            is_banner = child.is_header and not (in_main and child.has_headline)
-            is_menu = not in_main and not child.has_main and not child.has_headline and len(child.children) > 1
-            is_menu = is_menu and all(item.slot.linked > _MENU_LINK_SHARE * item.slot.chars for item in child.children)
-            if wraps or not (child.is_side or is_banner or is_menu):
-                self._without_sides(child, page, in_main or child.is_main)
-                kept.append(child)
-        part.children = kept
-
-    def _leaves(self, part: _Part, least_pages: int) -> Iterator[_Part]:
+    def _leaves(self, part: _Part, least_pages: float) -> Iterator[_Part]:
         """The blocks below a part, but for those in nodes that are constant on `least_pages` pages or more."""
         for child in part.children:
             if not self._is_constant(child, least_pages):
                 yield from (child,) if child.text else self._leaves(child, least_pages)
 
-    def _weight(self, part: _Part, least_pages: int) -> int:
+    def _weight(self, part: _Part, least_pages: float) -> int:
         return sum(leaf.chars - leaf.linked for leaf in self._leaves(part, least_pages))
 
     def _declared(self, part: _Part) -> list[_Part]:
@@ -201,24 +216,26 @@ class Wrapper:
             part = child
         return part
 
-    def _text(self, page: _Part) -> str:
-        self._without_sides(page, page)
-        never, blocks = self._pages + 1, []
-        regions = self._declared(page)
-        if 4 * sum(self._weight(region, never) for region in regions) < self._weight(page, _LEAST_PAGES) and not any(
-            region.has_headline for region in regions
-        ):
-            regions = []
-        for region in regions or [self._densest(page)]:
-            least_pages = _LEAST_PAGES_IN_TEXT if regions else _LEAST_PAGES
-            varying, whole = self._weight(region, least_pages), self._weight(region, never)
+    def _articles(self, page: _Part) -> list[_Part]:
+        """The declared regions, unless they have no headline and so little of the text that they are mere teasers."""
+        declared = self._declared(page)
+        weight = sum(self._weight(region, _NO_TEMPLATE) for region in declared)
+        is_teaser = weight < _TEASER_SHARE * self._weight(page, _LEAST_PAGES)
+        return [] if is_teaser and not any(region.has_headline for region in declared) else declared
+
+    def _blocks(self, page: _Part) -> Iterator[_Part]:
+        _drop_sides(page, page)
+        articles = self._articles(page)
+        for article in articles:
             # An article that is itself mostly constant was published under many addresses. It is not template.
-            is_reprint = 2 * varying < whole if regions else not varying
-            blocks += [leaf.text for leaf in self._leaves(region, never if is_reprint else least_pages)]
-        return "\n".join(blocks)
+            is_reprint = 2 * self._weight(article, _LEAST_PAGES_IN_TEXT) < self._weight(article, _NO_TEMPLATE)
+            yield from self._leaves(article, _NO_TEMPLATE if is_reprint else _LEAST_PAGES_IN_TEXT)
+        if not articles:
+            region = self._densest(page)
+            yield from self._leaves(region, _LEAST_PAGES if self._weight(region, _LEAST_PAGES) else _NO_TEMPLATE)
 
     def main_texts(self) -> list[str]:
-        return [self._text(page) for page in self._roots]
+        return ["\n".join(block.text for block in self._blocks(page)) for page in self._roots]
 
 
 def _extract(cohort: pa.Table) -> pa.Table:

@@ -58,6 +58,14 @@ def test_one_whole_row_of_each_group_stays_and_the_threshold_itself_links(spark)
     assert Counter(map(tuple, kept.collect())) == Counter((*row, "mine") for row in stay)
 
 
+def test_copies_that_span_many_batches_of_a_task_are_all_counted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(doc_id, "a b c d e f g" + " h" * (doc_id % 3 == 0)) for doc_id in range(100)]
+    found = similar_documents(documents(session, rows).coalesce(2))
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 0.75, 5)
+
+
 def test_positional_and_suffix_filters_prune_what_cannot_reach_the_overlap():
     rows = [range(0, 16), range(0, 16), [0, *range(20, 35)], range(12, 28)]
     sets = Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
