@@ -106,8 +106,9 @@ def _rollback(spark: SparkSession, options: Options) -> DataFrame:
 
 def _repair(spark: SparkSession, options: Options) -> DataFrame:
     """Fill the fact's missing location keys whose zones have been listed since."""
-    warehouse = _stored_warehouse(spark, options).open()
-    return maintenance.repair_location_keys(warehouse, warehouse[SILVER_TRIPS].read())
+    warehouse = _stored_warehouse(spark, options)
+    with warehouse.lease.held():
+        return maintenance.repair_location_keys(warehouse.open(), warehouse[SILVER_TRIPS].read())
 
 
 def _compact(spark: SparkSession, options: Options) -> None:

@@ -181,7 +181,8 @@ class Table:
         return self.read().where(in_batch)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.replace(self.segments(), rows)
+        with self.writing():
+            self.replace(self.segments(), rows)
 
     def rewrite(self, partitions: Collection[Partition], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the given partitions by `revise(rows)`."""
@@ -226,13 +227,19 @@ class Table:
             rows = rows.sortWithinPartitions(*self._levels, *self.spec.cluster_by)
         rows.write.insertInto(self.name)
 
+    def catch_up(self) -> "Table":
+        """Tell this session's catalog about the writes that others have finished. No file is changed."""
+        if self._known_write != self._latest_write():
+            self._sync_partitions()
+        return self
+
     def recover(self) -> list[UnfinishedWrite]:
         """Catch up with other sessions' writes and drop what stopped ones have left, so that plain SQL sees `read`."""
         with self._lease.held():
             unfinished = settle_writes(self._journal)
-            if unfinished or self._known_write != self._latest_write():
-                self._sync_partitions()
+            self.catch_up()
             if unfinished:
+                self._sync_partitions()
                 _log.info("%s: tidying up after %d stopped writes", self.name, len(unfinished))
                 self._drop(self._voided_by(unfinished))
             return unfinished

@@ -37,5 +37,5 @@ def with_removed_copies(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     if not warehouse[REMOVED_COPIES].is_stored():
         return bronze
     values = latest_per_key(bronze.withColumn("content", content()), _VERSION, ARRIVAL_ORDER).drop(*LANDING)
-    copies = values.join(warehouse.open(REMOVED_COPIES)[REMOVED_COPIES].rows(), _VERSION)
+    copies = values.join(warehouse.existing(REMOVED_COPIES).catch_up().rows(), _VERSION)
     return bronze.unionByName(copies.withColumn("ingestion_date", F.to_date("ingestion_ts")).drop("content"))

@@ -32,7 +32,7 @@ def _in_period(since: datetime, before: datetime) -> Column:
 
 def is_withdrawn(warehouse: Warehouse) -> Column:
     """Whether a row is stamped within a withdrawn period, of which there is one per rollback."""
-    periods = warehouse.open(WITHDRAWALS)[WITHDRAWALS].rows().collect() if warehouse[WITHDRAWALS].is_stored() else []
+    periods = warehouse.existing(WITHDRAWALS).catch_up().rows().collect() if warehouse[WITHDRAWALS].is_stored() else []
     return reduce(or_, (_in_period(since, before) for since, before in periods), F.lit(False))
 
 
