@@ -14,15 +14,17 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str | Path):
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self._at(f"{self._text.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -32,7 +34,7 @@ class Location:
 
     def children(self) -> list["Location"]:
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [Location(self._spark, entry.getPath().toString()) for entry in entries]
+        return [self._at(entry.getPath().toString()) for entry in entries]
 
     def modified_at(self) -> float:
         """Seconds since 1970 by the file system's clock, or 0 if there is no such file."""
@@ -72,7 +74,13 @@ class Location:
         return (self / _CLAIM).read_text() if (self / _CLAIM).exists() else None
 
     def _draft(self) -> "Location":
-        return Location(self._spark, f"{self}.{uuid.uuid4().hex}")
+        return self._at(f"{self}.{uuid.uuid4().hex}")
+
+    def _at(self, text: str) -> "Location":
+        """Another full path on the same file system, which spares the calls that look that system up."""
+        other = Location.__new__(Location)
+        vars(other).update(vars(self), _path=self._new_path(text), _text=text)
+        return other
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
