@@ -27,6 +27,11 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def text_digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a text in a shuffle. Null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def per_text(
     text: Column | str, result_type: str, prepare: Callable[[], TextFunction], slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, positions_in
-from farehouse.llm.frames import sieve, totals_to_join, unused_name, with_match
-from farehouse.llm.linking import BLOCK_TOKENS, Candidates, as_fraction, link_similar_sets
+from farehouse.llm.frames import sieve, text_digest, totals_to_join, unused_name, with_match
+from farehouse.llm.linking import BLOCK_TOKENS, Candidates, SetJoin, as_fraction
 from farehouse.llm.words import shingle_sets
 from farehouse.operators.scratch import Scratch, materialize
 
@@ -34,10 +34,6 @@ _SUFFIX_PARTS = 8
 _PACKED = "chunk long, bucket long, keys binary, counts binary"
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-
-
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's distinct texts with their copies. A task sends a repeated text once, and then only its counts."""
     sent = pa.array([], pa.binary())
@@ -52,7 +48,7 @@ def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _distinct_texts(docs: DataFrame, text: str, chunks: int) -> DataFrame:
     """Each text once, with its copies, laid out by `chunk`. This is the only shuffle of texts."""
-    texts = docs.select(_digest(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = docs.select(text_digest(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
     merged = texts.mapInArrow(_merge_copies, "digest binary, text string, copies long")
     dealt = merged.withColumn("chunk", F.pmod(F.xxhash64("digest"), chunks)).repartition("chunk")
     any_text = F.first("text", ignorenulls=True).alias("text")
@@ -132,7 +128,8 @@ def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "n_indexed": prefix_length(2 * threshold / (1 + threshold)),
         "anchor": F.array_min(F.transform("tokens", lambda token: token.bitwiseAND(_HASH_MASK))),
     }
-    return sets.where(F.size("tokens") > 0).drop("digest").withColumns(prefixes)
+    keyed = sets.where(F.size("tokens") > 0).drop("digest").withColumns(prefixes)
+    return keyed.withColumn("hub", F.try_element_at("keys", F.lit(-1)))
 
 
 def _positional_filter(sets: Ragged) -> Callable[[Candidates], np.ndarray]:
@@ -164,24 +161,23 @@ def _suffix_filter(sets: Ragged) -> Callable[[Candidates], np.ndarray]:
 
 
 def _grouped_rows(
-    docs: DataFrame, threshold: float, width: int, id_column: str, text: str, block_tokens: int
+    docs: DataFrame, threshold: float, width: int, id_column: str, text: str, block_tokens: int, count_links: bool
 ) -> DataFrame:
-    """Per input row: id, digest, n_shingles, n_links, and its group's size and `first` (id, digest)."""
+    """Per input row: id, digest, n_shingles, n_links if they are counted, and its group's size and `first` (id, digest)."""
     least = as_fraction(threshold)
     with Scratch() as scratch:
-        described = docs.select(id_column, _digest(text), F.octet_length(text)).toDF("id", "digest", "bytes")
+        described = docs.select(id_column, text_digest(text), F.octet_length(text)).toDF("id", "digest", "bytes")
         rows = scratch.keep(described)
         sets = scratch.keep(_ordered_sets(docs, text, rows.agg(F.sum("bytes")).first()[0] or 0, width, least))
-        filters = (_positional_filter, _suffix_filter)
-        linked = link_similar_sets(_with_prefixes(sets, least), least, scratch, filters, block_tokens)
+        join = SetJoin(least, scratch, (_positional_filter, _suffix_filter), block_tokens)
+        linked = (join.links if count_links else join.components)(_with_prefixes(sets, least))
         texts = sets.where("size > 0").join(linked, "node", "left")
-        texts = texts.selectExpr(
-            "digest", "size", "coalesce(label, node) AS label", "coalesce(links, 0) + copies - 1 AS links"
-        )
+        label = F.coalesce("label", F.when(F.col("copies") > 1, F.col("node"))).alias("label")
+        texts = texts.select("digest", "size", label, F.expr("coalesce(links, 0) + copies - 1 AS links"))
         own = F.struct(F.isnull("id").alias("unnamed"), "id", "digest")
         labelled = scratch.keep(rows.join(texts, "digest", "left").drop("bytes").fillna(0, ["size", "links"]))
-        alone = labelled.where("links = 0").withColumns({"first": own, "group_size": F.lit(1).cast("long")})
-        together = labelled.where("links > 0")
+        alone = labelled.where("label IS NULL").withColumns({"first": own, "group_size": F.lit(1).cast("long")})
+        together = labelled.where("label IS NOT NULL")
         groups = totals_to_join(together, ["label"], F.min(own).alias("first"), F.count("*").alias("group_size"))
         grouped = alone.unionByName(together.join(groups, "label")).drop("label")
         return materialize(grouped.withColumnsRenamed({"size": "n_shingles", "links": "n_links"}))
@@ -205,25 +201,31 @@ def similar_documents(
     A null or wordless text links with nothing. A row with a null id takes part, but never names a component that has
     another id. An empty table gives an empty result. `block_tokens` sizes the tasks and changes no result.
     """
-    grouped = _grouped_rows(docs, threshold, width, id_column, text, block_tokens)
+    grouped = _grouped_rows(docs, threshold, width, id_column, text, block_tokens, count_links=True)
     component = F.col("first.id").alias("component_id")
     return grouped.select(F.col("id").alias(id_column), "n_shingles", component, "n_links", "group_size")
 
 
 def without_near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    id_column: str = "doc_id",
+    text: str = "text",
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """One whole row of each component of `similar_documents`: the one with the smallest id.
 
-    Ties in the id go by the text's digest, and one of several rows with the same id and text stays. Rows without
-    words all stay.
+    No links are counted, so the pairs within a large group of near copies are spared. Ties in the id go by the text's
+    digest, and one of several rows with the same id and text stays. Rows without words all stay.
     """
-    grouped = _grouped_rows(docs, threshold, width, id_column, text, BLOCK_TOKENS).where("group_size > 1")
+    grouped = _grouped_rows(docs, threshold, width, id_column, text, block_tokens, count_links=False)
+    grouped = grouped.where("group_size > 1")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     verdicts = grouped.select(F.struct("id", "digest").alias("key"), is_first.alias("stays")).distinct()
     suspects, others = sieve(docs, F.col(id_column), grouped.select("id"))
     key, verdict, turn = unused_name(), unused_name(), unused_name()
-    keyed = suspects.withColumn(key, F.struct(F.col(id_column).alias("id"), _digest(text).alias("digest")))
+    keyed = suspects.withColumn(key, F.struct(F.col(id_column).alias("id"), text_digest(text).alias("digest")))
     judged = with_match(keyed, F.col(key), verdicts, verdict)
     judged = judged.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     kept = judged.where(F.col(verdict).isNull() | (F.col(verdict)["stays"] & (F.col(turn) == 1)))

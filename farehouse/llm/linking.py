@@ -3,15 +3,20 @@
 A plain self-join on the keys would emit every pair of a large group of near copies, once per shared key. Here each
 set lives in one block of bounded size, mostly beside its likes. The join on the keys only decides which other blocks
 a set must visit. Pairs are formed and verified inside tasks, and leave them as one row per set.
+
+Counting the links of a group takes all its pairs, but finding its members does not. Where only components are wanted,
+a linear first pass connects the bulk of each large group into a core, whose sets are then never compared again.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,10 @@ BLOCK_TOKENS = 2**17
 # What a set weighs beyond its tokens, which also bounds the number of sets in a block.
 _SET_WEIGHT = 128
 _VISITS_PER_RESIDENT = 2
+# One in this many sets of a crowd goes to a second task as well, which ties the tasks' groups together.
+_SETS_PER_SCOUT = 4
+_FIRST_TRIALS = 8
+_TASK_COLUMNS = ("block", "part", "node", "core", "copies", "size", "tokens", "keys", "n_indexed", "resident", "probes")
 
 
 class Candidates(NamedTuple):
@@ -36,7 +45,7 @@ class Candidates(NamedTuple):
     other_at: np.ndarray
     needed: np.ndarray
 
-    def where(self, keep: np.ndarray) -> "Candidates":
+    def where(self, keep: np.ndarray | slice) -> "Candidates":
         return Candidates(self.probe, *(column[keep] for column in self[1:]))
 
 
@@ -73,106 +82,177 @@ def _candidates(block: pa.Table, threshold: Fraction) -> Iterator[Candidates]:
             yield Candidates(probe, others, probe_at, index[hits[hit]] - keys.offsets[others], needed)
 
 
-def _link_block(block: pa.Table, threshold: Fraction, filters: tuple[Filter, ...]) -> pa.Table:
-    """The rows that have a link here, each with a `root` that names its group and the copies that it links to."""
-    block = block.sort_by([("size", "ascending"), ("node", "ascending")])
-    tokens, copies = Ragged.from_lists(block["tokens"]), block["copies"].to_numpy()
-    vocabulary, ranks = np.unique(tokens.values.view(np.uint64), return_inverse=True)
-    sets = Ragged(ranks, tokens.offsets)
-    tests = [prepare(sets) for prepare in filters]
-    holder = np.full(len(vocabulary), -1, np.int32)
-    roots, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
-    for found in _candidates(block, threshold):
-        for may_reach in tests:
+class _Block:
+    """The sets of one task, and the groups that their cores and the links verified so far make of them."""
+
+    def __init__(self, rows: pa.Table, threshold: Fraction, filters: tuple[Filter, ...]):
+        rows = rows.sort_by([("size", "ascending"), ("node", "ascending")])
+        tokens = Ragged.from_lists(rows["tokens"])
+        vocabulary, ranks = np.unique(tokens.values.view(np.uint64), return_inverse=True)
+        self._sets, self._copies = Ragged(ranks, tokens.offsets), rows["copies"].to_numpy()
+        self._candidates = _candidates(rows, threshold)
+        self._tests = [prepare(self._sets) for prepare in filters]
+        self._holder = np.full(len(vocabulary), -1, np.int32)
+        self._names = pc.coalesce(rows["core"], rows["node"]).to_numpy()
+        _, self._first_named, name_number = np.unique(self._names, return_index=True, return_inverse=True)
+        self._roots = self._first_named[name_number]
+
+    def _link(self, found: Candidates) -> np.ndarray:
+        """The candidates that reach their overlap. Their groups merge with the probe's."""
+        for may_reach in self._tests:
             found = found.where(may_reach(found))
-        holder[sets[found.probe]] = found.probe
-        theirs = sets.take(found.others)
-        overlaps = np.add.reduceat(holder[theirs.values] == found.probe, theirs.offsets[:-1], dtype=np.int32)
+        self._holder[self._sets[found.probe]] = found.probe
+        theirs = self._sets.take(found.others)
+        overlaps = np.add.reduceat(self._holder[theirs.values] == found.probe, theirs.offsets[:-1], dtype=np.int32)
         partners = found.others[overlaps >= found.needed]
-        links[partners] += copies[found.probe]
-        links[found.probe] += copies[partners].sum()
-        joined = np.zeros(len(sets), bool)
-        joined[roots[partners]] = joined[roots[found.probe]] = True
-        roots[joined[roots]] = joined.argmax()
-    nodes = block["node"].to_numpy()
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
-
-
-def _visits(placed: DataFrame, threshold: Fraction, keys_are_prefixes: bool) -> DataFrame:
-    """Each node with the other blocks that index one of its keys for a set of a fitting size.
-
-    Both sides of the join are first reduced to one row per key and block, whose list the block's size bounds.
-    """
-    top, bottom = threshold.as_integer_ratio()
-    postings = placed.select("*", F.size("tokens").alias("held")).select("*", F.posexplode("keys").alias("at", "key"))
-    most_overlap = F.col("held") - F.col("at") if keys_are_prefixes else F.col("held")
-    probe = F.struct("node", "size", most_overlap.cast("long").alias("overlap"))
-    probes = postings.groupBy("key", F.col("block").alias("home")).agg(F.collect_list(probe).alias("probes"))
-    index = postings.where("at < n_indexed").groupBy("key", "block")
-    index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-
-    def may_fit(probe: Column) -> Column:
-        size, smallest = probe["size"], F.col("smallest")
-        by_length = (smallest <= size) & (F.col("largest") * bottom >= size * top)
-        return by_length & (probe["overlap"] * (top + bottom) >= (size + smallest) * top)
-
-    met = probes.join(index, "key").where("block != home").withColumn("fitting", F.filter("probes", may_fit)["node"])
-    routes = met.groupBy("home", "block").agg(F.flatten(F.collect_list("fitting")).alias("visitors"))
-    return routes.select("block", F.explode(F.array_distinct("visitors")).alias("node"))
-
-
-def _tasks(
-    sets: DataFrame, threshold: Fraction, keys_are_prefixes: bool, block_tokens: int, scratch: Scratch
-) -> DataFrame:
-    """The sets under each (block, part) that needs them.
-
-    A crowd of sets with one anchor is dealt over several blocks, and a block with many visitors is repeated in parts.
-    """
-    weighed = sets.withColumn("weight", F.size("tokens") + _SET_WEIGHT)
-    blocks = math.ceil((weighed.agg(F.sum("weight")).first()[0] or 1) / block_tokens)
-    crowds = heavy_keys(weighed, "anchor", F.col("weight"), block_tokens, scratch.keep)
-    share = F.pmod(F.xxhash64("node"), "parts")
-    placed = with_parts(weighed, crowds).withColumn("block", (F.pmod(F.xxhash64("anchor"), blocks) + share) % blocks)
-    placed = placed.drop("parts")
-
-    visits = scratch.keep(_visits(placed, threshold, keys_are_prefixes).join(weighed.select("node", "weight"), "node"))
-    busy = heavy_keys(visits, "block", F.col("weight"), block_tokens * _VISITS_PER_RESIDENT, scratch.keep)
-    part = F.pmod(F.xxhash64("node", "block"), "parts")
-    visitors = with_parts(visits, busy).withColumn("part", part).join(sets, "node")
-    visitors = visitors.withColumns({"resident": F.lit(False), "probes": F.lit(True)})
-    residents = with_parts(placed, busy).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    residents = residents.withColumns({"resident": F.lit(True), "probes": F.col("part") == part})
-    return residents.unionByName(visitors).drop("anchor", "weight", "parts")
-
-
-def link_similar_sets(
-    sets: DataFrame,
-    threshold: Fraction,
-    scratch: Scratch,
-    prefix_filters: tuple[Filter, ...] = (),
-    block_tokens: int = BLOCK_TOKENS,
-) -> DataFrame:
-    """Each `node` that has a link, with the `label` of its connected component and its number of `links`.
-
-    `sets` should be stored rows with these columns:
+        joined = np.zeros(len(self._sets), bool)
+        joined[self._roots[partners]] = joined[self._roots[found.probe]] = True
+        self._roots[joined[self._roots]] = joined.argmax()
+        return partners
+
+    def _members(self, links: np.ndarray | pa.Array) -> pa.Table:
+        return pa.table({"node": self._names, "root": self._names[self._roots], "links": links})
+
+    def counted(self) -> pa.Table:
+        """The sets that have a link here, each with a `root` that names its group and the copies that it links to."""
+        links = np.zeros(len(self._sets), np.int64)
+        for found in self._candidates:
+            partners = self._link(found)
+            links[partners] += self._copies[found.probe]
+            links[found.probe] += self._copies[partners].sum()
+        return self._members(links).filter(links > 0)
+
+    def connected(self) -> pa.Table:
+        """The sets and cores that have a link here, with their `root`. Pairs within one group are passed over."""
+        for found in self._candidates:
+            trials = _FIRST_TRIALS
+            while (apart := self._roots[found.others] != self._roots[found.probe]).any():
+                found = found.where(apart)
+                self._link(found.where(slice(trials)))
+                found, trials = found.where(slice(trials, None)), trials * _FIRST_TRIALS
+        roots = self._roots[self._first_named]
+        linked = self._first_named[np.bincount(roots)[roots] > 1]
+        return self._members(pa.nulls(len(self._sets), pa.int64())).take(linked)
+
+
+@dataclass(frozen=True)
+class SetJoin:
+    """A self-join of sets at a Jaccard similarity of `threshold` or more. Its results last as long as `scratch`.
+
+    The sets should be stored rows with these columns:
 
     - node: a unique bigint. copies: how many links a link to this set counts for.
     - size, tokens: the set's size and its hashed members, ascending. Members that no other set has may be left out.
     - keys, n_indexed: two sets are compared if a key of the larger is among the first n_indexed keys of the smaller.
-    - anchor: a value that similar sets tend to share. It only saves visits.
+    - anchor: a value that similar sets tend to share. hub: the set's most common key. Both only save work.
 
     Give `prefix_filters` only if each set's keys are its first tokens; their positions then rule out visits as well.
-    A pair is verified exactly once, in the block of its smaller set. The result lasts as long as `scratch`.
     """
 
-    def link(block: pa.Table) -> pa.Table:
-        return _link_block(block, threshold, prefix_filters)
-
-    tasks = _tasks(sets, threshold, bool(prefix_filters), block_tokens, scratch).groupBy("block", "part")
-    members = scratch.keep(tasks.applyInArrow(link, "node long, root long, links long"))
-    nodes = scratch.keep(members.groupBy("node").agg(F.min("root").alias("label"), F.sum("links").alias("links")))
-    bridges = members.join(nodes, "node").where("root != label").selectExpr("root AS a", "label AS b").distinct()
-    bridges = scratch.keep(bridges)
-    if bridges.isEmpty():
-        return nodes
-    return regrouped(nodes, connected_components(bridges)).join(nodes.drop("label"), "node")
+    threshold: Fraction
+    scratch: Scratch
+    prefix_filters: tuple[Filter, ...] = ()
+    block_tokens: int = BLOCK_TOKENS
+
+    def links(self, sets: DataFrame) -> DataFrame:
+        """Each `node` that has a link, with the `label` of its connected component and its number of `links`.
+
+        A pair is verified exactly once, in the block of its smaller set.
+        """
+        return self._labels(self._tasks(_prepared(sets)), _Block.counted)
+
+    def components(self, sets: DataFrame) -> DataFrame:
+        """The same nodes and components as `links` gives, with null `links`. A dense group takes linear work."""
+        sets = _prepared(sets)
+        if (cores := self._cores(sets)) is None:
+            return self._labels(self._tasks(sets), _Block.connected)
+        gathered = sets.drop("core").join(cores.toDF("node", "core"), "node", "left")
+        around = self._labels(self._tasks(gathered.withColumn("anchor", F.nvl("core", "anchor"))), _Block.connected)
+        within = regrouped(cores, around.select("node", "label"))
+        return around.join(cores, "node", "anti").unionByName(within, allowMissingColumns=True)
+
+    def _heavy(self, rows: DataFrame, key: str, blocks: int = 1) -> DataFrame:
+        return heavy_keys(rows, key, F.col("weight"), self.block_tokens * blocks, self.scratch.keep)
+
+    def _cores(self, sets: DataFrame) -> DataFrame | None:
+        """The (node, label) of groups larger than a block that one look at the crowded hubs connects, if any are.
+
+        A hub's sets are dealt at random into tasks. Scouts also go to a task of any other key that they have.
+        """
+        crowds = self._heavy(sets, "hub")
+        if crowds.isEmpty():
+            return None
+        any_key = F.get("keys", F.pmod(F.xxhash64("node", "hub"), F.size("keys")).cast("int"))
+        crowded = sets.join(crowds, "hub", "semi")
+        stops = crowded.select("*", F.posexplode(F.array("hub", any_key)).alias("stop", "block"))
+        stops = stops.where((F.col("stop") == 0) | (F.pmod(F.xxhash64("node"), _SETS_PER_SCOUT) == 0))
+        dealt = {"part": F.pmod(F.xxhash64("node", "stop"), "parts"), "resident": F.lit(True), "probes": F.lit(True)}
+        groups = self._labels(with_parts(stops, self._heavy(stops, "block")).withColumns(dealt), _Block.connected)
+        groups = self.scratch.keep(groups.join(sets.select("node", "weight"), "node"))
+        return self.scratch.keep(groups.join(self._heavy(groups, "label"), "label", "semi").select("node", "label"))
+
+    def _visits(self, placed: DataFrame) -> DataFrame:
+        """Each node with the other blocks that index one of its keys for a set of a fitting size outside its core.
+
+        Both sides of the join are first reduced to one row per key, block and core, whose list the block's size
+        bounds. A core is met as a whole before its blocks are, so those are never paired with one another.
+        """
+        top, bottom = self.threshold.as_integer_ratio()
+        postings = placed.withColumn("held", F.size("tokens")).select("*", F.posexplode("keys").alias("at", "key"))
+        most_overlap = F.col("held") - F.col("at") if self.prefix_filters else F.col("held")
+        probe = F.struct("node", "size", most_overlap.cast("long").alias("overlap"))
+        probes = postings.groupBy("key", F.col("block").alias("home"), F.col("core").alias("own_core"))
+        probes = probes.agg(F.collect_list(probe).alias("probes"))
+        index = postings.where("at < n_indexed").groupBy("key", "block", "core")
+        index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        loose, in_cores = index.where("core IS NULL"), index.where("core IS NOT NULL")
+        at_cores = probes.join(in_cores.select("key", "core").distinct(), "key").where("NOT own_core <=> core")
+        met = probes.join(loose, "key").unionByName(at_cores.join(in_cores, ["key", "core"]))
+
+        def may_fit(probe: Column) -> Column:
+            size, smallest = probe["size"], F.col("smallest")
+            by_length = (smallest <= size) & (F.col("largest") * bottom >= size * top)
+            return by_length & (probe["overlap"] * (top + bottom) >= (size + smallest) * top)
+
+        met = met.where("block != home").withColumn("fitting", F.filter("probes", may_fit)["node"])
+        routes = met.groupBy("home", "block").agg(F.flatten(F.collect_list("fitting")).alias("visitors"))
+        return routes.select("block", F.explode(F.array_distinct("visitors")).alias("node"))
+
+    def _tasks(self, sets: DataFrame) -> DataFrame:
+        """The sets under each (block, part) that needs them.
+
+        A crowd of sets with one anchor is dealt over several blocks, and a block with many visitors is repeated in
+        parts.
+        """
+        blocks = math.ceil((sets.agg(F.sum("weight")).first()[0] or 1) / self.block_tokens)
+        block = (F.pmod(F.xxhash64("anchor"), blocks) + F.pmod(F.xxhash64("node"), "parts")) % blocks
+        placed = with_parts(sets, self._heavy(sets, "anchor")).withColumn("block", block).drop("parts")
+
+        visits = self.scratch.keep(self._visits(placed).join(sets.select("node", "weight"), "node"))
+        busy = self._heavy(visits, "block", _VISITS_PER_RESIDENT)
+        part = F.pmod(F.xxhash64("node", "block"), "parts")
+        visitors = with_parts(visits.drop("weight"), busy).withColumn("part", part).join(sets, "node")
+        visitors = visitors.withColumns({"resident": F.lit(False), "probes": F.lit(True)})
+        residents = with_parts(placed, busy).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        residents = residents.withColumns({"resident": F.lit(True), "probes": F.col("part") == part})
+        return residents.unionByName(visitors)
+
+    def _labels(self, tasks: DataFrame, outcome: Callable[[_Block], pa.Table]) -> DataFrame:
+        """Run the tasks, and merge the groups that they find wherever two share a node."""
+        threshold, filters, keep = self.threshold, self.prefix_filters, self.scratch.keep
+
+        def link(rows: pa.Table) -> pa.Table:
+            return outcome(_Block(rows, threshold, filters))
+
+        tasks = tasks.select(*_TASK_COLUMNS).groupBy("block", "part")
+        members = keep(tasks.applyInArrow(link, "node long, root long, links long"))
+        nodes = keep(members.groupBy("node").agg(F.min("root").alias("label"), F.sum("links").alias("links")))
+        bridges = members.join(nodes, "node").where("root != label").selectExpr("root AS a", "label AS b")
+        bridges = keep(bridges.distinct())
+        if bridges.isEmpty():
+            return nodes
+        return regrouped(nodes, connected_components(bridges)).join(nodes.drop("label"), "node")
+
+
+def _prepared(sets: DataFrame) -> DataFrame:
+    return sets.withColumns({"weight": F.size("tokens") + _SET_WEIGHT, "core": F.lit(None).cast("long")})

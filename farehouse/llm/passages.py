@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, mix, offsets_of, positions_in, ranges, struct_of
 from farehouse.llm.frames import per_text, readable, sieve, totals_to_join, unused_name, with_fields, with_match
-from farehouse.llm.linking import BLOCK_TOKENS, as_fraction, link_similar_sets
+from farehouse.llm.linking import BLOCK_TOKENS, SetJoin, as_fraction
 from farehouse.llm.words import Words, min_hashes, ngrams, phrase_hashes, slice_bounds
 from farehouse.operators.scratch import Scratch, materialize
 
@@ -157,8 +157,8 @@ def _clustered(
     """Every paragraph's (id, unit) with the `cluster` of those that verified links connect it to."""
     sets = scratch.keep(_shingled(texts, scratch.keep(_colliding(paragraphs)), rules))
     described = {"size": F.size("tokens").cast("long"), "n_indexed": F.size("keys"), "copies": F.lit(1)}
-    least = as_fraction(rules.threshold)
-    linked = link_similar_sets(sets.withColumns(described), least, scratch, block_tokens=block_tokens)
+    join = SetJoin(as_fraction(rules.threshold), scratch, block_tokens=block_tokens)
+    linked = join.components(sets.withColumns(described | {"hub": F.col("anchor")}))
     labelled = paragraphs.join(linked.withColumnRenamed("node", "unit"), "unit", "left")
     return labelled.select("id", "unit", F.coalesce("label", "unit").alias("cluster"))
 
