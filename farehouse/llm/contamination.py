@@ -8,8 +8,9 @@ decides.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, offsets_of, ranges, struct_of, unchunked
-from farehouse.llm.frames import per_text, readable, unused_name, with_fields
+from farehouse.llm.frames import per_text, readable, sieve, text_digest, unused_name, with_fields, with_match
 from farehouse.llm.linking import as_fraction
 from farehouse.llm.words import NOT_ALPHANUMERIC, Words, min_hashes, ngrams
-from farehouse.operators.scratch import Scratch
+from farehouse.operators.scratch import Scratch, materialize
 
 BLOCK_BYTES = 16 * 2**20
 # What an item's signature weighs beside its text.
@@ -125,6 +126,19 @@ def _leaks(text: str, items: DataFrame, rules: LeakRules) -> Column:
     return per_text(text, result_type, lambda: search)
 
 
+def _with_merged_leaks(docs: DataFrame, text: str, searches: Iterable[Column], name: str) -> DataFrame:
+    """The rows with the leaks of all searches as `name`. A search stores only its finds, once per distinct text."""
+    digest = text_digest(text)
+    with Scratch() as scratch:
+        scans = (docs.select(digest, leaks).toDF("digest", "leaks") for leaks in searches)
+        finds = reduce(DataFrame.union, (scratch.keep(scan.where("size(leaks) > 0").distinct()) for scan in scans))
+        merged = materialize(finds.groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+    suspects, others = sieve(docs, digest, merged.select("digest"))
+    none = F.array().cast(merged.schema["leaks"].dataType)
+    matched = with_match(suspects, digest, merged, name).withColumn(name, F.coalesce(F.col(name)["leaks"], none))
+    return matched.union(others.withColumn(name, none))
+
+
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -136,8 +150,9 @@ def with_contamination(
 ) -> DataFrame:
     """The rows with `contaminated`, the greatest `containment` (0 if clean) and their `leaks` (item_id, containment).
 
-    Words are compared in lower case and without ASCII punctuation. Documents are never shuffled: the benchmark is
-    measured, and broadcast in blocks of about `block_bytes`, each of which takes one scan.
+    Words are compared in lower case and without ASCII punctuation. The benchmark is measured, and broadcast in blocks
+    of about `block_bytes`, each of which takes one scan. With one block no document is shuffled; with several, the
+    contaminated ones are joined with their leaks. The corpus is never written.
 
     A null text, or one of fewer than `rules.width` words, is clean as a document and matches nothing as an item,
     since so few words prove no leak. Repeated items count once, an item with a null id is reported under null, and
@@ -150,13 +165,10 @@ def with_contamination(
     def leaks_of(block: int) -> Column:
         return _leaks(text, items.where(F.pmod(F.xxhash64("id", "text"), blocks) == block), rules)
 
-    searched = docs.withColumn(name, leaks_of(0))
-    if blocks > 1:
-        with Scratch() as scratch:
-            searched = scratch.keep(searched)
-            for block in range(1, blocks):
-                searched = scratch.advance(searched, searched.withColumn(name, F.concat(name, leaks_of(block))))
-            scratch.hand_over(searched)
+    if blocks == 1:
+        searched = docs.withColumn(name, leaks_of(0))
+    else:
+        searched = _with_merged_leaks(docs, text, map(leaks_of, range(blocks)), name)
     summary = F.struct(
         (F.size(name) > 0).alias("contaminated"),
         F.coalesce(F.array_max(F.col(name)["containment"]), F.lit(0.0)).alias("containment"),
