@@ -5,27 +5,29 @@ joined, their exact Jaccard similarity is verified, and each connected component
 
 A passage that is pasted into the middle of other text, or that spans several short paragraphs, resembles no
 paragraph. Such passages are covered by windows of words whose places depend only on the words around them (Groot
-Koerkamp and Pibiri, "The mod-minimizer"). A window likewise stays in its first document only.
+Koerkamp and Pibiri, "The mod-minimizer"). A window likewise stays in its first document only. Where a run of such
+windows ends, those at every word nearby are compared as well, so a passage goes from its first word to its last.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, mix, offsets_of, positions_in, ranges, struct_of
 from farehouse.llm.frames import per_text, readable, sieve, totals_to_join, unused_name, with_fields, with_match
 from farehouse.llm.linking import BLOCK_TOKENS, SetJoin, as_fraction
-from farehouse.llm.words import Words, min_hashes, ngrams, phrase_hashes, slice_bounds
+from farehouse.llm.words import Words, min_hashes, ngrams, rolling_hashes, slice_bounds
 from farehouse.operators.scratch import Scratch, materialize
 
 _MOST_HASHES = 64
 _WINDOW_STEPS = 5
-_UNITS = "paragraphs array<struct<unit: long, bands: array<long>>>, windows array<long>"
+_UNITS = "paragraphs array<struct<unit: long, bands: array<long>>>, unit array<long>, start array<int>"
 _SPANS = "array<struct<start: long, end: long>>"
 _CLEANED = f"text string, has_repeats boolean, n_removed_words long, removed_spans {_SPANS}"
 
@@ -75,9 +77,20 @@ class _Paragraphs:
 
 
 class _Windows:
-    """The sampled windows of a batch. Each stretch of words picks one by the place of its smallest shingle."""
+    """The windows of a batch that begin at the given words."""
 
-    def __init__(self, words: Words, rules: RepeatRules):
+    def __init__(self, words: Words, starts: np.ndarray, rules: RepeatRules):
+        self.starts, self.ends = starts, starts + rules.window_words
+        self.units = rolling_hashes(words.values, starts, rules.window_words).view(np.int64)
+        self._first_words, self._offsets = words.offsets[:-1], np.searchsorted(starts, words.offsets)
+
+    @classmethod
+    def everywhere(cls, words: Words, rules: RepeatRules) -> "_Windows":
+        return cls(words, ranges(words.offsets[:-1], np.maximum(words.sizes - rules.window_words + 1, 0)), rules)
+
+    @classmethod
+    def sampled(cls, words: Words, rules: RepeatRules) -> "_Windows":
+        """Each stretch of words picks one window, by the place of its smallest shingle."""
         grams, span = ngrams(words, rules.width), rules.window_step * _WINDOW_STEPS
         smallest = grams.values >> 32 << 32 | np.arange(len(grams.values), dtype=np.uint64)
         for doubling in range(math.ceil(math.log2(span))):
@@ -88,9 +101,15 @@ class _Windows:
         picked = np.zeros(len(words.values), bool)
         shift = (smallest[first].astype(np.uint32) - first.astype(np.uint32)) % rules.window_step
         picked[ranges(words.offsets[:-1], stretches) + shift] = True
-        self.starts = np.flatnonzero(picked)
-        self.ends = self.starts + rules.window_words
-        self.units = phrase_hashes(words.values, self.starts, rules.window_words).view(np.int64)
+        return cls(words, np.flatnonzero(picked), rules)
+
+    def unit_lists(self) -> pa.ListArray:
+        return Ragged(self.units, self._offsets).to_lists()
+
+    def start_lists(self) -> pa.ListArray:
+        """Per text, the numbers of its own words at which windows begin."""
+        own = self.starts - np.repeat(self._first_words, np.diff(self._offsets))
+        return Ragged(own.astype(np.int32), self._offsets).to_lists()
 
 
 def _band_keys(sets: Ragged, bands: int, rows: int) -> pa.ListArray:
@@ -102,16 +121,17 @@ def _band_keys(sets: Ragged, bands: int, rows: int) -> pa.ListArray:
 
 
 def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per document, its paragraphs with their band keys, and its distinct windows."""
+    """Per document, its paragraphs with their band keys, and the `unit` and `start` of its sampled windows."""
     banding = tune_bands(rules.threshold, rules.recall)
 
     def describe(batch: pa.Array) -> pa.Array:
         words = Words(batch)
-        paragraphs, windows = _Paragraphs(words, rules), _Windows(words, rules)
+        paragraphs, windows = _Paragraphs(words, rules), _Windows.sampled(words, rules)
         banded = struct_of(unit=paragraphs.units, bands=_band_keys(paragraphs.sets, *banding))
         return struct_of(
             paragraphs=pa.ListArray.from_arrays(np.searchsorted(paragraphs.starts, words.offsets), banded),
-            windows=Ragged(windows.units, np.searchsorted(windows.starts, words.offsets)).as_sets().to_lists(),
+            unit=windows.unit_lists(),
+            start=windows.start_lists(),
         )
 
     return texts.select("id", per_text("text", _UNITS, lambda: describe).alias("units")).select("id", "units.*")
@@ -164,18 +184,51 @@ def _clustered(
 
 
 def _shared(members: DataFrame, key: str) -> DataFrame:
-    """The (id, unit) of the members whose key occurs in several documents, and whether an earlier one has it."""
+    """The members whose key occurs in several documents. A member `goes` if an earlier document has its key."""
     holders = totals_to_join(members, [key], F.min("id").alias("first"), F.max("id").alias("last"))
-    return members.join(holders.where("first < last"), key).selectExpr("id", "unit", "id > first AS goes")
+    return members.join(holders.where("first < last"), key).selectExpr(*members.columns, "id > first AS goes")
+
+
+def _edges(shared: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The (unit, side) of the windows that some document loses without all the words just before or after them."""
+    near, far, in_text = rules.window_step - 1, rules.window_words, Window.partitionBy("id").orderBy("start")
+    frames = {"before": in_text.rangeBetween(-far, -near), "after": in_text.rangeBetween(near, far)}
+    sides = F.array(*(F.when(F.count("*").over(frame) == 0, side) for side, frame in frames.items()))
+    lost = shared.where("goes").select("unit", sides.alias("sides"))
+    return lost.select("unit", F.explode("sides").alias("side")).dropna().distinct()
+
+
+def _fringes(texts: DataFrame, shared: DataFrame, edges: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The (id, unit) of the windows that begin less than a step beside an edge, wherever that occurs. No text moves."""
+
+    def describe(batch: pa.Array) -> pa.Array:
+        words = Words(batch)
+        every, sampled = _Windows.everywhere(words, rules), _Windows.sampled(words, rules)
+        return struct_of(units=every.unit_lists(), starts=sampled.start_lists())
+
+    def window_at(start: Column) -> Column:
+        before, after = (
+            F.array(*(F.get("units", start + sign * step) for step in range(1, rules.window_step))) for sign in (-1, 1)
+        )
+        return F.struct(F.get("units", start).alias("unit"), before.alias("before"), after.alias("after"))
+
+    holders, _ = sieve(texts, F.col("id"), shared.select("id"))
+    described = with_fields(holders, per_text("text", "units array<long>, starts array<int>", lambda: describe))
+    windows = described.select("id", F.inline(F.transform("starts", window_at)))
+    likely, _ = sieve(windows, F.col("unit"), edges.select("unit"))
+    fringe = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after")).cast("array<long>")
+    return likely.join(edges, "unit").select("id", F.explode(fringe).alias("unit")).dropna().distinct()
 
 
 def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFrame:
     """Per document that shares a unit with another: the units that it loses and those that it is first to hold."""
     with Scratch() as scratch:
         units = scratch.keep(_units(texts, rules))
+        windows = scratch.keep(_shared(units.select("id", F.inline(F.arrays_zip("unit", "start"))), "unit"))
+        fringes = scratch.keep(_fringes(texts, windows, scratch.keep(_edges(windows, rules)), rules))
         paragraphs = _clustered(texts, units.select("id", F.inline("paragraphs")), rules, block_tokens, scratch)
-        windows = units.select("id", F.explode("windows").alias("unit"))
-        shared = _shared(paragraphs, "cluster").union(_shared(windows, "unit"))
+        kinds = (_shared(paragraphs, "cluster"), windows, _shared(fringes, "unit"))
+        shared = reduce(DataFrame.union, (kind.select("id", "unit", "goes") for kind in kinds))
         lost, held = (F.collect_set(F.when(side, F.col("unit"))) for side in (F.col("goes"), ~F.col("goes")))
         return materialize(shared.groupBy("id").agg(lost.alias("lost"), held.alias("held")))
 
@@ -210,7 +263,7 @@ def _cut(words: Words, row: int, goes: np.ndarray) -> tuple[str, list[dict]]:
 
 def _clean(texts: pa.Array, lost: pa.Array, held: pa.Array, rules: RepeatRules) -> pa.Array:
     words = Words(texts)
-    found = [_Paragraphs(words, rules), _Windows(words, rules)]
+    found = [_Paragraphs(words, rules), _Windows.everywhere(words, rules)]
     goes, stays = _covered(words, found, lost), _covered(words, found, held)
     cleaned, spans = zip(*(_cut(words, row, goes[row]) for row in range(len(words))))
     removed = goes.where(goes.values).sizes
@@ -241,8 +294,8 @@ def with_repeats_removed(
     """The rows with their text cleared of what a document with a smaller id already says.
 
     A paragraph is a line. It goes if links of `rules.threshold` or more connect it to a paragraph of an earlier
-    document. An exact repeat of `rules.min_words` or more always goes, wherever it stands, but for fewer than
-    `rules.window_step` words at each end; one shorter than `rules.window_words` never does.
+    document. An exact repeat of `rules.min_words` or more always goes whole, wherever it stands; one shorter than
+    `rules.window_words` never does.
 
     New columns: `has_repeats` (also true for the document that keeps a passage), `n_removed_words`, and
     `removed_spans` as code points of the original text, from 0 and without the end.

@@ -16,6 +16,7 @@ SLICE_BYTES = 2**19
 _SLICE_ROWS = 1024
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 
 
 def slice_bounds(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -84,6 +85,13 @@ def phrase_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return mix(hashes)
 
 
+def rolling_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Another hash of the `length` words from each start, whose cost does not grow with that length."""
+    powers, inverses = (np.cumprod(np.full(len(words), factor)) for factor in (_MULTIPLIER, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers))
+    return mix((sums[starts + length] - sums[starts]) * inverses[starts])
+
+
 def ngrams(words: Ragged, width: int) -> Ragged:
     """Each row's runs of `width` words, in order. A shorter row has none."""
     counts = np.maximum(words.sizes - width + 1, 0)

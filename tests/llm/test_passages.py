@@ -59,8 +59,27 @@ def test_an_exact_passage_is_cut_from_inside_a_paragraph_and_across_short_ones(p
     assert found[8].text == texts[8]
     for doc_id in (9, *range(100, 130)):
         lost = Counter(words_of(texts[doc_id])) - Counter(words_of(found[doc_id].text))
-        assert lost.keys() <= passage
-        assert lost.total() == found[doc_id].n_removed_words >= RULES.window_words
+        assert lost.keys() == passage
+        assert lost.total() == found[doc_id].n_removed_words == RULES.min_words
+    assert found[9].text == "before\nafter"
+
+
+def test_nested_and_overlapping_quotations_go_from_their_first_word_to_their_last(spark):
+    rng = random.Random(5)
+    source, texts = [f"quoted{place}" for place in range(1500)], []
+    for doc_id in range(80):
+        start, own = rng.randrange(1400), [f"own{doc_id}x{place}" for place in range(rng.choice([0, 3, 40]))]
+        texts.append(own[::2] + source[start : start + rng.randint(30, 130)] + own[1::2])
+    # Short lines, so that no paragraph is compared.
+    rows = [text_of(*(words[at : at + 20] for at in range(0, len(words), 20))) for words in texts]
+
+    def repeated(doc_id: int, length: int) -> set[str]:
+        earlier = set().union(*(runs(words, length) for words in texts[:doc_id]))
+        return {word for run in runs(texts[doc_id], length) & earlier for word in run}
+
+    for row in with_repeats_removed(documents(spark, enumerate(rows))).collect():
+        gone = set(texts[row.doc_id]) - set(words_of(row.text))
+        assert repeated(row.doc_id, RULES.min_words) <= gone <= repeated(row.doc_id, RULES.window_words)
 
 
 def test_unlike_paragraphs_short_repeats_own_repeats_and_odd_rows_are_left_alone(planted):
