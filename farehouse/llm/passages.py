@@ -190,16 +190,16 @@ def _shared(members: DataFrame, key: str) -> DataFrame:
 
 
 def _edges(shared: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The (unit, side) of the windows that some document loses without all the words just before or after them."""
+    """The (id, unit, side) of the windows that a document loses without all the words just before or after them."""
     near, far, in_text = rules.window_step - 1, rules.window_words, Window.partitionBy("id").orderBy("start")
     frames = {"before": in_text.rangeBetween(-far, -near), "after": in_text.rangeBetween(near, far)}
     sides = F.array(*(F.when(F.count("*").over(frame) == 0, side) for side, frame in frames.items()))
-    lost = shared.where("goes").select("unit", sides.alias("sides"))
-    return lost.select("unit", F.explode("sides").alias("side")).dropna().distinct()
+    lost = shared.where("goes").select("id", "unit", sides.alias("sides"))
+    return lost.select("id", "unit", F.explode(F.array_compact("sides")).alias("side"))
 
 
 def _fringes(texts: DataFrame, shared: DataFrame, edges: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The (id, unit) of the windows that begin less than a step beside an edge, wherever that occurs. No text moves."""
+    """Each occurrence of an edge, with the `fringe` of windows that begin less than a step away. No text moves."""
 
     def describe(batch: pa.Array) -> pa.Array:
         words = Words(batch)
@@ -216,8 +216,19 @@ def _fringes(texts: DataFrame, shared: DataFrame, edges: DataFrame, rules: Repea
     described = with_fields(holders, per_text("text", "units array<long>, starts array<int>", lambda: describe))
     windows = described.select("id", F.inline(F.transform("starts", window_at)))
     likely, _ = sieve(windows, F.col("unit"), edges.select("unit"))
-    fringe = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after")).cast("array<long>")
-    return likely.join(edges, "unit").select("id", F.explode(fringe).alias("unit")).dropna().distinct()
+    fringe = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after"))
+    return likely.join(edges, "unit").select("id", "unit", "side", fringe.alias("fringe"))
+
+
+def _passage_ends(texts: DataFrame, shared: DataFrame, rules: RepeatRules, scratch: Scratch) -> DataFrame:
+    """The windows beside a document's own edges that go as well. All others are reduced to their first holder."""
+    edges = scratch.keep(_edges(shared, rules))
+    fringes = scratch.keep(_fringes(texts, shared, scratch.keep(edges.drop("id").distinct()), rules))
+    key, window = F.xxhash64(*edges.columns), F.explode(F.array_compact("fringe")).alias("unit")
+    likely, _ = sieve(fringes, key, edges.select(key.alias("key")))
+    asked = likely.join(edges, edges.columns, "semi").select("id", window)
+    holders = totals_to_join(fringes.select("id", window), ["unit"], F.min("id").alias("first"))
+    return asked.join(holders, "unit").where("id > first").withColumn("goes", F.lit(True))
 
 
 def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFrame:
@@ -225,9 +236,9 @@ def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFr
     with Scratch() as scratch:
         units = scratch.keep(_units(texts, rules))
         windows = scratch.keep(_shared(units.select("id", F.inline(F.arrays_zip("unit", "start"))), "unit"))
-        fringes = scratch.keep(_fringes(texts, windows, scratch.keep(_edges(windows, rules)), rules))
+        ends = _passage_ends(texts, windows, rules, scratch)
         paragraphs = _clustered(texts, units.select("id", F.inline("paragraphs")), rules, block_tokens, scratch)
-        kinds = (_shared(paragraphs, "cluster"), windows, _shared(fringes, "unit"))
+        kinds = (_shared(paragraphs, "cluster"), windows, ends)
         shared = reduce(DataFrame.union, (kind.select("id", "unit", "goes") for kind in kinds))
         lost, held = (F.collect_set(F.when(side, F.col("unit"))) for side in (F.col("goes"), ~F.col("goes")))
         return materialize(shared.groupBy("id").agg(lost.alias("lost"), held.alias("held")))
