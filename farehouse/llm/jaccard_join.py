@@ -163,7 +163,7 @@ def _suffix_filter(sets: Ragged) -> Callable[[Candidates], np.ndarray]:
 def _grouped_rows(
     docs: DataFrame, threshold: float, width: int, id_column: str, text: str, block_tokens: int, count_links: bool
 ) -> DataFrame:
-    """Per input row: id, digest, n_shingles, n_links if they are counted, and its group's size and `first` (id, digest)."""
+    """Per input row: id, digest, n_shingles, n_links if counted, and its group's size and `first` (id, digest)."""
     least = as_fraction(threshold)
     with Scratch() as scratch:
         described = docs.select(id_column, text_digest(text), F.octet_length(text)).toDF("id", "digest", "bytes")
