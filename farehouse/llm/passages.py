@@ -190,11 +190,14 @@ def _shared(members: DataFrame, key: str) -> DataFrame:
 
 
 def _edges(shared: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The (id, unit, side) of the windows that a document loses without all the words just before or after them."""
+    """The (id, unit, side) of the windows that a document loses without all the words just before or after them.
+
+    The windows of repeated rows are merged first, so a task sorts no more for a document than its text holds.
+    """
     near, far, in_text = rules.window_step - 1, rules.window_words, Window.partitionBy("id").orderBy("start")
     frames = {"before": in_text.rangeBetween(-far, -near), "after": in_text.rangeBetween(near, far)}
     sides = F.array(*(F.when(F.count("*").over(frame) == 0, side) for side, frame in frames.items()))
-    lost = shared.where("goes").select("id", "unit", sides.alias("sides"))
+    lost = shared.where("goes").distinct().select("id", "unit", sides.alias("sides"))
     return lost.select("id", "unit", F.explode(F.array_compact("sides")).alias("side"))
 
 
