@@ -75,11 +75,11 @@ def totals_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return totals.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sieve(rows: DataFrame, key: Column, keys: DataFrame, only: Column | bool = True) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose key may be in the one column of `keys` and all the others.
 
     Only the first part then has to move for a join. The test is a bitmap of bounded size; the fuller it gets, the
-    more rows move needlessly, but none is ever missed.
+    more rows move needlessly, but none is ever missed. Rows for which `only` is not true always go with the others.
     """
     slot, bits = unused_name(), unused_name()
 
@@ -92,7 +92,7 @@ def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Dat
     listed = F.col(keys.columns[0])
     bitmap = keys.groupBy(slot_of(listed).alias(slot)).agg(F.bit_or(bit_of(listed)).alias(bits))
     marked = rows.join(F.broadcast(bitmap), slot_of(key) == F.col(slot), "left")
-    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of(key)) != 0
+    is_set = (F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of(key)) != 0) & F.lit(only).eqNullSafe(True)
     return marked.where(is_set).drop(slot, bits), marked.where(~is_set).drop(slot, bits)
 
 

@@ -217,16 +217,17 @@ def without_near_duplicates(
     """One whole row of each component of `similar_documents`: the one with the smallest id.
 
     No links are counted, so the pairs within a large group of near copies are spared. Ties in the id go by the text's
-    digest, and one of several rows with the same id and text stays. Rows without words all stay.
+    digest. Rows with the same id and text are reduced to one, first within each task, so that a row which is repeated
+    very often crowds none. Rows without words all stay.
     """
     grouped = _grouped_rows(docs, threshold, width, id_column, text, block_tokens, count_links=False)
     grouped = grouped.where("group_size > 1")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     verdicts = grouped.select(F.struct("id", "digest").alias("key"), is_first.alias("stays")).distinct()
-    suspects, others = sieve(docs, F.col(id_column), grouped.select("id"))
+    suspects, others = sieve(docs, F.col(id_column), grouped.select("id"), only=F.col(text).rlike(r"\S"))
     key, verdict, turn = unused_name(), unused_name(), unused_name()
     keyed = suspects.withColumn(key, F.struct(F.col(id_column).alias("id"), text_digest(text).alias("digest")))
-    judged = with_match(keyed, F.col(key), verdicts, verdict)
-    judged = judged.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    kept = judged.where(F.col(verdict).isNull() | (F.col(verdict)["stays"] & (F.col(turn) == 1)))
+    numbered = keyed.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    judged = with_match(numbered.where(F.col(turn) == 1), F.col(key), verdicts, verdict)
+    kept = judged.where(F.col(verdict).isNull() | F.col(verdict)["stays"])
     return others.union(kept.drop(key, verdict, turn))
