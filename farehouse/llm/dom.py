@@ -1,6 +1,7 @@
 """A page as a tree of block elements whose leaves are blocks of text. Broken markup is read leniently."""
 
 import re
+from functools import cache, partial
 from html import unescape
 
 TEXT = "#text"
@@ -13,9 +14,12 @@ _BLOCKS = frozenset(
 )
 _BREAKS = frozenset(("br", "hr"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-# Elements whose content is not text of the page.
-_UNREAD = "audio canvas iframe noscript object script select style svg template textarea title video".split()
-_UNREAD_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _UNREAD}
+# Elements whose content is not text of the page. In the first kind it is not markup either; the second kind can nest.
+_RAW = "iframe noembed noframes noscript script style textarea title".split()
+_EMBEDDED = frozenset("audio canvas datalist object select svg template video".split())
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW}
+# Elements within a block whose attributes may hide their text or say what it is for.
+_PHRASES = frozenset("a b em font i ins label small span strong sub sup".split())
 # The open elements that a start tag closes, beyond a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -34,6 +38,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|role|style", re.IGNORECASE)
+# A slash at the end of an unquoted value belongs to that value.
+_CLOSING_SLASH = re.compile(r"""(?<![^\s"'])/\Z""")
 # No code point has this many digits, and Python refuses to read very long numbers.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -46,21 +53,51 @@ class Node:
         self.children: list[Node] = []
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in "".join(attributes.get("style", "").lower().split())
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
+
+
+def _element_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element of one name ends, by where it starts. Those without an end tag are left out."""
+    ends, opened = {}, []
+    for markup in re.finditer(rf"<(/?){tag}(?=[\s/>])([^>]*+)>?", html, re.IGNORECASE):
+        closing, attributes = markup.groups()
+        if closing and opened:
+            ends[opened.pop()] = markup.end()
+        elif not closing and not _CLOSING_SLASH.search(attributes):
+            opened.append(markup.start())
+    return ends
+
+
 class _Builder:
     def __init__(self):
         self.open = [Node("html", {})]
         self._pieces, self._linked, self._in_link, self._too_deep = [], 0, False, 0
+        self._cover, self._cover_end = {}, 0
 
-    def add_text(self, raw: str) -> None:
+    def add_text(self, raw: str, start: int) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
-        self._pieces.append(text)
-        self._linked += len(text.strip()) if self._in_link else 0
+        visible = len(text.strip())
+        if visible or self._pieces:
+            self._pieces.append(text)
+        if visible and start >= self._cover_end:
+            self._cover = {}
+        self._linked += visible if self._in_link else 0
+
+    def add_phrase(self, attributes: dict[str, str], end: int) -> None:
+        """A block whose whole text lies in one phrase element takes over that element's attributes."""
+        if not self._pieces and end > self._cover_end:
+            self._cover, self._cover_end = attributes, end
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.open[-1].children.append(Node(TEXT, {}, text, min(self._linked, len(text))))
-            self._pieces, self._linked = [], 0
+            text = " ".join("".join(self._pieces).split())
+            self.open[-1].children.append(Node(TEXT, self._cover, text, min(self._linked, len(text))))
+            self._pieces, self._linked, self._cover, self._cover_end = [], 0, {}, 0
 
     def _start(self, tag: str, attributes: str) -> None:
         while self.open[-1].tag == "p" or self.open[-1].tag in _CLOSES.get(tag, ()):
@@ -68,8 +105,7 @@ class _Builder:
         if len(self.open) > _DEEPEST:
             self._too_deep += 1
             return
-        found = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
-        self.open[-1].children.append(node := Node(tag, found))
+        self.open[-1].children.append(node := Node(tag, _attributes(attributes)))
         self.open.append(node)
 
     def _end(self, tag: str) -> None:
@@ -97,18 +133,30 @@ class _Builder:
 
 
 def parse(html: str) -> Node:
-    """The tree of a page. Character references are decoded, and white space within a block becomes one space."""
+    """The tree of a page. Character references are decoded, and white space within a block becomes one space.
+
+    Scripts, styles, embedded media and hidden phrases are left out. A script or style without an end tag runs to the
+    end of the page, as in a browser; a medium or phrase without one counts as empty, so that no text is lost to it.
+    """
     builder, at = _Builder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    ends = cache(partial(_element_ends, html))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
-            builder.add_text(html[at : markup.start()])
+            builder.add_text(html[at : markup.start()], at)
         at, (closing, tag, attributes) = markup.end(), markup.groups("")
         tag = tag.lower()
-        if tag not in _UNREAD_END:
-            builder.add_tag(bool(closing), tag, attributes)
-        elif not closing and not attributes.endswith("/"):
-            end = _UNREAD_END[tag].search(html, at)
-            at = end.end() if end else len(html)
-    builder.add_text(html[at:])
+        if tag in _RAW_END:
+            if not closing and not _CLOSING_SLASH.search(attributes):
+                end = _RAW_END[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
+        phrase = _attributes(attributes) if tag in _PHRASES and _TELLING_ATTRIBUTE.search(attributes) else {}
+        if tag in _EMBEDDED or (phrase and is_hidden(phrase)):
+            at = max(at, ends(tag).get(markup.start(), at))
+            continue
+        if phrase:
+            builder.add_phrase(phrase, ends(tag).get(markup.start(), at))
+        builder.add_tag(bool(closing), tag, attributes)
+    builder.add_text(html[at:], at)
     builder.end_block()
     return builder.open[0]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.dom import Node, parse
+from farehouse.llm.dom import Node, is_hidden, parse
 from farehouse.llm.frames import heavy_keys, readable, with_parts
 from farehouse.llm.urls import url_host
 from farehouse.operators.scratch import materialize
@@ -126,8 +126,8 @@ class _Part:
         if attributes:
             named = f"{attributes.get('class', '')} {attributes.get('id', '') if node.tag in _CONTAINERS else ''}"
             words = [word.lower() for word in _NAME_WORD.findall(named)]
-            hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-            self.is_side |= hidden or attributes.get("role") in _SIDE_ROLES or not _SIDE_WORDS.isdisjoint(words)
+            is_marked = attributes.get("role") in _SIDE_ROLES or not _SIDE_WORDS.isdisjoint(words)
+            self.is_side |= is_marked or is_hidden(attributes)
             self.is_header |= "header" in words
             label = ".".join([node.tag, *words[: node.tag != "body"]])
         self.shape = Shape(label, tuple(dict.fromkeys([child.shape for child in self.children])))

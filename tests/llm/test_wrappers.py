@@ -106,3 +106,29 @@ def test_the_job_gives_the_blocks_of_every_article(spark, data_root):
     pages = pq.read_table(data_root / "sf0.01/pages.parquet").to_pylist()
     found = {row.page_id: row.text for row in jobs.page_texts(spark, data_root / "sf0.01").collect()}
     assert found == {page["page_id"]: article(page["html"]) for page in pages}
+
+
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        "<video src=a.mp4>",
+        "<object data=a><object data=b>old browser</object>older browser</object>",
+        "<svg><svg/><svg><text>x</text></svg><text>y</text></svg>",
+        "<script src=/js/>var a = 1;</script>",
+        '<script src="a.js"/>',
+        "<noframes>No frames.</noframes>",
+        "<div style='DISPLAY : NONE'>unseen</div>",
+        "<span hidden>unseen <span>and</span><br>unread</span>",
+        "<span hidden>",
+        " <ins class='ad'><b class=big>Buy</b> now</ins> ",
+        "<a class=sponsored href=/x><div>Buy now</div></a>",
+    ],
+)
+def test_what_is_not_text_of_the_article_goes_and_takes_no_text_with_it(intruder):
+    assert Wrapper([f"<article><p>One.</p>{intruder}<p>Two.</p></article>"]).main_texts() == ["One.\nTwo."]
+
+
+def test_a_marked_phrase_within_a_sentence_stays_unless_it_is_hidden():
+    first = "<a class=related href=/x>Last week</a> we <span style='display:none'>never </span>wrote."
+    page = f"<article><p>{first}<p>Mind the <b class=notice>gap</b><p><i class=share></i>The end.</article>"
+    assert Wrapper([page]).main_texts() == ["Last week we wrote.\nMind the gap\nThe end."]
