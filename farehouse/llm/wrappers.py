@@ -8,8 +8,10 @@ comments and the like, which also differ from page to page.
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -70,26 +72,42 @@ class Placement(NamedTuple):
     children: dict[Shape, "Placement"]
 
 
+class _Chain(NamedTuple):
+    """Pairs of children in order: the last pair, the chain before it, and the nodes that they all match."""
+
+    row: int
+    column: int
+    before: "_Chain | None"
+    nodes: int
+
+    def rank(self) -> tuple[int, int]:
+        return self.nodes, -self.row
+
+
 def match_trees(slot: Slot, shape: Shape) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes that can be paired in order, and the pairs of children that achieve it."""
-    if slot.label != shape.label:
-        return 0, []
-    best = [[0] * (len(shape.children) + 1)]
-    for child_slot in slot.children:
-        above, row = best[-1], [0]
-        for column, child in enumerate(shape.children):
-            row.append(max(row[-1], above[column + 1], above[column] + match_trees(child_slot, child)[0]))
-        best.append(row)
-    pairs, row, column = [], len(slot.children), len(shape.children)
-    while best[row][column]:
-        if best[row][column] == best[row - 1][column]:
-            row -= 1
-        elif best[row][column] == best[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            pairs.append((row, column))
-    return best[-1][-1] + 1, pairs[::-1]
+    """Simple tree matching: the most nodes that can be paired in order, and the pairs of children that achieve it.
+
+    Only children with equal labels are tried, and of the usual table only the steps of its last row are kept: the best
+    chain up to each column. Thousands of unlike siblings then take neither quadratic time nor quadratic memory.
+    """
+    if slot.label != shape.label or not shape.children:
+        return int(slot.label == shape.label), []
+    columns, steps = defaultdict(list), [_Chain(-1, -1, None, 0)]
+    for column, child in enumerate(shape.children):
+        columns[child.label].append(column)
+    for row, child_slot in enumerate(slot.children):
+        for column in reversed(columns[child_slot.label]):
+            at = bisect_left(steps, column, key=attrgetter("column"))
+            before, (nodes, _) = steps[at - 1], match_trees(child_slot, shape.children[column])
+            chain = _Chain(row, column, before, before.nodes + nodes)
+            better = bisect_right(steps, chain.rank(), at, key=_Chain.rank)
+            if better == len(steps) or steps[better].column > column:
+                steps[at:better] = [chain]
+    pairs, chain = [], steps[-1]
+    while chain.before:
+        pairs.append((chain.row, chain.column))
+        chain = chain.before
+    return steps[-1].nodes + 1, pairs[::-1]
 
 
 def _place(slot: Slot, shape: Shape) -> Placement:

@@ -4,6 +4,8 @@ import html
 import random
 import re
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +41,43 @@ def test_tree_matching_keeps_order_and_pairs_the_most_nodes():
     assert match_trees(slot, Shape("other", shape.children)) == (0, [])
 
 
+def random_shape(rng: random.Random, label: str, depth: int) -> Shape:
+    labels = rng.choices("abc", k=rng.randint(0, 6) if depth else 0)
+    return Shape(label, tuple(random_shape(rng, own, depth - 1) for own in labels))
+
+
+def slot_of(shape: Shape) -> Slot:
+    slot = Slot(shape.label)
+    slot.children = list(map(slot_of, shape.children))
+    return slot
+
+
+def matched_by_full_table(one: Shape, other: Shape) -> int:
+    if one.label != other.label:
+        return 0
+    best = Counter()
+    for (row, left), (column, right) in product(enumerate(one.children), enumerate(other.children)):
+        paired = best[row - 1, column - 1] + matched_by_full_table(left, right)
+        best[row, column] = max(paired, best[row - 1, column], best[row, column - 1])
+    return 1 + max(best.values(), default=0)
+
+
+def test_tree_matching_equals_the_full_table():
+    rng = random.Random(8)
+    for _ in range(500):
+        one, other = random_shape(rng, "r", 3), random_shape(rng, "r", 3)
+        nodes, pairs = match_trees(slot_of(one), other)
+        achieved = sum(matched_by_full_table(one.children[row], other.children[column]) for row, column in pairs)
+        assert nodes == 1 + achieved == matched_by_full_table(one, other)
+        assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
+
+
+def test_pages_with_thousands_of_unlike_siblings_are_read_whole():
+    names = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    pages = ["<main>" + "".join(f"<p class=x{name}>{page} {name}" for name in names[page:]) for page in range(2)]
+    assert Wrapper(pages).main_texts() == ["\n".join(f"{page} {name}" for name in names[page:]) for page in range(2)]
+
+
 def test_constant_nodes_become_template_though_nothing_marks_them():
     rng = random.Random(9)
     pages, texts = zip(*(unmarked_page(rng) for _ in range(6)))
