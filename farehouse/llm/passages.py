@@ -7,20 +7,36 @@ A passage that is pasted into the middle of other text, or that spans several sh
 paragraph. Such passages are covered by windows of words whose places depend only on the words around them (Groot
 Koerkamp and Pibiri, "The mod-minimizer"). A window likewise stays in its first document only. Where a run of such
 windows ends, those at every word nearby are compared as well, so a passage goes from its first word to its last.
+
+If such a passage was edited as well, it may share no window with its original, but it still shares a shorter one, a
+seed. The words around a seed are aligned with the first document that holds it, whatever the line breaks of either,
+and the least length and the exact Jaccard similarity are asked of the passage as a whole.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.llm.alignment import Source
 from farehouse.llm.arrays import Ragged, mix, offsets_of, positions_in, ranges, struct_of
-from farehouse.llm.frames import per_text, readable, sieve, totals_to_join, unused_name, with_fields, with_match
+from farehouse.llm.frames import (
+    heavy_keys,
+    per_text,
+    readable,
+    sieve,
+    totals_to_join,
+    unused_name,
+    with_fields,
+    with_match,
+    with_parts,
+)
 from farehouse.llm.linking import BLOCK_TOKENS, SetJoin, as_fraction
 from farehouse.llm.words import Words, min_hashes, ngrams, rolling_hashes, slice_bounds
 from farehouse.operators.scratch import Scratch, materialize
@@ -41,9 +57,17 @@ def tune_bands(threshold: float, recall: float, most_hashes: int = _MOST_HASHES)
     raise ValueError(f"{most_hashes} hashes cannot reach a recall of {recall} at similarity {threshold}")
 
 
+class _Sampling(NamedTuple):
+    """Windows of `window_words`, at most `window_step` apart, whose places shingles of `width` words decide."""
+
+    width: int
+    window_step: int
+    window_words: int
+
+
 @dataclass(frozen=True)
 class RepeatRules:
-    """What counts as a repeat. Shorter paragraphs than `min_words` are stock phrases and are left alone."""
+    """What counts as a repeat. Shorter passages than `min_words` are stock phrases and are left alone."""
 
     min_words: int = 50
     threshold: float = 0.75
@@ -64,6 +88,18 @@ class RepeatRules:
         """A length at which every passage of `min_words` holds a whole window: 41 words by default."""
         return self.window_step * (_WINDOW_STEPS - 1) + self.width
 
+    @property
+    def seeds(self) -> _Sampling:
+        """Windows so short that the longest unedited run of a similar passage holds one: 13 words of 20 by default.
+
+        Each break between runs costs both passages `width - 1` shingles, which the shared ones must make up for.
+        """
+        top, bottom = as_fraction(self.threshold).as_integer_ratio()
+        grams, per_break = self.min_words - self.width + 1, 2 * (self.width - 1) * top / max(bottom - top, 1)
+        longest = min(max(grams * top / bottom, per_break * (runs - 1)) / runs for runs in range(1, grams + 1))
+        step = max(math.ceil(longest) // 2, 1)
+        return _Sampling(self.width, step, step + self.width)
+
 
 class _Paragraphs:
     """The long enough lines of a batch: their first and end word, shingle set, and a hash of that set."""
@@ -79,7 +115,7 @@ class _Paragraphs:
 class _Windows:
     """The windows of a batch that begin at the given words."""
 
-    def __init__(self, words: Words, starts: np.ndarray, rules: RepeatRules):
+    def __init__(self, words: Words, starts: np.ndarray, rules: RepeatRules | _Sampling):
         self.starts, self.ends = starts, starts + rules.window_words
         self.units = rolling_hashes(words.values, starts, rules.window_words).view(np.int64)
         self._first_words, self._offsets = words.offsets[:-1], np.searchsorted(starts, words.offsets)
@@ -89,9 +125,9 @@ class _Windows:
         return cls(words, ranges(words.offsets[:-1], np.maximum(words.sizes - rules.window_words + 1, 0)), rules)
 
     @classmethod
-    def sampled(cls, words: Words, rules: RepeatRules) -> "_Windows":
+    def sampled(cls, words: Words, rules: RepeatRules | _Sampling) -> "_Windows":
         """Each stretch of words picks one window, by the place of its smallest shingle."""
-        grams, span = ngrams(words, rules.width), rules.window_step * _WINDOW_STEPS
+        grams, span = ngrams(words, rules.width), rules.window_words - rules.width + rules.window_step
         smallest = grams.values >> 32 << 32 | np.arange(len(grams.values), dtype=np.uint64)
         for doubling in range(math.ceil(math.log2(span))):
             reach = min(2**doubling, span - 2**doubling)
@@ -234,9 +270,103 @@ def _passage_ends(texts: DataFrame, shared: DataFrame, rules: RepeatRules, scrat
     return asked.join(holders, "unit").where("id > first").withColumn("goes", F.lit(True))
 
 
+def _borrowed_seeds(texts: DataFrame, rules: RepeatRules, scratch: Scratch) -> DataFrame:
+    """Each (id, seed) that an earlier document has too, with the first of those as its `source`."""
+    sampling = rules.seeds
+
+    def describe(batch: pa.Array) -> pa.Array:
+        return _Windows.sampled(Words(batch), sampling).unit_lists()
+
+    seeds = texts.select("id", per_text("text", "array<long>", lambda: describe).alias("seeds"))
+    seeds = seeds.select("id", F.explode("seeds").alias("seed"))
+    holders = seeds.groupBy("seed").agg(F.min("id").alias("source"), F.max("id").alias("last"))
+    shared = scratch.keep(holders.where("source < last").drop("last"))
+    likely, _ = sieve(seeds, F.col("seed"), shared.select("seed"))
+    return scratch.advance(shared, likely.join(shared, "seed").where("id > source"))
+
+
+def _excerpts(texts: DataFrame, borrowed: DataFrame, rules: RepeatRules, margin: int) -> DataFrame:
+    """Per source, the stretches of a text within `margin` words of its seeds. `version` tells an id's texts apart."""
+    sampling, id_type = rules.seeds, texts.schema["id"].dataType.simpleString()
+
+    def around_seeds(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, lists = Words(batch["text"]), batch["seeds"]
+        seeds, listed = _Windows.sampled(words, sampling), lists.flatten()
+        owners, rows = np.repeat(np.arange(len(lists)), lists.value_lengths()), words.text_of(seeds.starts)
+        entries = positions_in(seeds.units + rows, listed.field("seed").to_numpy() + owners)
+        found = np.flatnonzero(entries >= 0)
+        if not len(found):
+            return
+        pairs = rows[found] << 32 | listed.field("source").dictionary_encode().indices.to_numpy()[entries[found]]
+        order = np.argsort(pairs, kind="stable")
+        found, pairs = found[order], pairs[order]
+        starts = np.maximum(seeds.starts[found] - margin, words.offsets[rows[found]])
+        ends = np.minimum(seeds.ends[found] + margin, words.offsets[rows[found] + 1])
+        opens = np.append(True, (pairs[1:] != pairs[:-1]) | (starts[1:] > ends[:-1]))
+        found, starts, ends = found[opens], starts[opens], ends[np.roll(opens, -1)]
+        pieces = [words.data.values[a:b].tobytes() for a, b in zip(words.starts[starts], words.ends[ends - 1])]
+        own = {name: batch[name].take(rows[found]) for name in ("id", "version")}
+        placed = {"skipped": starts - words.offsets[rows[found]], "text": pa.array(pieces, pa.string())}
+        yield pa.record_batch({"source": listed.field("source").take(entries[found])} | own | placed)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slice_bounds(batch["text"]):
+                yield from around_seeds(batch[rows])
+
+    wanted = borrowed.groupBy("id").agg(F.collect_set(F.struct("seed", "source")).alias("seeds"))
+    holders, _ = sieve(texts, F.col("id"), borrowed.select("id"))
+    asked = holders.join(wanted, "id").withColumn("version", F.xxhash64("text"))
+    return asked.mapInArrow(fetch, f"source {id_type}, id {id_type}, version long, skipped long, text string")
+
+
+def _similar_passages(texts: DataFrame, rules: RepeatRules, block_tokens: int, scratch: Scratch) -> DataFrame:
+    """The words from `start` to `end` of an (id, version) that resemble a passage of an earlier `source`.
+
+    The excerpts for a much-quoted source are dealt into bundles of about `block_tokens` words or fewer.
+    """
+    threshold, margin = as_fraction(rules.threshold), 2 * rules.min_words
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, excerpts = Words(batch["text"]), batch["excerpts"].flatten()
+        grams, offsets, found = ngrams(words, rules.width), offsets_of(batch["excerpts"].value_lengths().to_numpy()), []
+        for row in range(len(words)):
+            source = Source(words[row], grams[row], rules.width, rules.min_words, threshold)
+            own = excerpts.field("text")[offsets[row] : offsets[row + 1]]
+            for rows in slice_bounds(own):
+                found += [(row, offsets[row] + rows.start + at, *span) for at, *span in source.copied(own[rows])]
+        if found:
+            sources, chosen, starts, ends = map(np.array, zip(*found))
+            ids, versions, skipped = (excerpts.field(name).take(chosen) for name in ("id", "version", "skipped"))
+            spans = {"start": starts + skipped.to_numpy(), "end": ends + skipped.to_numpy()}
+            yield pa.record_batch({"source": batch["source"].take(sources), "id": ids, "version": versions} | spans)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slice_bounds(batch["text"]):
+                yield from compare(batch[rows])
+
+    borrowed = _borrowed_seeds(texts, rules, scratch)
+    popular = heavy_keys(borrowed, "source", F.lit(2 * margin), block_tokens, scratch.keep)
+    dealt = with_parts(_excerpts(texts, borrowed, rules, margin), popular)
+    bundles = dealt.groupBy("source", F.pmod(F.xxhash64("id", "version", "skipped"), "parts").alias("part"))
+    bundles = bundles.agg(F.collect_set(F.struct("id", "version", "skipped", "text")).alias("excerpts"))
+    sources, _ = sieve(texts.withColumnRenamed("id", "source"), F.col("source"), borrowed.select("source"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sources = with_parts(sources.distinct(), popular).select("source", "text", every_part)
+    met = bundles.join(sources.hint("merge"), ["source", "part"])
+    found = met.mapInArrow(align, f"source {id_type}, id {id_type}, version long, start long, end long")
+    return scratch.advance(borrowed, found)
+
+
 def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFrame:
-    """Per document that shares a unit with another: the units that it loses and those that it is first to hold."""
+    """Per document that shares text with another: the units that it loses and those that it is first to hold.
+
+    `copied` lists its passages that resemble earlier ones, and `is_source` says if a later one resembles its own.
+    """
     with Scratch() as scratch:
+        similar = _similar_passages(texts, rules, block_tokens, scratch)
         units = scratch.keep(_units(texts, rules))
         windows = scratch.keep(_shared(units.select("id", F.inline(F.arrays_zip("unit", "start"))), "unit"))
         ends = _passage_ends(texts, windows, rules, scratch)
@@ -244,7 +374,11 @@ def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFr
         kinds = (_shared(paragraphs, "cluster"), windows, ends)
         shared = reduce(DataFrame.union, (kind.select("id", "unit", "goes") for kind in kinds))
         lost, held = (F.collect_set(F.when(side, F.col("unit"))) for side in (F.col("goes"), ~F.col("goes")))
-        return materialize(shared.groupBy("id").agg(lost.alias("lost"), held.alias("held")))
+        copies = similar.select("id", F.struct("version", "start", "end").alias("copy"))
+        for kind in (copies, similar.selectExpr("source AS id", "true AS is_source")):
+            shared = shared.unionByName(kind, allowMissingColumns=True)
+        verdicts = shared.groupBy("id").agg(lost, held, F.collect_set("copy"), F.count("is_source") > 0)
+        return materialize(verdicts.toDF("id", "lost", "held", "copied", "is_source"))
 
 
 def _covered(words: Words, found: list[_Paragraphs | _Windows], lists: pa.Array) -> Ragged:
@@ -275,27 +409,41 @@ def _cut(words: Words, row: int, goes: np.ndarray) -> tuple[str, list[dict]]:
     return "".join(pieces[::2]), [{"start": start, "end": end} for start, end in spans]
 
 
-def _clean(texts: pa.Array, lost: pa.Array, held: pa.Array, rules: RepeatRules) -> pa.Array:
+def _clean(
+    texts: pa.Array,
+    versions: pa.Array,
+    lost: pa.Array,
+    held: pa.Array,
+    copied: pa.Array,
+    is_source: pa.Array,
+    rules: RepeatRules,
+) -> pa.Array:
     words = Words(texts)
     found = [_Paragraphs(words, rules), _Windows.everywhere(words, rules)]
     goes, stays = _covered(words, found, lost), _covered(words, found, held)
+    for row, (version, passages) in enumerate(zip(versions.to_pylist(), copied.to_pylist())):
+        for passage in passages or ():
+            if passage["version"] == version:
+                goes[row][passage["start"] : passage["end"]] = True
+    is_quoted = is_source.fill_null(False).to_numpy(zero_copy_only=False)
     cleaned, spans = zip(*(_cut(words, row, goes[row]) for row in range(len(words))))
     removed = goes.where(goes.values).sizes
     return struct_of(
         text=pa.array(cleaned, pa.string()),
-        has_repeats=removed + stays.where(stays.values).sizes > 0,
+        has_repeats=(removed + stays.where(stays.values).sizes > 0) | is_quoted,
         n_removed_words=removed,
         removed_spans=pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
     )
 
 
 def _cleaned(text: str, verdict: Column, rules: RepeatRules) -> Column:
-    def clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lost, held in batches:
+    def clean(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *findings in batches:
             for rows in slice_bounds(texts):
-                yield _clean(texts[rows], lost[rows], held[rows], rules)
+                yield _clean(texts[rows], *(column[rows] for column in findings), rules)
 
-    return F.arrow_udf(clean, _CLEANED).asNondeterministic()(readable(text), verdict["lost"], verdict["held"])
+    findings = (verdict[name] for name in ("lost", "held", "copied", "is_source"))
+    return F.arrow_udf(clean, _CLEANED).asNondeterministic()(readable(text), F.xxhash64(readable(text)), *findings)
 
 
 def with_repeats_removed(
@@ -308,8 +456,10 @@ def with_repeats_removed(
     """The rows with their text cleared of what a document with a smaller id already says.
 
     A paragraph is a line. It goes if links of `rules.threshold` or more connect it to a paragraph of an earlier
-    document. An exact repeat of `rules.min_words` or more always goes whole, wherever it stands; one shorter than
-    `rules.window_words` never does.
+    document. An exact repeat of `rules.min_words` or more always goes whole, wherever it stands; a lone one shorter
+    than `rules.window_words` never does. An edited passage of `rules.min_words` or more goes, however its lines break,
+    if it reaches the threshold with a passage of a document that is first to hold one of its seeds. Wholly new lines
+    within it stay.
 
     New columns: `has_repeats` (also true for the document that keeps a passage), `n_removed_words`, and
     `removed_spans` as code points of the original text, from 0 and without the end.

@@ -82,6 +82,31 @@ def test_nested_and_overlapping_quotations_go_from_their_first_word_to_their_las
         assert repeated(row.doc_id, RULES.min_words) <= gone <= repeated(row.doc_id, RULES.window_words)
 
 
+def wrapped(words: list[str], length: int) -> list[list[str]]:
+    return [words[at : at + length] for at in range(0, len(words), length)]
+
+
+def test_an_edited_passage_goes_whole_however_its_lines_break(spark):
+    rng, cases = random.Random(6), []
+    for number, (one, other) in enumerate([(40, 40), (11, 11), (3, 3), (120, 40), (9, 120), (13, 8)]):
+        passage = prose(rng, 120)
+        original = text_of(prose(rng, 30), *wrapped(passage, one), prose(rng, 30))
+        near, unlike = (wrapped(replaced_every(passage, step, step // 2), other) for step in (40, 15))
+        stock = text_of(prose(rng, 30), passage[40:80], prose(rng, 30))
+        cases += [(10 * number, stock, stock, False), (10 * number + 1, original, original, True)]
+        cases += [(10 * number + 2, text_of(["Één"], *near, ["last"]), "Één\nlast", True)]
+        cases += [(10 * number + 3, text_of(*unlike), text_of(*unlike), False)]
+    passage, new, other_text = prose(rng, 160), prose(rng, 6), text_of(prose(rng, 200))
+    lines = wrapped(passage, 40)
+    cases += [(100, text_of(*lines), text_of(*lines), True), (101, text_of(*reversed(lines)), "", True)]
+    cases += [(102, text_of(lines[0], new, lines[1]), text_of(new), True), (102, other_text, other_text, False)]
+    cases += [(103, text_of(*wrapped(replaced_every(passage, 40, 2), 10)), "", True)]
+
+    found = with_repeats_removed(documents(spark, [case[:2] for case in cases]), block_tokens=2000).collect()
+    expected = [(doc_id, text, has_repeats) for doc_id, _, text, has_repeats in cases]
+    assert sorted((row.doc_id, row.text, row.has_repeats) for row in found) == sorted(expected)
+
+
 def test_unlike_paragraphs_short_repeats_own_repeats_and_odd_rows_are_left_alone(planted):
     texts, found, _ = planted
     for doc_id in (4, 6, 7, None, *range(300, 300 + len(ODD_TEXTS))):
