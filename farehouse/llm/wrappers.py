@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.dom import Node, is_hidden, parse
-from farehouse.llm.frames import heavy_keys, readable, with_parts
+from farehouse.llm.frames import heavy_keys, per_text, readable, totals_to_join, with_parts
 from farehouse.llm.urls import url_host
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import materialize, materialized
 
 COHORT_PAGES = 64
 # A page counts as this much beside its own bytes, so that one bound limits both the pages and the bytes of a cohort.
@@ -61,7 +62,6 @@ class Slot:
     def __init__(self, label: str):
         self.label = label
         self.children: list[Slot] = []
-        self.pages_with: Counter[int] = Counter()
         self.chars = self.linked = 0
 
 
@@ -72,6 +72,13 @@ class Placement(NamedTuple):
     children: dict[Shape, "Placement"]
 
 
+class Census(NamedTuple):
+    """A host's number of distinct pages, and how many have each filling. Fillings that vary may be left out."""
+
+    pages: int
+    pages_with: Counter[int]
+
+
 class _Chain(NamedTuple):
     """Pairs of children in order: the last pair, the chain before it, and the nodes that they all match."""
 
@@ -124,6 +131,11 @@ def _place(slot: Slot, shape: Shape) -> Placement:
     return Placement(slot, placed)
 
 
+def _stable_hash(text: str) -> int:
+    """Python's own hash of a string differs between processes, unlike that of a tuple of numbers."""
+    return int.from_bytes(blake2b(text.encode(errors="surrogatepass"), digest_size=8).digest()) if text else 0
+
+
 class _Part:
     """A node of a page that has text, with the totals of its subtree."""
 
@@ -137,8 +149,9 @@ class _Part:
             self.linked += child.linked
             self.has_headline |= child.has_headline
             self.has_main |= child.has_main
-        self.content = hash((node.text, *[child.content for child in self.children]))
+        self.content = hash((_stable_hash(node.text), *[child.content for child in self.children]))
         self.slot: Slot | None = None
+        self.filling: int | None = None
         self.is_side, label = node.tag in _SIDE_TAGS, node.tag
         self.is_header = node.tag == "header"
         if attributes:
@@ -151,6 +164,16 @@ class _Part:
         self.shape = Shape(label, tuple(dict.fromkeys([child.shape for child in self.children])))
 
 
+def _mark_fillings(part: _Part, found: set[int], above: int = 0) -> set[int]:
+    """Give each node its `filling` and collect them: a hash of its content and of the labels down to its slot."""
+    path = hash((above, _stable_hash(part.shape.label)))
+    part.filling = hash((path, part.content))
+    found.add(part.filling)
+    for child in part.children:
+        _mark_fillings(child, found, path)
+    return found
+
+
 def _wraps_article(part: _Part, page: _Part) -> bool:
     """Whether a node holds the article, so that being a form or having a class like `with-sidebar` says nothing."""
     is_most = 2 * part.chars > page.chars
@@ -179,32 +202,31 @@ def _drop_sides(part: _Part, page: _Part, in_main: bool = False) -> None:
 
 
 class Wrapper:
-    """The template of some pages of one host. Pages with the same text count once, or copies would look constant."""
+    """The template of some pages of one host. Pages with the same text count once, or copies would look constant.
 
-    def __init__(self, pages: Sequence[str]):
+    If the host has more pages than these, give the `census` of them all.
+    """
+
+    def __init__(self, pages: Sequence[str], census: Census | None = None):
         self._roots = [_Part(parse(html)) for html in pages]
-        root, placements, seen = Slot("html"), {}, set()
+        root, placements, distinct = Slot("html"), {}, defaultdict(set)
         for page in self._roots:
             if page.shape not in placements:
                 placements[page.shape] = _place(root, page.shape)
-            fillings = set()
-            self._fill(page, placements[page.shape], fillings)
-            if page.chars and page.content not in seen:
-                seen.add(page.content)
-                for slot, content in fillings:
-                    slot.pages_with[content] += 1
-        self._pages = len(seen)
-
-    def _fill(self, part: _Part, placement: Placement, fillings: set) -> None:
+            self._fill(page, placements[page.shape])
+            if page.chars:
+                _mark_fillings(page, distinct[page.content])
+        self._census = census or Census(len(distinct), Counter(key for keys in distinct.values() for key in keys))
+
+    def _fill(self, part: _Part, placement: Placement) -> None:
         part.slot = slot = placement.slot
         slot.chars += part.chars
         slot.linked += part.linked
-        fillings.add((slot, part.content))
         for child in part.children:
-            self._fill(child, placement.children[child.shape], fillings)
+            self._fill(child, placement.children[child.shape])
 
     def _is_constant(self, part: _Part, least_pages: float) -> bool:
-        return part.slot.pages_with[part.content] >= max(least_pages, _CONSTANT_SHARE * self._pages)
+        return self._census.pages_with[part.filling] >= max(least_pages, _CONSTANT_SHARE * self._census.pages)
 
     def _leaves(self, part: _Part, least_pages: float) -> Iterator[_Part]:
         """The blocks below a part, but for those in nodes that are constant on `least_pages` pages or more."""
@@ -256,10 +278,30 @@ class Wrapper:
         return ["\n".join(block.text for block in self._blocks(page)) for page in self._roots]
 
 
-def _extract(cohort: pa.Table) -> pa.Table:
-    pages = cohort["html"].to_pylist()
+def _page_fillings(pages: pa.Array) -> pa.Array:
+    roots = (_Part(parse(html)) for html in pages.to_pylist())
+    described = [(root.content, list(_mark_fillings(root, set())) if root.chars else []) for root in roots]
+    return pa.array(described, pa.struct({"content": pa.int64(), "fillings": pa.list_(pa.int64())}))
+
+
+def _censuses(hosted: DataFrame) -> DataFrame:
+    """Per host, its number of distinct `pages` and the `constants` that nearly all of them have. No markup moves."""
+    page = per_text("html", "content long, fillings array<long>", lambda: _page_fillings)
+    described = hosted.select("host", page.alias("page")).select("host", "page.*").where("size(fillings) > 0")
+    fillings = F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings")
+    with materialized(described.groupBy("host", "content").agg(fillings).drop("content")) as distinct:
+        counts = distinct.select("host", F.explode("fillings").alias("filling")).groupBy("host", "filling").count()
+        counts = counts.join(totals_to_join(distinct, ["host"], F.count("*").alias("pages")), "host")
+        constants = counts.where(F.col("count") >= _CONSTANT_SHARE * F.col("pages")).groupBy("host", "pages")
+        return materialize(constants.agg(F.collect_list(F.struct("filling", "count")).alias("constants")))
+
+
+def _extract(cohort: pa.Table, hosts: pa.Table) -> pa.Table:
+    pages, census = cohort["html"].to_pylist(), None
+    for host in hosts.to_pylist():
+        census = Census(host["pages"], Counter({found["filling"]: found["count"] for found in host["constants"]}))
     distinct = sorted(set(pages))
-    texts = dict(zip(distinct, Wrapper(distinct).main_texts()))
+    texts = dict(zip(distinct, Wrapper(distinct, census).main_texts()))
     return cohort.select(["id", "url"]).append_column("text", pa.array([texts[html] for html in pages], pa.string()))
 
 
@@ -269,7 +311,8 @@ def main_texts(
     """Per input row: its id, its URL, its main `text` with one line per block, and that text's `n_chars`.
 
     A host's pages are dealt at random into cohorts of about `cohort_pages`, fewer if they are large, and each cohort
-    induces a wrapper of its own. So every page takes part, and a host of any size spreads over the cluster.
+    induces a wrapper of its own. So every page takes part, and a host of any size spreads over the cluster. What is
+    constant is judged on all pages of the host: those of a host with several cohorts are counted in a scan before.
 
     A null, empty or textless page gives an empty text, and a long one is read whole. A page that is alone on its host
     is judged by roles and links only. Pages without a usable URL count as one host. Null ids and repeated rows are
@@ -280,5 +323,8 @@ def main_texts(
     large_hosts = heavy_keys(hosted, "host", weight, cohort_pages * _PAGE_BYTES, materialize)
     dealt = with_parts(hosted, large_hosts).withColumn("cohort", F.pmod(F.xxhash64("id", "url", "html"), "parts"))
     columns = hosted.select("id", "url", F.lit(None).cast("string").alias("text")).schema
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(_extract, columns)
+    every_cohort = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    censuses = with_parts(_censuses(dealt.where("parts > 1")), large_hosts).withColumn("cohort", every_cohort)
+    cohorts = dealt.groupBy("host", "cohort").cogroup(censuses.groupBy("host", "cohort"))
+    extracted = cohorts.applyInArrow(_extract, columns)
     return extracted.toDF(id_column, url, "text").withColumn("n_chars", F.length("text").cast("long"))

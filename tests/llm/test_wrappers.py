@@ -137,6 +137,18 @@ def test_a_large_host_is_split_into_cohorts_and_odd_rows_are_kept(spark):
     assert main_texts(pages.limit(0)).collect() == []
 
 
+def test_what_is_constant_is_judged_on_the_whole_host_however_small_its_cohorts(spark):
+    rng, rows = random.Random(13), []
+    for number in range(100):
+        blocks = [sentence(rng)] + ["Often said."] * (number < 85)
+        page = "<article><p>" + "<p>".join(blocks + ["Please subscribe."] * (number >= 7))
+        rows.append((number, f"https://big.example/{number}", page, "\n".join(blocks)))
+    rows += [(number, *rows[0][1:]) for number in range(100, 200)]
+    pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in main_texts(pages, cohort_pages=3).collect()}
+    assert found == {number: text for number, _, _, text in rows}
+
+
 def test_the_job_gives_the_blocks_of_every_article(spark, data_root):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", page[page.index("<article>") : page.index("</article>")])
