@@ -10,6 +10,7 @@ of the crawl is no larger than its variety.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, cycle, repeat
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -50,7 +51,7 @@ class TreeSettings:
     prior_share: float = 0.5
     prior_weight: float = 2.0
     reject_from: float = 0.8
-    # Segments below this depth are one wildcard.
+    # Segments below this depth are one wildcard, from where they can no longer change a verdict.
     depth: int = 8
 
 
@@ -77,10 +78,9 @@ def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path without empty segments, with wildcards for those that look like ids and for all that lie too deep."""
-    segments = F.array_remove(F.split(F.regexp_replace(path, _ID_SEGMENT, _WILDCARD), "/"), "")
-    return F.concat_ws("/", F.slice(segments, 1, depth), F.when(F.size(segments) > depth, _WILDCARD * 2))
+def _shape(path: Column) -> Column:
+    """The path without empty segments, and with wildcards for those that look like ids."""
+    return F.concat_ws("/", F.array_remove(F.split(F.regexp_replace(path, _ID_SEGMENT, _WILDCARD), "/"), ""))
 
 
 def _summed(prefix: str = "") -> list[Column]:
@@ -102,18 +102,47 @@ def _merging_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
     return merging.select("host", "template", "segment", F.lit(_WILDCARD).alias("branch"))
 
 
+def _purity(bad: Column, labelled: Column, settings: TreeSettings) -> Column:
+    return F.try_divide(bad + settings.prior_share * settings.prior_weight, labelled + settings.prior_weight)
+
+
+def _descended(placed: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The shapes one level further down: the first segment of their `rest`, or a wildcard, joins their template."""
+    stepped = placed.withColumn("segment", F.coalesce(F.get("rest", 0), F.lit("")))
+    decided = stepped.join(_merging_branches(stepped, settings), ["host", "template", "segment"], "left")
+    longer = F.concat_ws("/", "template", F.coalesce("branch", F.nullif("segment", F.lit(""))))
+    moved = {"template": longer, "rest": F.slice("rest", 2, F.size("rest"))}
+    return decided.withColumns(moved).drop("segment", "branch")
+
+
+def _at_next_fork(placed: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The shapes moved down to where those of their template first differ, with settled tails as one wildcard.
+
+    Tails are settled if they are all the same, or if every part of them would get the same verdict.
+    """
+    is_open, bad = F.size("rest") > 0, F.sum("bad")
+    lowest, highest = _purity(F.lit(0), F.sum("labelled") - bad, settings), _purity(bad, bad, settings)
+    agree = (F.count("*") == 1) | (highest < settings.reject_from) | (lowest >= settings.reject_from)
+    nodes = totals_to_join(placed.where(is_open), _NODE, agree.alias("settled"))
+    levels = placed.select(*_NODE, F.posexplode("rest").alias("level", "segment")).groupBy(*_NODE, "level")
+    forks = levels.agg((F.min("segment") < F.max("segment")).alias("differ")).where("differ")
+    forks = totals_to_join(forks, _NODE, F.min("level").alias("fork"))
+    collapses, shared = is_open & F.col("settled"), F.coalesce("fork", F.size("rest"))
+    passed = F.when(collapses, F.array(F.lit(_WILDCARD * 2))).otherwise(F.slice("rest", 1, shared))
+    rest = F.slice("rest", shared + 1, F.when(collapses, 0).otherwise(F.size("rest")))
+    moved = {"template": F.concat_ws("/", "template", passed), "rest": rest}
+    return placed.join(nodes, _NODE, "left").join(forks, _NODE, "left").withColumns(moved).drop("settled", "fork")
+
+
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each (host, shape) with its `template` and that template's smoothed `purity`."""
-    segments = F.split("shape", "/")
+    at_root = {"template": F.lit(""), "rest": F.array_remove(F.split("shape", "/"), "")}
     with Scratch() as scratch:
-        placed = scratch.keep(shapes.withColumn("template", F.lit("")))
-        for level in range(placed.agg(F.max(F.size(segments))).first()[0] or 0):
-            stepped = placed.withColumn("segment", F.coalesce(F.get(segments, level), F.lit("")))
-            decided = stepped.join(_merging_branches(stepped, settings), ["host", "template", "segment"], "left")
-            longer = F.concat_ws("/", "template", F.coalesce("branch", F.nullif("segment", F.lit(""))))
-            placed = scratch.advance(placed, decided.withColumn("template", longer).drop("segment", "branch"))
-        imagined_bad = settings.prior_share * settings.prior_weight
-        purity = F.try_divide(F.sum("bad") + imagined_bad, F.sum("labelled") + settings.prior_weight)
+        placed = scratch.keep(shapes.withColumns(at_root))
+        steps = chain(repeat(_descended, settings.depth), cycle((_at_next_fork, _descended)))
+        while not placed.where("size(rest) > 0").isEmpty():
+            placed = scratch.advance(placed, next(steps)(placed, settings))
+        purity = _purity(F.sum("bad"), F.sum("labelled"), settings)
         judged = placed.join(totals_to_join(placed, _NODE, purity.alias("purity")), _NODE)
         return materialize(judged.select(F.struct("host", "shape").alias("key"), "template", "purity"))
 
@@ -139,7 +168,7 @@ def with_url_verdicts(
     host, path, rule = F.col(parts)["host"], F.col(parts)["path"], F.col(ruling)
     parsed = pages.withColumn(parts, F.struct(url_host(url).alias("host"), url_path(url).alias("path")))
     parsed = parsed.withColumn(ruling, _fitting_rule(host, path, rules))
-    key = F.struct(host.alias("host"), _shape(path, settings.depth).alias("shape"))
+    key = F.struct(host.alias("host"), _shape(path).alias("shape"))
     label = F.coalesce(rule["verdict"] == BLOCK, F.lit(is_bad).cast("boolean"))
 
     labelled = parsed.select(key.alias("key"), label.alias("is_bad")).groupBy("key.host", "key.shape")

@@ -65,6 +65,18 @@ def test_templates_and_their_smoothed_purity(learned, url, template, purity, ver
     assert (learned[url].template, learned[url].purity, learned[url].verdict) == (template, purity, verdict)
 
 
+def test_branches_that_differ_only_deep_down_get_their_own_verdicts(spark):
+    rows = [
+        (f"https://host{depth}{'/a' * depth}/{kind}/{number}", bad)
+        for depth in (8, 3000)
+        for kind, bad in (("edit", True), ("read", False), ("help", None))
+        for number in range(10)
+    ]
+    found = with_url_verdicts(spark.createDataFrame(rows, "url string, bad boolean"), is_bad=F.col("bad")).collect()
+    expected = [(True, "block", 11 / 12), (False, "allow", 1 / 12), (None, "allow", 1 / 2)]
+    assert Counter((row.bad, row.verdict, row.purity) for row in found) == dict.fromkeys(expected, 20)
+
+
 def test_an_empty_table_stays_empty_and_an_unknown_verdict_is_refused(spark):
     pages = spark.createDataFrame([], "url string")
     assert with_url_verdicts(pages).collect() == []
