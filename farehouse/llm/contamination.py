@@ -5,9 +5,13 @@ Ensemble (Zhu et al.), sets are therefore partitioned by size. Items fall into c
 is cut into overlapping windows sized for each class, and the containment threshold becomes a chance of collision from
 which each class takes its number of hashes. A collision makes a candidate; exact containment in the whole document
 decides.
+
+Items with too few words for a shingle, as long ones in scripts without spaces are, are searched for verbatim instead.
 """
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import Ragged, offsets_of, ranges, struct_of, unchunked
+from farehouse.llm.arrays import Ragged, offsets_of, positions_in, ranges, struct_of, unchunked
 from farehouse.llm.frames import per_text, readable, sieve, text_digest, unused_name, with_fields, with_match
 from farehouse.llm.linking import as_fraction
-from farehouse.llm.words import NOT_ALPHANUMERIC, Words, min_hashes, ngrams
+from farehouse.llm.words import NOT_ALPHANUMERIC, Words, folded, min_hashes, ngrams, rolling_hashes, text_bytes
 from farehouse.operators.scratch import Scratch, materialize
 
 BLOCK_BYTES = 16 * 2**20
@@ -29,6 +33,10 @@ BLOCK_BYTES = 16 * 2**20
 _ITEM_BYTES = 256
 _SMALLEST_CLASS = 16
 _MOST_PRESENCE_BITS = 22
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han, in which a word may end at any character.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u3000-\u312f\u31f0-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 @dataclass(frozen=True)
@@ -36,11 +44,13 @@ class LeakRules:
     """An item has leaked if a document holds `threshold` of its distinct runs of `width` words.
 
     An item right at the threshold is found with probability `recall` or more, and a whole copy far more surely.
+    An item of fewer words has leaked if a document holds all of it and it has `least_bytes` of normalised UTF-8.
     """
 
     threshold: float = 0.75
     width: int = 5
     recall: float = 0.999
+    least_bytes: int = 16
 
     def hashes_for(self, item_size: int, window_size: int) -> int:
         """A hash collides if the item's smallest shingle is in the document and is also the smallest of a window."""
@@ -52,6 +62,51 @@ def _grams(texts: pa.Array, width: int) -> Ragged:
     return ngrams(Words(pc.utf8_lower(texts), NOT_ALPHANUMERIC), width)
 
 
+def _normalised(texts: pa.Array) -> list[bytes]:
+    """Each text's words in lower case, with one space between them."""
+    data = text_bytes(pc.utf8_lower(texts))
+    plain = Ragged(folded(data.values, NOT_ALPHANUMERIC), data.offsets)
+    return [b" ".join(plain[row].tobytes().split()) for row in range(len(plain))]
+
+
+def _splits_word(text: bytes, at: int) -> bool:
+    around = text[max(at - 4, 0) : at].decode(errors="ignore")[-1:] + text[at : at + 4].decode(errors="ignore")[:1]
+    return len(around) == 2 and around.isalnum() and not _UNSPACED.search(around)
+
+
+class _Verbatim:
+    """Items to be found whole in normalised text, indexed by a hash of their first `least_bytes`."""
+
+    def __init__(self, items: dict[int, bytes], least_bytes: int):
+        self._least_bytes, self._items, lengths = least_bytes, defaultdict(list), defaultdict(set)
+        for item, text in items.items():
+            if len(text) >= least_bytes:
+                self._items[text].append(item)
+                lengths[text[:least_bytes]].add(len(text))
+        self._openings = self._hashes(lengths.keys(), np.arange(len(lengths)) * least_bytes)
+        self._lengths = list(lengths.values())
+
+    def _hashes(self, texts: Iterable[bytes], starts: np.ndarray) -> np.ndarray:
+        return rolling_hashes(np.frombuffer(b"".join(texts), np.uint8), starts, self._least_bytes)
+
+    def copies(self, texts: pa.Array) -> Iterator[int]:
+        """(text << 32 | item) for every copy that neither begins nor ends within a word."""
+        if not self._items:
+            return
+        plain = _normalised(texts)
+        offsets = offsets_of([len(text) for text in plain])
+        starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - self._least_bytes + 1, 0))
+        openings = positions_in(self._hashes(plain, starts), self._openings)
+        starts, openings = starts[openings >= 0], openings[openings >= 0]
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        for row, start, opening in zip(rows.tolist(), (starts - offsets[rows]).tolist(), openings.tolist()):
+            for length in self._lengths[opening]:
+                piece = plain[row][start : start + length]
+                items = self._items.get(piece)
+                if items and not any(_splits_word(plain[row], at) for at in (start, start + len(piece))):
+                    yield from (row << 32 | item for item in items)
+
+
 class _SizeClass:
     """The signatures of the items that have at most `reach` shingles, indexed by (hash number, value)."""
 
@@ -84,6 +139,10 @@ class _Search:
         reaches = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_CLASS))), 0).astype(np.int64)
         members = {reach: np.flatnonzero(reaches == reach) for reach in np.unique(reaches[sizes > 0]).tolist()}
         self._classes = [_SizeClass(rows, self._sets.take(rows), reach, rules) for reach, rows in members.items()]
+        # Amid text without spaces a copy's outer words fuse with their neighbours, which costs it two shingles.
+        short = np.flatnonzero((sizes - 2) * self._least.denominator < sizes * self._least.numerator)
+        wordings = _normalised(unchunked(items["text"]).take(short))
+        self._verbatim = _Verbatim(dict(zip(short.tolist(), wordings)), rules.least_bytes)
 
     def _candidates(self, grams: Ragged) -> Iterator[np.ndarray]:
         """A window is two neighbouring tiles, and every other window is a tile of the next size: one hashing does."""
@@ -108,13 +167,14 @@ class _Search:
         return wanted.where(found).sizes
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        grams = _grams(texts, self._width)
-        pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *self._candidates(grams)]))
+        grams, copies = _grams(texts, self._width), np.fromiter(self._verbatim.copies(texts), np.int64)
+        pairs = np.unique(np.concatenate([copies, *self._candidates(grams)]))
         items = Ragged(pairs & 0xFFFFFFFF, offsets_of(np.bincount(pairs >> 32, minlength=len(grams))))
         overlaps = Ragged(np.zeros(len(pairs), np.int64), items.offsets)
-        for row in np.flatnonzero(items.sizes):
+        for row in np.flatnonzero((items.sizes > 0) & (grams.sizes > 0)):
             overlaps[row][:] = self._overlaps(grams[row], items[row])
-        sizes = self._sets.sizes[items.values]
+        sizes, is_copy = np.maximum(self._sets.sizes[items.values], 1), np.isin(pairs, copies)
+        overlaps.values[is_copy] = sizes[is_copy]
         leaked = overlaps.values * self._least.denominator >= sizes * self._least.numerator
         leaks = struct_of(item_id=self._ids.take(items.values[leaked]), containment=(overlaps.values / sizes)[leaked])
         return pa.ListArray.from_arrays(items.where(leaked).offsets, leaks)
@@ -154,8 +214,9 @@ def with_contamination(
     of about `block_bytes`, each of which takes one scan. With one block no document is shuffled; with several, the
     contaminated ones are joined with their leaks. The corpus is never written.
 
-    A null text, or one of fewer than `rules.width` words, is clean as a document and matches nothing as an item,
-    since so few words prove no leak. Repeated items count once, an item with a null id is reported under null, and
+    An item of fewer than `rules.width` words is found only whole, with a containment of 1. A null text is clean as a
+    document and matches nothing as an item. Nor does an item that falls short of `rules.least_bytes` as well,
+    since so little proves no leak. Repeated items count once, an item with a null id is reported under null, and
     repeated documents each get their row. With an empty benchmark all are clean; an empty table stays empty.
     """
     items = benchmark.select(item_id, readable(item_text)).toDF("id", "text").distinct()

@@ -48,6 +48,23 @@ def test_the_job_equals_brute_force_and_shuffles_nothing(spark, corpus_dir, corp
     assert "Exchange" not in physical_plan(found)
 
 
+def test_items_of_few_words_and_in_unspaced_scripts_are_found_verbatim(spark):
+    # The questions and texts are made up for the test.
+    items = ["Define photosynthetic efficiency.", "哪一条河流经过的国家最多", "yes or no", "甲有 3 个苹果和 4 个梨"]
+    texts = {
+        "Task: DEFINE  photosynthetic\nefficiency!": [0],
+        "“define photosynthetic efficiency”": [0],
+        "redefine photosynthetic efficiency": [],
+        "请问哪一条河流经过的国家最多呢？已知甲有 3 个苹果和 4 个梨子。": [1, 3],
+        "哪一条河流经过的国家最少": [],
+        "yes or no": [],
+    }
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = with_contamination(documents(spark, enumerate(texts)), benchmark).collect()
+    expected = {text: [(item_id, 1.0) for item_id in item_ids] for text, item_ids in texts.items()}
+    assert {row.text: list(map(tuple, row.leaks)) for row in found} == expected
+
+
 def test_either_table_may_be_empty(spark):
     benchmark = spark.createDataFrame([("q1", "a b c d e")], "item_id string, text string")
     docs = documents(spark, [(1, "a b c d e")])
