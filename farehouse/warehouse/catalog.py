@@ -114,7 +114,7 @@ class Warehouse:
         return self._tables[spec.name]
 
     def table_type(self, spec: TableSpec) -> Callable[..., Table]:
-        """What makes a table. The drills put their own in its place."""
+        """What makes a table. A subclass may put its own in its place."""
         return Table
 
     def database(self, layer: str) -> str:
