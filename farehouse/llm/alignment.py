@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,42 +10,58 @@ import pyarrow as pa
 from farehouse.llm.words import Words, ngrams
 
 
+class Excerpts:
+    """A batch of texts, split into words and shingles at once."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        self._words = Words(texts)
+        self._grams = ngrams(self._words, width)
+        self._is_break = np.zeros(len(self._words.values) + 1, bool)
+        self._is_break[self._words.split_at(self._words.line_ends()).offsets] = True
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A text's words and shingles, and whether a line breaks before each word and after the last."""
+        offsets = self._words.offsets
+        return self._words[row], self._grams[row], self._is_break[offsets[row] : offsets[row + 1] + 1]
+
+
 class Source:
     """A text, indexed by its shingles, from which others may have taken passages of `min_words` or more."""
 
     def __init__(self, words: np.ndarray, grams: np.ndarray, width: int, min_words: int, threshold: Fraction):
         self._words, self._grams, self._width, self._min_words = words, grams, width, min_words
         self._top, self._bottom = threshold.as_integer_ratio()
-        self._distinct, ranks, self._counts = np.unique(grams, return_inverse=True, return_counts=True)
-        self._postings, self._last = np.sort(ranks << 32 | np.arange(len(grams))), np.cumsum(self._counts) - 1
-
-    def copied(self, excerpts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """The (row, first word, end word) of similar passages, without the lines in them that are wholly new."""
-        words = Words(excerpts)
-        grams, breaks = ngrams(words, self._width), words.split_at(words.line_ends()).offsets
-        ranks = np.searchsorted(self._distinct, grams.values).clip(max=len(self._distinct) - 1)
-        is_shared = self._distinct[ranks] == grams.values
-        is_break = np.zeros(len(words.values) + 1, bool)
-        is_break[breaks] = True
-        enough = grams.where(is_shared).sizes * self._bottom >= (self._min_words - self._width + 1) * self._top
-        for row in np.flatnonzero(enough).tolist():
-            own = slice(grams.offsets[row], grams.offsets[row + 1])
-            here, own_breaks = np.flatnonzero(is_shared[own]), is_break[words.offsets[row] : words.offsets[row + 1] + 1]
-            there, goes = self._places(here, ranks[own][here]), np.zeros(len(words[row]), bool)
-            # As many new words as make a passage are no edit: they separate two passages.
-            apart = np.flatnonzero(np.diff(here) >= self._min_words + self._width) + 1
-            for matches in zip(np.split(here, apart), np.split(there, apart)):
-                for start, end in self._passages(words[row], grams[row], own_breaks, *matches):
-                    goes[start:end] = True
-            lines = np.cumsum(own_breaks[:-1])
-            is_new = np.bincount(lines) >= self._width
-            is_new[lines[here]] = is_new[lines[here + self._width - 1]] = False
-            edges = np.flatnonzero(np.diff(goes & ~is_new[lines], prepend=False, append=False))
-            yield from ((row, start, end) for start, end in edges.reshape(-1, 2).tolist())
+        order = grams.argsort()
+        is_last = np.ones(len(grams), bool)
+        is_last[:-1] = grams[order[1:]] != grams[order[:-1]]
+        ranks, (self._last,) = is_last.cumsum() - is_last, is_last.nonzero()
+        self._distinct, self._counts = grams[order[self._last]], np.bincount(ranks)
+        self._postings = np.sort(ranks << 32 | order)
+
+    def copied(self, words: np.ndarray, grams: np.ndarray, is_break: np.ndarray) -> list[list[int]]:
+        """The first and end word of an excerpt's similar passages, without the lines in them that are wholly new."""
+        ranks = self._distinct[:-1].searchsorted(grams)
+        (here,) = (self._distinct[ranks] == grams).nonzero()
+        if len(here) * self._bottom < (self._min_words - self._width + 1) * self._top:
+            return []
+        there, padded = self._places(here, ranks[here]), np.zeros(len(words) + 2, bool)
+        goes = padded[1:-1]
+        # As many new words as make a passage are no edit: they separate two passages.
+        (apart,) = (here[1:] - here[:-1] >= self._min_words + self._width).nonzero()
+        for first, after in pairwise([0, *(apart + 1).tolist(), len(here)]):
+            for start, end in self._passages(words, grams, is_break, here[first:after], there[first:after]):
+                goes[start:end] = True
+        lines = is_break[:-1].cumsum()
+        is_new = np.bincount(lines) >= self._width
+        is_new[lines[here]] = is_new[lines[here + self._width - 1]] = False
+        goes &= ~is_new[lines]
+        return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
 
     def _places(self, here: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """Where the source has these shingles. Of several places, the one in line with the nearest rarest shingle."""
         counts, last = self._counts[ranks], self._last[ranks]
+        if counts.max() == 1:
+            return self._postings[last] & 0xFFFFFFFF
         first, rarest = last - counts + 1, np.flatnonzero(counts == counts.min())
         guide = rarest[np.searchsorted((here[rarest][:-1] + here[rarest][1:]) // 2, here)]
         expected = (ranks << 32) + (self._postings[first[guide]] & 0xFFFFFFFF) + here - here[guide]
@@ -62,7 +79,13 @@ class Source:
         least_span = max(self._min_words - 3 * self._width, 0)
         if here[-1] - here[0] < least_span:
             return
-        lasts = np.append(np.flatnonzero((np.diff(here) != 1) | (np.diff(there) != 1)), len(here) - 1)
+        (jumps,) = ((here[1:] - here[:-1] != 1) | (there[1:] - there[:-1] != 1)).nonzero()
+        if not len(jumps):
+            bounds = here[0], here[-1] + self._width, there[0], there[-1] + self._width
+            if passage := self._verified(words, grams, is_break, *map(int, bounds)):
+                yield passage
+            return
+        lasts = np.append(jumps, len(here) - 1)
         earlier, reached = _earlier_places(grams[here[0] : here[-1] + 1]) + here[0], -1
         firsts = np.append(0, lasts[:-1] + 1)
         nearest_ends = np.searchsorted(here, here[firsts] + least_span)
@@ -74,15 +97,17 @@ class Source:
                 continue
             ends, start = lasts[lasts >= nearest], here[first]
             is_first = earlier[start - here[0] :] < start
-            sizes = np.cumsum(is_first)[here[ends] - start]
-            overlaps = np.cumsum(is_first[here[first:] - start])[ends - first]
-            lows = np.stack([np.full(len(ends), there[first]), np.minimum.accumulate(there[first:])[ends - first]])
-            highs = np.stack([there[ends], np.maximum.accumulate(there[first:])[ends - first]])
+            sizes = is_first.cumsum()[here[ends] - start]
+            overlaps = is_first[here[first:] - start].cumsum()[ends - first]
+            if not (overlaps * self._bottom >= sizes * self._top).any():
+                continue
+            lows = np.array([there[first].repeat(len(ends)), np.minimum.accumulate(there[first:])[ends - first]])
+            highs = np.array([there[ends], np.maximum.accumulate(there[first:])[ends - first]])
             unions = sizes + np.maximum(highs - lows - (ends - first), 0)
             likely = np.minimum(overlaps, highs - lows + 1) * self._bottom >= unions * self._top
-            for end, kind in np.argwhere(likely.T)[::-1]:
+            for end, kind in zip(*(axis[::-1].tolist() for axis in likely.T.nonzero())):
                 bounds = start, here[ends[end]] + self._width, lows[kind, end], highs[kind, end] + self._width
-                if passage := self._verified(words, grams, is_break, *bounds):
+                if passage := self._verified(words, grams, is_break, *map(int, bounds)):
                     reached = ends[end]
                     yield passage
                     break
@@ -107,12 +132,22 @@ class Source:
         for left, right in dict.fromkeys([(lead, trail), (lead, 0), (0, trail), (0, 0)]):
             if end + right - (start - left) < self._min_words:
                 continue
-            ours = set(grams[start - left : end + right - self._width + 1].tolist())
-            theirs = set(self._grams[low - left : high + right - self._width + 1].tolist())
-            if len(ours & theirs) * self._bottom >= len(ours | theirs) * self._top:
+            ours = grams[start - left : end + right - self._width + 1]
+            if self._are_similar(ours, self._grams[low - left : high + right - self._width + 1]):
                 return start - left, end + right
         return None
 
+    def _are_similar(self, ours: np.ndarray, theirs: np.ndarray) -> bool:
+        if ours.tobytes() == theirs.tobytes():
+            return True
+        union = _count_distinct(np.concatenate([ours, theirs]))
+        return (_count_distinct(ours) + _count_distinct(theirs) - union) * self._bottom >= union * self._top
+
+
+def _count_distinct(values: np.ndarray) -> int:
+    ordered = np.sort(values)
+    return len(values) - np.count_nonzero(ordered[1:] == ordered[:-1])
+
 
 def _earlier_places(values: np.ndarray) -> np.ndarray:
     """For each value, the last place before it with the same value, or -1."""

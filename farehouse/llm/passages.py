@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.alignment import Source
+from farehouse.llm.alignment import Excerpts, Source
 from farehouse.llm.arrays import Ragged, mix, offsets_of, positions_in, ranges, struct_of
 from farehouse.llm.frames import (
     heavy_keys,
@@ -37,13 +37,15 @@ from farehouse.llm.frames import (
     with_match,
     with_parts,
 )
+from farehouse.llm.holders import shared_hashes
 from farehouse.llm.linking import BLOCK_TOKENS, SetJoin, as_fraction
 from farehouse.llm.words import Words, min_hashes, ngrams, rolling_hashes, slice_bounds
 from farehouse.operators.scratch import Scratch, materialize
 
 _MOST_HASHES = 64
 _WINDOW_STEPS = 5
-_UNITS = "paragraphs array<struct<unit: long, bands: array<long>>>, unit array<long>, start array<int>"
+_UNITS = "paragraphs array<struct<unit long, bands array<long>>>, unit array<long>, start array<int>, seed array<long>"
+_FRINGED = "array<struct<unit: long, before: array<long>, after: array<long>>>"
 _SPANS = "array<struct<start: long, end: long>>"
 _CLEANED = f"text string, has_repeats boolean, n_removed_words long, removed_spans {_SPANS}"
 
@@ -157,8 +159,8 @@ def _band_keys(sets: Ragged, bands: int, rows: int) -> pa.ListArray:
 
 
 def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per document, its paragraphs with their band keys, and the `unit` and `start` of its sampled windows."""
-    banding = tune_bands(rules.threshold, rules.recall)
+    """Per document, its paragraphs with their band keys, the `unit` and `start` of its windows, and each `seed`."""
+    banding, sampling = tune_bands(rules.threshold, rules.recall), rules.seeds
 
     def describe(batch: pa.Array) -> pa.Array:
         words = Words(batch)
@@ -168,16 +170,16 @@ def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
             paragraphs=pa.ListArray.from_arrays(np.searchsorted(paragraphs.starts, words.offsets), banded),
             unit=windows.unit_lists(),
             start=windows.start_lists(),
+            seed=_Windows.sampled(words, sampling).unit_lists(),
         )
 
     return texts.select("id", per_text("text", _UNITS, lambda: describe).alias("units")).select("id", "units.*")
 
 
-def _colliding(paragraphs: DataFrame) -> DataFrame:
+def _colliding(paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct paragraphs that share a band with another, each with a document that holds it and its top band."""
-    banded = paragraphs.select("id", "unit", F.explode("bands").alias("band"))
-    buckets = totals_to_join(banded, ["band"], F.when(F.min("unit") < F.max("unit"), F.count("*")).alias("members"))
-    met = banded.join(buckets.dropna(subset="members"), "band").groupBy("unit")
+    banded = shared_hashes(paragraphs.withColumnRenamed("bands", "band"), "band", "unit", scratch)
+    met = banded.join(totals_to_join(banded, ["band"], F.count("*").alias("members")), "band").groupBy("unit")
     return met.agg(F.min("id").alias("id"), F.max(F.struct("members", "band"))["band"].alias("anchor"))
 
 
@@ -211,7 +213,7 @@ def _clustered(
     texts: DataFrame, paragraphs: DataFrame, rules: RepeatRules, block_tokens: int, scratch: Scratch
 ) -> DataFrame:
     """Every paragraph's (id, unit) with the `cluster` of those that verified links connect it to."""
-    sets = scratch.keep(_shingled(texts, scratch.keep(_colliding(paragraphs)), rules))
+    sets = scratch.keep(_shingled(texts, scratch.keep(_colliding(paragraphs, scratch)), rules))
     described = {"size": F.size("tokens").cast("long"), "n_indexed": F.size("keys"), "copies": F.lit(1)}
     join = SetJoin(as_fraction(rules.threshold), scratch, block_tokens=block_tokens)
     linked = join.components(sets.withColumns(described | {"hub": F.col("anchor")}))
@@ -242,18 +244,21 @@ def _fringes(texts: DataFrame, shared: DataFrame, edges: DataFrame, rules: Repea
 
     def describe(batch: pa.Array) -> pa.Array:
         words = Words(batch)
-        every, sampled = _Windows.everywhere(words, rules), _Windows.sampled(words, rules)
-        return struct_of(units=every.unit_lists(), starts=sampled.start_lists())
+        sampled = _Windows.sampled(words, rules)
+        rows = words.text_of(sampled.starts)[:, None]
 
-    def window_at(start: Column) -> Column:
-        before, after = (
-            F.array(*(F.get("units", start + sign * step) for step in range(1, rules.window_step))) for sign in (-1, 1)
-        )
-        return F.struct(F.get("units", start).alias("unit"), before.alias("before"), after.alias("after"))
+        def fringe(sign: int) -> pa.ListArray:
+            starts = sampled.starts[:, None] + sign * np.arange(1, rules.window_step)
+            fits = (starts >= words.offsets[rows]) & (starts + rules.window_words <= words.offsets[rows + 1])
+            units = rolling_hashes(words.values, starts[fits], rules.window_words)
+            return Ragged(units, offsets_of(fits.sum(axis=1))).to_lists()
+
+        fringed = struct_of(unit=sampled.units, before=fringe(-1), after=fringe(1))
+        return pa.ListArray.from_arrays(np.searchsorted(sampled.starts, words.offsets), fringed)
 
     holders, _ = sieve(texts, F.col("id"), shared.select("id"))
-    described = with_fields(holders, per_text("text", "units array<long>, starts array<int>", lambda: describe))
-    windows = described.select("id", F.inline(F.transform("starts", window_at)))
+    described = holders.select("id", per_text("text", _FRINGED, lambda: describe).alias("windows"))
+    windows = described.select("id", F.inline("windows"))
     likely, _ = sieve(windows, F.col("unit"), edges.select("unit"))
     fringe = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after"))
     return likely.join(edges, "unit").select("id", "unit", "side", fringe.alias("fringe"))
@@ -263,26 +268,26 @@ def _passage_ends(texts: DataFrame, shared: DataFrame, rules: RepeatRules, scrat
     """The windows beside a document's own edges that go as well. All others are reduced to their first holder."""
     edges = scratch.keep(_edges(shared, rules))
     fringes = scratch.keep(_fringes(texts, shared, scratch.keep(edges.drop("id").distinct()), rules))
-    key, window = F.xxhash64(*edges.columns), F.explode(F.array_compact("fringe")).alias("unit")
+    key, window = F.xxhash64(*edges.columns), F.explode("fringe").alias("unit")
     likely, _ = sieve(fringes, key, edges.select(key.alias("key")))
     asked = likely.join(edges, edges.columns, "semi").select("id", window)
     holders = totals_to_join(fringes.select("id", window), ["unit"], F.min("id").alias("first"))
     return asked.join(holders, "unit").where("id > first").withColumn("goes", F.lit(True))
 
 
-def _borrowed_seeds(texts: DataFrame, rules: RepeatRules, scratch: Scratch) -> DataFrame:
-    """Each (id, seed) that an earlier document has too, with the first of those as its `source`."""
-    sampling = rules.seeds
+def _shared_windows(units: DataFrame, scratch: Scratch) -> DataFrame:
+    """The (id, unit, start) of the windows that several documents have. One `goes` if an earlier document has it."""
+    with Scratch() as steps:
+        shared = shared_hashes(units.select("id", "unit", "start"), "unit", "id", steps)
+        return scratch.keep(shared.selectExpr("id", "unit", "start", "id > first AS goes"))
 
-    def describe(batch: pa.Array) -> pa.Array:
-        return _Windows.sampled(Words(batch), sampling).unit_lists()
 
-    seeds = texts.select("id", per_text("text", "array<long>", lambda: describe).alias("seeds"))
-    seeds = seeds.select("id", F.explode("seeds").alias("seed"))
-    holders = seeds.groupBy("seed").agg(F.min("id").alias("source"), F.max("id").alias("last"))
-    shared = scratch.keep(holders.where("source < last").drop("last"))
-    likely, _ = sieve(seeds, F.col("seed"), shared.select("seed"))
-    return scratch.advance(shared, likely.join(shared, "seed").where("id > source"))
+def _borrowed_seeds(units: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each id with each earlier `source` that is first to hold some of its seeds, and these `seeds`."""
+    with Scratch() as steps:
+        later = shared_hashes(units.select("id", "seed"), "seed", "id", steps, only_later=True)
+        pairs = later.groupBy("id", F.col("first").alias("source"))
+        return scratch.keep(pairs.agg(F.collect_set("seed").alias("seeds")))
 
 
 def _excerpts(texts: DataFrame, borrowed: DataFrame, rules: RepeatRules, margin: int) -> DataFrame:
@@ -290,11 +295,12 @@ def _excerpts(texts: DataFrame, borrowed: DataFrame, rules: RepeatRules, margin:
     sampling, id_type = rules.seeds, texts.schema["id"].dataType.simpleString()
 
     def around_seeds(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words, lists = Words(batch["text"]), batch["seeds"]
+        words, lists = Words(batch["text"]), batch["loans"]
         seeds, listed = _Windows.sampled(words, sampling), lists.flatten()
         owners, rows = np.repeat(np.arange(len(lists)), lists.value_lengths()), words.text_of(seeds.starts)
-        entries = positions_in(seeds.units + rows, listed.field("seed").to_numpy() + owners)
-        found = np.flatnonzero(entries >= 0)
+        lent = Ragged.from_lists(listed.field("seeds"))
+        places = positions_in(seeds.units + rows, lent.values + owners[lent.owners])
+        found, entries = np.flatnonzero(places >= 0), lent.owners[places]
         if not len(found):
             return
         pairs = rows[found] << 32 | listed.field("source").dictionary_encode().indices.to_numpy()[entries[found]]
@@ -314,13 +320,15 @@ def _excerpts(texts: DataFrame, borrowed: DataFrame, rules: RepeatRules, margin:
             for rows in slice_bounds(batch["text"]):
                 yield from around_seeds(batch[rows])
 
-    wanted = borrowed.groupBy("id").agg(F.collect_set(F.struct("seed", "source")).alias("seeds"))
+    wanted = borrowed.groupBy("id").agg(F.collect_list(F.struct("source", "seeds")).alias("loans"))
     holders, _ = sieve(texts, F.col("id"), borrowed.select("id"))
     asked = holders.join(wanted, "id").withColumn("version", F.xxhash64("text"))
     return asked.mapInArrow(fetch, f"source {id_type}, id {id_type}, version long, skipped long, text string")
 
 
-def _similar_passages(texts: DataFrame, rules: RepeatRules, block_tokens: int, scratch: Scratch) -> DataFrame:
+def _similar_passages(
+    texts: DataFrame, units: DataFrame, rules: RepeatRules, block_tokens: int, scratch: Scratch
+) -> DataFrame:
     """The words from `start` to `end` of an (id, version) that resemble a passage of an earlier `source`.
 
     The excerpts for a much-quoted source are dealt into bundles of about `block_tokens` words or fewer.
@@ -330,12 +338,15 @@ def _similar_passages(texts: DataFrame, rules: RepeatRules, block_tokens: int, s
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, excerpts = Words(batch["text"]), batch["excerpts"].flatten()
-        grams, offsets, found = ngrams(words, rules.width), offsets_of(batch["excerpts"].value_lengths().to_numpy()), []
-        for row in range(len(words)):
-            source = Source(words[row], grams[row], rules.width, rules.min_words, threshold)
-            own = excerpts.field("text")[offsets[row] : offsets[row + 1]]
-            for rows in slice_bounds(own):
-                found += [(row, offsets[row] + rows.start + at, *span) for at, *span in source.copied(own[rows])]
+        grams, found = ngrams(words, rules.width), []
+        owners = np.repeat(np.arange(len(words)), batch["excerpts"].value_lengths())
+        for rows in slice_bounds(excerpts.field("text")):
+            split = Excerpts(excerpts.field("text")[rows], rules.width)
+            quoted, firsts, counts = np.unique(owners[rows], return_index=True, return_counts=True)
+            for row, first, count in zip(quoted.tolist(), firsts.tolist(), counts.tolist()):
+                source = Source(words[row], grams[row], rules.width, rules.min_words, threshold)
+                for at in range(first, first + count):
+                    found += [(row, rows.start + at, *span) for span in source.copied(*split[at])]
         if found:
             sources, chosen, starts, ends = map(np.array, zip(*found))
             ids, versions, skipped = (excerpts.field(name).take(chosen) for name in ("id", "version", "skipped"))
@@ -347,8 +358,8 @@ def _similar_passages(texts: DataFrame, rules: RepeatRules, block_tokens: int, s
             for rows in slice_bounds(batch["text"]):
                 yield from compare(batch[rows])
 
-    borrowed = _borrowed_seeds(texts, rules, scratch)
-    popular = heavy_keys(borrowed, "source", F.lit(2 * margin), block_tokens, scratch.keep)
+    borrowed = _borrowed_seeds(units, scratch)
+    popular = heavy_keys(borrowed, "source", F.size("seeds").cast("long") * 2 * margin, block_tokens, scratch.keep)
     dealt = with_parts(_excerpts(texts, borrowed, rules, margin), popular)
     bundles = dealt.groupBy("source", F.pmod(F.xxhash64("id", "version", "skipped"), "parts").alias("part"))
     bundles = bundles.agg(F.collect_set(F.struct("id", "version", "skipped", "text")).alias("excerpts"))
@@ -366,9 +377,9 @@ def _verdicts(texts: DataFrame, rules: RepeatRules, block_tokens: int) -> DataFr
     `copied` lists its passages that resemble earlier ones, and `is_source` says if a later one resembles its own.
     """
     with Scratch() as scratch:
-        similar = _similar_passages(texts, rules, block_tokens, scratch)
         units = scratch.keep(_units(texts, rules))
-        windows = scratch.keep(_shared(units.select("id", F.inline(F.arrays_zip("unit", "start"))), "unit"))
+        similar = _similar_passages(texts, units, rules, block_tokens, scratch)
+        windows = _shared_windows(units, scratch)
         ends = _passage_ends(texts, windows, rules, scratch)
         paragraphs = _clustered(texts, units.select("id", F.inline("paragraphs")), rules, block_tokens, scratch)
         kinds = (_shared(paragraphs, "cluster"), windows, ends)
