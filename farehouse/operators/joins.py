@@ -1,10 +1,12 @@
 """Joins on keys that may be null, and joins with a list of keys whose length has been counted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.sieve import Sieve
+
 # A broadcast table of this many trip keys takes about 100 MB.
 MOST_BROADCAST_KEYS = 1_000_000
 
@@ -25,8 +27,16 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if can_broadcast(row_count) else rows
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows whose key is not among the `key_count` rows of `keys`. A short list leaves the rows unshuffled."""
+def without_keys(
+    rows: DataFrame, keys: DataFrame, key_count: int, gather: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The rows whose key is not among the `key_count` rows of `keys`. A short list leaves the rows unshuffled.
+
+    With a long one, only the rows that may be listed are shuffled. Those of them that stay go through `gather`.
+    """
     if key_count == 0:
         return rows
-    return rows.join(broadcast_if_few(keys, key_count), keys.columns, "left_anti")
+    if can_broadcast(key_count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    suspects, others = Sieve.of(keys, key_count).split(rows, *keys.columns)
+    return gather(suspects.join(keys, keys.columns, "left_anti")).unionByName(others)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.measures import sums
-from farehouse.operators.joins import can_broadcast, without_keys
+from farehouse.operators.joins import without_keys
 from farehouse.operators.journal import Segment
 from farehouse.operators.scratch import Scratch
+from farehouse.operators.sieve import Sieve
 from farehouse.operators.tables import Partition, Table, is_among
 from farehouse.schemas import ddl
 
@@ -55,7 +56,7 @@ def upsert(
             table.append(rows, rebalance)
             return []
         stored = table.read() if candidates is None else candidates
-        fates = scratch.keep(_fates(table, stored, rows if versions is None else versions, key, order))
+        fates = _fates(table, stored, rows if versions is None else versions, key, order, scratch)
         changes = [
             Change(None if source is None else tuple(source), tuple(target), applied, keys)
             for source, target, applied, keys in fates.groupBy("source", "target", "applied").count().collect()
@@ -87,14 +88,20 @@ def _log_outcome(table: Table, changes: list[Change]) -> None:
     _log.info("%s: %d rows inserted, %d updated, %d not newer", table.name, inserted, updated, skipped)
 
 
-def _fates(table: Table, stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _fates(
+    table: Table, stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """Where each incoming row's key lies, where the row belongs and whether it is applied. New keys are left null."""
     version = F.struct(*order)
     incoming = rows.select(key, version, table.partition_values()).toDF("incoming_key", "new", "target")
     present = stored.select(key, version, table.segment_values()).toDF(key, "old", "source")
     applied = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    matched = incoming.join(present, F.col("incoming_key") == F.col(key), "left")
-    return matched.select(key, "source", "target", applied.alias("applied"))
+    on_both_sides = Sieve.of_repeated(rows.select(key).union(stored.select(key)), scratch)
+    known, new = on_both_sides.split(incoming, "incoming_key")
+    present, _ = on_both_sides.split(present, key)
+    matched = known.join(present, F.col("incoming_key") == F.col(key), "left")
+    fates = matched.unionByName(new, allowMissingColumns=True)
+    return scratch.keep(fates.select(key, "source", "target", applied.alias("applied")))
 
 
 def _applied_rows(table: Table, rows: DataFrame, key: str, fates: DataFrame, changes: list[Change]) -> DataFrame:
@@ -102,7 +109,8 @@ def _applied_rows(table: Table, rows: DataFrame, key: str, fates: DataFrame, cha
     gaining = {change.target for change in changes if change.applied}
     stale = fates.where(~F.col("applied") & is_among(F.col("target"), gaining)).select(key)
     stale_count = sum(change.keys for change in changes if not change.applied and change.target in gaining)
-    return without_keys(rows.where(table.within(gaining)), stale, stale_count).select(*table.spec.stored_columns)
+    applied = without_keys(rows.where(table.within(gaining)), stale, stale_count, table.rebalanced)
+    return applied.select(*table.spec.stored_columns)
 
 
 def _fills_one_partition(changes: list[Change]) -> bool:
@@ -115,10 +123,7 @@ def _write(table: Table, added: DataFrame, key: str, fates: DataFrame, changes:
     updates = _updates(changes)
     losing, superseded_count = {update.source for update in updates}, sum(update.keys for update in updates)
     stored = table.read().where(table.in_segments(losing)).select(*added.columns)
-    kept = without_keys(stored, fates.where("applied").select(key).dropna(), superseded_count)
-    if not can_broadcast(superseded_count):
-        # The join has scattered these rows. After a broadcast they would still lie as their files had them.
-        kept = table.rebalanced(kept)
+    kept = without_keys(stored, fates.where("applied").select(key).dropna(), superseded_count, table.rebalanced)
     if rebalance and not _fills_one_partition(changes):
         added = table.rebalanced(added)
     table.replace(losing, kept.unionByName(added), rebalance=False)

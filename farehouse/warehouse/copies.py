@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import row_hash
+from farehouse.operators.sieve import Sieve
 from farehouse.operators.tables import TableSpec
 from farehouse.operators.versions import latest_per_key
 from farehouse.schemas import ARRIVAL_ORDER, LANDING, TRIP_CONTENT
@@ -36,6 +37,8 @@ def with_removed_copies(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Stored bronze rows, together with the copies of them that compaction has removed."""
     if not warehouse[REMOVED_COPIES].is_stored():
         return bronze
-    values = latest_per_key(bronze.withColumn("content", content()), _VERSION, ARRIVAL_ORDER).drop(*LANDING)
-    copies = values.join(warehouse.existing(REMOVED_COPIES).catch_up().rows(), _VERSION)
+    removed = warehouse.existing(REMOVED_COPIES).catch_up().rows()
+    copied, _ = Sieve.of(removed.select("trip_id")).split(bronze, "trip_id")
+    values = latest_per_key(copied.withColumn("content", content()), _VERSION, ARRIVAL_ORDER).drop(*LANDING)
+    copies = values.join(removed, _VERSION)
     return bronze.unionByName(copies.withColumn("ingestion_date", F.to_date("ingestion_ts")).drop("content"))

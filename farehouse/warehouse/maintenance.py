@@ -1,10 +1,11 @@
 """Jobs that change stored rows which the high-water marks would never visit again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.incremental import possible_matches
-from farehouse.operators.scratch import materialize
+from farehouse.operators.scratch import Scratch, materialize
+from farehouse.operators.sieve import Sieve
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import upsert
 from farehouse.operators.versions import latest_per_key
@@ -94,7 +95,7 @@ def resync_fact(warehouse: Warehouse) -> DataFrame:
     if partitions := fact.partitions_of(differing):
         changed = trips.where(fact.within(partitions))
         gold.extend_dimensions(warehouse, changed)
-        fact.rewrite(partitions, lambda _: gold.keyed_trips(warehouse, changed))
+        fact.rewrite(partitions, lambda _: gold.keyed_trips(warehouse, changed), rebalance=False)
     return differing
 
 
@@ -109,28 +110,25 @@ def merge_small_files(warehouse: Warehouse, most_writes: int = 20) -> None:
 def compact_bronze(warehouse: Warehouse) -> None:
     """Of bronze rows that are equal in all source columns keep only the last; silver is not affected by this.
 
-    A first pass over 8-byte hashes finds the partitions that hold a copy, and only these are rewritten.
-    The rewrite compares the values themselves, so a hash collision costs time but never a row. A copy in a
-    withdrawn load does not stand in for one in a load that counts. Where and when each removed copy landed is noted
-    first, so that a later rollback can bring it back.
+    A first pass over hashes finds the rows that may have a copy, and only these are shuffled. Their values are
+    then compared, so a hash collision costs time but never a row. Only the files that lose a row are rewritten.
+    A copy in a withdrawn load does not stand in for one in a load that counts. Where and when each removed copy landed
+    is noted first, so that a later rollback can bring it back.
     """
     table = warehouse.open(BRONZE_TRIPS)[BRONZE_TRIPS]
-    content, withdrawn = ["trip_id", *TRIP_CONTENT, "withdrawn"], is_withdrawn(warehouse)
-    repeated = (
-        table.read()
-        .withColumn("withdrawn", withdrawn)
-        .groupBy(F.xxhash64(*content).alias("content"), *table.spec.partition_by)
-        .count()
-        .withColumn("copies", F.sum("count").over(Window.partitionBy("content")))
-        .where("copies > 1")
-    )
-
-    def without_copies(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.withColumn("withdrawn", withdrawn), content, ARRIVAL_ORDER)
-
-    if partitions := table.partitions_of(repeated):
-        landings = table.read().where(table.within(partitions)).withColumn("content", copies.content())
-        landings = landings.select(*copies.REMOVED_COPIES.columns, withdrawn.alias("withdrawn"))
-        staying = latest_per_key(landings, ["trip_id", "content", "withdrawn"], ARRIVAL_ORDER)
-        copies.remember(warehouse, landings.subtract(staying))
-        table.rewrite(partitions, without_copies)
+    content = ["trip_id", *TRIP_CONTENT, "withdrawn"]
+    rows = table.read().withColumn("withdrawn", is_withdrawn(warehouse))
+
+    def per_segment(part: DataFrame) -> DataFrame:
+        return part.groupBy(table.segment_values().alias("segment")).count()
+
+    def landings(part: DataFrame) -> DataFrame:
+        return part.withColumn("content", copies.content()).select(*copies.REMOVED_COPIES.columns)
+
+    with Scratch() as scratch:
+        suspects, single = Sieve.of_repeated(rows.select(*content), scratch).split(rows, *content)
+        staying = scratch.keep(latest_per_key(suspects, content, ARRIVAL_ORDER))
+        if losing := {tuple(row.segment) for row in per_segment(suspects).subtract(per_segment(staying)).collect()}:
+            suspects, single, staying = (part.where(table.in_segments(losing)) for part in (suspects, single, staying))
+            copies.remember(warehouse, landings(suspects).subtract(landings(staying)))
+            table.replace(losing, single.unionByName(table.rebalanced(staying)), rebalance=False)

@@ -16,7 +16,6 @@ from farehouse.functions.times import utc_now
 from farehouse.operators.incremental import high_water_mark, stamped
 from farehouse.operators.lease import DEFAULT_PATIENCE
 from farehouse.operators.parallel import run_together
-from farehouse.operators.scratch import materialized
 from farehouse.operators.tables import Table, TableSpec
 from farehouse.sources.trip_files import read_trip_files
 from farehouse.sources.zone_files import read_zone_files
@@ -90,11 +89,11 @@ def run_feed(warehouse: Warehouse, batch_id: str, deliveries: DataFrame) -> None
     warehouse.open(*DELIVERY_TABLES, SILVER_TRIPS, *gold.STAR_TABLES)
     _catch_up(warehouse)
     rows = without_withdrawn(warehouse, bronze.store_deliveries(warehouse, deliveries, batch_id))
-    with materialized(silver.current_trips(rows)) as trips:
+    with silver.trips_to_store(rows) as trips:
         run_together(
             warehouse.spark,
-            partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips),
-            partial(gold.upsert_trips, warehouse, trips),
+            partial(silver.upsert_trips, warehouse[SILVER_TRIPS], trips, rebalance=False),
+            partial(gold.upsert_trips, warehouse, trips, rebalance=False),
         )
         marts.revise_daily_summary(warehouse, trips)
 
