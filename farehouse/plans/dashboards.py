@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.scratch import materialize
+from farehouse.operators.tasks import FILE_INPUT, SHUFFLE_INPUT, small_tasks
 from farehouse.plans.inputs import layers_in
 from farehouse.reports import demand, durations, flows, revenue
 from farehouse.warehouse.history import zone_history
@@ -89,7 +91,8 @@ def zone_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait from a dropoff to the zone's next pickup, per zone and hour."""
-    return flows.waits_after_dropoff(layers_in(spark, data_dir).trip_keys)
+    with small_tasks(spark, FILE_INPUT), small_tasks(spark, SHUFFLE_INPUT):
+        return materialize(flows.waits_after_dropoff(layers_in(spark, data_dir).trip_keys))
 
 
 def avg_duration_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from farehouse.operators import tasks
 from farehouse.operators.tasks import FILE_INPUT, small_tasks
+from farehouse.plans import dashboards
 from farehouse.warehouse import Warehouse, bronze
 from farehouse.warehouse.catalog import BRONZE_TRIPS
 from tests.rows import record, write_trip_file
@@ -39,3 +40,20 @@ def test_a_bronze_load_is_cut_into_small_tasks(roomy, tmp_path):
     bronze.load_trip_files(str(tmp_path / "trip_records.parquet"), table)
     assert len(table.segments()) == table.rows().count() == 3
     assert roomy.conf.get(FILE_INPUT) == "1g"
+
+
+def rows_and_most_tasks(session, job, folder) -> tuple[list, int]:
+    """A job's rows, and the number of tasks in its widest stage."""
+    context, tracker = session.sparkContext, session.sparkContext.statusTracker()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    context.setLocalProperty("spark.jobGroup.id", str(folder))
+    rows = job(session, str(folder)).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(folder)))
+    stages = (tracker.getStageInfo(stage) for found in jobs for stage in found.stageIds)
+    return rows, max(stage.numTasks for stage in stages if stage)
+
+
+def test_waits_are_found_in_small_tasks(roomy, tmp_path):
+    rows, most_tasks = rows_and_most_tasks(roomy, dashboards.dropoff_to_next_pickup, tmp_path)
+    assert ([row.dropoffs for row in rows], most_tasks) == ([3], 3)
