@@ -4,7 +4,7 @@ import pytest
 
 from farehouse.operators import tasks
 from farehouse.operators.tasks import FILE_INPUT, small_tasks
-from farehouse.plans import dashboards
+from farehouse.plans import dashboards, upkeep
 from farehouse.warehouse import Warehouse, bronze
 from farehouse.warehouse.catalog import BRONZE_TRIPS
 from tests.rows import record, write_trip_file
@@ -57,3 +57,8 @@ def rows_and_most_tasks(session, job, folder) -> tuple[list, int]:
 def test_waits_are_found_in_small_tasks(roomy, tmp_path):
     rows, most_tasks = rows_and_most_tasks(roomy, dashboards.dropoff_to_next_pickup, tmp_path)
     assert ([row.dropoffs for row in rows], most_tasks) == ([3], 3)
+
+
+def test_trip_versions_are_ranked_in_small_tasks(roomy, tmp_path):
+    rows, most_tasks = rows_and_most_tasks(roomy, upkeep.trip_version_history, tmp_path)
+    assert ([row.version_no for row in rows], most_tasks) == ([1, 1, 1], 3)
