@@ -23,7 +23,8 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     An archive row replaces a stored trip only if its stamp is strictly later. Gives trip_id and action
     (inserted, updated or kept) for each trip of the archive.
     """
-    trips = materialize(silver.current_trips(archive))
+    with silver.trips_to_store(archive) as batch:
+        trips = materialize(batch)
     stored = possible_matches(table, trips, ["trip_id"], "pickup_month")
     action = (
         F.when(F.col("stored_ts").isNull(), "inserted")
@@ -32,7 +33,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     )
     matched = trips.join(stored.select("trip_id", F.col("ingestion_ts").alias("stored_ts")), "trip_id", "left")
     actions = materialize(matched.select("trip_id", action.alias("action")))
-    upsert(table, trips, "trip_id", ["ingestion_ts"], stored)
+    upsert(table, trips, "trip_id", ["ingestion_ts"], stored, rebalance=False)
     return actions
 
 

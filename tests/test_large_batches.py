@@ -60,3 +60,11 @@ def test_feeds_stay_where_they_lie_and_survive_corrections_compaction_and_withdr
     maintenance.compact_bronze(warehouse)
     revisions.withdraw(warehouse, MARCH, APRIL)
     assert_holds(three_files.union(deliveries(spark, *late)))
+
+
+def test_a_backfill_leaves_new_trips_where_they_lie(spark, warehouse, three_files):
+    table = warehouse.create(SILVER_TRIPS)[SILVER_TRIPS]
+    table.append(silver.current_trips(bronze.accepted(deliveries(spark, record(0, ingestion_ts=MARCH)))))
+    actions = maintenance.backfill(table, bronze.accepted(three_files))
+    assert tuples(actions.groupBy("action").count()) == [("inserted", 11), ("kept", 1)]
+    assert (len(table.segments()), table.rows().count()) == (4, 12)
