@@ -119,8 +119,8 @@ def _star_with_zones(spark: SparkSession, inputs: Inputs) -> Warehouse:
 
 def _merge_into_fact(warehouse: Warehouse, bronze_rows: DataFrame) -> list[Change]:
     """One run of the fact's merge, on the latest record of each trip stamped at or after the fact's mark."""
-    with materialized(silver.current_trips(from_mark(bronze_rows, warehouse[FACT_TRIPS]))) as trips:
-        return gold.upsert_trips(warehouse, trips)
+    with silver.trips_to_store(from_mark(bronze_rows, warehouse[FACT_TRIPS])) as batch, materialized(batch) as trips:
+        return gold.upsert_trips(warehouse, trips, rebalance=False)
 
 
 def _star_in_two_runs(spark: SparkSession, data_dir: str, split_at: datetime) -> Warehouse:

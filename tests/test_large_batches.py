@@ -4,7 +4,8 @@ import pytest
 
 from farehouse import schemas
 from farehouse.operators import joins, sieve
-from farehouse.warehouse import bronze, maintenance, revisions, run, silver
+from farehouse.plans import loads
+from farehouse.warehouse import bronze, gold, maintenance, revisions, run, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, SILVER_TRIPS
 from tests.compare import assert_same_rows, tuples
 from tests.rows import APRIL, FEBRUARY, MARCH, NAN, deliveries, record, write_trip_file
@@ -68,3 +69,8 @@ def test_a_backfill_leaves_new_trips_where_they_lie(spark, warehouse, three_file
     actions = maintenance.backfill(table, bronze.accepted(three_files))
     assert tuples(actions.groupBy("action").count()) == [("inserted", 11), ("kept", 1)]
     assert (len(table.segments()), table.rows().count()) == (4, 12)
+
+
+def test_the_fact_merge_leaves_trips_with_one_row_where_they_lie(warehouse, three_files):
+    loads._merge_into_fact(warehouse.create(*gold.STAR_TABLES), bronze.accepted(three_files))
+    assert (len(warehouse[FACT_TRIPS].segments()), warehouse[FACT_TRIPS].rows().count()) == (3, 12)
