@@ -1,10 +1,11 @@
-"""Joins on keys that may be null, and joins with a list of keys whose length has been counted."""
+"""Joins on keys that may be null, with few matches, or with a list of keys whose length has been counted."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.scratch import Scratch
 from farehouse.operators.sieve import Sieve
 
 # A broadcast table of this many trip keys takes about 100 MB.
@@ -18,6 +19,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_matches(rows: DataFrame, others: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """A left join that shuffles only the rows that may have a match. Lasts as long as `scratch`."""
+    on_both_sides = Sieve.of_shared(rows.select(key), others.select(key), scratch)
+    known, new = on_both_sides.split(rows, key)
+    present, _ = on_both_sides.split(others, key)
+    return known.join(present, key, "left").unionByName(new, allowMissingColumns=True)
+
+
 def can_broadcast(key_count: int) -> bool:
     return key_count <= MOST_BROADCAST_KEYS
 

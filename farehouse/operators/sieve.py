@@ -1,7 +1,7 @@
 """Bloom filters that spare most rows the shuffle of a join or a ranking which concerns only a few of them."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ FEW_ROWS = 100_000
 _WORDS = 4
 _KEYS_PER_SLOT = 32
 _LEAST_SLOT_BITS, _MOST_SLOT_BITS = 12, 20
+# A key that goes into a bitmap shuffles up to as much as this many hashes.
+_HASHES_PER_KEY = 3
 
 
 def _hash(*key: Column | str) -> Column:
@@ -40,6 +42,7 @@ class Sieve:
 
     bitmap: DataFrame | None = None
     slots: int = 0
+    key_count: int = 0
 
     @classmethod
     def of(cls, keys: DataFrame, count: int | None = None) -> "Sieve":
@@ -52,18 +55,49 @@ class Sieve:
     @classmethod
     def of_repeated(cls, keys: DataFrame, scratch: Scratch) -> "Sieve":
         """For the rows that occur more than once in `keys`, of which only hashes move. Lasts as long as `scratch`."""
-        if keys.count() <= FEW_ROWS:
+        return cls() if keys.count() <= FEW_ROWS else cls.of_repeated_among_many(keys, scratch)
+
+    @classmethod
+    def of_shared(cls, left: DataFrame, right: DataFrame, scratch: Scratch) -> "Sieve":
+        """As `of_repeated`, for the rows on both sides. A much smaller side first thins out the other where it lies."""
+        counted = ((side.count(), side) for side in (left, right))
+        (few, smaller), (many, larger) = sorted(counted, key=lambda pair: pair[0])
+        if few + many <= FEW_ROWS:
             return cls()
+        if few <= min(many // _HASHES_PER_KEY, _KEYS_PER_SLOT * 2**_MOST_SLOT_BITS):
+            larger, _ = cls.of(smaller, few).split(larger, *larger.columns)
+        return cls.of_repeated_among_many(smaller.union(larger), scratch)
+
+    @classmethod
+    def of_repeated_among_many(cls, keys: DataFrame, scratch: Scratch) -> "Sieve":
+        """As `of_repeated`, without counting the keys first."""
         counts = keys.groupBy(_hash(*keys.columns).alias("hash")).count()
         repeated = scratch.keep(counts.where("count > 1").select("hash"))
-        sieve = cls._of_hashes(repeated, repeated.count())
-        return cls(scratch.advance(repeated, sieve.bitmap), sieve.slots)
+        sieve = cls._of_hashes(repeated, repeated.count()).kept_in(scratch)
+        scratch.release(repeated)
+        return sieve
 
     @classmethod
     def _of_hashes(cls, hashes: DataFrame, count: int) -> "Sieve":
         slots = 2 ** min(max((count // _KEYS_PER_SLOT).bit_length(), _LEAST_SLOT_BITS), _MOST_SLOT_BITS)
         words = (F.expr(f"bit_or({bit}) AS word{number}") for number, bit in enumerate(_bits("hash")))
-        return cls(hashes.groupBy(_slot("hash", slots).alias("slot")).agg(*words), slots)
+        return cls(hashes.groupBy(_slot("hash", slots).alias("slot")).agg(*words), slots, count)
+
+    @property
+    def has_many_keys(self) -> bool:
+        return self.key_count > FEW_ROWS
+
+    def kept_in(self, scratch: Scratch) -> "Sieve":
+        """The same test with its bitmap computed once. Lasts as long as `scratch`."""
+        return replace(self, bitmap=scratch.keep(self.bitmap))
+
+    def mark(self, rows: DataFrame, name: str, *key: Column | str, only: Column | bool = True) -> DataFrame:
+        """The rows with a column `name` that is true for the first part of `split`. Unwanted rows are not hashed."""
+        wanted = F.lit(only).eqNullSafe(True)
+        if self.bitmap is None:
+            return rows.withColumn(name, wanted)
+        joined, passes, added = self._looked_up(rows, F.when(wanted, _hash(*key)))
+        return joined.withColumn(name, wanted & passes).drop(*added)
 
     def split(self, rows: DataFrame, *key: Column | str, only: Column | bool = True) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and all the others. The key must have the same types as the set's.
@@ -73,9 +107,14 @@ class Sieve:
         wanted = F.lit(only).eqNullSafe(True)
         if self.bitmap is None:
             return rows.where(wanted), rows.where(~wanted)
+        joined, passes, added = self._looked_up(rows, _hash(*key))
+        passes &= wanted
+        return joined.where(passes).drop(*added), joined.where(~passes).drop(*added)
+
+    def _looked_up(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, Column, list[str]]:
+        """The rows with the words of their slot, the test on these, and the names of the added columns."""
         hashed, slot, *words = names = [f"_{uuid.uuid4().hex[:12]}" for _ in range(2 + _WORDS)]
         bitmap = F.broadcast(self.bitmap.toDF(slot, *words))
-        marked = rows.withColumn(hashed, _hash(*key)).join(bitmap, _slot(hashed, self.slots) == F.col(slot), "left")
+        joined = rows.withColumn(hashed, key_hash).join(bitmap, _slot(hashed, self.slots) == F.col(slot), "left")
         tests = (f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in zip(words, _bits(hashed)))
-        passes = F.expr(" AND ".join(tests)) & wanted
-        return marked.where(passes).drop(*names), marked.where(~passes).drop(*names)
+        return joined, F.expr(" AND ".join(tests)), names

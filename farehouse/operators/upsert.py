@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.measures import sums
-from farehouse.operators.joins import without_keys
+from farehouse.operators.joins import with_matches, without_keys
 from farehouse.operators.journal import Segment
 from farehouse.operators.scratch import Scratch
-from farehouse.operators.sieve import Sieve
 from farehouse.operators.tables import Partition, Table, is_among
 from farehouse.schemas import ddl
 
@@ -93,15 +92,12 @@ def _fates(
 ) -> DataFrame:
     """Where each incoming row's key lies, where the row belongs and whether it is applied. New keys are left null."""
     version = F.struct(*order)
-    incoming = rows.select(key, version, table.partition_values()).toDF("incoming_key", "new", "target")
+    incoming = rows.select(key, version, table.partition_values()).toDF(key, "new", "target")
     present = stored.select(key, version, table.segment_values()).toDF(key, "old", "source")
     applied = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    on_both_sides = Sieve.of_repeated(rows.select(key).union(stored.select(key)), scratch)
-    known, new = on_both_sides.split(incoming, "incoming_key")
-    present, _ = on_both_sides.split(present, key)
-    matched = known.join(present, F.col("incoming_key") == F.col(key), "left")
-    fates = matched.unionByName(new, allowMissingColumns=True)
-    return scratch.keep(fates.select(key, "source", "target", applied.alias("applied")))
+    stored_key = F.when(F.col("source").isNotNull(), F.col(key))
+    fates = with_matches(incoming, present, key, scratch)
+    return scratch.keep(fates.select(stored_key.alias(key), "source", "target", applied.alias("applied")))
 
 
 def _applied_rows(table: Table, rows: DataFrame, key: str, fates: DataFrame, changes: list[Change]) -> DataFrame:
