@@ -40,7 +40,7 @@ def _stream_with_restart(
     """The early loads arrive in an inbox and the job stops; then the rest arrive and it is started again."""
     inbox = scratch_folder(warehouse.spark, "inbox")
     for arrived in (stamped(deliveries, before=split_at), stamped(deliveries, since=split_at)):
-        arrived.write.mode("append").parquet(inbox)
+        arrived.write.mode("append").parquet(inbox, compression="zstd")
         drain(job(watch(warehouse.spark, inbox, FILES_PER_BATCH), warehouse))
 
 

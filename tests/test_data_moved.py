@@ -1,13 +1,16 @@
 """Loads and upkeep shuffle and write little beyond the tables themselves."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.operators import joins, sieve, versions
 from farehouse.operators.scratch import Scratch
+from farehouse.plans import streams
+from farehouse.streaming import ingest
 from farehouse.warehouse import bronze, run
-from farehouse.warehouse.catalog import FACT_TRIPS, SILVER_TRIPS
+from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, SILVER_TRIPS
 from tests.compare import tuples
 from tests.rows import FEBRUARY, MARCH, record, write_trip_file
 from tests.traffic import traffic
@@ -60,3 +63,11 @@ def test_few_rows_find_their_matches_without_moving_the_many(spark):
         matched = joins.with_matches(spark.range(-2, 2), many, "id", scratch).collect()
     assert sorted(map(tuple, matched)) == [(-2, None), (-1, None), (0, True), (1, True)]
     assert 0 < moved["shuffled_rows"] < 500
+
+
+def test_a_stream_inbox_is_compressed_like_the_tables(warehouse, load, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(tmp_path / "inbox"))
+    streams._stream_with_restart(load(FEBRUARY).union(load(MARCH)), warehouse, ingest.into_bronze, MARCH)
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("inbox/*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    assert warehouse[BRONZE_TRIPS].rows().count() == 2 * TRIPS
