@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.operators import joins, sieve, versions
 from farehouse.operators.scratch import Scratch
+from farehouse.operators.tables import ReusedBatchId
 from farehouse.plans import streams
 from farehouse.streaming import ingest
 from farehouse.warehouse import bronze, run
@@ -71,3 +72,21 @@ def test_a_stream_inbox_is_compressed_like_the_tables(warehouse, load, tmp_path,
     footers = [pq.read_metadata(file) for file in tmp_path.glob("inbox/*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
     assert warehouse[BRONZE_TRIPS].rows().count() == 2 * TRIPS
+
+
+@pytest.fixture
+def too_large_to_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_repeated_batch_is_recognised_without_shuffling_its_rows(spark, warehouse, load, too_large_to_broadcast):
+    table, rows = warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS], load(FEBRUARY)
+    bronze.append_trips(table, rows, "first")
+    with traffic(spark) as moved:
+        bronze.append_trips(table, rows, "first")
+    assert 0 < moved["shuffled_rows"] < 20
+    assert bronze.append_trips(table, rows.where("file_row > 5"), "first").count() == TRIPS
+    with pytest.raises(ReusedBatchId):
+        bronze.append_trips(table, load(MARCH, total_amount=7.0), "first")
