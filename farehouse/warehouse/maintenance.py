@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.incremental import possible_matches
 from farehouse.operators.scratch import Scratch, materialize
-from farehouse.operators.sieve import Sieve
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import upsert
-from farehouse.operators.versions import latest_per_key
+from farehouse.operators.versions import IS_LATEST, latest_per_key, mark_latest
 from farehouse.schemas import ARRIVAL_ORDER, TRIP_CONTENT
 from farehouse.warehouse import copies, gold, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, DIM_LOCATIONS, FACT_TRIPS, SILVER_TRIPS, Warehouse, exclusive
@@ -112,7 +111,8 @@ def compact_bronze(warehouse: Warehouse) -> None:
     """Of bronze rows that are equal in all source columns keep only the last; silver is not affected by this.
 
     A first pass over hashes finds the rows that may have a copy, and only these are shuffled. Their values are
-    then compared, so a hash collision costs time but never a row. Only the files that lose a row are rewritten.
+    then compared, so a hash collision costs time but never a row. Only the files that lose a row are rewritten,
+    and nearly all copies that stay are written by the task that reads them.
     A copy in a withdrawn load does not stand in for one in a load that counts. Where and when each removed copy landed
     is noted first, so that a later rollback can bring it back.
     """
@@ -127,9 +127,10 @@ def compact_bronze(warehouse: Warehouse) -> None:
         return part.withColumn("content", copies.content()).select(*copies.REMOVED_COPIES.columns)
 
     with Scratch() as scratch:
-        suspects, single = Sieve.of_repeated(rows.select(*content), scratch).split(rows, *content)
-        staying = scratch.keep(latest_per_key(suspects, content, ARRIVAL_ORDER))
+        rows = mark_latest(rows, content, ARRIVAL_ORDER, scratch)
+        suspects, latest = rows.where(f"{IS_LATEST} IS NOT TRUE"), rows.where(IS_LATEST)
+        staying = scratch.keep(latest_per_key(rows.where(F.isnull(IS_LATEST)), content, ARRIVAL_ORDER))
         if losing := {tuple(row.segment) for row in per_segment(suspects).subtract(per_segment(staying)).collect()}:
-            suspects, single, staying = (part.where(table.in_segments(losing)) for part in (suspects, single, staying))
+            suspects, latest, staying = (part.where(table.in_segments(losing)) for part in (suspects, latest, staying))
             copies.remember(warehouse, landings(suspects).subtract(landings(staying)))
-            table.replace(losing, single.unionByName(table.rebalanced(staying)), rebalance=False)
+            table.replace(losing, latest.unionByName(table.rebalanced(staying)), rebalance=False)

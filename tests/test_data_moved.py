@@ -10,7 +10,7 @@ from farehouse.operators.scratch import Scratch
 from farehouse.operators.tables import ReusedBatchId
 from farehouse.plans import streams
 from farehouse.streaming import ingest
-from farehouse.warehouse import bronze, run
+from farehouse.warehouse import bronze, maintenance, run
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, SILVER_TRIPS
 from tests.compare import tuples
 from tests.rows import FEBRUARY, MARCH, record, write_trip_file
@@ -90,3 +90,12 @@ def test_a_repeated_batch_is_recognised_without_shuffling_its_rows(spark, wareho
     assert bronze.append_trips(table, rows.where("file_row > 5"), "first").count() == TRIPS
     with pytest.raises(ReusedBatchId):
         bronze.append_trips(table, load(MARCH, total_amount=7.0), "first")
+
+
+def test_compaction_leaves_the_last_copies_where_they_lie(warehouse, load):
+    table = warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS]
+    twice = load(FEBRUARY).withColumn("file_row", F.explode(F.array("file_row", F.col("file_row") + TRIPS)))
+    bronze.append_trips(table, twice)
+    maintenance.compact_bronze(warehouse)
+    assert tuples(table.rows().groupBy(F.col("file_row") > TRIPS).count()) == [(True, TRIPS)]
+    assert len(table.segments()) == 3
