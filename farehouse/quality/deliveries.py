@@ -61,13 +61,17 @@ def unmerged(bronze: DataFrame, trips: DataFrame) -> DataFrame:
     """Per load, its trips that the silver table `trips` lacks or holds in an older version. Empty if silver is whole.
 
     A load that reaches bronze after one with a later stamp lies below the high-water mark and is never merged.
+    Trips meet by their key columns, which take less room in a shuffle than the id that is made of them.
     """
     version = F.struct(*ARRIVAL_ORDER)
-    due = silver.current_trips(bronze).select("trip_id", "ingestion_ts", version.alias("due"))
+    due = silver.eligible(bronze).select(*TRIP_KEY_BY_TIME, version.alias("due"))
+    held = trips.select(*TRIP_KEY_BY_TIME, version.alias("held"))
     return (
-        due.join(trips.select("trip_id", version.alias("held")), "trip_id", "left")
+        due.unionByName(held, allowMissingColumns=True)
+        .groupBy(*TRIP_KEY_BY_TIME)
+        .agg(F.max("due").alias("due"), F.max("held").alias("held"))
         .where("held IS NULL OR held < due")
-        .groupBy("ingestion_ts")
+        .groupBy(F.col("due.ingestion_ts").alias("ingestion_ts"))
         .agg(F.count_if(F.isnull("held")).alias("missing_trips"), F.count("held").alias("outdated_trips"))
     )
 

@@ -9,8 +9,9 @@ from farehouse.operators import joins, sieve, versions
 from farehouse.operators.scratch import Scratch
 from farehouse.operators.tables import ReusedBatchId
 from farehouse.plans import streams
+from farehouse.quality.deliveries import unmerged
 from farehouse.streaming import ingest
-from farehouse.warehouse import bronze, maintenance, run
+from farehouse.warehouse import bronze, maintenance, run, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, SILVER_TRIPS
 from tests.compare import tuples
 from tests.rows import FEBRUARY, MARCH, record, write_trip_file
@@ -99,3 +100,13 @@ def test_compaction_leaves_the_last_copies_where_they_lie(warehouse, load):
     maintenance.compact_bronze(warehouse)
     assert tuples(table.rows().groupBy(F.col("file_row") > TRIPS).count()) == [(True, TRIPS)]
     assert len(table.segments()) == 3
+
+
+def test_gaps_are_found_without_shuffling_trip_ids(spark, warehouse, load):
+    early, late = load(FEBRUARY, vendorid=None), load(MARCH, vendorid=None).where("file_row = 2")
+    rows = bronze.append_trips(warehouse.create(BRONZE_TRIPS)[BRONZE_TRIPS], early.union(late).where("file_row != 3"))
+    held = silver.trip_versions(bronze.accepted(early.where("file_row > 1")))
+    with traffic(spark) as moved:
+        gaps = unmerged(rows, held.hint("merge")).collect()
+    assert sorted(map(tuple, gaps)) == [(FEBRUARY, 3, 0), (MARCH, 0, 3)]
+    assert 0 < moved["shuffled_bytes"] < 2 * TRIPS * len(rows.first().trip_id)
