@@ -40,13 +40,11 @@ def upsert(
     order: Sequence[str],
     candidates: DataFrame | None = None,
     rebalance: bool = True,
-    versions: DataFrame | None = None,
 ) -> list[Change]:
     """Insert the rows with a new key, and let the others replace a stored row that is less by `order`.
 
     `rows` has one row per key. On a tie the stored row stays, so a batch can be applied twice or late.
     `candidates` is a part of the table known to hold every match; see `incremental.possible_matches`.
-    `versions` may give the rows' key, order and partition columns where these are cheaper to read than the rows.
     Rows read from a table with the same partitions need no `rebalance`.
     Gives the updates, counted per segment that they left and partition that they entered.
     """
@@ -55,7 +53,7 @@ def upsert(
             table.append(rows, rebalance)
             return []
         stored = table.read() if candidates is None else candidates
-        fates = _fates(table, stored, rows if versions is None else versions, key, order, scratch)
+        fates = _fates(table, stored, rows, key, order, scratch)
         changes = [
             Change(None if source is None else tuple(source), tuple(target), applied, keys)
             for source, target, applied, keys in fates.groupBy("source", "target", "applied").count().collect()

@@ -110,3 +110,12 @@ def test_gaps_are_found_without_shuffling_trip_ids(spark, warehouse, load):
         gaps = unmerged(rows, held.hint("merge")).collect()
     assert sorted(map(tuple, gaps)) == [(FEBRUARY, 3, 0), (MARCH, 0, 3)]
     assert 0 < moved["shuffled_bytes"] < 2 * TRIPS * len(rows.first().trip_id)
+
+
+def test_a_merge_stores_no_copy_of_its_keys(spark, warehouse, load):
+    table = warehouse.create(SILVER_TRIPS)[SILVER_TRIPS]
+    table.append(silver.current_trips(bronze.accepted(load(FEBRUARY, vendorid=1))))
+    with traffic(spark) as moved:
+        silver.merge_trips(table, bronze.accepted(load(MARCH)))
+    assert table.rows().count() == 2 * TRIPS
+    assert TRIPS <= moved["written_rows"] <= 2 * TRIPS
