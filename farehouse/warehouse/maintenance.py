@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.incremental import possible_matches
+from farehouse.operators.joins import with_matches
 from farehouse.operators.scratch import Scratch, materialize
 from farehouse.operators.tables import Table
 from farehouse.operators.upsert import upsert
@@ -30,8 +31,9 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
         .when(F.col("ingestion_ts") > F.col("stored_ts"), "updated")
         .otherwise("kept")
     )
-    matched = trips.join(stored.select("trip_id", F.col("ingestion_ts").alias("stored_ts")), "trip_id", "left")
-    actions = materialize(matched.select("trip_id", action.alias("action")))
+    stamps = stored.select("trip_id", F.col("ingestion_ts").alias("stored_ts"))
+    with Scratch() as scratch:
+        actions = materialize(with_matches(trips, stamps, "trip_id", scratch).select("trip_id", action.alias("action")))
     upsert(table, trips, "trip_id", ["ingestion_ts"], stored, rebalance=False)
     return actions
 

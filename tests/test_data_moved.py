@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse import schemas
-from farehouse.operators import joins, sieve, versions
+from farehouse.operators import incremental, joins, sieve, versions
 from farehouse.operators.scratch import Scratch
 from farehouse.operators.tables import ReusedBatchId
 from farehouse.plans import streams
 from farehouse.quality.deliveries import unmerged
 from farehouse.streaming import ingest
-from farehouse.warehouse import bronze, maintenance, run, silver
+from farehouse.warehouse import Warehouse, bronze, maintenance, run, silver
 from farehouse.warehouse.catalog import BRONZE_TRIPS, FACT_TRIPS, SILVER_TRIPS
 from tests.compare import tuples
 from tests.rows import FEBRUARY, MARCH, record, write_trip_file
@@ -23,6 +23,7 @@ TRIPS = 3000
 @pytest.fixture(autouse=True)
 def every_batch_is_large(monkeypatch):
     monkeypatch.setattr(sieve, "FEW_ROWS", 0)
+    monkeypatch.setattr(incremental, "FEW_KEYS", 0)
 
 
 @pytest.fixture
@@ -119,3 +120,13 @@ def test_a_merge_stores_no_copy_of_its_keys(spark, warehouse, load):
         silver.merge_trips(table, bronze.accepted(load(MARCH)))
     assert table.rows().count() == 2 * TRIPS
     assert TRIPS <= moved["written_rows"] <= 2 * TRIPS
+
+
+def test_a_backfill_moves_only_the_stored_trips_that_it_meets(spark, warehouse, load, too_large_to_broadcast):
+    stored, archive = (bronze.accepted(load(stamp)) for stamp in (MARCH, FEBRUARY))
+    table = warehouse.create(SILVER_TRIPS)[SILVER_TRIPS]
+    table.append(silver.current_trips(stored.where("file_row > 1")))
+    with traffic(spark) as moved:
+        actions = maintenance.backfill(table, archive.where("file_row <= 3"))
+    assert tuples(actions.groupBy("action").count()) == [("inserted", 3), ("kept", 6)]
+    assert 0 < moved["shuffled_rows"] < TRIPS / 10
