@@ -130,3 +130,11 @@ def test_a_backfill_moves_only_the_stored_trips_that_it_meets(spark, warehouse,
         actions = maintenance.backfill(table, archive.where("file_row <= 3"))
     assert tuples(actions.groupBy("action").count()) == [("inserted", 3), ("kept", 6)]
     assert 0 < moved["shuffled_rows"] < TRIPS / 10
+
+
+def test_merged_trips_are_stored_in_delta_encodings(warehouse, load, tmp_path):
+    silver.merge_trips(warehouse.create(SILVER_TRIPS)[SILVER_TRIPS], bronze.accepted(load(FEBRUARY)))
+    files = [pq.ParquetFile(file) for file in tmp_path.glob("*/silver/silver_trips/**/*.parquet")]
+    assert sum(file.read().num_rows for file in files) == TRIPS
+    for name, encoding in {"trip_id": "DELTA_BYTE_ARRAY", "file_row": "DELTA_BINARY_PACKED"}.items():
+        assert encoding in files[0].metadata.row_group(0).column(files[0].schema.names.index(name)).encodings
