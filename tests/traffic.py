@@ -3,8 +3,9 @@
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +21,11 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     tracker, core = context.statusTracker(), context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = core.statusStore().lastStageAttempt(number)
-        moved.update(
-            shuffled_rows=stage.shuffleWriteRecords(),
-            shuffled_bytes=stage.shuffleWriteBytes(),
-            written_rows=stage.outputRecords(),
-        )
+        # A long session forgets skipped stages first. They have moved nothing.
+        with suppress(Py4JJavaError):
+            stage = core.statusStore().lastStageAttempt(number)
+            moved.update(
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+                written_rows=stage.outputRecords(),
+            )
